@@ -1,7 +1,10 @@
+from fnmatch import fnmatch
+
 import pytest
 
-from tests import odd_tables
-from tests.helpers import given_tables, start_session, write_tables
+from tests import golden, odd_tables
+from tests.helpers import given_tables, start_session, write_lines, write_tables
+from tillroll.sources import saved_table
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,31 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """The tables named by an indirect parameter: small, typical, large, odd or empty."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def sales_file(tmp_path):
+    return write_lines(tmp_path / "sales.dat", golden.SALES_LINES)
+
+
+@pytest.fixture
+def store_file(tmp_path):
+    return write_lines(tmp_path / "store.dat", golden.STORE_LINES)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make a job stop once: after it has written an update, but before it records that update."""
+
+    def arrange(pattern: str) -> None:
+        record = saved_table.create_empty_file
+
+        def stop_or_record(spark, path):
+            if fnmatch(path, pattern):
+                monkeypatch.setattr(saved_table, "create_empty_file", record)
+                raise InterruptedError("stopped for the test")
+            record(spark, path)
+
+        monkeypatch.setattr(saved_table, "create_empty_file", stop_or_record)
+
+    return arrange

@@ -18,14 +18,15 @@ from tillroll.sources import results
 log = logging.getLogger(__name__)
 
 _ARGUMENTS = {
-    "k": (int, "how many places to rank"),
-    "start": (int, "first day number of the range"),
-    "end": (int, "last day number of the range"),
-    "sales": (str, "file or folder of pipe-delimited sales"),
-    "stores": (str, "file or folder of pipe-delimited stores"),
-    "totals": (str, "folder of saved totals"),
-    "data_dir": (str, "folder of the Parquet tables"),
-    "output": (str, "folder for the results"),
+    "k": {"type": int, "help": "how many places to rank"},
+    "start": {"type": int, "help": "first day number of the range"},
+    "end": {"type": int, "help": "last day number of the range"},
+    "sales": {"help": "file or folder of pipe-delimited sales"},
+    "stores": {"help": "file or folder of pipe-delimited stores"},
+    "totals": {"help": "folder of saved totals"},
+    "name": {"choices": find_queries(), "metavar": "name", "help": "a query; see 'list'"},
+    "data_dir": {"help": "folder of the Parquet tables"},
+    "output": {"help": "folder for the results"},
 }
 
 
@@ -53,8 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, purpose: str, positional: str, **defaults) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         for argument in positional.split():
-            kind, meaning = _ARGUMENTS[argument]
-            sub.add_argument(argument, type=kind, help=meaning)
+            sub.add_argument(argument, **_ARGUMENTS[argument])
         sub.set_defaults(**defaults)
         return sub
 
@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     rerank = command("rerank", "rank saved totals with a new k", "k totals output", run=_rerank)
     command("report", "write all four rankings", "k start end data_dir output", run=_report)
-    query = command("query", "save a query's result as Parquet", "data_dir output", run=_query)
+    command("query", "save a query's result as Parquet", "name data_dir output", run=_query)
     command("list", "list the queries", "")
 
     for sub in (stores, items, days, floor_space):
@@ -104,7 +104,6 @@ def _parser() -> argparse.ArgumentParser:
         help="save the totals in one output per period, with these or the usual cuts",
     )
     rerank.add_argument("--of", required=True, choices=[metric.name for metric in RANKED_METRICS])
-    query.add_argument("--name", required=True, choices=find_queries(), metavar="QUERY")
     return parser
 
 

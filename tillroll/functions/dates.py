@@ -71,8 +71,8 @@ def calendar_date(day: Column) -> Column:
 def month_of(day: Column) -> Column:
     """The month as ``yyyymm``, for partitioning tables.
 
-    Days beyond the calendar fall into its first or last month. There are thus fewer than 120,000
-    values whatever the data, and a later day never has an earlier month.
+    Days beyond the calendar fall into its first or last month, and null into the first. There are
+    thus fewer than 120,000 values whatever the data, and a later day never has an earlier month.
     """
     first, last = F.lit(CALENDAR_RANGE.start), F.lit(CALENDAR_RANGE.end)
     nearest = calendar_date(F.least(F.greatest(day, first), last))

@@ -1,7 +1,4 @@
-"""Lines of fields with one ASCII character between them.
-
-There is no quoting, escaping or trimming, and an empty field is null.
-"""
+"""Delimited lines. There is no quoting, escaping or trimming, and an empty field is null."""
 
 import re
 from collections.abc import Sequence
@@ -24,11 +21,17 @@ def field_at(parts: Column | str, position: int) -> Column:
     return F.when(text != "", text)
 
 
-def field_count(line: Column | str, separator: str = INPUT_SEPARATOR) -> Column:
-    """How many fields a line has, not counting empty ones at its end."""
-    filled = F.rtrim(line, F.lit(separator))
-    separators = F.octet_length(filled) - F.octet_length(F.replace(filled, F.lit(separator)))
-    return F.when(filled == "", 0).otherwise(separators + 1)
+def cut_field(line: Column | str, position: int) -> Column:
+    """One field of an input line, like :func:`field_at`. For a few fields this beats splitting."""
+    padded = F.concat(line, F.lit(INPUT_SEPARATOR * position))
+    up_to_field = F.substring_index(padded, INPUT_SEPARATOR, position + 1)
+    return F.nullif(F.substring_index(up_to_field, INPUT_SEPARATOR, -1), F.lit(""))
+
+
+def ends_before(line: Column | str, position: int) -> Column:
+    """Whether the field at ``position`` and all later ones are absent or empty."""
+    rest = F.coalesce(F.get(split_line(line, position), position), F.lit(""))
+    return F.replace(rest, F.lit(INPUT_SEPARATOR)) == ""
 
 
 def result_line(columns: Sequence[str]) -> Column:

@@ -33,8 +33,12 @@ def try_number(text: Column, sql_type: str) -> Column:
 def number(field: str, sql_type: str) -> Column:
     """The text column ``field`` as a number. Null stays null; malformed text fails the job."""
     text = F.col(field)
-    failure = F.raise_error(F.concat(F.lit(f"malformed {field}: '"), text, F.lit("'")))
-    return F.when(text.isNotNull(), F.coalesce(try_number(text, sql_type), failure))
+    return F.when(text.isNotNull(), F.coalesce(try_number(text, sql_type), fail_malformed(field)))
+
+
+def fail_malformed(field: str) -> Column:
+    """Fail the job, quoting the text in the column ``field``."""
+    return F.raise_error(F.concat(F.lit(f"malformed {field}: '"), field, F.lit("'")))
 
 
 def _try_amount(text: Column, sql_type: str) -> Column:

@@ -22,7 +22,7 @@ def with_clusters(
     """
     # The starts are drawn by position, so a fixed order makes them repeatable.
     points = checkpoint(rows.orderBy(point).withColumn("features", array_to_vector(point)))
-    if points.isEmpty():
+    if points.select(point).distinct().limit(2).count() < 2:
         return points.drop("features").withColumn(CLUSTER, F.lit(0))
 
     @inheritable_thread_target(rows.sparkSession)

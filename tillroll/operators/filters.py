@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, LINE, TOTAL
 from tillroll.functions.dates import DateRange
-from tillroll.functions.numbers import number
+from tillroll.functions.fields import cut_field
+from tillroll.functions.numbers import fail_malformed, number, try_number
 from tillroll.metrics import Metric
-from tillroll.sources.schemas import SALES_LAYOUT
-from tillroll.sources.text import with_columns_once, with_fields
+from tillroll.sources.schemas import position_of
+from tillroll.sources.text import with_columns_once
 
 # The date of a sales line as a number. The date field itself stays text, as it can be a key.
 DAY = "day"
@@ -57,9 +58,15 @@ def lines_in_range(lines: DataFrame, metric: Metric, dates: DateRange) -> DataFr
     ``line`` is replaced by those fields, as text, and by ``day``. A malformed date fails the job,
     but only on a line that is otherwise complete.
     """
-    fields = with_fields(lines, SALES_LAYOUT, metric.fields).drop(LINE)
-    dated = with_columns_once(require(fields, *metric.fields), {DAY: number(DATE, "bigint")})
-    return dated.where(dates.holds(F.col(DAY)))
+    dated = with_columns_once(lines, {DATE: cut_field(LINE, position_of(DATE))})
+    dated = with_columns_once(dated, {DAY: try_number(F.col(DATE), "bigint")})
+    day = F.col(DAY)
+    # The date comes first in a line, so a line out of range is dropped before the rest is read.
+    undecided = dated.where(dates.holds(day) | day.isNull())
+    others = {name: cut_field(LINE, position_of(name)) for name in metric.fields if name != DATE}
+    has_day = F.when(day.isNotNull(), True).otherwise(fail_malformed(DATE))
+    counts = F.when(is_complete(*metric.fields), has_day)
+    return with_columns_once(undecided, others).where(counts).drop(LINE)
 
 
 def counted_lines(lines: DataFrame, metric: Metric, dates: DateRange) -> DataFrame:

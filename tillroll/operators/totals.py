@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import AMOUNT_TYPE, TOTAL
 from tillroll.functions.dates import DateRange
+from tillroll.functions.money import or_zero
 from tillroll.metrics import Metric
 from tillroll.operators.filters import counted_lines, in_range, require
 from tillroll.sources.workspace import materialize
@@ -53,3 +54,17 @@ def sum_several(
         )
         for number, metric in enumerate(metrics)
     }
+
+
+def add_to_saved(
+    batch: DataFrame, saved: DataFrame, key: str, sums: Sequence[str], maxima: Sequence[str] = ()
+) -> DataFrame:
+    """The new saved row of each key in ``batch``. Both sides have one row per key.
+
+    The columns ``sums`` are added up, and of ``maxima`` the greater value stays. The other saved
+    columns are kept, and are null for a new key.
+    """
+    combined = {name: F.col(f"new.{name}") + or_zero(f"old.{name}") for name in sums}
+    combined |= {name: F.greatest(f"new.{name}", f"old.{name}") for name in maxima}
+    both = batch.alias("new").join(saved.alias("old"), key, "left")
+    return both.select(*[combined.get(name, F.col(name)).alias(name) for name in saved.columns])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, LINE, MEASURES, NET_PAID, NET_PAID_INC_TAX, QUANTITY
 from tillroll.functions.dates import DateRange
-from tillroll.functions.fields import field_count
+from tillroll.functions.fields import ends_before
 from tillroll.functions.numbers import try_number
 from tillroll.metrics import Metric
 from tillroll.operators.filters import is_complete
@@ -51,7 +51,7 @@ def line_outcomes(lines: DataFrame, metrics: Sequence[Metric], dates: DateRange)
     fields = list(dict.fromkeys(field for metric in metrics for field in metric.fields))
 
     def outcome(metric: Metric) -> Column:
-        cut_off = field_count(LINE) <= position_of(metric.measure)
+        cut_off = ends_before(LINE, position_of(metric.measure))
         conditions = (
             F.col(metric.measure).isNull() & cut_off,
             ~is_complete(*metric.fields),

@@ -12,7 +12,8 @@ Days are counted relative to the first forecast day, so the history has negative
 """
 
 import logging
-from itertools import accumulate
+from itertools import accumulate, dropwhile
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,17 +109,20 @@ def _chain_history(history: DataFrame) -> list[float]:
 
 def _forecast_chain(chain: list[float], horizon: int) -> list[float]:
     """The chain's expected takings on each day of the horizon."""
-    known_days = len(chain) - next((day for day, total in enumerate(chain) if total), len(chain))
-    compared = min(GROWTH_DAYS, known_days - YEAR)
-    lead_up_last_year = sum(chain[-YEAR - compared : -YEAR])
-    same_days_last_year = sum(chain[-YEAR:][:horizon])
-    if compared >= BASELINE_DAYS and lead_up_last_year and same_days_last_year:
-        level = same_days_last_year / horizon * sum(chain[-compared:]) / lead_up_last_year
-    else:
-        level = sum(chain[-BASELINE_DAYS:]) / BASELINE_DAYS
-    if not level:
+    known = list(dropwhile(lambda total: total == 0, chain))
+    if not known:
         return [0.0] * horizon
-    return [level * 7 * sum(chain[day % 7 :: 7]) / sum(chain) for day in range(horizon)]
+    compared = min(GROWTH_DAYS, len(known) - YEAR)
+    lead_up_last_year = sum(known[-YEAR - compared : -YEAR]) if compared >= BASELINE_DAYS else 0
+    if lead_up_last_year:
+        level = fmean(known[-YEAR:][:horizon]) * sum(known[-compared:]) / lead_up_last_year
+    else:
+        level = fmean(known[-BASELINE_DAYS:])
+
+    weeks = known[len(known) % 7 :]
+    if not any(weeks):
+        return [level] * horizon
+    return [level * fmean(weeks[day % 7 :: 7]) / fmean(weeks) for day in range(horizon)]
 
 
 def _store_shares(history: DataFrame, chain: list[float]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, LINE, NET_PAID, STORE
 from tillroll.functions.dates import REPORTING_RANGE, DateRange
-from tillroll.functions.fields import field_count
+from tillroll.functions.fields import ends_before
 from tillroll.functions.numbers import number
 from tillroll.metrics import RANKED_METRICS, STORES, Metric
 from tillroll.operators.filters import DAY, counted_lines, is_complete
@@ -34,7 +34,7 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_short_rows(spark: SparkSession, data_dir: str, *, metric: Metric = STORES) -> DataFrame:
     """The sales lines without those that are blank or cut off before the measure to be ranked."""
-    return _sales_lines(spark, data_dir).where(field_count(LINE) > position_of(metric.measure))
+    return _sales_lines(spark, data_dir).where(~ends_before(LINE, position_of(metric.measure)))
 
 
 def parse_numbers(

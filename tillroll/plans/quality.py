@@ -17,6 +17,7 @@ from tillroll.columns import (
 )
 from tillroll.functions.dates import REPORTING_RANGE, DateRange
 from tillroll.functions.fields import split_line
+from tillroll.functions.identity import FINGERPRINT, sale_fingerprint
 from tillroll.functions.money import money_sum, money_sum_or_zero, or_zero
 from tillroll.functions.numbers import try_number
 from tillroll.metrics import DAYS, RANKED_METRICS, STORES
@@ -108,7 +109,8 @@ def repeated_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's rows and net paid with all copies of a sale, and with each sale taken once."""
     distinct_sales = (
         require(read_sales(spark, data_dir), STORE, NET_PAID)
-        .groupBy(*SALES_LAYOUT)
+        .withColumns(sale_fingerprint())
+        .groupBy(STORE, NET_PAID, *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
     )
     copies = F.col("copies").cast("decimal(19,0)")

@@ -15,10 +15,10 @@ from tillroll.columns import (
     SALE_ROWS,
     TOTAL,
 )
-from tillroll.functions.money import money_sum, or_zero
+from tillroll.functions.money import money_sum
 from tillroll.metrics import DAYS, ITEMS
 from tillroll.operators.filters import require
-from tillroll.operators.totals import sum_sales
+from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_sales
 from tillroll.sources.workspace import materialize, new_folder
@@ -69,13 +69,8 @@ class ItemTotals:
         )
 
     def _upsert(self, summary: DataFrame, batch: str) -> None:
-        both = summary.alias("batch").join(self.table.read().alias("saved"), ITEM, "left")
-        sums = [
-            (F.col(f"batch.{name}") + or_zero(f"saved.{name}")).alias(name)
-            for name in (TOTAL, SALE_ROWS)
-        ]
-        latest = F.greatest(f"batch.{LAST_RECEIVED}", f"saved.{LAST_RECEIVED}")
-        self.table.merge(upsert=both.select(ITEM, *sums, latest.alias(LAST_RECEIVED)), batch=batch)
+        items = add_to_saved(summary, self.table.read(), ITEM, [TOTAL, SALE_ROWS], [LAST_RECEIVED])
+        self.table.merge(upsert=items, batch=batch)
 
 
 class PublishedDays:
@@ -94,13 +89,9 @@ class PublishedDays:
         added = (
             require(late_sales, *DAYS.fields)
             .groupBy(DATE)
-            .agg(money_sum(NET_PAID_INC_TAX).alias("late_total"), F.count("*").alias("late_rows"))
+            .agg(money_sum(NET_PAID_INC_TAX).alias(TOTAL), F.count("*").alias("added_rows"))
         )
-        restated = {
-            TOTAL: or_zero(TOTAL) + F.col("late_total"),
-            "added_rows": or_zero("added_rows") + F.col("late_rows"),
-        }
-        days = added.join(self.table.read(), DATE, "left").withColumns(restated)
+        days = add_to_saved(added, self.table.read(), DATE, [TOTAL, "added_rows"])
         self.table.merge(upsert=days, batch=batch)
 
     def read(self) -> DataFrame:

@@ -40,7 +40,7 @@ class UploadedSales:
             child(folder, "sales"),
             {**LOADED_SALE, MONTH: "int"},
             key=[UPLOAD],
-            partition_by=[MONTH],
+            partition_by=MONTH,
             compact_after=None,
         )
         self.quarantine = SavedTable(

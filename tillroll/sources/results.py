@@ -1,8 +1,6 @@
 """Totals and rankings as headerless tab-separated text. No writer overwrites existing output."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.columns import DATE, LINE, PERIOD, PLACE
 from tillroll.functions.dates import period_of
 from tillroll.functions.fields import RESULT_SEPARATOR, field_at, result_line, split_line
-from tillroll.functions.numbers import try_number
+from tillroll.functions.numbers import fail_malformed, try_number
 from tillroll.sources.files import child, create_empty_file, exists
 from tillroll.sources.schemas import Schema
 from tillroll.sources.text import read_lines, with_columns_once
@@ -72,18 +70,14 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_rows(lines: DataFrame, schema: Schema) -> DataFrame:
     """Replace ``line`` by its typed columns. A missing, extra or malformed field fails the job."""
     split = with_columns_once(lines, {"_parts": split_line(LINE, len(schema), RESULT_SEPARATOR)})
+    fits = F.size("_parts") == len(schema)
     values = {}
     for position, (name, sql_type) in enumerate(schema.items()):
         text = field_at("_parts", position)
-        values[name] = text if sql_type == "string" else try_number(text, sql_type)
-    filled = [F.col(name).isNotNull() for name in schema]
-    well_formed = reduce(and_, filled, F.size("_parts") == len(schema))
-    failure = F.raise_error(F.concat(F.lit("malformed saved line: '"), LINE, F.lit("'")))
-    # A generator runs for every line, also for one that a later filter drops.
-    checked = with_columns_once(
-        with_columns_once(split, values), {"_checked": F.when(well_formed, True).otherwise(failure)}
-    )
-    return checked.where("_checked").drop(LINE, "_parts", "_checked")
+        value = text if sql_type == "string" else try_number(text, sql_type)
+        values[name] = F.coalesce(F.when(fits, value), fail_malformed(LINE))
+    # Computed together, all fields are checked even on a line that a later filter drops.
+    return with_columns_once(split, values).drop(LINE, "_parts")
 
 
 def _as_lines(rows: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ class SavedTable:
     An update may be given a ``batch`` name. The name is recorded with it, and an update with a
     known name is skipped, so a batch that is offered twice counts once.
 
+    The column ``partition_by`` must have a bounded number of values, and no nulls.
+
     After ``compact_after`` merges the table is rewritten whole, which keeps reads cheap. Pass None
     for a table so large that :meth:`compact` should be scheduled instead.
     """
@@ -50,7 +52,7 @@ class SavedTable:
     path: str
     schema: Schema
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     compact_after: int | None = 16
 
     def read(self) -> DataFrame:
@@ -66,6 +68,11 @@ class SavedTable:
             rows = rows.join(changes, [*same_key, is_later], "left_anti")
         return rows.select(*self.schema)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall in. No other file is opened."""
+        values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        return self.read().where(F.col(self.partition_by).isin(values))
+
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been recorded."""
         return any(commit.batch == batch for commit in self._commits())
@@ -101,7 +108,8 @@ class SavedTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, so that reading them is a plain scan."""
-        self.replace(self.read())
+        # Few files per partition, yet a large partition is still written by many tasks.
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
 
     def unused_folders(self) -> list[str]:
         """Folders that new reads don't need. They may be removed while no job uses the table."""
@@ -116,10 +124,7 @@ class SavedTable:
         if batch and any(commit.batch == batch for commit in earlier):
             return
         commit = _Commit(f"{len(earlier):09d}", kind, uuid.uuid4().hex[:12], batch)
-        if self.partition_by:
-            # Few files per partition, yet a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
+        rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
         create_empty_file(self.spark, child(self.path, _LOG_FOLDER, commit.name))
 
     def _commits(self) -> list[_Commit]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.columns import LINE
-from tillroll.functions.fields import INPUT_SEPARATOR, field_at, split_line
+from tillroll.functions.fields import field_at, split_line
 from tillroll.sources.schemas import Schema, position_of
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import new_folder
@@ -30,25 +30,20 @@ def read_delimited(spark: SparkSession, path: str, layout: Schema) -> DataFrame:
     return with_fields(lines, layout).drop(LINE)
 
 
-def with_fields(
-    lines: DataFrame,
-    layout: Schema,
-    fields: Sequence[str] | None = None,
-    separator: str = INPUT_SEPARATOR,
-) -> DataFrame:
+def with_fields(lines: DataFrame, layout: Schema, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``fields`` (by default all) as text columns. A line is split only as far as needed."""
     positions = {name: position_of(name, layout) for name in fields or layout}
-    parts = split_line(LINE, max(positions.values()) + 1, separator)
+    parts = split_line(LINE, max(positions.values()) + 1)
     picked = {name: field_at("_parts", position) for name, position in positions.items()}
     return with_columns_once(lines, {"_parts": parts}).withColumns(picked).drop("_parts")
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that are computed once per row, after the filters applied so far.
+    """Add columns that are computed once per row, and only on rows that passed earlier filters.
 
     With ``withColumns``, Catalyst copies an expression into every later filter that uses it, so
     a line would be split again for each condition; that makes a text scan several times slower.
-    It never moves a filter through a generator, and a generator of one row costs next to nothing.
+    It cannot do so with the output of a generator, and one that gives a single row costs little.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))

@@ -37,15 +37,13 @@ def start_top_items(
     """
     spark = sales.sparkSession
     totals = SavedTable(
-        spark, child(output, "totals"), WEEKLY_TOTAL, key=[MONTH, WEEK, ITEM], partition_by=[MONTH]
+        spark, child(output, "totals"), WEEKLY_TOTAL, key=[MONTH, WEEK, ITEM], partition_by=MONTH
     )
     leaderboards = SavedTable(spark, child(output, "ranking"), WEEKLY_PLACE, key=[WEEK])
 
     def publish(changed: DataFrame, batch: str) -> None:
-        totals.merge(upsert=changed, batch=batch)
-        # The calendar bounds this list.
-        months = [month for (month,) in changed.select(MONTH).distinct().collect()]
-        nearby = totals.read().where(F.col(MONTH).isin(months))
+        totals.merge(upsert=changed.hint("rebalance", MONTH), batch=batch)
+        nearby = totals.read_partitions_of(changed)
         touched = look_up(nearby, changed.select(WEEK).distinct(), [WEEK], "left_semi")
         leaderboards.merge(upsert=top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 

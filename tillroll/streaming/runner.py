@@ -13,6 +13,8 @@ from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import TABLES, ddl
 from tillroll.sources.tables import table_path
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
@@ -22,6 +24,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -68,28 +72,37 @@ def stream_lines(
     return lines.select("_metadata.file_name", "value").toDF("file_name", LINE)
 
 
-def start_updates(
-    totals: DataFrame, output: str, apply: Callable[[DataFrame, str], None], interval: str | None
+def start_batches(
+    rows: DataFrame, output: str, apply: BatchHandler, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` with the changed rows of a streaming aggregation and the name of their batch.
+    """Call ``apply`` with each batch of newly arrived rows and the name of that batch.
 
     After a stop Spark may offer a batch again, under the same name, and a saved table then skips
     it. With an ``interval`` such as "1 minute" the query runs until it is stopped; without one it
     ends when it has processed the files that are there.
     """
+    writer = rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: apply(batch, f"batch-{number}")
+    )
+    return _start(writer, child(output, "_checkpoints", "batches"), interval)
+
+
+def start_updates(
+    totals: DataFrame, output: str, apply: BatchHandler, interval: str | None
+) -> StreamingQuery:
+    """:func:`start_batches` for a streaming aggregation: a batch holds the rows that changed."""
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
+    def on_batch(changed: DataFrame, batch: str) -> None:
         changed.persist()
         try:
             # Spark saves its state only if the batch is computed in full, skipped or not.
             if changed.count():
-                apply(changed, f"batch-{batch_id}")
+                apply(changed, batch)
         finally:
             changed.unpersist()
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(on_batch)
     with _state_on_disk(totals.sparkSession):
-        return _start(writer, child(output, "_checkpoints", "state"), interval)
+        return start_batches(totals, output, on_batch, interval)
 
 
 def start_upserts(

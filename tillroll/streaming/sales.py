@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import SALE_KEY
+from tillroll.columns import DATE, MONTH, SALE_KEY
+from tillroll.functions.dates import month_of
+from tillroll.functions.identity import FINGERPRINT, sale_fingerprint
 from tillroll.operators.changes import DELETED, deciding_changes
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import LiveTable, start_updates, stream_table
+from tillroll.streaming.runner import LiveTable, start_batches, start_updates, stream_table
+
+DISTINCT_SALE = {**SALES_LAYOUT, **dict.fromkeys(FINGERPRINT, "bigint"), MONTH: "int"}
 
 
 def start_distinct_sales(
@@ -17,22 +21,26 @@ def start_distinct_sales(
 ) -> LiveTable:
     """Append each sale to a table once, however often and however late it comes again.
 
-    On a stream, ``dropDuplicates`` sends every copy of a sale to the same task. An aggregation
-    merges copies before the shuffle. It remembers the times of the first and the last batch that
-    held the sale, which are equal only when the sale is new.
+    The table itself is the memory: a batch is checked against the fingerprints that are stored for
+    its months. ``dropDuplicates`` on the stream would keep all sales ever seen on the executors,
+    and send every copy of a sale to the same task.
     """
-    table = SavedTable(sales.sparkSession, child(output, "sales"), SALES_LAYOUT, compact_after=None)
-    new_sales = (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SALES_LAYOUT)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+    table = SavedTable(
+        sales.sparkSession,
+        child(output, "sales"),
+        DISTINCT_SALE,
+        partition_by=MONTH,
+        compact_after=None,
     )
 
-    def append(arrived: DataFrame, batch: str) -> None:
-        table.merge(insert=arrived, batch=batch)
+    def append_new(arrived: DataFrame, batch: str) -> None:
+        marked = arrived.withColumns({MONTH: month_of(F.col(DATE)), **sale_fingerprint()})
+        known = table.read_partitions_of(marked)
+        values = [F.max(name).alias(name) for name in (*SALES_LAYOUT, MONTH)]
+        once = marked.groupBy(*FINGERPRINT).agg(*values)
+        table.merge(insert=once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
 
-    return LiveTable(table, [start_updates(new_sales, output, append, interval)])
+    return LiveTable(table, [start_batches(sales, output, append_new, interval)])
 
 
 def start_corrected_sales(

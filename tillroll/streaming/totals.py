@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import (
     DATE,
+    LINE,
+    MONEY_TYPE,
     NET_PAID,
     NET_PAID_INC_TAX,
     RECEIVED_AT,
@@ -19,29 +21,57 @@ from tillroll.functions.dates import DateRange, calendar_date, day_number
 from tillroll.functions.money import money_sum, money_sum_or_zero
 from tillroll.metrics import DAYS, STORES
 from tillroll.operators.filters import in_range, require
+from tillroll.operators.totals import add_to_saved
 from tillroll.operators.validation import REASON, check_complete_lines
+from tillroll.sources.files import child
+from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.text import unpack_text_table
-from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import LiveTable, start_upserts, stream_lines, stream_table
+from tillroll.sources.workspace import materialize, new_folder
+from tillroll.streaming.runner import (
+    LiveTable,
+    start_batches,
+    start_upserts,
+    stream_lines,
+    stream_table,
+)
 
 # A sale outside these years has a clock too wrong to place it in a window.
 CLOCK_RANGE = DateRange.of_dates(date(1970, 1, 1), date(2999, 12, 31))
 SECONDS_PER_DAY = 86_400
 
+STORE_TOTAL = {STORE: "string", TOTAL: MONEY_TYPE, "line_count": "bigint"}
+REJECTED_LINE = {"file_name": "string", LINE: "string", REASON: "string", "line_count": "bigint"}
+
 
 def start_store_totals(lines: DataFrame, output: str, *, interval: str | None = None) -> LiveTable:
     """Keep every store's net paid current from sales lines. Keys stay text.
 
-    A line with a malformed number doesn't stop the stream; it goes to the folder ``quarantine``.
+    A line with a malformed number doesn't stop the stream; it goes to the table ``quarantine``.
+    Parsing is most of the work, so both tables are fed from a single pass over each batch.
     """
-    checked = check_complete_lines(lines, STORES)
-    totals = (
-        checked.where(F.col(REASON).isNull())
-        .groupBy(STORE)
-        .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias("line_count"))
-    )
-    rejected = require(checked, REASON).select(*lines.columns, REASON)
-    return start_upserts(totals, [STORE], output, interval, {"quarantine": rejected})
+    spark = lines.sparkSession
+    totals = SavedTable(spark, child(output, "totals"), STORE_TOTAL, key=[STORE])
+    quarantine = quarantine_table(spark, output)
+
+    def add(arrived: DataFrame, batch: str) -> None:
+        rejected = F.col(REASON).isNotNull()
+        origin = [F.when(rejected, F.col(name)).alias(name) for name in ("file_name", LINE)]
+        groups = materialize(
+            check_complete_lines(arrived, STORES)
+            .groupBy(STORE, REASON, *origin)
+            .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias("line_count")),
+            "batch",
+        )
+        quarantine.merge(insert=groups.where(rejected), batch=batch)
+        stores = add_to_saved(groups.where(~rejected), totals.read(), STORE, [TOTAL, "line_count"])
+        totals.merge(upsert=stores, batch=batch)
+
+    return LiveTable(totals, [start_batches(lines, output, add, interval)])
+
+
+def quarantine_table(spark: SparkSession, output: str) -> SavedTable:
+    """The lines that :func:`start_store_totals` set aside, with how often each was in its file."""
+    return SavedTable(spark, child(output, "quarantine"), REJECTED_LINE)
 
 
 def start_daily_totals(
@@ -72,9 +102,9 @@ def start_sliding_store_totals(
         F.col(TIME).between(0, SECONDS_PER_DAY - 1)
     )
     midnight = calendar_date(F.col(DATE)).cast("timestamp_ntz")
-    sold_at = F.timestamp_add("SECOND", F.col(TIME), midnight)
     totals = (
-        timed.groupBy(STORE, F.window(sold_at, f"{hours} hours", "1 hour"))
+        timed.withColumn("sold_at", F.timestamp_add("SECOND", F.col(TIME), midnight))
+        .groupBy(STORE, F.window("sold_at", f"{hours} hours", "1 hour"))
         .agg(F.count("*").alias(SALE_ROWS), money_sum(NET_PAID).alias(TOTAL))
         .select(STORE, F.col("window.start").alias("window_start"), SALE_ROWS, TOTAL)
     )
