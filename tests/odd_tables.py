@@ -5,7 +5,6 @@ All rows, including the corrupted lines, are made up for the tests.
 
 import random
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 from tests.helpers import as_line, change, sale, sales_line, store_line
 from tillroll import PERIOD_CUTS, REPORTING_RANGE
@@ -26,9 +25,9 @@ ODD_AMOUNTS = ["1.005", "-1.005", " 2.50 ", "+3", "1293E-2", "1e3", ".5", "5.",
 NOISE = ["", "   ", "|||", "|" * 30, "# till restarted", "2451500|1|11", '"|\\|NULL|é|😀']
 
 
-def build() -> dict[str, list[dict]]:
+def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of all six tables."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     sales = _sales(chance)
     return {
         "store_sales": sales,
@@ -114,9 +113,11 @@ def _export_lines(chance: random.Random, sales: list[dict]) -> list[str]:
         )
         lines.append(chance.choice([spelled, spelled.rstrip("|"), spelled + "x" * 5000 + "|y"]))
     for bad in BAD_NUMBERS:
-        lines.append(sales_line(date=2451391, store=1, item=1, quantity=bad, paid=bad, with_tax=bad))
-        lines.append(sales_line(date=bad, store=1, item=1))
-        lines.append(sales_line(date=2451500, quantity=bad, paid=bad))
+        lines += [
+            sales_line(date=2451391, store=1, item=1, quantity=bad, paid=bad, with_tax=bad),
+            sales_line(date=bad, store=1, item=1),
+            sales_line(date=2451500, quantity=bad, paid=bad),
+        ]
     return lines
 
 

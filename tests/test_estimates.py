@@ -33,7 +33,11 @@ def test_top_items(spark, data_dir):
         assert max(thousandth, true[item] - thousandth / 4) <= estimate <= true[item]
 
 
-@pytest.mark.parametrize("order", [sorted, reversed, lambda rows: random.Random(2).sample(rows, 3400)])
+def shuffled(rows):
+    return random.Random(2).sample(rows, len(rows))
+
+
+@pytest.mark.parametrize("order", [sorted, reversed, shuffled])
 def test_heavy_hitters_are_found_in_any_order(spark, order):
     rows = [(-1, 1)] * 399 + [(-2, 700)] + [(key, 1) for key in range(3000)]
     weighted = frame(spark, {"item": "bigint", "units": "int"}, list(order(rows)))
@@ -77,8 +81,9 @@ def test_quantiles(spark, data_dir):
 
 def test_a_quantile_keeps_every_digit_of_a_huge_amount(spark, tmp_path):
     huge = Decimal("9999999999999999.99")
-    data_dir = write_tables(tmp_path, store_sales=[sale(store=1, paid=paid) for paid in (huge, -huge)])
-    assert rows_of(estimates.approx_net_paid_quantiles(spark, data_dir)) == [(1, 2, -huge, huge, huge)]
+    sales = [sale(store=1, paid=huge), sale(store=1, paid=-huge)]
+    found = estimates.approx_net_paid_quantiles(spark, write_tables(tmp_path, store_sales=sales))
+    assert rows_of(found) == [(1, 2, -huge, huge, huge)]
 
 
 @on_all_tables

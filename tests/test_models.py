@@ -178,7 +178,9 @@ class TestRecommendations:
         for store in range(90):
             assortment = chance.sample(range(store % 3 * 100, store % 3 * 100 + 40), 32)
             shown[store], hidden[store] = assortment[8:], set(assortment[:8])
-        rows = [sale(store=store, item=item, quantity=1) for store in shown for item in shown[store]]
+        rows = [
+            sale(store=store, item=item, quantity=1) for store in shown for item in shown[store]
+        ]
         found = recommend_items(sales_frame(spark, rows), k=10, groups=6).collect()
         hits = sum(row.ss_item_sk in hidden[row.ss_store_sk] for row in found)
 

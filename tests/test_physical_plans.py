@@ -76,6 +76,6 @@ def test_a_lookup_is_broadcast_when_small_and_splits_hot_keys_when_not(spark, sk
 def test_reading_a_saved_table_splits_hot_keys(spark, tmp_path, skewed):
     table = SavedTable(spark, str(tmp_path), dict(skewed.dtypes), key=["key"])
     table.replace(skewed)
-    table.merge(upsert=skewed.where("key > 0"))
+    table.upsert(skewed.where("key > 0"))
     with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(table.read())

@@ -75,7 +75,8 @@ def test_tied_totals_share_a_rank(totals):
 def test_requests_are_answered_independently(spark, tmp_path):
     sales = [sale(date=1, store=1, paid=5), sale(date=2, store=2, paid=3)]
     data_dir = write_tables(tmp_path, store_sales=sales)
-    requests = [Request(1, DateRange(1, 2)), Request(-1, DateRange(1, 2)), Request(5, DateRange(2, 2))]
+    both_days = DateRange(1, 2)
+    requests = [Request(1, both_days), Request(-1, both_days), Request(5, DateRange(2, 2))]
     answers = rank_stores_for_many_ranges(spark, data_dir, requests=requests)
     assert rows_of(answers) == [(1, 1, 1, 5), (3, 1, 2, 3)]
     assert rank_stores_for_many_ranges(spark, data_dir, requests=[]).collect() == []

@@ -23,18 +23,19 @@ def test_a_new_table_is_empty(table):
     assert table.read().collect() == []
 
 
-def test_merge_deletes_replaces_and_adds(table, rows):
+def test_updates_delete_replace_and_add(table, rows):
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
-    table.merge(delete=rows((2, None), (None, None)), upsert=rows((1, "x")), insert=rows((3, "y")))
+    table.append(rows((3, "y")), delete=rows((2, None), (None, None)))
+    table.upsert(rows((1, "x")))
     assert rows_of(table.read()) == [(1, "x"), (3, "d"), (3, "y"), (None, "e")]
-    table.merge(upsert=rows((2, "back")), delete=rows((1, None)))
+    table.upsert(rows((2, "back")), delete=rows((1, None)))
     assert rows_of(table.read()) == [(2, "back"), (3, "d"), (3, "y"), (None, "e")]
 
 
 def test_a_batch_counts_once_even_after_compaction(table, rows):
     for _ in range(2):
         for number in range(4):
-            table.merge(insert=rows((number, "a")), batch=f"day_{number}")
+            table.append(rows((number, "a")), batch=f"day_{number}")
     assert rows_of(table.read()) == [(number, "a") for number in range(4)]
     assert table.has_batch("day_0") and not table.has_batch("day")
     assert len(table.unused_folders()) == 4
@@ -47,19 +48,19 @@ def test_a_stopped_update_is_invisible_and_can_be_repeated(table, rows, stop_bef
     before = table.read()
     stop_before_commit("*_second")
     with pytest.raises(InterruptedError):
-        table.merge(upsert=rows((1, "new")), batch="second")
+        table.upsert(rows((1, "new")), batch="second")
     assert rows_of(table.read()) == [(1, "old")]
 
-    table.merge(upsert=rows((1, "new")), batch="second")
+    table.upsert(rows((1, "new")), batch="second")
     assert rows_of(table.read()) == [(1, "new")]
     assert rows_of(before) == [(1, "old")]
 
 
 def test_partitions_can_be_read_alone(spark, tmp_path, rows):
     table = SavedTable(spark, str(tmp_path), SCHEMA, partition_by="key")
-    table.merge(insert=rows())
-    table.merge(insert=rows((1, "a"), (2, "b")))
-    table.merge(insert=rows((1, "c")))
+    table.append(rows())
+    table.append(rows((1, "a"), (2, "b")))
+    table.append(rows((1, "c")))
     assert rows_of(table.read_partitions_of(rows((1, "z")))) == [(1, "a"), (1, "c")]
     table.compact()
     assert rows_of(table.read()) == [(1, "a"), (1, "c"), (2, "b")]
@@ -67,6 +68,6 @@ def test_partitions_can_be_read_alone(spark, tmp_path, rows):
 
 def test_misuse_is_refused(spark, tmp_path, table, rows):
     with pytest.raises(ValueError, match="batch name"):
-        table.merge(insert=rows(), batch="../elsewhere")
+        table.append(rows(), batch="../elsewhere")
     with pytest.raises(ValueError, match="no key"):
-        SavedTable(spark, str(tmp_path), SCHEMA).merge(upsert=rows())
+        SavedTable(spark, str(tmp_path), SCHEMA).upsert(rows())

@@ -1,5 +1,6 @@
 """Streams reach the same result whatever the batches, and across stops."""
 
+import os
 import time
 from decimal import Decimal
 
@@ -68,6 +69,15 @@ def test_store_totals_set_bad_lines_aside_once(spark, tmp_path, stop_before_comm
     assert rows_of(quarantine) == [("b.dat", bad, "bad_net_paid", 2)]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_counts(spark, tmp_path):
+    landing, line = tmp_path / "landing", sales_line(date=1, store=7, paid=2)
+    write_lines(landing / "new.dat", [line])
+    lines = stream_lines(spark, str(landing))
+    totals.start_store_totals(lines, str(tmp_path / "out")).wait()
+    os.utime(write_lines(landing / "old.dat", [line]), (1, 1))
+    assert rows_of(totals.start_store_totals(lines, str(tmp_path / "out")).wait()) == [("7", 4, 2)]
+
+
 def test_late_sales_reach_the_side_output_once(spark, tmp_path, odd_dir):
     for _ in range(2):
         days = totals.stream_daily_totals(spark, odd_dir, output=str(tmp_path))

@@ -77,7 +77,7 @@ class TestCorrections:
         stored.sales.compact()
         assert_matches_sql(stored.sales.read(), merge_sales_changes, odd_dir)
 
-    @pytest.mark.parametrize("step", ["sales/_commits/*merge*", "applied/_commits/*"])
+    @pytest.mark.parametrize("step", ["sales/_commits/*upsert*", "applied/_commits/*"])
     def test_a_stopped_merge_can_restart(self, spark, tmp_path, odd_dir, stop_before_commit, step):
         stop_before_commit(f"*/{step}")
         with pytest.raises(InterruptedError):
@@ -132,5 +132,9 @@ class TestRefresh:
                 (2, 5, 5, 1, "restated"),
                 (3, None, 0, 1, "new"),
             ]
-        (update,) = output.glob("commit=*merge*")
+        (update,) = output.glob("rows/commit=*upsert*")
         assert rows_of(spark.read.parquet(str(update)).select("ss_sold_date_sk")) == [(2,), (3,)]
+
+        add_rows(tmp_path, "store_sales", [sale(date=2, with_tax=4, received_at=late)])
+        days = rows_of(backfill_late_sales(spark, data_dir, output=str(output)))
+        assert days[1] == (2, 5, 9, 2, "restated")

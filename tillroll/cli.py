@@ -124,9 +124,9 @@ def _rank_floor_space(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 def _rerank(spark: SparkSession, arguments: argparse.Namespace) -> None:
     metric = next(metric for metric in RANKED_METRICS if metric.name == arguments.of)
-    totals = results.read_rows(spark, arguments.totals, totals_schema(metric))
-    ranking = top_totals(totals.select(*totals_schema(metric)), metric.key, arguments.k, arguments.ties)
-    results.write_top(ranking, arguments.output)
+    schema = totals_schema(metric)
+    totals = results.read_rows(spark, arguments.totals, schema).select(*schema)
+    results.write_top(top_totals(totals, metric.key, arguments.k, arguments.ties), arguments.output)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:

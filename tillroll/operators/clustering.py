@@ -1,13 +1,11 @@
 """k-means that doesn't depend on one lucky start."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import side_by_side
 from tillroll.sources.workspace import checkpoint
 
 CLUSTER = "cluster"
@@ -25,13 +23,11 @@ def with_clusters(
     if points.select(point).distinct().limit(2).count() < 2:
         return points.drop("features").withColumn(CLUSTER, F.lit(0))
 
-    @inheritable_thread_target(rows.sparkSession)
     def fit(restart: int) -> KMeansModel:
         # With one seeding step per cluster, even points that lie very close get a centre each.
         settings = {"k": clusters, "initSteps": clusters, "maxIter": 100, "tol": 1e-3}
         return KMeans(predictionCol=CLUSTER, seed=seed + restart, **settings).fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        models = list(pool.map(fit, range(restarts)))
+    models = side_by_side(rows.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -48,5 +48,9 @@ def _form_stars(links: DataFrame) -> bool:
     """Whether every node has a single root, and is itself the root of none."""
     as_node = links.select("node", F.lit(True).alias("has_root"))
     as_root = links.select("root", F.lit(False))
-    uses = as_node.union(as_root).groupBy("node").agg(F.count("*").alias("links"), F.max("has_root").alias("has_root"))
+    uses = (
+        as_node.union(as_root)
+        .groupBy("node")
+        .agg(F.count("*").alias("links"), F.max("has_root").alias("has_root"))
+    )
     return uses.where(F.col("has_root") & (F.col("links") > 1)).isEmpty()

@@ -105,7 +105,7 @@ def _blocks(held: DataFrame, *keys: str) -> DataFrame:
 
 def _whole_tickets(held: DataFrame) -> DataFrame:
     """A short ticket is one block, which meets itself."""
-    return _blocks(held, TICKET).select(F.col("members").alias("left"), F.col("members").alias("right"))
+    return _blocks(held, TICKET).select("members", "members").toDF("left", "right")
 
 
 def _block_pairs(held: DataFrame, block_size: int) -> DataFrame:

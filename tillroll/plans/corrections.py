@@ -47,8 +47,8 @@ class CorrectedSales:
         deciding = materialize(news, "changes")
         if deciding.isEmpty():
             return
-        self.sales.merge(delete=deciding.where(DELETED), upsert=deciding.where(~F.col(DELETED)))
-        self.applied.merge(upsert=deciding)
+        self.sales.upsert(deciding.where(~F.col(DELETED)), delete=deciding.where(DELETED))
+        self.applied.upsert(deciding)
 
 
 def store_adjustments(sales: DataFrame, changes: DataFrame, dates: DateRange) -> DataFrame:
@@ -88,8 +88,10 @@ def restate_store_totals(
     saved = SavedTable(spark, folder, {STORE: "bigint", **RESTATED_FIGURES})
     sales = read_sales(spark, data_dir)
 
-    uncorrected = {"total_before": F.col(TOTAL), "total_after": F.col(TOTAL), "adjustment": F.lit(0)}
-    saved.replace(sum_sales(sales, STORES, dates).withColumns(uncorrected), batch="original")
+    uncorrected = sum_sales(sales, STORES, dates).withColumns(
+        {"total_before": F.col(TOTAL), "total_after": F.col(TOTAL), "adjustment": F.lit(0)}
+    )
+    saved.replace(uncorrected, batch="original")
 
     changes = read_table(spark, data_dir, "store_sales_changes")
     original = require(saved.read(), "total_before").select(STORE, "total_before")

@@ -6,23 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import (
-    DATE,
-    FLOOR_SPACE,
-    ITEM,
-    LINE,
-    MONEY_TYPE,
-    PERIOD,
-    PLACE,
-    STORE,
-    TOTAL,
-)
+from tillroll.columns import DATE, FLOOR_SPACE, ITEM, LINE, MONEY_TYPE, PERIOD, PLACE, TOTAL
 from tillroll.functions.dates import PERIOD_CUTS, REPORTING_RANGE, DateRange
 from tillroll.jobs import FloorSpaceJob, TotalsJob, read_ranking, totals_schema
 from tillroll.metrics import DAYS, ITEM_REVENUE, ITEMS, RANKED_METRICS, STORES, Metric
 from tillroll.operators.ranking import best_first, top_totals, with_place
 from tillroll.operators.stores import floor_spaces, largest_stores, trading_stores
 from tillroll.operators.totals import sum_lines, sum_sales, sum_several
+from tillroll.session import side_by_side
 from tillroll.sources import results
 from tillroll.sources.files import child
 from tillroll.sources.tables import read_register, read_sales, read_table, table_path
@@ -186,13 +177,15 @@ def all_rankings_report(
     output = output or new_folder(spark, "rankings")
     totals = sum_several(read_sales(spark, data_dir), RANKED_METRICS, dates)
     stores = trading_stores(totals[STORES], floor_spaces(read_register(spark, data_dir)))
-
-    def publish(name: str, key: str, ranking: DataFrame) -> DataFrame:
-        path = child(output, name)
-        results.write_top(ranking, path)
-        written = read_ranking(spark, path, dict(ranking.drop(PLACE).dtypes), k)
-        floor_space = F.col(FLOOR_SPACE) if FLOOR_SPACE in written.columns else F.lit(None)
-        return written.select(
+    rankings = {metric.name: top_totals(totals[metric], metric.key, k) for metric in totals}
+    rankings["floor_space"] = largest_stores(stores, k)
+
+    def publish(name: str) -> DataFrame:
+        path, schema = child(output, name), dict(rankings[name].drop(PLACE).dtypes)
+        results.write_top(rankings[name], path)
+        key, *_ = schema
+        floor_space = F.col(FLOOR_SPACE) if FLOOR_SPACE in schema else F.lit(None)
+        return read_ranking(spark, path, schema, k).select(
             F.lit(name).alias("ranking"),
             PLACE,
             F.col(key).alias("ranked_key"),
@@ -200,9 +193,7 @@ def all_rankings_report(
             floor_space.cast("bigint").alias(FLOOR_SPACE),
         )
 
-    rankings = [publish(m.name, m.key, top_totals(totals[m], m.key, k)) for m in RANKED_METRICS]
-    rankings.append(publish("floor_space", STORE, largest_stores(stores, k)))
-    return reduce(DataFrame.unionByName, rankings)
+    return reduce(DataFrame.union, side_by_side(spark, publish, list(rankings)))
 
 
 def _run_totals_job(

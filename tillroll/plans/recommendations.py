@@ -104,8 +104,9 @@ def _rank_items(sold: DataFrame, stores: DataFrame, groups: int) -> DataFrame:
 def _candidate_places(stores: DataFrame, k: int) -> DataFrame:
     """A store with n items lacks at least ``k`` of its group's first n + k: those places."""
     last = F.col("items") + k
-    runs = stores.select("*", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN_LENGTH))).alias("run"))
+    run_starts = F.sequence(F.lit(1), last, F.lit(_RUN_LENGTH))
+    runs = stores.withColumn("run", F.explode(run_starts)).repartition(STORE, "run")
     places = F.sequence("run", F.least(F.col("run") + _RUN_LENGTH - 1, last))
-    return runs.repartition(STORE, "run").select(
-        STORE, CLUSTER, F.explode(places).alias("group_place")
-    )
+    candidates = runs.select(STORE, CLUSTER, F.explode(places).alias("group_place"))
+    # Spark takes these rows to be as few as the stores, and would broadcast them.
+    return candidates.hint("merge")

@@ -15,7 +15,7 @@ from tillroll.columns import (
     SALE_ROWS,
     TOTAL,
 )
-from tillroll.functions.money import money_sum
+from tillroll.functions.money import money_sum, or_zero
 from tillroll.metrics import DAYS, ITEMS
 from tillroll.operators.filters import require
 from tillroll.operators.totals import add_to_saved, sum_sales
@@ -70,7 +70,7 @@ class ItemTotals:
 
     def _upsert(self, summary: DataFrame, batch: str) -> None:
         items = add_to_saved(summary, self.table.read(), ITEM, [TOTAL, SALE_ROWS], [LAST_RECEIVED])
-        self.table.merge(upsert=items, batch=batch)
+        self.table.upsert(items, batch=batch)
 
 
 class PublishedDays:
@@ -84,15 +84,22 @@ class PublishedDays:
         first = {"published_total": F.col(TOTAL), "added_rows": F.lit(0)}
         self.table.replace(sum_sales(sales, DAYS).withColumns(first), batch="published")
 
-    def backfill(self, late_sales: DataFrame, batch: str) -> None:
-        """Add a batch of later arrivals, once. Only the days that it touches are written."""
+    def backfill(self, late_sales: DataFrame) -> None:
+        """Restate the days from all arrivals since publication. Only changed days are written."""
         added = (
             require(late_sales, *DAYS.fields)
             .groupBy(DATE)
-            .agg(money_sum(NET_PAID_INC_TAX).alias(TOTAL), F.count("*").alias("added_rows"))
+            .agg(money_sum(NET_PAID_INC_TAX).alias("late_total"), F.count("*").alias("late_rows"))
         )
-        days = add_to_saved(added, self.table.read(), DATE, [TOTAL, "added_rows"])
-        self.table.merge(upsert=days, batch=batch)
+        restated = {
+            TOTAL: or_zero("published_total") + F.col("late_total"),
+            "added_rows": F.col("late_rows"),
+        }
+        days = added.join(self.table.read(), DATE, "left")
+        changed = days.where(F.col("late_rows") != or_zero("added_rows")).withColumns(restated)
+        changed = materialize(changed, "restated_days")
+        if not changed.isEmpty():
+            self.table.upsert(changed)
 
     def read(self) -> DataFrame:
         """Every day with its ``status``: new, restated or unchanged since publication."""
@@ -125,5 +132,5 @@ def backfill_late_sales(
     in_time = F.col(RECEIVED_AT) < F.lit(published_at.isoformat()).cast("timestamp_ntz")
     days = PublishedDays(spark, output or new_folder(spark, "published_days"))
     days.publish(sales.where(in_time))
-    days.backfill(sales.where(~in_time), batch="since-publication")
+    days.backfill(sales.where(~in_time))
     return days.read()

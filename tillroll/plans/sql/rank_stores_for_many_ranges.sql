@@ -7,7 +7,8 @@ WITH requests (request_no, k, first_day, last_day) AS (
     WHERE ss_store_sk IS NOT NULL AND ss_net_paid IS NOT NULL
     GROUP BY ALL
 )
-SELECT request_no, row_number() OVER (PARTITION BY request_no ORDER BY total DESC)::INTEGER AS place,
+SELECT request_no,
+       row_number() OVER (PARTITION BY request_no ORDER BY total DESC)::INTEGER AS place,
        max(ss_store_sk::VARCHAR)::BIGINT AS ss_store_sk, total
 FROM totals
 GROUP BY request_no, total

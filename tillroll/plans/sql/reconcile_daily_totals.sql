@@ -7,7 +7,8 @@ WITH dated AS (
 SELECT ss_sold_date_sk,
        coalesce(sum(net) FILTER (by_store), 0)::DECIMAL(28,2) AS store_job_total,
        coalesce(sum(gross) FILTER (by_day), 0)::DECIMAL(28,2) AS day_job_total,
-       coalesce(sum(gross - net::DECIMAL(19,2)) FILTER (by_store AND by_day), 0)::DECIMAL(28,2) AS tax,
+       coalesce(sum(gross - net::DECIMAL(19,2)) FILTER (by_store AND by_day), 0)::DECIMAL(28,2)
+           AS tax,
        coalesce(sum(gross) FILTER (by_day AND NOT by_store), 0)::DECIMAL(28,2) AS only_day_job,
        coalesce(sum(net) FILTER (by_store AND NOT by_day), 0)::DECIMAL(28,2) AS only_store_job
 FROM dated

@@ -8,8 +8,8 @@ WITH ids AS (
            (SELECT coalesce(max(v.s_floor_space), 0)
             FROM store v
             WHERE v.s_store_id = ids.s_store_id
-              AND coalesce(v.s_rec_start_date - DATE '1970-01-01' + 2440588 <= ss_sold_date_sk, true)
-              AND coalesce(v.s_rec_end_date - DATE '1970-01-01' + 2440588 >= ss_sold_date_sk, true)
+              AND coalesce(s_rec_start_date - DATE '1970-01-01' + 2440588 <= ss_sold_date_sk, true)
+              AND coalesce(s_rec_end_date - DATE '1970-01-01' + 2440588 >= ss_sold_date_sk, true)
            ) AS s_floor_space
     FROM store_sales JOIN ids USING (ss_store_sk)
     WHERE ss_sold_date_sk IS NOT NULL AND ss_net_paid IS NOT NULL

@@ -21,4 +21,5 @@ SELECT nullif(f[1], '') AS ss_sold_date_sk,
        nullif(f[21], '') AS ss_net_paid,
        nullif(f[22], '') AS ss_net_paid_inc_tax,
        nullif(f[23], '') AS ss_net_profit
-FROM (SELECT line_id, string_split(line, '|') AS f FROM store_sales_text WHERE trim(line, ' ') <> '')
+FROM (SELECT line_id, string_split(line, '|') AS f FROM store_sales_text
+      WHERE trim(line, ' ') <> '')

@@ -1,5 +1,7 @@
 WITH sold AS (
-    SELECT ss_store_sk, count(*) AS sold_rows, sum(ss_net_paid) AS paid FROM store_sales GROUP BY ALL
+    SELECT ss_store_sk, count(*) AS sold_rows, sum(ss_net_paid) AS paid
+    FROM store_sales
+    GROUP BY ALL
 ), listed AS (
     SELECT s_store_sk AS ss_store_sk, count(*) AS listed_rows,
            count(DISTINCT s_floor_space) AS sizes

@@ -5,7 +5,8 @@ WITH totals AS (
       AND ss_net_paid_inc_tax IS NOT NULL
     GROUP BY ALL
 )
-SELECT ss_store_sk, row_number() OVER (PARTITION BY ss_store_sk ORDER BY total DESC)::INTEGER AS place,
+SELECT ss_store_sk,
+       row_number() OVER (PARTITION BY ss_store_sk ORDER BY total DESC)::INTEGER AS place,
        max(ss_sold_date_sk::VARCHAR)::BIGINT AS ss_sold_date_sk, total
 FROM totals
 GROUP BY ss_store_sk, total

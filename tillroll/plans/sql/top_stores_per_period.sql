@@ -7,7 +7,8 @@ WITH totals AS (
     WHERE ss_sold_date_sk IS NOT NULL AND ss_store_sk IS NOT NULL AND ss_net_paid IS NOT NULL
     GROUP BY ALL
 )
-SELECT period, row_number() OVER (PARTITION BY period ORDER BY total DESC)::INTEGER AS place,
+SELECT period,
+       row_number() OVER (PARTITION BY period ORDER BY total DESC)::INTEGER AS place,
        max(ss_store_sk::VARCHAR)::BIGINT AS ss_store_sk, total, period_total
 FROM (SELECT *, sum(total) OVER (PARTITION BY period)::DECIMAL(28,2) AS period_total FROM totals)
 GROUP BY period, total, period_total

@@ -93,11 +93,12 @@ def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly net paid against the same month a year earlier."""
     date = calendar_date(F.col(DATE))
     calendar = {"sale_year": F.year(date), "sale_month": F.month(date)}
-    months = sum_sales(read_sales(spark, data_dir).withColumns(calendar), STORES, within=[*calendar])
+    sales = read_sales(spark, data_dir).withColumns(calendar)
     year_before = Window.partitionBy(STORE, "sale_month").orderBy("sale_year").rangeBetween(-1, -1)
     prior = F.col("prior_total")
     return (
-        months.select(STORE, *calendar, TOTAL)
+        sum_sales(sales, STORES, within=list(calendar))
+        .select(STORE, *calendar, TOTAL)
         .withColumn("prior_total", F.max(TOTAL).over(year_before))
         .withColumn("growth", F.when(prior > 0, quotient(F.col(TOTAL) - prior, prior)))
     )

@@ -51,19 +51,23 @@ class UploadedSales:
     def load(self, lines: DataFrame) -> None:
         """Load whole deliveries, in any order. One that is loaded or outdated is skipped.
 
-        A delivery is listed as loaded last. After a stop it is therefore loaded again, and then
-        replaces whatever the stopped run had written of it.
+        An upload is listed before its rows are written, and gets its time of delivery only after.
+        A stopped load is therefore repeated, and replaces whatever it had written. An upload that
+        was never listed has nothing to replace, so reading the sales needs no check for it.
         """
+        listed = self.deliveries.read()
         latest = lines.groupBy(UPLOAD).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT))
-        news = newer_than(latest, self.deliveries.read(), [UPLOAD], RECEIVED_AT)
-        arrived = materialize(news, "deliveries")
+        arrived = materialize(newer_than(latest, listed, [UPLOAD], RECEIVED_AT), "deliveries")
         if arrived.isEmpty():
             return
+        replaced = arrived.join(listed, UPLOAD, "left_semi")
         checked = check_lines(lines).join(arrived, list(DELIVERY))
         accepted = checked.where(F.col(REASON).isNull()).withColumn(MONTH, month_of(F.col(DATE)))
-        self.sales.merge(delete=arrived, insert=accepted)
-        self.quarantine.merge(delete=arrived, insert=require(checked, REASON))
-        self.deliveries.merge(upsert=arrived)
+
+        self.deliveries.append(arrived.withColumn(RECEIVED_AT, F.lit(None)))
+        self.sales.append(accepted, delete=replaced)
+        self.quarantine.append(require(checked, REASON), delete=replaced)
+        self.deliveries.upsert(arrived)
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         """The loaded sales; with ``dates``, only the months that the range touches are opened."""
@@ -77,7 +81,7 @@ class UploadedSales:
 def load_sales_uploads(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The uploads loaded into a typed table: a later delivery replaces a file, bad lines go aside."""
+    """The uploads as a typed table, with redelivered files replaced and bad lines set aside."""
     table = UploadedSales(spark, output or new_folder(spark, "uploads"))
     table.load(read_table(spark, data_dir, "store_sales_uploads"))
     return table.read()

@@ -1,9 +1,15 @@
-"""A Spark session for the command line and the tests. The library works in any session."""
+"""Starting and sharing a Spark session. The library itself works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -16,3 +22,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session. Master, memory and shuffle size are left to ``spark-submit``."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
+    """Call ``work`` on all ``inputs`` at once, so that their small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(work), each) for each in inputs]
+    return [call.result() for call in calls]

@@ -1,8 +1,8 @@
 """Repeatable, all-or-nothing updates of a table that is kept as plain Parquet.
 
-Each update writes a new folder and then records it by an empty file in ``_commits``. Readers see
-recorded folders only, so a job may stop at any moment. An update holds just the rows that changed;
-reading hides the older rows of their keys. No file is ever changed or deleted.
+An update writes the rows that it adds and the keys that it deletes to new folders, and then records
+itself by an empty file in ``_commits``. Readers see recorded updates only, so a job may stop at any
+moment. Reading hides the rows that later updates replaced. No file is ever changed or removed.
 
 A table takes one writer at a time.
 """
@@ -11,7 +11,6 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.files import child, create_empty_file, list_names
 from tillroll.sources.schemas import Schema, ddl
 
-_LOG_FOLDER = "_commits"
-_ACTION = "_action"
+_ROWS, _DELETED, _LOG = "rows", "deleted", "_commits"
 
 
 class _Commit(NamedTuple):
@@ -37,14 +35,14 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class SavedTable:
-    """A table at ``path`` whose updates address rows by ``key``.
+    """A table at ``path`` whose updates address rows by ``key``. A null key matches nothing.
 
     An update may be given a ``batch`` name. The name is recorded with it, and an update with a
     known name is skipped, so a batch that is offered twice counts once.
 
     The column ``partition_by`` must have a bounded number of values, and no nulls.
 
-    After ``compact_after`` merges the table is rewritten whole, which keeps reads cheap. Pass None
+    After ``compact_after`` updates the table is rewritten whole, which keeps reads cheap. Pass None
     for a table so large that :meth:`compact` should be scheduled instead.
     """
 
@@ -58,18 +56,19 @@ class SavedTable:
     def read(self) -> DataFrame:
         """The current rows. Later updates don't affect the returned DataFrame."""
         commits = self._current_commits()
-        if not commits:
-            return self._conform(self.spark.range(0).select(), "insert").drop(_ACTION).limit(0)
-        rows = self._scan(commits).where(F.col(_ACTION) != "delete").alias("old")
-        if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:]).where(F.col(_ACTION) != "insert").alias("new")
-            same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-            is_later = F.col("old._version") < F.col("new._version")
-            rows = rows.join(changes, [*same_key, is_later], "left_anti")
-        return rows.select(*self.schema)
+        rows = self._scan(_ROWS, commits, self.schema)
+        upserts = [commit for commit in commits[1:] if "upsert" in commit.kind]
+        deletes = [commit for commit in commits[1:] if "delete" in commit.kind]
+        if upserts or deletes:
+            replaced = self._scan(_ROWS, upserts, self._key_schema)
+            gone = replaced.union(self._scan(_DELETED, deletes, self._key_schema))
+            same_key = [F.col(f"rows.{name}") == F.col(f"gone.{name}") for name in self.key]
+            earlier = F.col("rows._version") < F.col("gone._version")
+            rows = rows.alias("rows").join(gone.alias("gone"), [*same_key, earlier], "left_anti")
+        return rows.drop("_version")
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall in. No other file is opened."""
+        """The current rows of only those partitions that ``rows`` fall in."""
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read().where(F.col(self.partition_by).isin(values))
 
@@ -79,75 +78,77 @@ class SavedTable:
 
     def replace(self, rows: DataFrame, *, batch: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit("whole", self._conform(rows.select(*self.schema), "insert"), batch)
-
-    def merge(
-        self,
-        *,
-        delete: DataFrame | None = None,
-        upsert: DataFrame | None = None,
-        insert: DataFrame | None = None,
-        batch: str = "",
-    ) -> None:
-        """Change some rows, in one step.
-
-        All earlier rows with a key in ``delete`` or ``upsert`` go; the rows of ``upsert`` and
-        ``insert`` are added. A null key matches nothing.
-        """
-        given = {"delete": delete, "upsert": upsert, "insert": insert}
-        if not self.key and (delete is not None or upsert is not None):
-            raise ValueError(f"{self.path} has no key to delete or upsert by")
-        parts = [
-            self._conform(rows.select(*(self.key if action == "delete" else self.schema)), action)
-            for action, rows in given.items()
-            if rows is not None
-        ]
-        self._commit("merge", reduce(DataFrame.union, parts), batch)
-        if self.compact_after is not None and len(self._current_commits()) > self.compact_after:
-            self.compact()
+        self._update("replace", rows, None, batch)
+
+    def append(self, rows: DataFrame, *, delete: DataFrame | None = None, batch: str = "") -> None:
+        """Add ``rows``, after deleting all rows with a key in ``delete``."""
+        self._update("append", rows, delete, batch)
+
+    def upsert(self, rows: DataFrame, *, delete: DataFrame | None = None, batch: str = "") -> None:
+        """Like :meth:`append`, but ``rows`` also replace all earlier rows with their keys."""
+        self._update("upsert", rows, delete, batch)
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, so that reading them is a plain scan."""
-        # Few files per partition, yet a large partition is still written by many tasks.
-        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+        rows = self.read()
+        self.replace(rows.hint("rebalance", self.partition_by) if self.partition_by else rows)
 
     def unused_folders(self) -> list[str]:
         """Folders that new reads don't need. They may be removed while no job uses the table."""
-        current = {self._folder(commit) for commit in self._current_commits()}
-        names = [name for name in list_names(self.spark, self.path) if name.startswith("commit=")]
-        return sorted({child(self.path, name) for name in names} - current)
+        current = {commit.name for commit in self._current_commits()}
+        return [
+            child(self.path, part, name)
+            for part in (_ROWS, _DELETED)
+            for name in list_names(self.spark, child(self.path, part))
+            if name.removeprefix("commit=") not in current
+        ]
+
+    @property
+    def _key_schema(self) -> Schema:
+        return {name: self.schema[name] for name in self.key}
 
-    def _commit(self, kind: str, rows: DataFrame, batch: str) -> None:
+    def _update(self, kind: str, rows: DataFrame, delete: DataFrame | None, batch: str) -> None:
+        if not self.key and (kind == "upsert" or delete is not None):
+            raise ValueError(f"{self.path} has no key to upsert or delete by")
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", batch):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
-        earlier = self._commits()
-        if batch and any(commit.batch == batch for commit in earlier):
+        if batch and self.has_batch(batch):
             return
-        commit = _Commit(f"{len(earlier):09d}", kind, uuid.uuid4().hex[:12], batch)
-        rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
-        create_empty_file(self.spark, child(self.path, _LOG_FOLDER, commit.name))
+
+        kind = kind if delete is None else f"{kind}-delete"
+        commit = _Commit(f"{len(self._commits()):09d}", kind, uuid.uuid4().hex[:12], batch)
+        added = _typed(rows, self.schema)
+        added.write.parquet(self._folder(_ROWS, commit), partitionBy=self.partition_by)
+        if delete is not None:
+            _typed(delete, self._key_schema).write.parquet(self._folder(_DELETED, commit))
+        create_empty_file(self.spark, child(self.path, _LOG, commit.name))
+
+        if self.compact_after and len(self._current_commits()) > self.compact_after:
+            self.compact()
 
     def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, child(self.path, _LOG_FOLDER))
+        names = list_names(self.spark, child(self.path, _LOG))
         return [_Commit(*name.split("_", 3)) for name in names if not name.startswith(".")]
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()
-        rewrites = [index for index, commit in enumerate(commits) if commit.kind == "whole"]
+        rewrites = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
         return commits[max(rewrites, default=0) :]
 
-    def _folder(self, commit: _Commit) -> str:
-        return child(self.path, f"commit={commit.name}")
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        stored = ddl({**self.schema, _ACTION: "string", "commit": "string"})
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
+    def _folder(self, part: str, commit: _Commit) -> str:
+        return child(self.path, part, f"commit={commit.name}")
+
+    def _scan(self, part: str, commits: Sequence[_Commit], schema: Schema) -> DataFrame:
+        stored = {**schema, "commit": "string"}
+        if commits:
+            reader = self.spark.read.schema(ddl(stored)).option("basePath", child(self.path, part))
+            rows = reader.parquet(*[self._folder(part, commit) for commit in commits])
+        else:
+            nulls = {name: F.lit(None).cast(sql_type) for name, sql_type in stored.items()}
+            rows = self.spark.range(0).limit(0).withColumns(nulls)
         version = F.substring_index("commit", "_", 1).cast("int")
-        return reader.parquet(*map(self._folder, commits)).withColumn("_version", version)
+        return rows.select(*schema, version.alias("_version"))
 
-    def _conform(self, rows: DataFrame, action: str) -> DataFrame:
-        columns = [
-            (F.col(name) if name in rows.columns else F.lit(None)).cast(sql_type).alias(name)
-            for name, sql_type in self.schema.items()
-        ]
-        return rows.select(*columns, F.lit(action).alias(_ACTION))
+
+def _typed(rows: DataFrame, schema: Schema) -> DataFrame:
+    return rows.select(*[F.col(name).cast(sql_type) for name, sql_type in schema.items()])

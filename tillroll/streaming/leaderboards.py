@@ -42,14 +42,14 @@ def start_top_items(
     leaderboards = SavedTable(spark, child(output, "ranking"), WEEKLY_PLACE, key=[WEEK])
 
     def publish(changed: DataFrame, batch: str) -> None:
-        totals.merge(upsert=changed.hint("rebalance", MONTH), batch=batch)
+        totals.upsert(changed.hint("rebalance", MONTH), batch=batch)
         nearby = totals.read_partitions_of(changed)
         touched = look_up(nearby, changed.select(WEEK).distinct(), [WEEK], "left_semi")
-        leaderboards.merge(upsert=top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
+        leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 
     weekly = sum_sales(sales.withColumn(WEEK, week_start(F.col(DATE))), ITEMS, within=[WEEK])
-    query = start_updates(weekly.withColumn(MONTH, month_of(F.col(WEEK))), output, publish, interval)
-    return LiveTable(leaderboards, [query])
+    weekly = weekly.withColumn(MONTH, month_of(F.col(WEEK)))
+    return LiveTable(leaderboards, [start_updates(weekly, output, publish, interval)])
 
 
 def start_floor_space_ranking(
@@ -67,7 +67,7 @@ def start_floor_space_ranking(
     ranking = SavedTable(spark, child(output, "ranking"), STORE_PLACE)
 
     def publish(changed: DataFrame, batch: str) -> None:
-        totals.merge(upsert=changed, batch=batch)
+        totals.upsert(changed, batch=batch)
         stores = trading_stores(totals.read(), floor_spaces(register))
         ranking.replace(largest_stores(stores, k), batch=batch)
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillroll.columns import LINE
 from tillroll.sources.files import child, is_file
@@ -60,15 +60,14 @@ def stream_table(
     if is_file(spark, path):
         # A file stream takes a folder or a pattern. This pattern matches just the one file.
         path = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _file_reader(spark, files_per_batch).schema(ddl(TABLES[name])).parquet(path)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The ``line`` and ``file_name`` of the text files in ``folder``, as they land."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = _file_reader(spark, files_per_batch).text(folder)
     return lines.select("_metadata.file_name", "value").toDF("file_name", LINE)
 
 
@@ -120,7 +119,7 @@ def start_upserts(
     table = SavedTable(totals.sparkSession, child(output, "totals"), dict(totals.dtypes), key)
 
     def upsert(changed: DataFrame, batch: str) -> None:
-        table.merge(upsert=changed, batch=batch)
+        table.upsert(changed, batch=batch)
 
     queries = [start_updates(totals, output, upsert, interval)]
     for name, rows in (side_outputs or {}).items():
@@ -129,6 +128,11 @@ def start_upserts(
     return LiveTable(table, queries)
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark would skip a file that lands with a modification time over a week old.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -38,7 +38,7 @@ def start_distinct_sales(
         known = table.read_partitions_of(marked)
         values = [F.max(name).alias(name) for name in (*SALES_LAYOUT, MONTH)]
         once = marked.groupBy(*FINGERPRINT).agg(*values)
-        table.merge(insert=once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
+        table.append(once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
 
     return LiveTable(table, [start_batches(sales, output, append_new, interval)])
 
@@ -56,7 +56,7 @@ def start_corrected_sales(
 
     def apply(changed: DataFrame, batch: str) -> None:
         gone = F.col(DELETED)
-        table.merge(delete=changed.where(gone), upsert=changed.where(~gone), batch=batch)
+        table.upsert(changed.where(~gone), delete=changed.where(gone), batch=batch)
 
     return LiveTable(table, [start_updates(deciding, output, apply, interval)])
 

@@ -5,7 +5,8 @@ WITH totals AS (
     WHERE ss_sold_date_sk IS NOT NULL AND ss_item_sk IS NOT NULL AND ss_quantity IS NOT NULL
     GROUP BY ALL
 )
-SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY total DESC)::INTEGER AS place,
+SELECT week_start,
+       row_number() OVER (PARTITION BY week_start ORDER BY total DESC)::INTEGER AS place,
        max(ss_item_sk::VARCHAR)::BIGINT AS ss_item_sk, total
 FROM totals
 GROUP BY week_start, total

@@ -62,9 +62,9 @@ def start_store_totals(lines: DataFrame, output: str, *, interval: str | None =
             .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias("line_count")),
             "batch",
         )
-        quarantine.merge(insert=groups.where(rejected), batch=batch)
+        quarantine.append(groups.where(rejected), batch=batch)
         stores = add_to_saved(groups.where(~rejected), totals.read(), STORE, [TOTAL, "line_count"])
-        totals.merge(upsert=stores, batch=batch)
+        totals.upsert(stores, batch=batch)
 
     return LiveTable(totals, [start_batches(lines, output, add, interval)])
 
