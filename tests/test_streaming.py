@@ -18,7 +18,7 @@ from tests.helpers import (
     write_lines,
 )
 from tillroll.streaming import leaderboards, sales, totals
-from tillroll.streaming.runner import STATE_SETTINGS, stream_lines, stream_table
+from tillroll.streaming.runner import STATE_SETTINGS, start_batches, stream_lines, stream_table
 
 MONDAY = 2451547
 
@@ -62,7 +62,7 @@ def test_store_totals_set_bad_lines_aside_once(spark, tmp_path, stop_before_comm
     lines = stream_lines(spark, str(landing), files_per_batch=1)
 
     stop_before_commit("*/totals/*_batch-1")
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
         totals.start_store_totals(lines, output).wait()
     assert rows_of(totals.start_store_totals(lines, output).wait()) == [("7", Decimal("3.01"), 2)]
     quarantine = totals.quarantine_table(spark, output).read()
@@ -101,6 +101,16 @@ def test_a_refund_changes_the_published_leaderboard(spark, tmp_path):
     assert after((MONDAY, 1, -5), (MONDAY, 2, -1)) == [week_before, (MONDAY, 1, 3, 4)]
 
 
+def test_a_stop_between_totals_and_ranking_counts_nothing_twice(
+    spark, tmp_path, odd_dir, stop_before_commit
+):
+    query = leaderboards.stream_floor_space_ranking
+    stop_before_commit("*/ranking/*")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        query(spark, odd_dir, output=str(tmp_path))
+    assert_matches_sql(query(spark, odd_dir, output=str(tmp_path)), query, odd_dir)
+
+
 def test_only_a_newer_change_revives_a_deleted_sale(spark, tmp_path):
     def after(change_id, change_type):
         row = change(change_id, change_type, ticket=1, item=1)
@@ -135,3 +145,14 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, sma
     live.wait()
     assert "rocksdb" in live.queries[0].lastProgress.json
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_batches_are_planned_adaptively(spark, tmp_path, small_dir):
+    seen = []
+
+    def note(arrived, batch):
+        seen.append(arrived.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    stream = stream_table(spark, small_dir, "store_sales")
+    start_batches(stream, str(tmp_path), note, interval=None).awaitTermination()
+    assert seen == ["true"]

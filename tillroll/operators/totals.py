@@ -57,14 +57,17 @@ def sum_several(
 
 
 def add_to_saved(
-    batch: DataFrame, saved: DataFrame, key: str, sums: Sequence[str], maxima: Sequence[str] = ()
+    batch: DataFrame,
+    saved: DataFrame,
+    key: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """The new saved row of each key in ``batch``. Both sides have one row per key.
 
-    The columns ``sums`` are added up, and of ``maxima`` the greater value stays. The other saved
-    columns are kept, and are null for a new key.
+    The columns ``sums`` are added up, and of ``maxima`` the greater value stays.
     """
     combined = {name: F.col(f"new.{name}") + or_zero(f"old.{name}") for name in sums}
     combined |= {name: F.greatest(f"new.{name}", f"old.{name}") for name in maxima}
-    both = batch.alias("new").join(saved.alias("old"), key, "left")
-    return both.select(*[combined.get(name, F.col(name)).alias(name) for name in saved.columns])
+    both = batch.alias("new").join(saved.alias("old"), list(key), "left")
+    return both.select(*key, *[value.alias(name) for name, value in combined.items()])

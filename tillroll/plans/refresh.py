@@ -69,7 +69,8 @@ class ItemTotals:
         )
 
     def _upsert(self, summary: DataFrame, batch: str) -> None:
-        items = add_to_saved(summary, self.table.read(), ITEM, [TOTAL, SALE_ROWS], [LAST_RECEIVED])
+        saved = self.table.read()
+        items = add_to_saved(summary, saved, [ITEM], [TOTAL, SALE_ROWS], maxima=[LAST_RECEIVED])
         self.table.upsert(items, batch=batch)
 
 

@@ -6,5 +6,6 @@ it stopped. The functions of ``(spark, data_dir)`` process all that a table hold
 result.
 
 No stream has a watermark, because a sale counts however late it arrives, and one wrong clock would
-make all other sales late. State is therefore kept for every key, in RocksDB.
+make all other sales late. Every key is therefore remembered: in RocksDB where a batch needs only
+its own keys, else in a saved table.
 """

@@ -1,7 +1,8 @@
 """Live rankings.
 
-A refund can push a key out of the top and bring another back, so the stream keeps every total and
-ranks again after each batch.
+A refund can push a key out of the top and bring another back, so each batch must rank totals that
+it didn't change. Spark's state store shows a batch only its own keys. The totals are therefore kept
+in a saved table instead, to which every batch is added.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from tillroll.metrics import ITEMS, STORES
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.stores import floor_spaces, largest_stores, trading_stores
-from tillroll.operators.totals import sum_sales
+from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_register
-from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import LiveTable, start_updates, stream_table
+from tillroll.sources.workspace import materialize, new_folder
+from tillroll.streaming.runner import LiveTable, start_batches, stream_table
 
 WEEK = "week_start"
 
@@ -41,15 +42,18 @@ def start_top_items(
     )
     leaderboards = SavedTable(spark, child(output, "ranking"), WEEKLY_PLACE, key=[WEEK])
 
-    def publish(changed: DataFrame, batch: str) -> None:
-        totals.upsert(changed.hint("rebalance", MONTH), batch=batch)
-        nearby = totals.read_partitions_of(changed)
-        touched = look_up(nearby, changed.select(WEEK).distinct(), [WEEK], "left_semi")
+    def publish(arrived: DataFrame, batch: str) -> None:
+        by_week = arrived.withColumn(WEEK, week_start(F.col(DATE)))
+        weekly = sum_sales(by_week, ITEMS, within=[WEEK]).withColumn(MONTH, month_of(F.col(WEEK)))
+        added = materialize(weekly, "batch")
+        summed = add_to_saved(added, totals.read_partitions_of(added), totals.key, [TOTAL])
+        totals.upsert(summed.hint("rebalance", MONTH), batch=batch)
+
+        weeks = added.select(WEEK).distinct()
+        touched = look_up(totals.read_partitions_of(added), weeks, [WEEK], "left_semi")
         leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 
-    weekly = sum_sales(sales.withColumn(WEEK, week_start(F.col(DATE))), ITEMS, within=[WEEK])
-    weekly = weekly.withColumn(MONTH, month_of(F.col(WEEK)))
-    return LiveTable(leaderboards, [start_updates(weekly, output, publish, interval)])
+    return LiveTable(leaderboards, [start_batches(sales, output, publish, interval)])
 
 
 def start_floor_space_ranking(
@@ -66,13 +70,13 @@ def start_floor_space_ranking(
     totals = SavedTable(spark, child(output, "totals"), STORE_TOTAL, key=[STORE])
     ranking = SavedTable(spark, child(output, "ranking"), STORE_PLACE)
 
-    def publish(changed: DataFrame, batch: str) -> None:
-        totals.upsert(changed, batch=batch)
+    def publish(arrived: DataFrame, batch: str) -> None:
+        added = sum_sales(arrived, STORES, dates)
+        totals.upsert(add_to_saved(added, totals.read(), totals.key, [TOTAL]), batch=batch)
         stores = trading_stores(totals.read(), floor_spaces(register))
         ranking.replace(largest_stores(stores, k), batch=batch)
 
-    query = start_updates(sum_sales(sales, STORES, dates), output, publish, interval)
-    return LiveTable(ranking, [query])
+    return LiveTable(ranking, [start_batches(sales, output, publish, interval)])
 
 
 def stream_top_items(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

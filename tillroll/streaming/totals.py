@@ -63,7 +63,8 @@ def start_store_totals(lines: DataFrame, output: str, *, interval: str | None =
             "batch",
         )
         quarantine.append(groups.where(rejected), batch=batch)
-        stores = add_to_saved(groups.where(~rejected), totals.read(), STORE, [TOTAL, "line_count"])
+        added = groups.where(~rejected)
+        stores = add_to_saved(added, totals.read(), totals.key, [TOTAL, "line_count"])
         totals.upsert(stores, batch=batch)
 
     return LiveTable(totals, [start_batches(lines, output, add, interval)])
