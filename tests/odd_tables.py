@@ -5,9 +5,11 @@ All rows, including the corrupted lines, are made up for the tests.
 
 import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from tests.helpers import as_line, change, sale, sales_line, store_line
 from tillroll import PERIOD_CUTS, REPORTING_RANGE
+from tillroll.columns import COST, COUPON, DISCOUNT, PROMOTION
 
 STORES = [1, 2, 9, 10, 11, 19, 100, -3, 0, 2**40]
 ITEMS = [*range(1, 14), 99, 100, -7, 2**35]
@@ -80,7 +82,27 @@ def _sales(chance: random.Random) -> list[dict]:
     rows += [sale(date=day, store=5, paid=paid) for paid in ("7.00", "-7.00")]
     rows += [sale(date=day, store=6, paid="-1.00"), sale(store=8), sale()]
     rows += [sale(ticket=1, item=item, quantity=1) for item in range(1000, 1300)]
-    return rows + chance.sample(rows, 80)
+    _add_costs_and_promotions(rows[:900])
+    return rows + chance.sample(rows, 80) + _double_bookings()
+
+
+def _add_costs_and_promotions(rows: list[dict]) -> None:
+    chance, amounts = random.Random(1), [Decimal(text) for text in ("-4.00", "0.00", "12.34")]
+    for row in rows:
+        row.update({name: _pick(chance, amounts) for name in (COST, DISCOUNT, COUPON)})
+        row[PROMOTION] = chance.choice([None, None, 0, 7, 2**40])
+
+
+def _double_bookings() -> list[dict]:
+    """Three keys with the same days, one with their amounts on other days, and partial voids."""
+    takings = dict.fromkeys((31, 300, -31), (1, 2, 3, 4, 0)) | {32: (2, 1, 3, 4, 0)}
+    rows = [
+        sale(store=store, date=day, paid=paid)
+        for store, amounts in takings.items()
+        for day, paid in enumerate(amounts, start=2451600)
+    ]
+    scanned = {"store": 33, "date": 2451600, "ticket": 70, "item": 1}
+    return rows + [sale(**scanned, paid=paid) for paid in (3, 3, 3, -3, -3, -2)]
 
 
 def _register(chance: random.Random) -> list[dict]:

@@ -14,7 +14,7 @@ from tillroll import REPORTING_RANGE, DateRange
 from tillroll.columns import AMOUNT_TYPE
 from tillroll.functions.dates import calendar_date, day_number, month_of, period_of, week_start
 from tillroll.functions.fields import cut_field, ends_before, field_at, result_line, split_line
-from tillroll.functions.identity import sale_fingerprint
+from tillroll.functions.identity import fingerprint
 from tillroll.functions.money import quotient
 from tillroll.functions.numbers import number, try_number
 from tillroll.sources.schemas import SALES_LAYOUT
@@ -135,5 +135,5 @@ def test_day_numbers_and_the_calendar(spark):
 
 def test_a_fingerprint_depends_on_which_field_holds_a_value(spark):
     sales = frame(spark, SALES_LAYOUT, [{}, *({field: 1} for field in SALES_LAYOUT)] * 2)
-    fingerprints = set(sales.select(*sale_fingerprint().values()).collect())
+    fingerprints = set(sales.select(*fingerprint(SALES_LAYOUT).values()).collect())
     assert len({half for pair in fingerprints for half in pair}) == 2 * (len(SALES_LAYOUT) + 1)

@@ -6,10 +6,14 @@ TIME = "ss_sold_time_sk"
 ITEM = "ss_item_sk"
 CUSTOMER = "ss_customer_sk"
 STORE = "ss_store_sk"
+PROMOTION = "ss_promo_sk"
 TICKET = "ss_ticket_number"
 QUANTITY = "ss_quantity"
 UNIT_PRICE = "ss_sales_price"
+DISCOUNT = "ss_ext_discount_amt"
+COST = "ss_ext_wholesale_cost"
 TAX = "ss_ext_tax"
+COUPON = "ss_coupon_amt"
 NET_PAID = "ss_net_paid"
 NET_PAID_INC_TAX = "ss_net_paid_inc_tax"
 RECEIVED_AT = "received_at"
@@ -32,6 +36,7 @@ TOTAL = "total"
 PLACE = "place"
 PERIOD = "period"
 MONTH = "sale_month"
+WEEK = "week_start"
 SALE_ROWS = "sale_rows"
 
 # One amount, and a sum of amounts.

@@ -1 +1 @@
-"""Column expressions: delimited fields, numbers, money and day numbers."""
+"""Column expressions: delimited fields, numbers, money, day numbers, labels and fingerprints."""

@@ -41,6 +41,10 @@ class DateRange:
 # 1999-08-01 to 2000-12-15: the range that reports cover unless they are given another.
 REPORTING_RANGE = DateRange(2451392, 2451894)
 
+# August to October of 1999 and of 2000: the seasons that reports compare unless given others.
+AUTUMN_1999 = DateRange(2451392, 2451484)
+AUTUMN_2000 = DateRange(2451759, 2451850)
+
 # The years 1 to 9999. A wrong clock can put a sale outside them.
 CALENDAR_RANGE = DateRange.of_dates(date.min, date.max)
 

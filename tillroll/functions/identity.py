@@ -1,19 +1,19 @@
-"""Telling copies of a sale from different sales."""
+"""Telling copies of a row from different rows."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import SALES_LAYOUT
-
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
-def sale_fingerprint() -> dict[str, Column]:
-    """Two columns that hold a 128-bit hash of all 23 fields, in which null equals null.
+def fingerprint(fields: Collection[str]) -> dict[str, Column]:
+    """Two columns that hold a 128-bit hash of ``fields``, in which null equals null.
 
-    Comparing sales by these 16 bytes moves a fraction of the data. Among a trillion different
-    sales, the chance that any two share a fingerprint is about 1 in 10^15.
+    Comparing wide rows by these 16 bytes moves a fraction of the data. Among a trillion different
+    rows, the chance that any two share a fingerprint is about 1 in 10^15.
     """
     # The hash skips nulls, so it must be told where they are.
-    parts = [*SALES_LAYOUT, *map(F.isnull, SALES_LAYOUT)]
+    parts = [*fields, *map(F.isnull, fields)]
     return {name: F.xxhash64(F.lit(name), *parts) for name in FINGERPRINT}

@@ -5,26 +5,55 @@ about log n passes, and the number of links never grows. No node's neighbours ar
 step is a minimum, which is taken before the shuffle, and a join that tolerates hot keys.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import look_up
 from tillroll.sources.workspace import materialize
 
+# A task contracts this many Arrow batches at a time: by default a million links.
+BATCHES_AT_ONCE = 100
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges of two columns, each ``node`` with its ``root``: the least node connected to it.
+    """For edges of two integer columns, each ``node`` with the least node connected to it.
 
-    The roots themselves get no row.
+    That node is its ``root``. The roots themselves get no row.
     """
-    ends = edges.columns
-    downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(downhill.where(F.col("node") != F.col("root")), "links")
+    links = materialize(_contract_in_tasks(edges), "links")
     while not _form_stars(links):
         links = _small_star(_large_star(links))
     return links
 
 
+def _contract_in_tasks(edges: DataFrame) -> DataFrame:
+    """Link each node to the least one that a task's own edges connect it to.
+
+    This removes cycles and shortens chains, and so saves passes over the whole graph.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, slots = np.unique(np.concatenate(columns), return_inverse=True)
+            ends, roots = slots.reshape(2, -1), np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            led_on = nodes != nodes[roots]
+            yield pa.record_batch({"node": nodes[led_on], "root": nodes[roots[led_on]]})
+
+    typed = edges.select(*[F.col(end).cast("bigint") for end in edges.columns])
+    return typed.hint("rebalance").mapInArrow(contract, "node bigint, root bigint")
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -39,6 +39,11 @@ def in_range(sales: DataFrame, dates: DateRange) -> DataFrame:
     return sales.where(dates.holds(F.col(DATE)))
 
 
+def counted_sales(sales: DataFrame, metric: Metric, dates: DateRange) -> DataFrame:
+    """Key and measure of the typed sales that have the metric's fields and a date in range."""
+    return in_range(require(sales, *metric.fields), dates).select(metric.key, metric.measure)
+
+
 def per_range(sales: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
     """Each row once for every range that holds its date, with that ``range_no``, from 1."""
     holds = [dates.holds(F.col(DATE)) for dates in ranges]

@@ -51,7 +51,9 @@ def frequent_pairs(
     items = materialize(items.where(F.col(SUPPORT) >= F.col(NEEDED)), "items")
     held = holdings.join(items, ITEM)
     sizes = held.groupBy(TICKET).agg(F.count("*").alias("size"))
-    long_tickets = materialize(sizes.where(F.col("size") > block_size), "long_tickets")
+    long_tickets = sizes.limit(0)
+    if items.count() > block_size:
+        long_tickets = materialize(sizes.where(F.col("size") > block_size), "long_tickets")
 
     if long_tickets.isEmpty():
         counted = _count_pairs(_whole_tickets(held.withColumn("sat_out", F.lit(0))))

@@ -27,10 +27,16 @@ def floor_spaces(register: DataFrame) -> DataFrame:
     return _greatest_per_store(register, FLOOR_SPACE)
 
 
+def listed_stores(store_lines: DataFrame) -> DataFrame:
+    """The store lines that have a key and a floor space, with both as text."""
+    fields = [REGISTER_KEY, FLOOR_SPACE]
+    return require(with_fields(store_lines, STORE_LAYOUT, fields), *fields)
+
+
 def floor_spaces_of_lines(store_lines: DataFrame) -> DataFrame:
     """:func:`floor_spaces` from text. Keys stay text; a malformed floor space fails the job."""
     largest = F.max(number(FLOOR_SPACE, "bigint")).alias(FLOOR_SPACE)
-    return _listed_stores(store_lines).groupBy(F.col(REGISTER_KEY).alias(STORE)).agg(largest)
+    return listed_stores(store_lines).groupBy(F.col(REGISTER_KEY).alias(STORE)).agg(largest)
 
 
 def business_ids(register: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def largest_stores(stores: DataFrame, k: int) -> DataFrame:
 def tag_by_source(sales_lines: DataFrame, store_lines: DataFrame, dates: DateRange) -> DataFrame:
     """Valid lines of both files as text rows of ``store_key``, ``source`` and ``value``."""
     sales = lines_in_range(sales_lines, STORES, dates).select(STORE, F.lit(SALES_TAG), NET_PAID)
-    stores = _listed_stores(store_lines).select(REGISTER_KEY, F.lit(STORE_TAG), FLOOR_SPACE)
+    stores = listed_stores(store_lines).select(REGISTER_KEY, F.lit(STORE_TAG), FLOOR_SPACE)
     return sales.union(stores).toDF("store_key", "source", "value")
 
 
@@ -80,11 +86,6 @@ def sum_by_source(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _listed_stores(store_lines: DataFrame) -> DataFrame:
-    fields = [REGISTER_KEY, FLOOR_SPACE]
-    return require(with_fields(store_lines, STORE_LAYOUT, fields), *fields)
-
-
 def _greatest_per_store(register: DataFrame, column: str) -> DataFrame:
     listed = require(register, REGISTER_KEY, column)
     return listed.groupBy(F.col(REGISTER_KEY).alias(STORE)).agg(F.max(column).alias(column))

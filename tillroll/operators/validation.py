@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.columns import DATE, LINE, MEASURES, NET_PAID, NET_PAID_INC_TAX, QUANTITY
 from tillroll.functions.dates import DateRange
 from tillroll.functions.fields import ends_before
+from tillroll.functions.labels import first_that_applies
 from tillroll.functions.numbers import try_number
 from tillroll.metrics import Metric
 from tillroll.operators.filters import is_complete
@@ -65,11 +66,6 @@ def line_outcomes(lines: DataFrame, metrics: Sequence[Metric], dates: DateRange)
     return _with_numbers(lines, fields).select(*map(outcome, metrics))
 
 
-def first_that_applies(rules: Mapping[str, Column]) -> Column:
-    """The name of the first rule whose condition holds; null if none does."""
-    return F.coalesce(*[F.when(condition, name) for name, condition in rules.items()])
-
-
 def _number_fields(fields: Sequence[str]) -> list[str]:
     return [field for field in _MALFORMED_REASONS if field in fields]
 

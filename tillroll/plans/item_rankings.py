@@ -1,23 +1,19 @@
-"""Rankings of items and customers, whose numbers grow with the sales."""
+"""Rankings of items, whose number grows with the sales."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import (
-    CUSTOMER,
-    DATE,
-    FLOOR_SPACE,
-    ITEM,
-    MONEY_TYPE,
-    PLACE,
-    STORE,
-    TICKET,
-    TOTAL,
+from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, PLACE, STORE, TOTAL
+from tillroll.functions.dates import (
+    AUTUMN_1999,
+    AUTUMN_2000,
+    REPORTING_RANGE,
+    DateRange,
+    week_start,
 )
-from tillroll.functions.dates import REPORTING_RANGE, DateRange, week_start
 from tillroll.functions.money import money_sum, or_zero
-from tillroll.metrics import CUSTOMERS, ITEM_REVENUE, ITEMS
-from tillroll.operators.filters import RANGE_NO, in_range, per_range, positive, require
+from tillroll.metrics import ITEM_REVENUE, ITEMS
+from tillroll.operators.filters import RANGE_NO, per_range, positive
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import (
     best_first,
@@ -32,10 +28,6 @@ from tillroll.operators.totals import sum_sales
 from tillroll.sources.tables import read_register, read_sales
 from tillroll.sources.workspace import materialize
 
-# August to October of 1999 and of 2000.
-AUTUMN_1999 = DateRange(2451392, 2451484)
-AUTUMN_2000 = DateRange(2451759, 2451850)
-
 
 def top_k_distinct_totals(
     spark: SparkSession, data_dir: str, *, k: int = 10, dates: DateRange = REPORTING_RANGE
@@ -143,20 +135,3 @@ def item_abc_classes(
     return ranked.select(
         ITEM, PLACE, TOTAL, running_total.alias("running_total"), abc_class.alias("abc_class")
     )
-
-
-def top_customers_by_net_paid(
-    spark: SparkSession, data_dir: str, *, k: int = 100, dates: DateRange = REPORTING_RANGE
-) -> DataFrame:
-    """The top customers by net paid, with how many tickets they had and stores they visited.
-
-    Tickets and stores are counted in a second scan, for the winners only. Counting them for all
-    customers would shuffle nearly every ticket.
-    """
-    sales = in_range(require(read_sales(spark, data_dir), *CUSTOMERS.fields), dates)
-    winners = top_totals(sum_sales(sales, CUSTOMERS), CUSTOMER, k, "keep")
-    return (
-        look_up(sales, winners, [CUSTOMER])
-        .groupBy(PLACE, CUSTOMER, TOTAL)
-        .agg(F.count_distinct(TICKET).alias("tickets"), F.count_distinct(STORE).alias("stores"))
-    )

@@ -17,12 +17,14 @@ from tillroll.columns import (
 )
 from tillroll.functions.dates import REPORTING_RANGE, DateRange
 from tillroll.functions.fields import split_line
-from tillroll.functions.identity import FINGERPRINT, sale_fingerprint
+from tillroll.functions.identity import FINGERPRINT, fingerprint
+from tillroll.functions.labels import first_that_applies
 from tillroll.functions.money import money_sum, money_sum_or_zero, or_zero
 from tillroll.functions.numbers import try_number
 from tillroll.metrics import DAYS, RANKED_METRICS, STORES
 from tillroll.operators.filters import is_complete, require
-from tillroll.operators.validation import OUTCOMES, first_that_applies, line_outcomes
+from tillroll.operators.stores import floor_spaces, listed_stores
+from tillroll.operators.validation import OUTCOMES, line_outcomes
 from tillroll.sources.schemas import SALES_LAYOUT, position_of
 from tillroll.sources.tables import read_register, read_sales, read_table
 
@@ -105,11 +107,29 @@ def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sold.join(listed, STORE, "full").select(STORE, *figures, status.alias("status"))
 
 
+def register_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose floor space differs between register and export, so that their rankings differ.
+
+    Keys match as text, as in the floor space job. A floor space is null where the store lacks one
+    or has only a malformed one.
+    """
+    registered = floor_spaces(read_register(spark, data_dir)).select(
+        F.col(STORE).cast("string"), F.col(FLOOR_SPACE).alias("in_register")
+    )
+    exported = (
+        listed_stores(read_table(spark, data_dir, "store_text"))
+        .groupBy(F.col(REGISTER_KEY).alias(STORE))
+        .agg(F.max(try_number(F.col(FLOOR_SPACE), "bigint")).alias("in_export"))
+    )
+    agree = F.col("in_register").eqNullSafe(F.col("in_export"))
+    return registered.join(exported, STORE, "full").where(~agree)
+
+
 def repeated_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's rows and net paid with all copies of a sale, and with each sale taken once."""
     distinct_sales = (
         require(read_sales(spark, data_dir), STORE, NET_PAID)
-        .withColumns(sale_fingerprint())
+        .withColumns(fingerprint(SALES_LAYOUT))
         .groupBy(STORE, NET_PAID, *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
     )

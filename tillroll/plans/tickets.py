@@ -1,10 +1,9 @@
 """What tickets are worth, and which items share them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import ITEM, STORE, TICKET, TOTAL
-from tillroll.functions.money import money_sum
+from tillroll.columns import ITEM, MONEY_TYPE, STORE, TICKET, TOTAL
 from tillroll.metrics import STORES
 from tillroll.operators.components import component_roots
 from tillroll.operators.itemsets import frequent_sets
@@ -18,38 +17,18 @@ from tillroll.operators.pairs import (
     ticket_items,
     top_pairs,
 )
-from tillroll.operators.running import with_running_sums
+from tillroll.operators.percentiles import GROUP_ROWS, exact_percentiles
 from tillroll.operators.totals import sum_sales
 from tillroll.sources.tables import read_sales
 
 
 def store_ticket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's number of tickets and their exact median, 90th percentile and highest value.
-
-    Tickets of equal value are counted together, and a large store's values are sorted by many
-    tasks. Spark's exact percentile would gather all of them in one.
-    """
+    """Each store's number of tickets and their exact median, 90th percentile and highest value."""
     tickets = sum_sales(read_sales(spark, data_dir), STORES, within=[TICKET])
-    values = tickets.groupBy(STORE, F.col(TOTAL).alias("value")).agg(
-        F.count("*").alias("equal"), money_sum(TOTAL).alias("worth")
-    )
-    counted = with_running_sums(values, ["value"], {"position": F.col("equal")}, within=[STORE])
-    sizes = counted.groupBy(STORE).agg(F.sum("equal").alias("tickets"))
-
-    def value_at(percent: int) -> Column:
-        reached = F.col("position") * 100 >= F.col("tickets") * percent
-        return F.min(F.when(reached, F.col("value")))
-
-    return (
-        look_up(counted, sizes, [STORE])
-        .groupBy(STORE, "tickets")
-        .agg(
-            money_sum("worth").alias(TOTAL),
-            value_at(50).alias("median_value"),
-            value_at(90).alias("p90_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    percents = {"median_value": 50, "p90_value": 90, "max_value": 100}
+    stores = exact_percentiles(tickets, TOTAL, percents, [STORE], sums={"worth": F.col(TOTAL)})
+    total = F.col("worth").cast(MONEY_TYPE).alias(TOTAL)
+    return stores.select(STORE, F.col(GROUP_ROWS).alias("tickets"), total, *percents)
 
 
 def top_item_pairs(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:

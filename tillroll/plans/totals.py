@@ -1,6 +1,7 @@
 """The loaded sales at each step on their way from rows to totals."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,12 @@ from tillroll.functions.dates import PERIOD_CUTS, REPORTING_RANGE, DateRange, pe
 from tillroll.functions.fields import result_line
 from tillroll.functions.money import money_sum
 from tillroll.metrics import DAYS, ITEMS, STORES, Metric
-from tillroll.operators.filters import in_range, positive, require
+from tillroll.operators.filters import counted_sales, in_range, positive, require
 from tillroll.operators.stores import all_stores, floor_spaces, trading_stores
 from tillroll.operators.totals import sum_sales
 from tillroll.sources.schemas import RANKED_SALE
 from tillroll.sources.tables import read_register, read_sales
-from tillroll.sources.workspace import new_folder
-
-CUBE_DIMENSIONS = {"period": PERIOD, "store": STORE, "item": ITEM}
+from tillroll.sources.workspace import materialize, new_folder
 
 
 def require_fields(spark: SparkSession, data_dir: str, *, metric: Metric = STORES) -> DataFrame:
@@ -51,8 +50,7 @@ def project_key_measure(
     dates: DateRange = REPORTING_RANGE,
 ) -> DataFrame:
     """Store and net paid of every sale that the store rankings add up."""
-    counted = in_range(require(read_sales(spark, data_dir), *metric.fields), dates)
-    return counted.select(metric.key, metric.measure)
+    return counted_sales(read_sales(spark, data_dir), metric, dates)
 
 
 def date_period(
@@ -149,21 +147,26 @@ def sales_cube(
         "net_paid_inc_tax": money_sum,
     }
     sums = [add(name).alias(name) for name, add in adders.items()]
-    keys = list(CUBE_DIMENSIONS.values())
-
-    # Summing the finest grouping first means that cells, not sales, are repeated eight times.
-    cells = sales.groupBy(*keys).agg(*sums)
-    label = F.concat_ws(
-        "_", *[F.when(F.grouping(key) == 0, name) for name, key in CUBE_DIMENSIONS.items()]
-    )
-    lacks_key = F.greatest(*[(F.grouping(key) == 0) & F.col(key).isNull() for key in keys])
-    cube = (
-        cells.cube(*keys)
-        .agg(label.alias("label"), lacks_key.alias("lacks_key"), *sums)
-        .where(~F.col("lacks_key"))
-        .withColumn("grouped_by", F.when(F.col("label") == "", "all").otherwise(F.col("label")))
-        .select("grouped_by", *keys, *adders)
-    )
+    cells = materialize(sales.groupBy(PERIOD, STORE, ITEM).agg(*sums), "cells")
+    by_store = materialize(cells.groupBy(PERIOD, STORE).agg(*sums), "cells")
+    by_item = materialize(cells.groupBy(PERIOD, ITEM).agg(*sums), "cells")
+
+    def summed(parent: DataFrame, *keys: str) -> DataFrame:
+        return require(parent, *keys).groupBy(*keys).agg(*sums)
+
+    # Each grouping comes from the smallest finer one. ``cube`` would repeat every row eight times.
+    groupings = {
+        "period_store_item": require(cells, STORE, ITEM),
+        "store_item": summed(cells, STORE, ITEM),
+        "period_item": require(by_item, ITEM),
+        "item": summed(by_item, ITEM),
+        "period_store": require(by_store, STORE),
+        "store": summed(by_store, STORE),
+        "period": summed(by_store, PERIOD),
+        "all": require(by_store.agg(*sums), SALE_ROWS),
+    }
+    named = [rows.select(F.lit(name).alias("grouped_by"), "*") for name, rows in groupings.items()]
+    cube = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
     output = output or new_folder(spark, "cube")
     cube.write.partitionBy("grouped_by").parquet(output)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import DATE, ITEM, LINE, MEASURES, MONTH, RECEIVED_AT, STORE, TICKET
-from tillroll.functions.dates import DateRange, month_of
+from tillroll.columns import DATE, ITEM, LINE, MEASURES, MONTH, PLACE, RECEIVED_AT, STORE, TICKET
+from tillroll.functions.dates import REPORTING_RANGE, DateRange, month_of
+from tillroll.metrics import STORES
 from tillroll.operators.changes import newer_than
 from tillroll.operators.filters import in_range, require
+from tillroll.operators.joins import look_up
+from tillroll.operators.ranking import top_totals, with_place
+from tillroll.operators.totals import sum_sales
 from tillroll.operators.validation import REASON, check_lines
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
@@ -87,6 +91,23 @@ def load_sales_uploads(
     return table.read()
 
 
+def top_stores_from_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    dates: DateRange = REPORTING_RANGE,
+    output: str | None = None,
+) -> DataFrame:
+    """The store ranking over the loaded uploads, which no bad line or redelivery can upset.
+
+    With the ``output`` of an earlier load, only new deliveries are written before ranking.
+    """
+    table = UploadedSales(spark, output or new_folder(spark, "uploads"))
+    table.load(read_table(spark, data_dir, "store_sales_uploads"))
+    return top_totals(sum_sales(table.read(dates), STORES), STORE, k)
+
+
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -95,3 +116,32 @@ def quarantine_bad_lines(
     checked = check_lines(read_table(spark, data_dir, "store_sales_uploads"))
     quarantine.replace(require(checked, REASON))
     return quarantine.read()
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each redelivery adds to and removes from the delivery of the file before it.
+
+    Lines are matched by their text, wherever they stand, so a repaired line counts as both. Only
+    the lines of files that came more than once are compared.
+    """
+    lines = read_table(spark, data_dir, "store_sales_uploads")
+    sizes = lines.groupBy(*DELIVERY).agg(F.count("*").alias("line_count"))
+    deliveries = materialize(with_place(sizes, [RECEIVED_AT], within=[UPLOAD]), "deliveries")
+    repeated = deliveries.join(deliveries.where(F.col(PLACE) == 2), UPLOAD, "left_semi")
+
+    # A line counts for its own delivery, and against the next.
+    entries = F.create_map(PLACE, F.lit(1), F.col(PLACE) + 1, F.lit(-1))
+    surplus = F.col("surplus")
+    changes = (
+        look_up(lines, repeated, DELIVERY)
+        .select(UPLOAD, LINE, F.explode(entries).alias(PLACE, "sign"))
+        .groupBy(UPLOAD, PLACE, LINE)
+        .agg(F.sum("sign").alias("surplus"))
+        .groupBy(UPLOAD, PLACE)
+        .agg(
+            F.sum(F.greatest(surplus, F.lit(0))).alias("lines_added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("lines_removed"),
+        )
+    )
+    redeliveries = deliveries.where(F.col(PLACE) > 1)
+    return redeliveries.join(changes, [UPLOAD, PLACE]).withColumnRenamed(PLACE, "delivery_no")

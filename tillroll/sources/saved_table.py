@@ -69,6 +69,8 @@ class SavedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that ``rows`` fall in."""
+        if not self._commits():
+            return self.read()
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read().where(F.col(self.partition_by).isin(values))
 

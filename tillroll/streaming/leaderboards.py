@@ -8,9 +8,10 @@ in a saved table instead, to which every batch is added.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, MONTH, PLACE, STORE, TOTAL
+from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, MONTH, PLACE, STORE, TOTAL, WEEK
 from tillroll.functions.dates import REPORTING_RANGE, DateRange, month_of, week_start
 from tillroll.metrics import ITEMS, STORES
+from tillroll.operators.filters import counted_sales, require
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.stores import floor_spaces, largest_stores, trading_stores
@@ -21,8 +22,6 @@ from tillroll.sources.tables import read_register
 from tillroll.sources.workspace import materialize, new_folder
 from tillroll.streaming.runner import LiveTable, start_batches, stream_table
 
-WEEK = "week_start"
-
 WEEKLY_TOTAL = {MONTH: "int", WEEK: "bigint", ITEM: "bigint", TOTAL: "bigint"}
 WEEKLY_PLACE = {WEEK: "bigint", PLACE: "int", ITEM: "bigint", TOTAL: "bigint"}
 STORE_TOTAL = {STORE: "bigint", TOTAL: MONEY_TYPE}
@@ -53,7 +52,8 @@ def start_top_items(
         touched = look_up(totals.read_partitions_of(added), weeks, [WEEK], "left_semi")
         leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 
-    return LiveTable(leaderboards, [start_batches(sales, output, publish, interval)])
+    counted = require(sales, *ITEMS.fields).select(*ITEMS.fields)
+    return LiveTable(leaderboards, [start_batches(counted, output, publish, interval)])
 
 
 def start_floor_space_ranking(
@@ -71,12 +71,13 @@ def start_floor_space_ranking(
     ranking = SavedTable(spark, child(output, "ranking"), STORE_PLACE)
 
     def publish(arrived: DataFrame, batch: str) -> None:
-        added = sum_sales(arrived, STORES, dates)
+        added = sum_sales(arrived, STORES)
         totals.upsert(add_to_saved(added, totals.read(), totals.key, [TOTAL]), batch=batch)
         stores = trading_stores(totals.read(), floor_spaces(register))
         ranking.replace(largest_stores(stores, k), batch=batch)
 
-    return LiveTable(ranking, [start_batches(sales, output, publish, interval)])
+    counted = counted_sales(sales, STORES, dates)
+    return LiveTable(ranking, [start_batches(counted, output, publish, interval)])
 
 
 def stream_top_items(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

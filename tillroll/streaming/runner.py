@@ -79,6 +79,8 @@ def start_batches(
     After a stop Spark may offer a batch again, under the same name, and a saved table then skips
     it. With an ``interval`` such as "1 minute" the query runs until it is stopped; without one it
     ends when it has processed the files that are there.
+
+    Filter and narrow ``rows`` beforehand: nothing that ``apply`` does reaches the scan.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: apply(batch, f"batch-{number}")

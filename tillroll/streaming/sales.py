@@ -1,11 +1,13 @@
 """Live tables of single sales: without redelivered copies, and as corrected."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, MONTH, SALE_KEY
 from tillroll.functions.dates import month_of
-from tillroll.functions.identity import FINGERPRINT, sale_fingerprint
+from tillroll.functions.identity import FINGERPRINT, fingerprint
 from tillroll.operators.changes import DELETED, deciding_changes
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
@@ -13,34 +15,39 @@ from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT
 from tillroll.sources.workspace import new_folder
 from tillroll.streaming.runner import LiveTable, start_batches, start_updates, stream_table
 
-DISTINCT_SALE = {**SALES_LAYOUT, **dict.fromkeys(FINGERPRINT, "bigint"), MONTH: "int"}
-
 
 def start_distinct_sales(
-    sales: DataFrame, output: str, *, interval: str | None = None
+    sales: DataFrame,
+    output: str,
+    *,
+    fields: Collection[str] = tuple(RANKED_SALE),
+    interval: str | None = None,
 ) -> LiveTable:
     """Append each sale to a table once, however often and however late it comes again.
 
+    Copies are equal in all 23 fields. Only ``fields`` are shuffled and stored, with a fingerprint.
+
     The table itself is the memory: a batch is checked against the fingerprints that are stored for
     its months. ``dropDuplicates`` on the stream would keep all sales ever seen on the executors,
     and send every copy of a sale to the same task.
     """
+    stored = {name: SALES_LAYOUT[name] for name in fields}
     table = SavedTable(
         sales.sparkSession,
         child(output, "sales"),
-        DISTINCT_SALE,
+        {**stored, **dict.fromkeys(FINGERPRINT, "bigint"), MONTH: "int"},
         partition_by=MONTH,
         compact_after=None,
     )
 
     def append_new(arrived: DataFrame, batch: str) -> None:
-        marked = arrived.withColumns({MONTH: month_of(F.col(DATE)), **sale_fingerprint()})
-        known = table.read_partitions_of(marked)
-        values = [F.max(name).alias(name) for name in (*SALES_LAYOUT, MONTH)]
-        once = marked.groupBy(*FINGERPRINT).agg(*values)
+        once = arrived.dropDuplicates(list(FINGERPRINT))
+        known = table.read_partitions_of(arrived)
         table.append(once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
 
-    return LiveTable(table, [start_batches(sales, output, append_new, interval)])
+    marked = sales.withColumns({MONTH: month_of(F.col(DATE)), **fingerprint(SALES_LAYOUT)})
+    narrow = marked.select(*table.schema)
+    return LiveTable(table, [start_batches(narrow, output, append_new, interval)])
 
 
 def start_corrected_sales(
