@@ -2,7 +2,7 @@ from fnmatch import fnmatch
 
 import pytest
 
-from tests import golden, odd_tables
+from tests import extreme_tables, golden, odd_tables
 from tests.helpers import given_tables, start_session, write_lines, write_tables
 from tillroll.sources import saved_table
 
@@ -32,6 +32,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables.build())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -39,7 +44,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def data_dir(request):
-    """The tables named by an indirect parameter: small, typical, large, odd or empty."""
+    """The tables named by an indirect parameter: small, typical, large, odd, extreme or empty."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -3,8 +3,10 @@
 import pytest
 
 from tests import golden
-from tests.helpers import sales_line, write_lines, written_lines
+from tests.helpers import rows_of, sale, sales_line, write_lines, write_tables, written_lines
+from tillroll.catalog import find_queries
 from tillroll.cli import main
+from tillroll.streaming.totals import store_totals_table
 
 RANGE = ["2451392", "2451894"]
 
@@ -52,6 +54,46 @@ def test_any_listed_query_can_be_saved(spark, tmp_path, small_dir, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "expected"),
+    [
+        ("top_k_rows", "--k 1 --dates 2000-01-01..2000-01-02", [(1, 8, 3)]),
+        ("top_k_rows", "--dates 2451545..2451545", [(1, 7, 2)]),
+        ("project_key_measure", "--metric items", [(7, 2), (8, 3)]),
+        ("top_stores_per_period", "--cuts 5 2451546", [(1, 1, 1, 4, 4), (2, 1, 1, 5, 5)]),
+        ("rank_stores_for_many_ranges", "--requests 0:1..2 1:0..2451545", [(2, 1, 1, 4)]),
+    ],
+)
+def test_the_parameters_of_a_query_are_options(spark, tmp_path, name, options, expected):
+    sales = [
+        sale(date=2451545, store=1, item=7, quantity=2, paid=4),
+        sale(date=2451546, store=1, item=8, quantity=3, paid=5),
+    ]
+    data_dir, result = write_tables(tmp_path, store_sales=sales), str(tmp_path / "result")
+    assert main(["query", name, data_dir, result, *options.split()]) == 0
+    assert rows_of(spark.read.parquet(result)) == expected
+
+
+def test_without_a_result_folder_a_query_is_previewed(small_dir, capsys):
+    assert main(["query", "top_k_rows", small_dir]) == 0
+    assert "|place|ss_item_sk|total|" in capsys.readouterr().out
+
+
+def test_every_query_explains_itself(capsys):
+    for name, query in find_queries().items():
+        with pytest.raises(SystemExit, match="0"):
+            main(["query", name, "--help"])
+        assert query.__doc__.splitlines()[0] in capsys.readouterr().out
+
+
+def test_watching_a_folder_adds_each_file_once(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    for name in ("a.dat", "b.dat"):
+        write_lines(landing / name, [sales_line(date=1, store=7, paid=2)])
+        assert main(["watch", str(landing), output]) == 0
+    assert rows_of(store_totals_table(spark, output).read()) == [("7", 4, 2)]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -61,6 +103,8 @@ def test_any_listed_query_can_be_saved(spark, tmp_path, small_dir, capsys):
         ["top-days", "10", *RANGE, "sales"],
         ["top-floor-space", "10", *RANGE, "sales", "output"],
         ["query", "no_such_query", "tables", "output"],
+        ["query", "top_k_rows", "tables", "--dates", "2000-01-01"],
+        ["query", "write_totals", "tables", "--metric", "weeks"],
     ],
 )
 def test_wrong_arguments_exit_with_2(arguments):

@@ -13,7 +13,9 @@ from tillroll import PERIOD_CUTS
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans import estimates
 
-on_all_tables = pytest.mark.parametrize("data_dir", ["large", "odd", "empty"], indirect=True)
+on_all_tables = pytest.mark.parametrize(
+    "data_dir", ["large", "odd", "extreme", "empty"], indirect=True
+)
 
 
 def exact(data_dir, statement):

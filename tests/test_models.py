@@ -111,7 +111,7 @@ class TestForecast:
         rmse = dict(forecast.forecast_accuracy(spark, data_dir).select("model", "rmse").collect())
         assert rmse["forecast"] ** 2 <= most * rmse["baseline"] ** 2
 
-    @pytest.mark.parametrize("data_dir", ["typical", "odd", "empty"], indirect=True)
+    @pytest.mark.parametrize("data_dir", ["typical", "odd", "extreme", "empty"], indirect=True)
     def test_every_known_store_gets_every_day(self, spark, data_dir):
         statement = """
             WITH counted AS (

@@ -1,15 +1,29 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
 from tillroll.catalog import find_queries, sql_for
 
 STATED = {name: query for name, query in find_queries().items() if sql_for(query)}
+KINDS_OF_TABLES = ("typical", "odd", "extreme", "empty")
+
+
+@pytest.fixture(scope="module", params=STATED)
+def comparisons(spark, request):
+    """One query's comparison on each kind of tables. They run side by side, to save time."""
+    query = STATED[request.param]
+
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+    folders = {kind: request.getfixturevalue(f"{kind}_dir") for kind in KINDS_OF_TABLES}
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(compare, data_dir) for kind, data_dir in folders.items()}
 
 
-@pytest.mark.parametrize("data_dir", ["typical", "odd", "empty"], indirect=True)
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, name, data_dir):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), query, data_dir)
+@pytest.mark.parametrize("kind", KINDS_OF_TABLES)
+def test_query_matches_its_sql(comparisons, kind):
+    comparisons[kind].result()

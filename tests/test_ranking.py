@@ -2,12 +2,14 @@
 
 import random
 from itertools import accumulate, groupby
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of, sale, session_settings, write_tables
 from tillroll import DateRange
+from tillroll.operators.percentiles import exact_percentiles
 from tillroll.operators.ranking import top_totals, with_shared_rank
 from tillroll.operators.running import with_running_sums
 from tillroll.plans.store_rankings import Request, rank_stores_for_many_ranges
@@ -72,6 +74,20 @@ def test_tied_totals_share_a_rank(totals):
     assert rows_of(with_shared_rank(totals, ["band"]).select("key", "rank")) == sorted(expected)
 
 
+def test_percentiles_are_exact_also_from_counted_rows(totals):
+    percents = {"least": 0, "median": 50, "high": 99, "greatest": 100}
+    expected = []
+    for prefix, rows in groups(["band"]):
+        values = sorted(total for _, total in rows)
+        positions = [max(ceil(len(values) * percent / 100), 1) for percent in percents.values()]
+        expected.append((*prefix, len(values), *[values[position - 1] for position in positions]))
+    assert rows_of(exact_percentiles(totals, "total", percents, ["band"])) == expected
+
+    counted = totals.groupBy("band", "total").count()
+    found = exact_percentiles(counted, "total", percents, ["band"], copies="count")
+    assert rows_of(found) == expected
+
+
 def test_requests_are_answered_independently(spark, tmp_path):
     sales = [sale(date=1, store=1, paid=5), sale(date=2, store=2, paid=3)]
     data_dir = write_tables(tmp_path, store_sales=sales)

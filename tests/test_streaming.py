@@ -15,8 +15,10 @@ from tests.helpers import (
     rows_of,
     sale,
     sales_line,
+    session_settings,
     write_lines,
 )
+from tillroll.sources.tables import read_register
 from tillroll.streaming import leaderboards, sales, totals
 from tillroll.streaming.runner import STATE_SETTINGS, start_batches, stream_lines, stream_table
 
@@ -156,3 +158,34 @@ def test_batches_are_planned_adaptively(spark, tmp_path, small_dir):
     stream = stream_table(spark, small_dir, "store_sales")
     start_batches(stream, str(tmp_path), note, interval=None).awaitTermination()
     assert seen == ["true"]
+
+
+@pytest.mark.parametrize(
+    ("start", "changed"),
+    [
+        (leaderboards.start_top_items, {"k": 3}),
+        (totals.start_daily_totals, {"grace_days": 5}),
+        (totals.start_sliding_store_totals, {"hours": 2}),
+        (sales.start_distinct_sales, {"fields": ["ss_item_sk"]}),
+    ],
+)
+def test_a_stream_does_not_continue_with_other_settings(spark, tmp_path, empty_dir, start, changed):
+    stream = stream_table(spark, empty_dir, "store_sales")
+    start(stream, str(tmp_path)).wait()
+    with pytest.raises(ValueError, match="other settings"):
+        start(stream, str(tmp_path), **changed)
+
+
+def test_live_rankings_read_only_their_own_columns_and_dates(spark, tmp_path, small_dir, capsys):
+    def scan_of(live):
+        live.wait()
+        live.queries[0].explain()
+        return capsys.readouterr().out
+
+    stream, stores = stream_table(spark, small_dir, "store_sales"), read_register(spark, small_dir)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        items = scan_of(leaderboards.start_top_items(stream, str(tmp_path / "a")))
+        sizes = scan_of(leaderboards.start_floor_space_ranking(stream, stores, str(tmp_path / "b")))
+    assert "struct<ss_sold_date_sk:bigint,ss_item_sk:bigint,ss_quantity:int>" in items
+    assert "struct<ss_sold_date_sk:bigint,ss_store_sk:bigint,ss_net_paid:decimal(18,2)>" in sizes
+    assert "GreaterThanOrEqual(ss_sold_date_sk,2451392)" in sizes

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, sale, write_tables
+from tests.helpers import frame, rows_of, sale, session_settings, write_tables
 from tillroll.columns import ITEM, TICKET
 from tillroll.operators import pairs
 from tillroll.operators.components import component_roots
@@ -69,11 +69,14 @@ def test_sets_are_exact_and_stop_at_the_largest_size(spark):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("edges_at_once", [1, 30, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr("tillroll.operators.components.BATCHES_AT_ONCE", 1)
     chain = random.Random(5).sample(range(100, 164), 64)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600))]
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (7, 7), (-4, -5)]
-    roots = component_roots(frame(spark, {"a": "bigint", "b": "bigint"}, edges))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        roots = component_roots(frame(spark, {"a": "bigint", "b": "bigint"}, edges))
     components = [range(100, 164), [*range(500, 600), 999], [1, 2, 3], [-5, -4]]
     assert rows_of(roots) == sorted((node, nodes[0]) for nodes in components for node in nodes[1:])
 

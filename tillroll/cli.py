@@ -1,19 +1,24 @@
 """The command line. It exits with 0 on success, 1 if a job fails and 2 on wrong arguments."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import find_queries
 from tillroll.functions.dates import PERIOD_CUTS, DateRange
 from tillroll.jobs import FloorSpaceJob, TotalsJob, totals_schema
-from tillroll.metrics import DAYS, ITEMS, RANKED_METRICS, STORES, Metric
+from tillroll.metrics import DAYS, ITEMS, STORES, Metric
 from tillroll.operators.ranking import top_totals
+from tillroll.options import METRIC_OPTION, add_options, chosen_options
 from tillroll.plans.ranking_jobs import all_rankings_report
 from tillroll.session import build_session
 from tillroll.sources import results
+from tillroll.streaming.runner import stream_lines
+from tillroll.streaming.totals import start_store_totals
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +29,6 @@ _ARGUMENTS = {
     "sales": {"help": "file or folder of pipe-delimited sales"},
     "stores": {"help": "file or folder of pipe-delimited stores"},
     "totals": {"help": "folder of saved totals"},
-    "name": {"choices": find_queries(), "metavar": "name", "help": "a query; see 'list'"},
     "data_dir": {"help": "folder of the Parquet tables"},
     "output": {"help": "folder for the results"},
 }
@@ -36,8 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        _list_queries()
         return 0
     try:
         arguments.run(build_session(f"tillroll {arguments.command}"), arguments)
@@ -74,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     rerank = command("rerank", "rank saved totals with a new k", "k totals output", run=_rerank)
     command("report", "write all four rankings", "k start end data_dir output", run=_report)
-    command("query", "save a query's result as Parquet", "name data_dir output", run=_query)
+    watch = command("watch", "keep store totals current as files land", "sales output", run=_watch)
+    _add_queries(command("query", "run a query over the tables", "", run=_query))
     command("list", "list the queries", "")
 
     for sub in (stores, items, days, floor_space):
@@ -103,10 +107,33 @@ def _parser() -> argparse.ArgumentParser:
         nargs="*",
         help="save the totals in one output per period, with these or the usual cuts",
     )
-    rerank.add_argument("--of", required=True, choices=[metric.name for metric in RANKED_METRICS])
+    rerank.add_argument("--of", dest="metric", required=True, **METRIC_OPTION)
+    watch.add_argument("--interval", help="such as '1 minute'; without it, catch up once and exit")
     return parser
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name", help="a query; see 'list'")
+    for name, query in find_queries().items():
+        sub = names.add_parser(
+            name,
+            description=inspect.getdoc(query),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        sub.add_argument("data_dir", **_ARGUMENTS["data_dir"])
+        sub.add_argument("result", nargs="?", help="save the result here instead of previewing it")
+        add_options(sub, query)
+        sub.set_defaults(query=query)
+
+
+def _list_queries() -> None:
+    for module, queries in groupby(find_queries().values(), inspect.getmodule):
+        print(module.__doc__.splitlines()[0])
+        for query in queries:
+            print(f"  {query.__name__}: {query.__doc__.splitlines()[0]}")
+        print()
+
+
 def _dates(arguments: argparse.Namespace) -> DateRange:
     return DateRange(arguments.start, arguments.end)
 
@@ -123,7 +150,7 @@ def _rank_floor_space(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 
 def _rerank(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    metric = next(metric for metric in RANKED_METRICS if metric.name == arguments.of)
+    metric = arguments.metric
     schema = totals_schema(metric)
     totals = results.read_rows(spark, arguments.totals, schema).select(*schema)
     results.write_top(top_totals(totals, metric.key, arguments.k, arguments.ties), arguments.output)
@@ -135,5 +162,15 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lines = stream_lines(spark, arguments.sales)
+    start_store_totals(lines, arguments.output, interval=arguments.interval).wait()
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    find_queries()[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
+    query = arguments.query
+    result = query(spark, arguments.data_dir, **chosen_options(arguments, query))
+    if arguments.result:
+        result.write.parquet(arguments.result)
+    else:
+        result.show(truncate=False)

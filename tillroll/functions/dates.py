@@ -57,8 +57,13 @@ def period_of(day: Column, cuts: Sequence[int] = PERIOD_CUTS) -> Column:
 
 
 def week_start(day: Column) -> Column:
-    """The Monday on or before ``day``."""
-    return day - F.pmod(day, F.lit(7))
+    """The Monday on or before ``day``; null if that lies beyond 64 bits."""
+    return F.try_subtract(day, F.pmod(day, F.lit(7)))
+
+
+def week_end(day: Column) -> Column:
+    """The Sunday on or after ``day``; null if that lies beyond 64 bits."""
+    return F.try_add(day, 6 - F.pmod(day, F.lit(7)))
 
 
 def day_number(moment: Column) -> Column:

@@ -19,12 +19,15 @@ _PLAIN_AMOUNT = rf"\A *{_MANTISSA} *\z"
 _AMOUNT_WITH_EXPONENT = rf"\A *{_MANTISSA}[eE][+-]?[0-9]++ *\z"
 
 
-def try_number(text: Column, sql_type: str) -> Column:
-    """``text`` as an int, bigint, double or two-place decimal; null if it is null or malformed."""
+def try_number(text: Column, sql_type: str, *, double_fits: str = AMOUNT_TYPE) -> Column:
+    """``text`` as an int, bigint, double or two-place decimal; null if it is null or malformed.
+
+    A double is not rounded, but it must be small enough for the decimal type ``double_fits``.
+    """
     if sql_type in ("int", "bigint"):
         return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
     if sql_type == "double":
-        return F.when(_try_amount(text, AMOUNT_TYPE).isNotNull(), text.try_cast("double"))
+        return F.when(_try_amount(text, double_fits).isNotNull(), text.try_cast("double"))
     if sql_type.startswith("decimal"):
         return _try_amount(text, sql_type)
     raise ValueError(f"not a number type: {sql_type}")

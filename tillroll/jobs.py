@@ -8,7 +8,6 @@ that was finished with the same settings. A stage that was half written, or made
 settings, is left as it is and made again beside it, as ``out5.1``, ``out5.2`` and so on.
 """
 
-import hashlib
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -25,7 +24,7 @@ from tillroll.operators.ranking import Ties, top_rows, top_totals
 from tillroll.operators.stores import all_stores, floor_spaces_of_lines, largest_stores
 from tillroll.operators.totals import sum_lines
 from tillroll.sources import results
-from tillroll.sources.files import child, create_empty_file, exists
+from tillroll.sources.files import child, create_empty_file, exists, marker_name
 from tillroll.sources.schemas import Schema
 from tillroll.sources.text import read_export
 
@@ -150,7 +149,7 @@ def _run_stage(
     if not resume:
         _refuse_existing(spark, folder)
     # Created last, so the marker shows both that the stage is whole and how it was made.
-    marker = f"_FINISHED-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}"
+    marker = marker_name("FINISHED", settings)
     path, retries = folder, count(1)
     while exists(spark, path):
         if exists(spark, child(path, marker)):

@@ -79,10 +79,12 @@ def forecast_stores(sales: DataFrame, dates: DateRange) -> DataFrame:
     horizon = len(dates.days)
     if not 0 < horizon <= YEAR:
         raise ValueError(f"a forecast covers 1 to {YEAR} days, got {horizon}")
+    # Sales of more than two years ago only show that a store exists, so they share one day.
+    offset = F.greatest(DATE, F.lit(dates.start - 2 * YEAR - 1)) - dates.start
     store_days = materialize(
         require(sales, *STORES.fields)
         .where(F.col(DATE) <= dates.end)
-        .groupBy(STORE, (F.col(DATE) - dates.start).alias("offset"))
+        .groupBy(STORE, offset.alias("offset"))
         .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias(SALE_ROWS)),
         "store_days",
     )

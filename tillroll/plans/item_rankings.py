@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, PLACE, STORE, TOTAL
-from tillroll.functions.dates import (
-    AUTUMN_1999,
-    AUTUMN_2000,
-    REPORTING_RANGE,
-    DateRange,
-    week_start,
-)
+from tillroll.functions.dates import AUTUMN_1999, AUTUMN_2000, REPORTING_RANGE, DateRange, week_end
 from tillroll.functions.money import money_sum, or_zero
 from tillroll.metrics import ITEM_REVENUE, ITEMS
-from tillroll.operators.filters import RANGE_NO, per_range, positive
+from tillroll.operators.filters import RANGE_NO, per_range, positive, require
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import (
     best_first,
@@ -83,15 +77,12 @@ def rolling_top_items(
     """The top items by quantity over the trailing four weeks, for every Sunday of the history."""
     if weeks < 1:
         raise ValueError(f"a window must cover at least one week, got {weeks}")
-    sales = read_sales(spark, data_dir).withColumn("sunday", week_start(F.col(DATE)) + 6)
+    sales = read_sales(spark, data_dir).withColumn("sunday", week_end(F.col(DATE)))
+    weekly = sum_sales(sales, ITEMS, within=["sunday"])
     # Weekly totals, not sales, are repeated for each window that covers them.
-    window_ends = F.sequence("sunday", F.col("sunday") + 7 * (weeks - 1), F.lit(7))
-    totals = (
-        sum_sales(sales, ITEMS, within=["sunday"])
-        .withColumn("window_end", F.explode(window_ends))
-        .groupBy("window_end", ITEM)
-        .agg(F.sum(TOTAL).alias(TOTAL))
-    )
+    window_ends = F.array(*[F.try_add("sunday", F.lit(7 * later)) for later in range(weeks)])
+    covered = require(weekly.withColumn("window_end", F.explode(window_ends)), "window_end")
+    totals = covered.groupBy("window_end", ITEM).agg(F.sum(TOTAL).alias(TOTAL))
     return top_totals(totals, ITEM, k, "keep", within=["window_end"])
 
 

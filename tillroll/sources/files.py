@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames lack. They work on any path that Spark can read."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def marker_name(label: str, settings: object) -> str:
+    """The name of an empty file that records ``settings``. Spark's readers ignore it."""
+    return f"_{label}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import DATE, LINE, PERIOD, PLACE
+from tillroll.columns import DATE, LINE, MONEY_TYPE, PERIOD, PLACE
 from tillroll.functions.dates import period_of
 from tillroll.functions.fields import RESULT_SEPARATOR, field_at, result_line, split_line
 from tillroll.functions.numbers import fail_malformed, try_number
 from tillroll.sources.files import child, create_empty_file, exists
 from tillroll.sources.schemas import Schema
-from tillroll.sources.text import read_lines, with_columns_once
+from tillroll.sources.text import read_lines, with_columns_once, write_lines
 from tillroll.sources.workspace import checkpoint
 
 # The columns of read_ordered_lines that sort its rows as they stand in the files.
@@ -20,7 +20,7 @@ FILE_ORDER = ("_file", "_split", "_row")
 
 def write_rows(rows: DataFrame, path: str) -> None:
     """Write all columns, in parallel and in no particular order."""
-    _as_lines(rows).write.text(path)
+    write_lines(_as_lines(rows), path)
 
 
 def write_by_period(daily_totals: DataFrame, path: str, cuts: Sequence[int]) -> None:
@@ -37,7 +37,7 @@ def write_by_period(daily_totals: DataFrame, path: str, cuts: Sequence[int]) ->
 
 def write_top(ranking: DataFrame, path: str) -> None:
     """Write a top-k ranking as one file, best first, without its place column."""
-    _as_lines(ranking.orderBy(PLACE).drop(PLACE)).coalesce(1).write.text(path)
+    write_lines(_as_lines(ranking.orderBy(PLACE).drop(PLACE)).coalesce(1), path)
 
 
 def write_sorted(
@@ -49,7 +49,7 @@ def write_sorted(
     lines, in constant memory. Otherwise the part files are in order when read by name.
     """
     lines = _as_lines(rows.orderBy(*order))
-    (checkpoint(lines).coalesce(1) if one_file else lines).write.text(path)
+    write_lines(checkpoint(lines).coalesce(1) if one_file else lines, path)
 
 
 def read_rows(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -73,8 +73,9 @@ def parse_rows(lines: DataFrame, schema: Schema) -> DataFrame:
     fits = F.size("_parts") == len(schema)
     values = {}
     for position, (name, sql_type) in enumerate(schema.items()):
-        text = field_at("_parts", position)
-        value = text if sql_type == "string" else try_number(text, sql_type)
+        value = field_at("_parts", position)
+        if sql_type != "string":
+            value = try_number(value, sql_type, double_fits=MONEY_TYPE)
         values[name] = F.coalesce(F.when(fits, value), fail_malformed(LINE))
     # Computed together, all fields are checked even on a line that a later filter drops.
     return with_columns_once(split, values).drop(LINE, "_parts")

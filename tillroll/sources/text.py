@@ -11,12 +11,22 @@ from tillroll.sources.schemas import Schema, position_of
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import new_folder
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob, plain or compressed, in the column ``line``."""
     return spark.read.text(path).withColumnRenamed("value", LINE)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``line``, one file per task, so that it reads back unchanged."""
+    # Readers drop a byte order mark at the start of a file. If that is data, it needs another.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(opens_file & F.col(LINE).startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.coalesce(F.concat(mark, LINE), LINE)).write.text(path)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an export: text files, or a table of lines if the path ends in ``.parquet``."""
     if path.rstrip("/").endswith(".parquet"):
@@ -55,5 +65,5 @@ def unpack_text_table(spark: SparkSession, data_dir: str, name: str) -> str:
     Every task writes its own file, so one very large original file doesn't hold up the others.
     """
     path = new_folder(spark, name)
-    read_table(spark, data_dir, name).select(LINE).write.text(path)
+    write_lines(read_table(spark, data_dir, name).select(LINE), path)
     return path

@@ -20,7 +20,7 @@ from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_register
 from tillroll.sources.workspace import materialize, new_folder
-from tillroll.streaming.runner import LiveTable, start_batches, stream_table
+from tillroll.streaming.runner import LiveTable, pin_settings, start_batches, stream_table
 
 WEEKLY_TOTAL = {MONTH: "int", WEEK: "bigint", ITEM: "bigint", TOTAL: "bigint"}
 WEEKLY_PLACE = {WEEK: "bigint", PLACE: "int", ITEM: "bigint", TOTAL: "bigint"}
@@ -36,6 +36,7 @@ def start_top_items(
     A batch ranks only the weeks that it touches, and reads only their months of the saved totals.
     """
     spark = sales.sparkSession
+    pin_settings(spark, output, k=k)
     totals = SavedTable(
         spark, child(output, "totals"), WEEKLY_TOTAL, key=[MONTH, WEEK, ITEM], partition_by=MONTH
     )
@@ -67,6 +68,7 @@ def start_floor_space_ranking(
 ) -> LiveTable:
     """Keep the ranking of the largest trading stores, against a register that doesn't change."""
     spark = sales.sparkSession
+    pin_settings(spark, output, k=k, dates=dates)
     totals = SavedTable(spark, child(output, "totals"), STORE_TOTAL, key=[STORE])
     ranking = SavedTable(spark, child(output, "ranking"), STORE_PLACE)
 
@@ -80,16 +82,31 @@ def start_floor_space_ranking(
     return LiveTable(ranking, [start_batches(counted, output, publish, interval)])
 
 
-def stream_top_items(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_top_items(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    output: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """The weekly leaderboards of the top items by quantity, published as sales arrive."""
     sales = stream_table(spark, data_dir, "store_sales")
-    return start_top_items(sales, output or new_folder(spark, "live_top_items")).wait()
+    output = output or new_folder(spark, "live_top_items")
+    return start_top_items(sales, output, k=k, interval=interval).wait()
 
 
 def stream_floor_space_ranking(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    dates: DateRange = REPORTING_RANGE,
+    output: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The floor space ranking, published as sales arrive."""
     sales, register = stream_table(spark, data_dir, "store_sales"), read_register(spark, data_dir)
     output = output or new_folder(spark, "live_floor_space")
-    return start_floor_space_ranking(sales, register, output).wait()
+    live = start_floor_space_ranking(sales, register, output, k=k, dates=dates, interval=interval)
+    return live.wait()

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillroll.columns import LINE
-from tillroll.sources.files import child, is_file
+from tillroll.sources.files import child, create_empty_file, is_file, list_names, marker_name
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import TABLES, ddl
 from tillroll.sources.tables import table_path
@@ -27,6 +28,7 @@ STATE_SETTINGS = {
     # Counting the keys would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,16 @@ def stream_lines(
     return lines.select("_metadata.file_name", "value").toDF("file_name", LINE)
 
 
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Refuse to continue a stream with other settings, which would mix two results in one table."""
+    folder, marker = child(output, "_settings"), marker_name("STARTED", settings)
+    pinned = list_names(spark, folder)
+    if not pinned:
+        create_empty_file(spark, child(folder, marker))
+    elif marker not in pinned:
+        raise ValueError(f"{output} was started with other settings than {settings}")
+
+
 def start_batches(
     rows: DataFrame, output: str, apply: BatchHandler, interval: str | None
 ) -> StreamingQuery:
@@ -102,7 +114,7 @@ def start_updates(
         finally:
             changed.unpersist()
 
-    with _state_on_disk(totals.sparkSession):
+    with _SETTINGS_LOCK, _state_on_disk(totals.sparkSession):
         return start_batches(totals, output, on_batch, interval)
 
 

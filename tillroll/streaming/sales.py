@@ -13,7 +13,13 @@ from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import LiveTable, start_batches, start_updates, stream_table
+from tillroll.streaming.runner import (
+    LiveTable,
+    pin_settings,
+    start_batches,
+    start_updates,
+    stream_table,
+)
 
 
 def start_distinct_sales(
@@ -31,6 +37,7 @@ def start_distinct_sales(
     its months. ``dropDuplicates`` on the stream would keep all sales ever seen on the executors,
     and send every copy of a sale to the same task.
     """
+    pin_settings(sales.sparkSession, output, fields=sorted(fields))
     stored = {name: SALES_LAYOUT[name] for name in fields}
     table = SavedTable(
         sales.sparkSession,
@@ -69,17 +76,18 @@ def start_corrected_sales(
 
 
 def stream_distinct_sales(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each arriving sale once, without the redelivered copies that would inflate the rankings."""
     sales = stream_table(spark, data_dir, "store_sales")
-    live = start_distinct_sales(sales, output or new_folder(spark, "live_distinct_sales"))
-    return live.wait().select(*RANKED_SALE)
+    output = output or new_folder(spark, "live_distinct_sales")
+    return start_distinct_sales(sales, output, interval=interval).wait().select(*RANKED_SALE)
 
 
 def stream_sales_changes(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The current state of every corrected sale, from repeated and out-of-order changes."""
     changes = stream_table(spark, data_dir, "store_sales_changes")
-    return start_corrected_sales(changes, output or new_folder(spark, "live_changes")).wait()
+    output = output or new_folder(spark, "live_changes")
+    return start_corrected_sales(changes, output, interval=interval).wait()

@@ -1,8 +1,9 @@
 WITH totals AS (
-    SELECT ss_sold_date_sk - (ss_sold_date_sk % 7 + 7) % 7 AS week_start,
+    SELECT try_cast(ss_sold_date_sk::HUGEINT - (ss_sold_date_sk % 7 + 7) % 7 AS BIGINT)
+               AS week_start,
            ss_item_sk, sum(ss_quantity)::BIGINT AS total
     FROM store_sales
-    WHERE ss_sold_date_sk IS NOT NULL AND ss_item_sk IS NOT NULL AND ss_quantity IS NOT NULL
+    WHERE week_start IS NOT NULL AND ss_item_sk IS NOT NULL AND ss_quantity IS NOT NULL
     GROUP BY ALL
 )
 SELECT week_start,

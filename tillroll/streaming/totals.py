@@ -29,6 +29,7 @@ from tillroll.sources.text import unpack_text_table
 from tillroll.sources.workspace import materialize, new_folder
 from tillroll.streaming.runner import (
     LiveTable,
+    pin_settings,
     start_batches,
     start_upserts,
     stream_lines,
@@ -50,8 +51,7 @@ def start_store_totals(lines: DataFrame, output: str, *, interval: str | None =
     Parsing is most of the work, so both tables are fed from a single pass over each batch.
     """
     spark = lines.sparkSession
-    totals = SavedTable(spark, child(output, "totals"), STORE_TOTAL, key=[STORE])
-    quarantine = quarantine_table(spark, output)
+    totals, quarantine = store_totals_table(spark, output), quarantine_table(spark, output)
 
     def add(arrived: DataFrame, batch: str) -> None:
         rejected = F.col(REASON).isNotNull()
@@ -70,6 +70,11 @@ def start_store_totals(lines: DataFrame, output: str, *, interval: str | None =
     return LiveTable(totals, [start_batches(lines, output, add, interval)])
 
 
+def store_totals_table(spark: SparkSession, output: str) -> SavedTable:
+    """The totals that :func:`start_store_totals` keeps, also for readers in other applications."""
+    return SavedTable(spark, child(output, "totals"), STORE_TOTAL, key=[STORE])
+
+
 def quarantine_table(spark: SparkSession, output: str) -> SavedTable:
     """The lines that :func:`start_store_totals` set aside, with how often each was in its file."""
     return SavedTable(spark, child(output, "quarantine"), REJECTED_LINE)
@@ -83,6 +88,7 @@ def start_daily_totals(
     Sales that arrive later are summed apart and copied to the folder ``late``. Whether a sale is
     late depends on its own two dates alone.
     """
+    pin_settings(sales.sparkSession, output, grace_days=grace_days)
     counted = require(sales, *DAYS.fields)
     late = F.col(DATE) < day_number(F.col(RECEIVED_AT)) - grace_days
     amount = F.col(NET_PAID_INC_TAX)
@@ -99,6 +105,7 @@ def start_sliding_store_totals(
     sales: DataFrame, output: str, *, hours: int = 3, interval: str | None = None
 ) -> LiveTable:
     """Keep each store's net paid in windows of ``hours`` that start on every full hour."""
+    pin_settings(sales.sparkSession, output, hours=hours)
     timed = in_range(require(sales, STORE, NET_PAID), CLOCK_RANGE).where(
         F.col(TIME).between(0, SECONDS_PER_DAY - 1)
     )
@@ -119,16 +126,18 @@ def stream_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Daily takings that close two days after the sale, with later arrivals kept apart."""
     sales = stream_table(spark, data_dir, "store_sales")
-    return start_daily_totals(sales, output or new_folder(spark, "live_daily_totals")).wait()
+    output = output or new_folder(spark, "live_daily_totals")
+    return start_daily_totals(sales, output, interval=interval).wait()
 
 
 def stream_sliding_store_totals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each store's net paid over three hours, hour by hour, by time of sale."""
     sales = stream_table(spark, data_dir, "store_sales")
-    return start_sliding_store_totals(sales, output or new_folder(spark, "live_windows")).wait()
+    output = output or new_folder(spark, "live_windows")
+    return start_sliding_store_totals(sales, output, interval=interval).wait()
