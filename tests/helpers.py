@@ -174,6 +174,16 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shared_folder_at(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Name another shared folder for the length of a block."""
+    with (
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}),
+        session_settings(spark, {"spark.checkpoint.dir": str(folder)}),
+    ):
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution ended with."""
     result.collect()

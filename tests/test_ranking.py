@@ -1,7 +1,7 @@
 """Rankings and running sums against plain Python, with one group holding most rows."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, count, groupby, repeat
 from math import ceil
 
 import pytest
@@ -53,10 +53,11 @@ def test_running_sums_carry_over_between_slices(totals, within):
     expected = []
     for _, rows in groups(within):
         keys, values = zip(*sorted(rows, reverse=True))
-        expected += zip(keys, range(1, len(keys) + 1), accumulate(values))
+        expected += zip(keys, count(1), accumulate(values), repeat(sum(values)))
     sums = {"number": F.lit(1), "running": F.col("total")}
-    summed = with_running_sums(totals, [F.desc("key")], sums, within)
-    assert rows_of(summed.select("key", *sums)) == sorted(expected)
+    whole = {"whole": F.col("total")}
+    summed = with_running_sums(totals, [F.desc("key")], sums, within, group_sums=whole)
+    assert rows_of(summed.select("key", *sums, *whole)) == sorted(expected)
 
 
 def test_a_large_group_is_spread_over_slices(spark, totals):

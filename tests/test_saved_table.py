@@ -56,6 +56,17 @@ def test_a_stopped_update_is_invisible_and_can_be_repeated(table, rows, stop_bef
     assert rows_of(before) == [(1, "old")]
 
 
+def test_a_long_history_is_not_read_again(tmp_path, table, rows):
+    (tmp_path / "_commits").mkdir()
+    for version in range(5000):
+        (tmp_path / "_commits" / f"{version:09d}_replace_0_old-{version}").touch()
+    table.replace(rows((1, "a")))
+    table.upsert(rows((2, "b")), batch="new")
+    table.upsert(rows((3, "c")), batch="old-17")
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+    assert len(list(tmp_path.glob("_commits/000005001_upsert_*_new"))) == 1
+
+
 def test_partitions_can_be_read_alone(spark, tmp_path, rows):
     table = SavedTable(spark, str(tmp_path), SCHEMA, partition_by="key")
     table.append(rows())

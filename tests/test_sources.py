@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, session_settings, write_lines, written_lines
+from tests.helpers import rows_of, session_settings, shared_folder_at, write_lines, written_lines
 from tillroll import STORES
 from tillroll.jobs import totals_schema
 from tillroll.plans.ranking_jobs import write_ranking
@@ -64,9 +64,8 @@ def test_no_writer_overwrites(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            saved = materialize(spark.range(5), "numbers")
+    with shared_folder_at(spark, tmp_path):
+        saved = materialize(spark.range(5), "numbers")
     assert all(str(tmp_path) in path for path in saved.inputFiles())
     assert saved.count() == 5
 

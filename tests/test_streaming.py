@@ -16,6 +16,7 @@ from tests.helpers import (
     sale,
     sales_line,
     session_settings,
+    shared_folder_at,
     write_lines,
 )
 from tillroll.sources.tables import read_register
@@ -189,3 +190,12 @@ def test_live_rankings_read_only_their_own_columns_and_dates(spark, tmp_path, sm
     assert "struct<ss_sold_date_sk:bigint,ss_item_sk:bigint,ss_quantity:int>" in items
     assert "struct<ss_sold_date_sk:bigint,ss_store_sk:bigint,ss_net_paid:decimal(18,2)>" in sizes
     assert "GreaterThanOrEqual(ss_sold_date_sk,2451392)" in sizes
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path, small_dir):
+    write_lines(tmp_path / "landing" / "a.dat", [sales_line(date=1, store=7, paid=2)])
+    lines = stream_lines(spark, str(tmp_path / "landing"))
+    with shared_folder_at(spark, tmp_path / "shared"):
+        totals.start_store_totals(lines, str(tmp_path / "stores")).wait()
+        leaderboards.stream_top_items(spark, small_dir, output=str(tmp_path / "items"))
+    assert not (tmp_path / "shared").exists()

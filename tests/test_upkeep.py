@@ -37,6 +37,10 @@ class TestUploads:
             table.load(uploads.where(F.day("received_at") == day))
         assert_matches_sql(table.read(), load_sales_uploads, odd_dir)
 
+        at_once = UploadedSales(spark, str(tmp_path / "at_once"))
+        at_once.load(uploads)
+        assert rows_of(table.read_quarantine()) == rows_of(at_once.read_quarantine()) != []
+
     def test_a_delivery_of_only_bad_lines_still_replaces_the_file(self, spark, tmp_path):
         table = UploadedSales(spark, str(tmp_path))
         table.load(delivery(spark, 1, [sales_line(date=2451500, paid=1)]))
@@ -44,18 +48,18 @@ class TestUploads:
         bad = sales_line(date=2451500, paid="1,5")
         table.load(delivery(spark, 2, [bad]))
         assert table.read().collect() == []
-        assert rows_of(table.quarantine.read().select("reason", "line")) == [("bad_net_paid", bad)]
+        assert rows_of(table.read_quarantine().select("reason", "line")) == [("bad_net_paid", bad)]
 
-    @pytest.mark.parametrize("step", ["sales", "quarantine", "deliveries"])
+    @pytest.mark.parametrize("step", ["deliveries/*append", "lines/*append", "deliveries/*upsert"])
     def test_a_restart_adds_no_row_twice(self, spark, tmp_path, stop_before_commit, step):
         lines = delivery(spark, 1, [sales_line(date=2451500, paid=1)] * 2 + [""])
         table = UploadedSales(spark, str(tmp_path))
-        stop_before_commit(f"*/{step}/_commits/*")
+        stop_before_commit(f"*/{step}*")
         with pytest.raises(InterruptedError):
             table.load(lines)
         table.load(lines)
         assert rows_of(table.read().select("line_no")) == [(1,), (2,)]
-        assert rows_of(table.quarantine.read().select("line_no")) == [(3,)]
+        assert rows_of(table.read_quarantine().select("line_no")) == [(3,)]
 
     def test_a_date_range_opens_only_its_months(self, spark, tmp_path):
         table = UploadedSales(spark, str(tmp_path))

@@ -50,12 +50,9 @@ def frequent_pairs(
     """
     items = materialize(items.where(F.col(SUPPORT) >= F.col(NEEDED)), "items")
     held = holdings.join(items, ITEM)
-    sizes = held.groupBy(TICKET).agg(F.count("*").alias("size"))
-    long_tickets = sizes.limit(0)
-    if items.count() > block_size:
-        long_tickets = materialize(sizes.where(F.col("size") > block_size), "long_tickets")
+    long_tickets = _long_tickets(held, block_size) if items.count() > block_size else None
 
-    if long_tickets.isEmpty():
+    if long_tickets is None or long_tickets.isEmpty():
         counted = _count_pairs(_whole_tickets(held.withColumn("sat_out", F.lit(0))))
     else:
         counted = _count_around_long_tickets(holdings, items, long_tickets, block_size)
@@ -67,6 +64,11 @@ def frequent_pairs(
     return counted.select(*PAIR, "tickets", "tickets_a", "tickets_b")
 
 
+def _long_tickets(held: DataFrame, block_size: int) -> DataFrame:
+    sizes = held.groupBy(TICKET).agg(F.count("*").alias("size"))
+    return materialize(sizes.where(F.col("size") > block_size), "long_tickets")
+
+
 def _count_around_long_tickets(
     holdings: DataFrame, items: DataFrame, long_tickets: DataFrame, block_size: int
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.filters import require
-from tillroll.operators.joins import look_up
 from tillroll.operators.running import with_running_sums
 
 GROUP_ROWS = "group_rows"
@@ -35,17 +34,15 @@ def exact_percentiles(
         .groupBy(*within, value)
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
     )
-    counted = with_running_sums(levels, [value], {"_position": F.col(GROUP_ROWS)}, within)
-    sizes = counted.groupBy(*within).agg(F.sum(GROUP_ROWS).alias("_size"))
+    equal = F.col(GROUP_ROWS)
+    counted = with_running_sums(
+        levels, [value], {"_position": equal}, within, group_sums={"_size": equal}
+    )
 
     def value_at(percent: int) -> Column:
         return F.min(F.when(F.col("_position") * 100 >= F.col("_size") * percent, F.col(value)))
 
-    return (
-        look_up(counted, sizes, within)
-        .groupBy(*within)
-        .agg(
-            *[F.sum(name).alias(name) for name in terms],
-            *[value_at(percent).alias(name) for name, percent in percents.items()],
-        )
+    return counted.groupBy(*within).agg(
+        *[F.sum(name).alias(name) for name in terms],
+        *[value_at(percent).alias(name) for name, percent in percents.items()],
     )

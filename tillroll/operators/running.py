@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
@@ -16,31 +16,43 @@ def with_running_sums(
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     within: Sequence[str] = (),
+    *,
+    group_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add each of ``sums``, taken over the rows of a group up to and including this one.
+    """Add ``sums`` over a group's rows up to and including this one, and ``group_sums`` over all.
 
     The rows are cut into ordered slices of about equal size, so a large group spreads over many.
-    Each slice is summed by itself, starting from the sum of the slices before it. The slices are
+    Each slice is summed by itself, and what the other slices contribute is added. The slices are
     saved because their bounds come from a sample and would differ if computed twice.
 
     ``order`` must leave no ties, and neither ``within`` nor the summed values may be null.
     """
+    terms = {**sums, **(group_sums or {})}
     ranged = rows.repartitionByRange(*within, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
     piece = [*within, _SLICE]
 
-    earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    def reach(name: str, window: WindowSpec) -> WindowSpec:
+        last = Window.currentRow if name in sums else Window.unboundedFollowing
+        return window.rowsBetween(Window.unboundedPreceding, last)
+
+    group = Window.partitionBy(*within)
+    elsewhere = {
+        f"_carried_{name}": F.sum(name).over(reach(name, group.orderBy(_SLICE))) - F.col(name)
+        for name in terms
+    }
     carried = (
         sliced.groupBy(*piece)
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .select(*piece, *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums])
-        .dropna()
+        .agg(*[F.sum(value).alias(name) for name, value in terms.items()])
+        .withColumns({**elsewhere, "_is_spread": F.count("*").over(group) > 1})
+        .where("_is_spread")
+        .select(*piece, *elsewhere)
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (or_zero(f"_carried_{name}") + F.sum(value).over(so_far)).alias(name)
-        for name, value in sums.items()
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    summed = [
+        (or_zero(f"_carried_{name}") + F.sum(value).over(reach(name, in_piece))).alias(name)
+        for name, value in terms.items()
     ]
-    # Only the first group of a slice can have begun earlier: at most one row per slice.
-    return sliced.join(F.broadcast(carried), piece, "left").select(*rows.columns, *running)
+    # Only the first and last group of a slice can be spread: at most two rows per slice.
+    return sliced.join(F.broadcast(carried), piece, "left").select(*rows.columns, *summed)

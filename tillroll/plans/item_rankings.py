@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, PLACE, STORE, TOTAL
 from tillroll.functions.dates import AUTUMN_1999, AUTUMN_2000, REPORTING_RANGE, DateRange, week_end
-from tillroll.functions.money import money_sum, or_zero
+from tillroll.functions.money import or_zero
 from tillroll.metrics import ITEM_REVENUE, ITEMS
 from tillroll.operators.filters import RANGE_NO, per_range, positive, require
 from tillroll.operators.joins import look_up
@@ -114,10 +114,12 @@ def item_abc_classes(
 ) -> DataFrame:
     """All items ranked by net paid, and classed by the share of revenue that precedes them."""
     totals = positive(sum_sales(read_sales(spark, data_dir), ITEM_REVENUE))
-    ranked = with_running_sums(totals, best_first(ITEM), {PLACE: F.lit(1), "running": F.col(TOTAL)})
+    total, revenue = F.col(TOTAL), F.col("revenue").cast(MONEY_TYPE)
+    ranked = with_running_sums(
+        totals, best_first(ITEM), {PLACE: F.lit(1), "running": total}, group_sums={"revenue": total}
+    )
     running_total = F.col("running").cast(MONEY_TYPE)
-    preceding = (running_total - F.col(TOTAL)) * 100
-    revenue = ranked.agg(money_sum(TOTAL)).scalar()
+    preceding = (running_total - total) * 100
     abc_class = (
         F.when(preceding < revenue * a_percent, "A")
         .when(preceding < revenue * b_percent, "B")

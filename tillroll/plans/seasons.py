@@ -25,9 +25,9 @@ def balanced_period_cuts(spark: SparkSession, data_dir: str, *, periods: int = 5
         .groupBy(DATE)
         .agg(F.count("*").alias(SALE_ROWS), money_sum(NET_PAID_INC_TAX).alias(TOTAL))
     )
-    days = with_running_sums(days, [DATE], {"rows_so_far": F.col(SALE_ROWS)})
-    earlier_rows = F.col("rows_so_far") - F.col(SALE_ROWS)
-    period = F.call_function("div", earlier_rows * periods, days.agg(F.sum(SALE_ROWS)).scalar())
+    rows = F.col(SALE_ROWS)
+    days = with_running_sums(days, [DATE], {"rows_so_far": rows}, group_sums={"all_rows": rows})
+    period = F.call_function("div", (F.col("rows_so_far") - rows) * periods, F.col("all_rows"))
     return (
         days.withColumn(PERIOD, period.cast("int"))
         .groupBy(PERIOD)

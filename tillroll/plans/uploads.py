@@ -29,27 +29,26 @@ LOADED_SALE = {
     **dict.fromkeys((ITEM, STORE, TICKET), "string"),
     **{measure: SALES_LAYOUT[measure] for measure in MEASURES},
 }
+# The partition of the rejected lines. Those of the sales are named after their month.
+QUARANTINE = 0
 
 
 class UploadedSales:
-    """The sales of the latest delivery of every upload, kept in ``folder``.
+    """The checked lines of the latest delivery of every upload, kept in ``folder``.
 
-    Beside the sales, which are partitioned by month, lie the quarantine and a list of the
-    delivery that is loaded for each upload.
+    Sales and quarantine are partitions of one table. A load thus parses each line once, and the two
+    change together. A second table lists the delivery that is loaded for each upload.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.sales = SavedTable(
+        self.lines = SavedTable(
             spark,
-            child(folder, "sales"),
-            {**LOADED_SALE, MONTH: "int"},
+            child(folder, "lines"),
+            {**LOADED_SALE, **REJECTED_LINE, MONTH: "int"},
             key=[UPLOAD],
             partition_by=MONTH,
             compact_after=None,
         )
-        self.quarantine = SavedTable(
-            spark, child(folder, "quarantine"), REJECTED_LINE, key=list(DELIVERY)
-        )
         self.deliveries = SavedTable(spark, child(folder, "deliveries"), DELIVERY, key=[UPLOAD])
 
     def load(self, lines: DataFrame) -> None:
@@ -62,24 +61,33 @@ class UploadedSales:
         listed = self.deliveries.read()
         latest = lines.groupBy(UPLOAD).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT))
         arrived = materialize(newer_than(latest, listed, [UPLOAD], RECEIVED_AT), "deliveries")
-        if arrived.isEmpty():
+        (earliest,) = arrived.agg(F.min(RECEIVED_AT).cast("string")).first()
+        if earliest is None:
             return
-        replaced = arrived.join(listed, UPLOAD, "left_semi")
-        checked = check_lines(lines).join(arrived, list(DELIVERY))
-        accepted = checked.where(F.col(REASON).isNull()).withColumn(MONTH, month_of(F.col(DATE)))
+        # This bound reaches the scan, which then skips the files of earlier loads.
+        recent = lines.where(F.col(RECEIVED_AT) >= F.lit(earliest).cast("timestamp_ntz"))
+        rejected = F.col(REASON).isNotNull()
+        sorted_out = {
+            MONTH: F.when(rejected, QUARANTINE).otherwise(month_of(F.col(DATE))),
+            LINE: F.when(rejected, F.col(LINE)),
+        }
+        checked = check_lines(recent).withColumns(sorted_out).join(arrived, list(DELIVERY))
 
         self.deliveries.append(arrived.withColumn(RECEIVED_AT, F.lit(None)))
-        self.sales.append(accepted, delete=replaced)
-        self.quarantine.append(require(checked, REASON), delete=replaced)
+        self.lines.append(checked, delete=arrived.join(listed, UPLOAD, "left_semi"))
         self.deliveries.upsert(arrived)
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         """The loaded sales; with ``dates``, only the months that the range touches are opened."""
-        sales = self.sales.read()
+        sales = self.lines.read().where(F.col(MONTH) != QUARANTINE)
         if dates is not None:
             months = F.col(MONTH).between(month_of(F.lit(dates.start)), month_of(F.lit(dates.end)))
             sales = in_range(sales.where(months), dates)
-        return sales.drop(MONTH)
+        return sales.select(*LOADED_SALE)
+
+    def read_quarantine(self) -> DataFrame:
+        """The rejected lines of the loaded deliveries, unchanged, with their origin and reason."""
+        return self.lines.read().where(F.col(MONTH) == QUARANTINE).select(*REJECTED_LINE)
 
 
 def load_sales_uploads(

@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames lack. They work on any path that Spark can read."""
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +34,13 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "[^.]*") -> Iterator[str]:
+    """The names in ``folder`` that match a glob, in descending order; none if it doesn't exist.
+
+    Each name is fetched from the JVM when it is needed, so the first few of many come quickly.
+    """
+    file_system, location = _locate(spark, child(folder, pattern))
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(location) or []))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,14 +69,14 @@ class SavedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that ``rows`` fall in."""
-        if not self._commits():
+        if not any(self._newest_first()):
             return self.read()
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read().where(F.col(self.partition_by).isin(values))
 
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been recorded."""
-        return any(commit.batch == batch for commit in self._commits())
+        return any(commit.batch == batch for commit in self._newest_first(batch))
 
     def replace(self, rows: DataFrame, *, batch: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
@@ -117,8 +117,9 @@ class SavedTable:
         if batch and self.has_batch(batch):
             return
 
+        version = next((int(last.version) + 1 for last in self._newest_first()), 0)
         kind = kind if delete is None else f"{kind}-delete"
-        commit = _Commit(f"{len(self._commits()):09d}", kind, uuid.uuid4().hex[:12], batch)
+        commit = _Commit(f"{version:09d}", kind, uuid.uuid4().hex[:12], batch)
         added = _typed(rows, self.schema)
         added.write.parquet(self._folder(_ROWS, commit), partitionBy=self.partition_by)
         if delete is not None:
@@ -128,14 +129,18 @@ class SavedTable:
         if self.compact_after and len(self._current_commits()) > self.compact_after:
             self.compact()
 
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, child(self.path, _LOG))
-        return [_Commit(*name.split("_", 3)) for name in names if not name.startswith(".")]
+    def _newest_first(self, name_ending: str = "") -> Iterator[_Commit]:
+        names = list_names(self.spark, child(self.path, _LOG), f"[0-9]*{name_ending}")
+        return (_Commit(*name.split("_", 3)) for name in names)
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        rewrites = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(rewrites, default=0) :]
+        """The last rewrite of the whole table and the updates since, oldest first."""
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.kind == "replace":
+                break
+        return commits[::-1]
 
     def _folder(self, part: str, commit: _Commit) -> str:
         return child(self.path, part, f"commit={commit.name}")

@@ -12,15 +12,14 @@ from tillroll.columns import DATE, FLOOR_SPACE, ITEM, MONEY_TYPE, MONTH, PLACE,
 from tillroll.functions.dates import REPORTING_RANGE, DateRange, month_of, week_start
 from tillroll.metrics import ITEMS, STORES
 from tillroll.operators.filters import counted_sales, require
-from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.stores import floor_spaces, largest_stores, trading_stores
 from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_register
-from tillroll.sources.workspace import materialize, new_folder
-from tillroll.streaming.runner import LiveTable, pin_settings, start_batches, stream_table
+from tillroll.sources.workspace import new_folder
+from tillroll.streaming.runner import LiveTable, cached, pin_settings, start_batches, stream_table
 
 WEEKLY_TOTAL = {MONTH: "int", WEEK: "bigint", ITEM: "bigint", TOTAL: "bigint"}
 WEEKLY_PLACE = {WEEK: "bigint", PLACE: "int", ITEM: "bigint", TOTAL: "bigint"}
@@ -45,13 +44,13 @@ def start_top_items(
     def publish(arrived: DataFrame, batch: str) -> None:
         by_week = arrived.withColumn(WEEK, week_start(F.col(DATE)))
         weekly = sum_sales(by_week, ITEMS, within=[WEEK]).withColumn(MONTH, month_of(F.col(WEEK)))
-        added = materialize(weekly, "batch")
-        summed = add_to_saved(added, totals.read_partitions_of(added), totals.key, [TOTAL])
-        totals.upsert(summed.hint("rebalance", MONTH), batch=batch)
+        with cached(weekly) as added:
+            summed = add_to_saved(added, totals.read_partitions_of(added), totals.key, [TOTAL])
+            totals.upsert(summed.hint("rebalance", MONTH), batch=batch)
 
-        weeks = added.select(WEEK).distinct()
-        touched = look_up(totals.read_partitions_of(added), weeks, [WEEK], "left_semi")
-        leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
+            weeks = added.select(WEEK).distinct()
+            touched = totals.read_partitions_of(added).join(weeks, WEEK, "left_semi")
+            leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 
     counted = require(sales, *ITEMS.fields).select(*ITEMS.fields)
     return LiveTable(leaderboards, [start_batches(counted, output, publish, interval)])

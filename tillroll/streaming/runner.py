@@ -76,7 +76,7 @@ def stream_lines(
 def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
     """Refuse to continue a stream with other settings, which would mix two results in one table."""
     folder, marker = child(output, "_settings"), marker_name("STARTED", settings)
-    pinned = list_names(spark, folder)
+    pinned = list(list_names(spark, folder))
     if not pinned:
         create_empty_file(spark, child(folder, marker))
     elif marker not in pinned:
@@ -100,19 +100,25 @@ def start_batches(
     return _start(writer, child(output, "_checkpoints", "batches"), interval)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a batch. Saving them would leave a folder for every batch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start_updates(
     totals: DataFrame, output: str, apply: BatchHandler, interval: str | None
 ) -> StreamingQuery:
     """:func:`start_batches` for a streaming aggregation: a batch holds the rows that changed."""
 
     def on_batch(changed: DataFrame, batch: str) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             # Spark saves its state only if the batch is computed in full, skipped or not.
             if changed.count():
-                apply(changed, batch)
-        finally:
-            changed.unpersist()
+                apply(changed.hint("rebalance"), batch)
 
     with _SETTINGS_LOCK, _state_on_disk(totals.sparkSession):
         return start_batches(totals, output, on_batch, interval)

@@ -26,9 +26,10 @@ from tillroll.operators.validation import REASON, check_complete_lines
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.text import unpack_text_table
-from tillroll.sources.workspace import materialize, new_folder
+from tillroll.sources.workspace import new_folder
 from tillroll.streaming.runner import (
     LiveTable,
+    cached,
     pin_settings,
     start_batches,
     start_upserts,
@@ -56,16 +57,16 @@ def start_store_totals(lines: DataFrame, output: str, *, interval: str | None =
     def add(arrived: DataFrame, batch: str) -> None:
         rejected = F.col(REASON).isNotNull()
         origin = [F.when(rejected, F.col(name)).alias(name) for name in ("file_name", LINE)]
-        groups = materialize(
+        groups = (
             check_complete_lines(arrived, STORES)
             .groupBy(STORE, REASON, *origin)
-            .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias("line_count")),
-            "batch",
+            .agg(money_sum(NET_PAID).alias(TOTAL), F.count("*").alias("line_count"))
         )
-        quarantine.append(groups.where(rejected), batch=batch)
-        added = groups.where(~rejected)
-        stores = add_to_saved(added, totals.read(), totals.key, [TOTAL, "line_count"])
-        totals.upsert(stores, batch=batch)
+        with cached(groups):
+            quarantine.append(groups.where(rejected).hint("rebalance"), batch=batch)
+            added = groups.where(~rejected)
+            stores = add_to_saved(added, totals.read(), totals.key, [TOTAL, "line_count"])
+            totals.upsert(stores.hint("rebalance"), batch=batch)
 
     return LiveTable(totals, [start_batches(lines, output, add, interval)])
 
