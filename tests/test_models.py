@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows_of, run_sql, sale, write_tables
 from tillroll import PERIOD_CUTS, DateRange
 from tillroll.plans import forecast
-from tillroll.plans.recommendations import recommend_items, recommend_items_for_stores
+from tillroll.plans.recommendations import (
+    recommend_items,
+    recommend_items_for_stores,
+    recommendation_hit_rate,
+)
 from tillroll.plans.seasons import fit_sales_seasons, least_squares_cuts
 from tillroll.plans.store_models import cluster_stores_by_season, fit_revenue_to_floor_space
 from tillroll.sources.schemas import TABLES
@@ -190,3 +194,28 @@ class TestRecommendations:
             for store, items in shown.items()
         )
         assert hits > 2 * by_popularity
+
+    def test_the_hit_rate_counts_suggestions_that_sell_later(self, spark, typical_dir):
+        statement = """
+            SELECT ss_sold_date_sk >= 2451851, ss_store_sk, ss_item_sk, bool_or(ss_quantity > 0)
+            FROM store_sales
+            WHERE ss_sold_date_sk IS NOT NULL AND ss_store_sk IS NOT NULL AND ss_item_sk IS NOT NULL
+            GROUP BY ALL"""
+        booked, sellers, sold_later = defaultdict(set), Counter(), set()
+        for held_out, store, item, sold in run_sql(typical_dir, statement)[1]:
+            if not held_out:
+                booked[store].add(item)
+                sellers[item] += bool(sold)
+            elif sold:
+                sold_later.add((store, item))
+        popular = sorted(+sellers, key=lambda item: (-sellers[item], item))
+        suggested = {
+            (store, item)
+            for store, items in booked.items()
+            for item in [item for item in popular if item not in items][:10]
+        }
+        hits = len(suggested & sold_later)
+
+        yardstick, by_peers = rows_of(recommendation_hit_rate(spark, typical_dir))
+        assert yardstick == (1, len(suggested), hits, hits / len(suggested))
+        assert by_peers[:2] == (6, len(suggested)) and by_peers[2] >= 0.9 * hits

@@ -18,6 +18,8 @@ def with_clusters(
 
     MLlib fits the restarts side by side, and the one with the least squared distances wins.
     """
+    if clusters == 1:
+        return rows.withColumn(CLUSTER, F.lit(0))
     # The starts are drawn by position, so a fixed order makes them repeatable.
     points = checkpoint(rows.orderBy(point).withColumn("features", array_to_vector(point)))
     if points.select(point).distinct().limit(2).count() < 2:

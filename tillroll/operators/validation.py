@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.columns import DATE, LINE, MEASURES, NET_PAID, NET_PAID_INC_TAX, QUANTITY
+from tillroll.columns import AMOUNT_TYPE, DATE, LINE, MEASURES, NET_PAID, NET_PAID_INC_TAX, QUANTITY
 from tillroll.functions.dates import DateRange
 from tillroll.functions.fields import ends_before
 from tillroll.functions.labels import first_that_applies
 from tillroll.functions.numbers import try_number
 from tillroll.metrics import Metric
-from tillroll.operators.filters import is_complete
+from tillroll.operators.filters import is_complete, require
 from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT, position_of
 from tillroll.sources.text import with_columns_once, with_fields
 
@@ -47,9 +47,26 @@ def check_complete_lines(lines: DataFrame, metric: Metric) -> DataFrame:
     return _judge(complete, metric.fields, _malformed_rules(metric.fields))
 
 
+def metric_entries(lines: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Each line once per ``metric`` whose fields it has, as ``key``, date and ``measure``.
+
+    The key stays text. A malformed date or measure is null.
+    """
+    entries = [
+        F.struct(
+            F.when(is_complete(*metric.fields), metric.name).alias("metric"),
+            F.col(metric.key).alias("key"),
+            _parsed(DATE).alias(DATE),
+            _parsed(metric.measure).cast(AMOUNT_TYPE).alias("measure"),
+        )
+        for metric in metrics
+    ]
+    parsed = _with_numbers(lines, _fields_of(metrics))
+    return require(parsed.select(F.inline(F.array(*entries))), "metric")
+
+
 def line_outcomes(lines: DataFrame, metrics: Sequence[Metric], dates: DateRange) -> DataFrame:
     """What each metric's job would do with each line: a column of ``OUTCOMES`` per metric."""
-    fields = list(dict.fromkeys(field for metric in metrics for field in metric.fields))
 
     def outcome(metric: Metric) -> Column:
         cut_off = ends_before(LINE, position_of(metric.measure))
@@ -63,7 +80,11 @@ def line_outcomes(lines: DataFrame, metrics: Sequence[Metric], dates: DateRange)
         )
         return first_that_applies(dict(zip(OUTCOMES, conditions, strict=True))).alias(metric.name)
 
-    return _with_numbers(lines, fields).select(*map(outcome, metrics))
+    return _with_numbers(lines, _fields_of(metrics)).select(*map(outcome, metrics))
+
+
+def _fields_of(metrics: Sequence[Metric]) -> list[str]:
+    return list(dict.fromkeys(field for metric in metrics for field in metric.fields))
 
 
 def _number_fields(fields: Sequence[str]) -> list[str]:

@@ -5,14 +5,18 @@ the best ones that it lacks. No two stores are compared, and no store is scored
 catalogue, so the work grows only with the number of (store, item) pairs in the sales.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import ITEM, PLACE, QUANTITY, SALE_ROWS, STORE
+from tillroll.columns import DATE, ITEM, PLACE, QUANTITY, SALE_ROWS, STORE
+from tillroll.functions.dates import PERIOD_CUTS
 from tillroll.functions.money import or_zero
 from tillroll.operators.clustering import CLUSTER, with_clusters
 from tillroll.operators.filters import require
 from tillroll.operators.ranking import top_rows, with_place
+from tillroll.session import side_by_side
 from tillroll.sources.tables import read_sales
 from tillroll.sources.workspace import materialize
 
@@ -31,6 +35,35 @@ def recommend_items_for_stores(
     return recommend_items(read_sales(spark, data_dir), k, groups)
 
 
+def recommendation_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    groups: int = 6,
+    first_held_out_day: int = PERIOD_CUTS[-1],
+) -> DataFrame:
+    """How many suggestions made from earlier sales the stores went on to sell by themselves.
+
+    The yardstick, with ``peer_groups`` 1, suggests whatever most stores of the whole chain sell.
+    """
+    sales = read_sales(spark, data_dir)
+    held_out = F.col(DATE) >= first_held_out_day
+
+    def suggested(peer_groups: int) -> DataFrame:
+        items = recommend_items(sales.where(~held_out), k, peer_groups)
+        return items.withColumn("peer_groups", F.lit(peer_groups))
+
+    sold_later = sales.where(held_out & (F.col(QUANTITY) > 0)).groupBy(STORE, ITEM).count()
+    return (
+        reduce(DataFrame.union, side_by_side(spark, suggested, sorted({1, groups})))
+        .join(sold_later, [STORE, ITEM], "left")
+        .groupBy("peer_groups")
+        .agg(F.count("*").alias("suggestions"), F.count("count").alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("suggestions"))
+    )
+
+
 def recommend_items(sales: DataFrame, k: int, groups: int) -> DataFrame:
     """The ``k`` best new items of every store; fewer only if the chain sells no more.
 
