@@ -43,7 +43,7 @@ AMOUNTS = {
     "0" * 60 + "7": "7.00",
     "9999999999999999.994": "9999999999999999.99",
     **dict.fromkeys(["9999999999999999.995", "1e16", "1e999999999", "NaN", "Infinity", "1d"]),
-    **dict.fromkeys(["12,50", "１２", "1 ", "\x0b1", " ", ".", "-", "e3", "1e", "1.2.3", None]),
+    **dict.fromkeys(["12,50", "１２", "1\u2028", "\x0b1", " ", ".", "-", "e3", "1e", "1.2.3", None]),
 }
 
 

@@ -27,7 +27,7 @@ def holdings_of(spark, tickets):
 
 
 def count_sets(tickets, size):
-    return Counter(subset for items in tickets for subset in combinations(sorted(items), size))
+    return Counter(subset for items in tickets for subset in combinations(sorted(set(items)), size))
 
 
 @pytest.mark.parametrize("most_sat_out", [1, 100])
@@ -49,6 +49,7 @@ def test_pairs_are_exact_when_items_sit_out_long_tickets(spark, monkeypatch, mos
         pytest.param([[1]] * 9 + [[2]] * 9 + [[3]] * 9 + [[7, 8, 9, 10]] * 2, id="lone leaders"),
         pytest.param([[50, 51], [50, 51], [0, 90], range(3, 80), [1, 2, 70]], id="mostly single"),
         pytest.param([[1, 2], [3], [4], [5]], id="fewer than k"),
+        pytest.param([[1, 2, 3] * 9, *[[7, 8, 9]] * 3, [3, 7], [3, 7]], id="repeated scans"),
     ],
 )
 def test_top_pairs_are_exact_when_the_leaders_do_not_hold_them(spark, tickets):

@@ -105,6 +105,18 @@ class TestCorrections:
         add_rows(tmp_path, "store_sales_changes", [change(2, "U", **sold, store=1, paid=9)])
         assert rows_of(restate_store_totals(spark, data_dir, output=output)) == [(1, 20, 9, -11)]
 
+    def test_totals_take_in_sales_that_arrived_since(self, spark, tmp_path):
+        sold = {"item": 1, "date": 2451500, "store": 1, "paid": 10}
+        data_dir = write_tables(tmp_path, store_sales=[sale(**sold, ticket=1)])
+        output = str(tmp_path / "totals")
+        restate_store_totals(spark, data_dir, output=output)
+        later = [sale(**sold, ticket=no, received_at=datetime(2000, 1, 2)) for no in (2, 3)]
+        add_rows(tmp_path, "store_sales", later)
+        add_rows(tmp_path, "store_sales_changes", [change(1, "D", ticket=2, item=1)])
+        for _ in range(2):
+            restated = restate_store_totals(spark, data_dir, output=output)
+            assert rows_of(restated) == [(1, 30, 20, -10)]
+
 
 class TestRefresh:
     def test_item_totals_do_not_depend_on_how_batches_are_cut(self, spark, tmp_path, odd_dir):
@@ -125,6 +137,15 @@ class TestRefresh:
         applied = [path.name[-7:] for path in sorted((tmp_path / "_commits").glob("0*"))]
         assert applied == ["1999-Q4", "2000-Q1", "2000-Q4", "2001-Q1"]
 
+    def test_item_totals_catch_up_on_a_quarter_that_has_grown(self, spark, tmp_path):
+        output = str(tmp_path / "totals")
+        for runs, month in enumerate((1, 2, 4), start=1):
+            row = sale(date=1, item=7, quantity=10, received_at=datetime(2000, month, 1))
+            add_rows(tmp_path, "store_sales", [row])
+            for _ in range(2):
+                totals = incremental_item_totals(spark, str(tmp_path), output=output)
+                assert rows_of(totals) == [(7, 10 * runs, runs, row["received_at"])]
+
     def test_a_backfill_writes_only_the_days_it_touches_and_only_once(self, spark, tmp_path):
         late = datetime(2000, 12, 1)
         sales = [sale(date=day, with_tax=5) for day in (1, 2)]

@@ -66,9 +66,14 @@ def week_end(day: Column) -> Column:
     return F.try_add(day, 6 - F.pmod(day, F.lit(7)))
 
 
-def day_number(moment: Column) -> Column:
+def day_number(when: Column) -> Column:
     """The day number of a date, or of a timestamp without a zone."""
-    return F.unix_date(moment.cast("date")).cast("bigint") + UNIX_EPOCH_DAY
+    return F.unix_date(when.cast("date")).cast("bigint") + UNIX_EPOCH_DAY
+
+
+def moment(text: str) -> Column:
+    """A constant timestamp without a zone. ``lit`` would give a ``datetime`` the local zone."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def calendar_date(day: Column) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.columns import SALE_KEY, SALE_VALUES
+from tillroll.columns import LAST_RECEIVED, RECEIVED_AT, SALE_KEY, SALE_VALUES
+from tillroll.functions.dates import moment
 from tillroll.operators.filters import require
 
 CHANGE_ID = "change_id"
@@ -34,3 +35,9 @@ def newer_than(offered: DataFrame, known: DataFrame, key: Sequence[str], version
     same_key = [F.col(f"offered.{name}") == F.col(f"known.{name}") for name in key]
     stale = F.col(f"offered.{version}") <= F.col(f"known.{version}")
     return offered.alias("offered").join(known.alias("known"), [*same_key, stale], "left_anti")
+
+
+def arrived_since(sales: DataFrame, saved: DataFrame) -> DataFrame:
+    """The sales received after every ``last_received_at`` of ``saved``; all if it is empty."""
+    (latest,) = saved.agg(F.max(LAST_RECEIVED).cast("string")).first()
+    return sales if latest is None else sales.where(F.col(RECEIVED_AT) > moment(latest))

@@ -28,14 +28,22 @@ MOST_SAT_OUT = 100
 _GIANT_TICKETS = 10_000
 
 
-def ticket_items(sales: DataFrame) -> DataFrame:
-    """Each item bought on each ticket, once; refunds don't count. Saved, as it is read often."""
-    bought = require(sales, TICKET, ITEM).where(F.col(QUANTITY) > 0)
-    return materialize(bought.select(TICKET, ITEM).distinct(), "ticket_items")
+def purchases(sales: DataFrame) -> DataFrame:
+    """Ticket and item of every scan, repeats included; refunds don't count."""
+    return require(sales, TICKET, ITEM).where(F.col(QUANTITY) > 0).select(TICKET, ITEM)
+
+
+def ticket_items(bought: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """The distinct :func:`purchases` of all items, or of ``items``. Saved, as it is read often."""
+    wanted = bought if items is None else look_up(bought, items, [ITEM], "left_semi")
+    return materialize(wanted.distinct(), "ticket_items")
 
 
 def item_support(holdings: DataFrame) -> DataFrame:
-    """The number of tickets that hold each item, as ``support``."""
+    """The number of tickets that hold each item, as ``support``.
+
+    On :func:`purchases` this gives an upper bound, without the large shuffle that removes repeats.
+    """
     return holdings.groupBy(ITEM).agg(F.count("*").alias(SUPPORT))
 
 
@@ -141,33 +149,37 @@ def _count_pairs(meetings: DataFrame) -> DataFrame:
     )
 
 
-def top_pairs(holdings: DataFrame, k: int, leaders: int = 256) -> DataFrame:
+def top_pairs(bought: DataFrame, k: int, leaders: int = 256) -> DataFrame:
     """The ``k`` pairs that share the most tickets, then the smallest items, with their place.
 
-    No pair is on more tickets than its rarer item. The best pairs among the most frequent items,
-    the ``leaders``, therefore set a bar that most other items cannot reach, and often none.
+    ``bought`` are :func:`purchases`. No pair is on more tickets than its rarer item has scans. The
+    best pairs among the most scanned items, the ``leaders``, therefore set a bar that most other
+    items cannot reach, and often none.
     """
     order = [F.desc("tickets"), *PAIR]
-    support = materialize(item_support(holdings), "support")
+    scans = materialize(item_support(bought), "scans")
 
     def best_pairs(items: DataFrame, needed: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-        pairs = frequent_pairs(holdings, items.withColumn(NEEDED, F.lit(needed)), block_size)
+        holdings = ticket_items(bought, items)
+        support = item_support(holdings).withColumn(NEEDED, F.lit(needed))
+        pairs = frequent_pairs(holdings, support, block_size)
         return materialize(top_rows(pairs, order, k), "top_pairs")
 
-    best = best_pairs(support.orderBy(F.desc(SUPPORT), ITEM).limit(leaders), 1, leaders)
+    best = best_pairs(scans.orderBy(F.desc(SUPPORT), ITEM).limit(leaders), 1, leaders)
     found, weakest = best.agg(F.count("*"), F.min("tickets")).first()
     bar = weakest if found == k else 1
-    if k <= 0 or support.where(F.col(SUPPORT) >= bar).count() <= leaders:
+    if k <= 0 or scans.where(F.col(SUPPORT) >= bar).count() <= leaders:
         return best
 
-    best = best_pairs(support, max(bar, 2))
+    bar = max(bar, 2)
+    best = best_pairs(scans.where(F.col(SUPPORT) >= bar), bar)
     if best.count() == k:
         return best
-    single = _smallest_pairs(holdings, support, k).join(best, list(PAIR), "left_anti")
+    single = _smallest_pairs(ticket_items(bought), k).join(best, list(PAIR), "left_anti")
     return top_rows(best.drop(PLACE).unionByName(single), order, k)
 
 
-def _smallest_pairs(holdings: DataFrame, support: DataFrame, k: int) -> DataFrame:
+def _smallest_pairs(holdings: DataFrame, k: int) -> DataFrame:
     """Pairs, counted as sharing one ticket, among which are the ``k`` with the smallest items.
 
     Those pair a ticket's i-th smallest item with a later one, and at least i times the number of
@@ -181,6 +193,7 @@ def _smallest_pairs(holdings: DataFrame, support: DataFrame, k: int) -> DataFram
         .select("item_a", F.explode(partners).alias("item_b"), F.lit(1).alias("tickets"))
         .distinct()
     )
+    support = materialize(item_support(holdings), "support")
     for side in "ab":
         pairs = pairs.join(support.toDF(f"item_{side}", f"tickets_{side}"), f"item_{side}")
     return pairs

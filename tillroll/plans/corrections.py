@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import MONEY_TYPE, NET_PAID, SALE_KEY, STORE, TOTAL
+from tillroll.columns import (
+    LAST_RECEIVED,
+    MONEY_TYPE,
+    NET_PAID,
+    RECEIVED_AT,
+    SALE_KEY,
+    STORE,
+    TOTAL,
+)
 from tillroll.functions.dates import REPORTING_RANGE, DateRange
 from tillroll.functions.money import or_zero
 from tillroll.metrics import STORES
-from tillroll.operators.changes import CHANGE_ID, DELETED, deciding_changes, newer_than
-from tillroll.operators.filters import require
-from tillroll.operators.totals import sum_sales
+from tillroll.operators.changes import (
+    CHANGE_ID,
+    DELETED,
+    arrived_since,
+    deciding_changes,
+    newer_than,
+)
+from tillroll.operators.filters import in_range, require
+from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE
@@ -17,7 +31,11 @@ from tillroll.sources.tables import read_sales, read_table
 from tillroll.sources.workspace import materialize, new_folder
 
 APPLIED_CHANGE = dict.fromkeys((*SALE_KEY, CHANGE_ID), "bigint")
-RESTATED_FIGURES = dict.fromkeys(("total_before", "total_after", "adjustment"), MONEY_TYPE)
+UNCORRECTED_TOTAL = {STORE: "bigint", TOTAL: MONEY_TYPE, LAST_RECEIVED: "timestamp_ntz"}
+RESTATED_TOTAL = {
+    STORE: "bigint",
+    **dict.fromkeys(("total_before", "total_after", "adjustment"), MONEY_TYPE),
+}
 
 
 class CorrectedSales:
@@ -65,7 +83,10 @@ def store_adjustments(sales: DataFrame, changes: DataFrame, dates: DateRange) ->
 def merge_sales_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The stored sales after merging in the log of inserts, updates and deletes."""
+    """The stored sales after merging in the log of inserts, updates and deletes.
+
+    The sales are stored once per ``output``. From then on, only the log changes them.
+    """
     stored = CorrectedSales(spark, output or new_folder(spark, "corrected_sales"))
     stored.create(read_sales(spark, data_dir))
     stored.merge(read_table(spark, data_dir, "store_sales_changes"))
@@ -81,20 +102,26 @@ def restate_store_totals(
 ) -> DataFrame:
     """Saved store totals brought up to date with the corrections, before and after.
 
-    The uncorrected totals are summed once per ``output``. Every run sets the adjustment to that
-    of the whole log so far, so a log that comes again, or has grown, is never counted twice.
+    The uncorrected totals in ``output`` only take in the sales that arrived since the last run.
+    The adjustment is set to that of the whole log so far, so a log that comes again, or has grown,
+    is never counted twice.
     """
     folder = child(output or new_folder(spark, "restated"), f"{dates.start}-{dates.end}")
-    saved = SavedTable(spark, folder, {STORE: "bigint", **RESTATED_FIGURES})
-    sales = read_sales(spark, data_dir)
-
-    uncorrected = sum_sales(sales, STORES, dates).withColumns(
-        {"total_before": F.col(TOTAL), "total_after": F.col(TOTAL), "adjustment": F.lit(0)}
+    uncorrected = SavedTable(spark, child(folder, "uncorrected"), UNCORRECTED_TOTAL, key=[STORE])
+    restated = SavedTable(spark, child(folder, "restated"), RESTATED_TOTAL)
+    sales = in_range(require(read_sales(spark, data_dir), *STORES.fields), dates)
+
+    saved = uncorrected.read()
+    arrived = (
+        arrived_since(sales, saved)
+        .groupBy(STORE)
+        .agg(F.sum(NET_PAID).alias(TOTAL), F.max(RECEIVED_AT).alias(LAST_RECEIVED))
     )
-    saved.replace(uncorrected, batch="original")
+    uncorrected.upsert(add_to_saved(arrived, saved, [STORE], [TOTAL], maxima=[LAST_RECEIVED]))
 
     changes = read_table(spark, data_dir, "store_sales_changes")
-    original = require(saved.read(), "total_before").select(STORE, "total_before")
-    merged = original.join(store_adjustments(sales, changes, dates), STORE, "full")
-    saved.replace(merged.withColumn("total_after", or_zero("total_before") + or_zero("adjustment")))
-    return saved.read().select(STORE, *[or_zero(name).alias(name) for name in RESTATED_FIGURES])
+    merged = uncorrected.read().join(store_adjustments(sales, changes, dates), STORE, "full")
+    before, adjustment = or_zero(TOTAL), or_zero("adjustment")
+    figures = {"total_before": before, "total_after": before + adjustment, "adjustment": adjustment}
+    restated.replace(merged.withColumns(figures))
+    return restated.read()

@@ -108,7 +108,7 @@ def store_refunds(
 
 
 def arrival_delays(spark: SparkSession, data_dir: str, *, grace_days: int = 2) -> DataFrame:
-    """How many days each store's sales take to arrive, to judge how soon a ranking is final.
+    """How many days each store's sales take to arrive, to tell how soon a ranking is final.
 
     ``late_rows`` would miss a day that closes after ``grace_days``. ``early_rows`` arrived before
     their own date, so the store's clock is wrong.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.columns import (
     DATE,
     ITEM,
+    LAST_RECEIVED,
     MONEY_TYPE,
     NET_PAID_INC_TAX,
     QUANTITY,
@@ -15,16 +16,16 @@ from tillroll.columns import (
     SALE_ROWS,
     TOTAL,
 )
+from tillroll.functions.dates import moment
 from tillroll.functions.money import money_sum, or_zero
 from tillroll.metrics import DAYS, ITEMS
+from tillroll.operators.changes import arrived_since
 from tillroll.operators.filters import require
 from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_sales
 from tillroll.sources.workspace import materialize, new_folder
 
-LAST_RECEIVED = "last_received_at"
-
 ITEM_TOTAL = {ITEM: "bigint", TOTAL: "bigint", SALE_ROWS: "bigint", LAST_RECEIVED: "timestamp_ntz"}
 PUBLISHED_DAY = {
     DATE: "bigint",
@@ -45,16 +46,18 @@ class ItemTotals:
         self._upsert(self._summarize(sales), batch)
 
     def add_by_quarter(self, sales: DataFrame) -> None:
-        """Catch up on whole calendar quarters of arrivals, one batch each, oldest first.
+        """Add the sales that arrived after those in the totals, by calendar quarter, oldest first.
 
-        The sales are scanned once for all batches. The calendar bounds the list of quarters.
+        They are scanned once for all batches, and the calendar bounds the list of quarters. A batch
+        is also named after its last arrival, so that a later run can add the rest of a quarter.
         """
         quarter = F.year(RECEIVED_AT) * 10 + F.quarter(RECEIVED_AT)
-        summary = self._summarize(sales.withColumn("quarter", quarter), "quarter")
-        batches = materialize(summary, "quarters", partition_by=["quarter"])
-        for (number,) in sorted(batches.select("quarter").distinct().collect()):
+        arrived = arrived_since(sales, self.table.read()).withColumn("quarter", quarter)
+        batches = materialize(self._summarize(arrived, "quarter"), "quarters", ["quarter"])
+        last_arrival = F.regexp_replace(F.max(LAST_RECEIVED).cast("string"), "[^0-9]", "")
+        for number, until in sorted(batches.groupBy("quarter").agg(last_arrival).collect()):
             year, part = divmod(number, 10)
-            self._upsert(batches.where(F.col("quarter") == number), f"{year}-Q{part}")
+            self._upsert(batches.where(F.col("quarter") == number), f"{until}_{year}-Q{part}")
 
     @staticmethod
     def _summarize(sales: DataFrame, *within: str) -> DataFrame:
@@ -130,7 +133,7 @@ def backfill_late_sales(
 ) -> DataFrame:
     """Daily totals as published at one moment, and as restated with all that arrived since."""
     sales = read_sales(spark, data_dir)
-    in_time = F.col(RECEIVED_AT) < F.lit(published_at.isoformat()).cast("timestamp_ntz")
+    in_time = F.col(RECEIVED_AT) < moment(published_at.isoformat())
     days = PublishedDays(spark, output or new_folder(spark, "published_days"))
     days.publish(sales.where(in_time))
     days.backfill(sales.where(~in_time))

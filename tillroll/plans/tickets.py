@@ -14,6 +14,7 @@ from tillroll.operators.pairs import (
     SUPPORT,
     frequent_pairs,
     item_support,
+    purchases,
     ticket_items,
     top_pairs,
 )
@@ -33,7 +34,7 @@ def store_ticket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_item_pairs(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
     """The pairs of items most often bought on the same ticket."""
-    return top_pairs(ticket_items(read_sales(spark, data_dir)), k)
+    return top_pairs(purchases(read_sales(spark, data_dir)), k)
 
 
 def frequent_item_sets(
@@ -45,9 +46,10 @@ def frequent_item_sets(
     max_size: int = 5,
 ) -> DataFrame:
     """All sets of two to five items that share at least 5 tickets, and one in 200 of all."""
-    holdings = ticket_items(read_sales(spark, data_dir))
-    all_tickets = holdings.select(TICKET).distinct().count()
+    bought = purchases(read_sales(spark, data_dir))
+    all_tickets = bought.select(TICKET).distinct().count()
     needed = max(min_tickets, (all_tickets + one_in - 1) // one_in)
+    holdings = ticket_items(bought, item_support(bought).where(F.col(SUPPORT) >= needed))
     return frequent_sets(holdings, needed, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("item_set"),
         F.size("items").alias("set_size"),
@@ -63,7 +65,7 @@ def item_families(
     Two items are linked if they share at least 3 tickets, and one in 5 of those that hold either.
     A family is everything that chains of links connect.
     """
-    holdings = ticket_items(read_sales(spark, data_dir))
+    holdings = ticket_items(purchases(read_sales(spark, data_dir)))
     # The tickets that hold either item include those that hold one, which bounds its partners.
     needed = F.greatest(F.lit(min_tickets), F.ceil(F.col(SUPPORT) / one_in))
     items = item_support(holdings).withColumn(NEEDED, needed)

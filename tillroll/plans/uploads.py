@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.columns import DATE, ITEM, LINE, MEASURES, MONTH, PLACE, RECEIVED_AT, STORE, TICKET
-from tillroll.functions.dates import REPORTING_RANGE, DateRange, month_of
+from tillroll.functions.dates import REPORTING_RANGE, DateRange, moment, month_of
 from tillroll.metrics import STORES
 from tillroll.operators.changes import newer_than
 from tillroll.operators.filters import in_range, require
@@ -64,8 +64,8 @@ class UploadedSales:
         (earliest,) = arrived.agg(F.min(RECEIVED_AT).cast("string")).first()
         if earliest is None:
             return
-        # This bound reaches the scan, which then skips the files of earlier loads.
-        recent = lines.where(F.col(RECEIVED_AT) >= F.lit(earliest).cast("timestamp_ntz"))
+        # Lines are parsed before the join, to keep it narrow, so those of earlier loads go first.
+        recent = lines.where(F.col(RECEIVED_AT) >= moment(earliest))
         rejected = F.col(REASON).isNotNull()
         sorted_out = {
             MONTH: F.when(rejected, QUARANTINE).otherwise(month_of(F.col(DATE))),

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split the hot keys of a join even where an aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps the small sketches of this many groups in memory before it resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
