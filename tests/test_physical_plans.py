@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import executed_plan, session_settings
 from tillroll import REPORTING_RANGE, STORES
-from tillroll.operators.joins import look_up
+from tillroll.operators.joins import look_up, prefilter
 from tillroll.operators.totals import sum_lines
 from tillroll.plans import item_rankings, lines, totals
 from tillroll.sources.saved_table import SavedTable
@@ -73,6 +73,15 @@ def test_a_lookup_is_broadcast_when_small_and_splits_hot_keys_when_not(spark, sk
         assert "skew=true" in executed_plan(look_up(skewed, counts, ["key"], "left"))
 
 
+def test_a_batch_filters_stored_rows_only_while_it_is_small(spark, skewed, monkeypatch):
+    batch = spark.range(10, 31).toDF("key")
+    with session_settings(spark, AS_IF_LARGE):
+        matching = prefilter(skewed, batch, ["key"])
+        assert "hashpartitioning" not in executed_plan(matching) and matching.count() == 3
+    monkeypatch.setattr("tillroll.operators.joins.MOST_BROADCAST_KEYS", 20)
+    assert prefilter(skewed, batch, ["key"]) is skewed
+
+
 def test_reading_a_saved_table_splits_hot_keys(spark, tmp_path, skewed):
     table = SavedTable(spark, str(tmp_path), dict(skewed.dtypes), key=["key"])
     table.replace(skewed)

@@ -1,11 +1,15 @@
-"""Joining many rows, among which one key may be very frequent, to a computed lookup table."""
+"""Joining many rows to a side whose size is known only once it has been computed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import materialize
 
+# This many numeric keys make a hash table of about 100 MB.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +22,14 @@ def look_up(
     straight from an aggregation on the same keys.
     """
     return rows.join(materialize(lookup, "lookup"), list(keys), how)
+
+
+def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the ``stored`` rows with the numeric ``keys`` of ``batch``; all if the batch is large.
+
+    Spark cannot broadcast the left side of an anti join, so without this, checking even a few new
+    rows would shuffle everything that is stored.
+    """
+    if stored.isEmpty() or batch.count() > MOST_BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")

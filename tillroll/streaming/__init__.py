@@ -3,7 +3,7 @@
 Each ``start_...`` function takes a streaming DataFrame and an output folder and returns a
 :class:`~tillroll.streaming.runner.LiveTable`. Started again on the same folder, it goes on where
 it stopped. The functions of ``(spark, data_dir)`` process all that a table holds and return the
-result.
+result; given an ``interval``, they keep running instead.
 
 No stream has a watermark, because a sale counts however late it arrives, and one wrong clock would
 make all other sales late. Every key is therefore remembered: in RocksDB where a batch needs only

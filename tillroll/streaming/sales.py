@@ -9,6 +9,7 @@ from tillroll.columns import DATE, MONTH, SALE_KEY
 from tillroll.functions.dates import month_of
 from tillroll.functions.identity import FINGERPRINT, fingerprint
 from tillroll.operators.changes import DELETED, deciding_changes
+from tillroll.operators.joins import prefilter
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT
@@ -49,7 +50,7 @@ def start_distinct_sales(
 
     def append_new(arrived: DataFrame, batch: str) -> None:
         once = arrived.dropDuplicates(list(FINGERPRINT))
-        known = table.read_partitions_of(arrived)
+        known = prefilter(table.read_partitions_of(arrived), arrived, FINGERPRINT)
         table.append(once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
 
     marked = sales.withColumns({MONTH: month_of(F.col(DATE)), **fingerprint(SALES_LAYOUT)})
