@@ -5,6 +5,7 @@ about log n passes, and the number of links never grows. No node's neighbours ar
 step is a minimum, which is taken before the shuffle, and a join that tolerates hot keys.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -18,6 +19,7 @@ from tillroll.sources.workspace import materialize
 
 # A task contracts this many Arrow batches at a time: by default a million links.
 BATCHES_AT_ONCE = 100
+LINKS_PER_TASK = 500_000
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _contract_in_tasks(edges: DataFrame) -> DataFrame:
     """Link each node to the least one that a task's own edges connect it to.
 
-    This removes cycles and shortens chains, and so saves passes over the whole graph.
+    This removes cycles and shortens chains, and so saves passes over the whole graph. The number
+    of tasks follows the number of edges, as a task with few of them can join up little.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +53,9 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
             led_on = nodes != nodes[roots]
             yield pa.record_batch({"node": nodes[led_on], "root": nodes[roots[led_on]]})
 
-    typed = edges.select(*[F.col(end).cast("bigint") for end in edges.columns])
-    return typed.hint("rebalance").mapInArrow(contract, "node bigint, root bigint")
+    typed = materialize(edges.select(*[F.col(end).cast("bigint") for end in edges.columns]), "edges")
+    tasks = max(1, math.ceil(typed.count() / LINKS_PER_TASK))
+    return typed.repartition(tasks).mapInArrow(contract, "node bigint, root bigint")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
