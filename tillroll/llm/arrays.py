@@ -108,11 +108,16 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
+def extract(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending stretches of ``data`` as binaries."""
+    stretches_and_gaps = binaries(data, np.append(np.column_stack([starts, ends]), len(data)))
+    return stretches_and_gaps.take(np.arange(0, 2 * len(starts), 2))
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
     """The runs of the bytes that are ``inside`` a word."""
     starts, ends = runs(inside, bounds)
-    words_and_gaps = binaries(data, np.append(np.column_stack([starts, ends]), len(data)))
-    return Words(words_and_gaps.take(2 * np.arange(len(starts))), np.searchsorted(starts, bounds))
+    return Words(extract(data, starts, ends), np.searchsorted(starts, bounds))
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -4,11 +4,16 @@ The operators return texts, spans and ids. These queries report counts and diges
 per document or page, which is what is kept to audit a corpus or to compare two runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, quality
+from tillroll.llm import byte_bpe, quality, secrets, urls
 from tillroll.llm.corpus import read_corpus
+from tillroll.llm.decontamination import find_leaks, questions_and_answers
+from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.minhash import Similarity
+from tillroll.llm.near_duplicates import duplicate_classes
+from tillroll.llm.repeated_spans import remove_repeats
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import LibraryTokenizer, vocabulary_path
@@ -18,6 +23,14 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
 TRAINING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+URL_LIST = (
+    urls.Listed(urls.ALLOW, "com"),
+    urls.Listed(urls.BLOCK, "example.com", "/en/"),
+    urls.Listed(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Listed(urls.BLOCK, "net", "/es/"),
+    urls.Listed(urls.BLOCK, "net", "/fr/"),
+)
+
 
 def token_counts(
     spark: SparkSession,
@@ -78,3 +91,81 @@ def token_export(
     write_token_files(read_corpus(spark, data_dir), folder, model, end_id)
     documents = read_token_files(spark, folder)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license phrases, the labels of all notices in it, and their best containment."""
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies by pairs of words, and whether it is the one kept."""
+    classes = duplicate_classes(read_corpus(spark, data_dir), Similarity(shingle_words=2))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: how many each pattern finds, and all spans with the tagger's."""
+    docs = read_corpus(spark, data_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return secrets.scan_secrets(docs, secrets.fit_tagger(secrets.plant_secrets(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERNS],
+        F.sha2(secrets.list_spans(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
+        secrets.list_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 400 bytes that occur more than once."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the list or else by learned rules.
+
+    The rules are learned from the list's own verdicts and, for the other pages, from the row of
+    ``labels`` with their id: toxic or poor means blocked.
+    """
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = read_corpus(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("page_id"))
+    rated = urls.apply_list(pages, URL_LIST).join(labels.agg(F.max(is_bad).alias("bad")), "page_id", "left")
+    labelled = rated.select("url", F.coalesce(F.col("verdict") == urls.BLOCK, "bad").alias("blocked"))
+    return urls.judge_urls(pages, URL_LIST, urls.mine_rules(labelled))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which."""
+    docs = read_corpus(spark, data_dir)
+    leaks = find_leaks(docs, questions_and_answers(read_corpus(spark, data_dir, "benchmark")))
+    items = F.sort_array(F.collect_set("item_id")).alias("items")
+    found = leaks.groupBy(F.col("doc_id").alias("leaked")).agg(items)
+    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left").select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("n_items"),
+        F.concat_ws(",", F.col("items").cast("array<string>")).alias("item_ids"),
+    )

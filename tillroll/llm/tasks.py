@@ -7,11 +7,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import portions
-from tillroll.llm.corpus import text_or_empty
 
 SLICE_BYTES = 1 << 20
 
@@ -47,20 +47,20 @@ def map_texts(
     """
     computed = StructType.fromDDL(schema)
     carried = [name for name in carry if name.lower() not in computed.names]
-    rows = docs.select(text_or_empty().alias("_text"), *carried)
+    others = [name for name in carried if name != "text"]
+    rows = docs.select(F.col("text").cast("string"), *others)
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "_text"):
-            texts, *others = batch.columns
-            yield {**dict(zip(carried, others)), **compute(texts)}
+        for batch in slices(batches, "text"):
+            yield {**{name: batch[name] for name in carried}, **compute(batch["text"].fill_null(""))}
 
-    return map_batches(rows, work, StructType([*rows.schema.fields[1:], *computed.fields]))
+    return map_batches(rows, work, StructType([*(rows.schema[c] for c in carried), *computed]))
 
 
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
     """The same rows in batches with at most ``limit`` bytes in ``column``, or with one row."""
     for batch in batches:
-        for portion in portions(pc.binary_length(batch[column]).to_numpy(), limit):
+        for portion in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch[portion]
 
 
