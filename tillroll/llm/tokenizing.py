@@ -7,6 +7,7 @@ with ``numpy.frombuffer(ids, "<u4")``.
 import hashlib
 import json
 import os
+import re
 import string
 import struct
 from collections.abc import Callable, Sequence
@@ -31,6 +32,7 @@ MEMO_SLOT_BITS, MEMO_IDS = 22, 1 << 23
 # word into the white space or punctuation after it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _STOPS = ".,;:!?#$%&*"
 _MAY_BEGIN_WORD = arrays.byte_class(arrays.WHITE_SPACE + _STOPS.encode())
 _ASCII_LETTER = arrays.byte_class(string.ascii_letters.encode())
@@ -160,8 +162,36 @@ def _loaded(tokenizer: LibraryTokenizer) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: list[str]) -> list[bytes]:
         return [pack(each.ids) for each in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    by_word = _treats_words_apart(json.loads(tokenizer.content))
-    return WordMemo(encode) if by_word else _text_by_text(encode)
+    if _treats_words_apart(json.loads(tokenizer.content)):
+        return WordMemo(_plain_words_directly(model, encode))
+    return _text_by_text(encode)
+
+
+def _plain_words_directly(model: Tokenizer, encode: Encode) -> Encode:
+    """``encode``, but a word of Latin letters goes straight to the library's merging step.
+
+    The steps before it take twice as long, and all they do to such a word is to replace each
+    character by a fixed string, which is found out here by asking them.
+    """
+
+    def prepared(text: str) -> str:
+        normalized = model.normalizer.normalize_str(text) if model.normalizer else text
+        ((pre_token, _),) = model.pre_tokenizer.pre_tokenize_str(normalized)
+        return pre_token
+
+    table = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+    table[ord(" ")] = prepared(" a").removesuffix("a")
+    is_plain, merge = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch, model.model.tokenize
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        plain = list(map(bool, map(is_plain, words)))
+        others = iter(encode([word for word, direct in zip(words, plain) if not direct]))
+        return [
+            pack([token.id for token in merge(word.translate(table))]) if direct else next(others)
+            for word, direct in zip(words, plain)
+        ]
+
+    return encode_words
 
 
 def _text_by_text(encode: Encode) -> Callable[[pa.Array], pa.Array]:
@@ -187,16 +217,17 @@ def _treats_words_apart(settings: dict) -> bool:
         way = (step.get("pattern"), step.get("behavior"), step.get("invert"))
         return way == ({"Regex": _WORD_PATTERN}, "Removed", True)
 
-    def is_one_word(token: dict) -> bool:
+    def stays_apart(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not looks_around and not any(c.isspace() or c in _STOPS for c in token["content"])
+        is_cut = any(char.isspace() or char in _STOPS for char in token["content"])
+        return not (looks_around or is_cut or token["content"].isalpha())
 
     splitters = steps(settings["pre_tokenizer"], "pretokenizers")
     return (
         all(map(is_local, steps(settings["normalizer"], "normalizers")))
         and any(map(splits, splitters[:1]))
         and all(map(maps_bytes, splitters[1:]))
-        and all(map(is_one_word, settings["added_tokens"]))
+        and all(map(stays_apart, settings["added_tokens"]))
         and not settings["model"].get("dropout")
     )
 
