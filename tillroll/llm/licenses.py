@@ -1,8 +1,8 @@
 """Finding license notices by an exact set-similarity join, in DataFrame operations alone.
 
 A text is cut into overlapping *blocks* of words, each twice as long as the longest template, so a
-notice lies whole in one block however its lines are wrapped. A block's tokens are its pairs of
-neighbouring words. It *matches* a template if it contains enough of the template's tokens.
+notice lies whole in one block however its lines are wrapped. A block's tokens are the pairs of
+neighbouring words that start in it. It *matches* a template if it has enough of the template's.
 
 The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008. Tokens
 are ordered from rare to common in the corpus. Prefix, length and position filters then rule out
@@ -14,7 +14,9 @@ Everything broadcast here is derived from the templates, so its size doesn't dep
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,8 +86,9 @@ def _places(phrases: Sequence[Template]) -> Column:
         wanted = _words(phrase.text)
 
         def place(_: Column, index: Column) -> Column:
+            fits = [F.get("words", index + ahead) == word for ahead, word in enumerate(wanted)]
             found = F.struct(index.cast("bigint").alias("word"), F.lit(phrase.label).alias("label"))
-            return F.when(F.slice("words", index + 1, len(wanted)) == F.lit(wanted), found)
+            return F.when(reduce(and_, fits), found)
 
         has_words = F.forall(F.lit(wanted), lambda word: F.array_contains("words", word))
         return F.when(has_words, F.array_compact(F.transform("words", place))).otherwise(F.array())
