@@ -18,13 +18,15 @@ _EPOCHS, _BATCH_SEQUENCES, _STEP_SIZE, _L2_PENALTY = 8, 64, 0.3, 0.01
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights[feature, tag]`` and ``transitions[from, to]``. A sequence begins and ends outside."""
+    """``weights[feature, tag]`` and ``transitions[from, to]``. Sequences begin and end outside."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, n_features: int) -> "Crf":
+    def fit(
+        cls, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, n_features: int
+    ) -> "Crf":
         """Maximise the penalised likelihood of ``tags`` by AdaGrad, the same way every time."""
         model = cls(np.zeros((n_features, len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
         parameters = model.weights, model.transitions
@@ -36,7 +38,8 @@ class Crf:
             for first in range(0, len(shuffled), _BATCH_SEQUENCES):
                 batch = shuffled[first : first + _BATCH_SEQUENCES]
                 tokens = arrays.ranges(bounds[batch], lengths[batch])
-                slopes = model.gradient(features[:, tokens], tags[tokens], arrays.bounds_of(lengths[batch]))
+                cuts = arrays.bounds_of(lengths[batch])
+                slopes = model.gradient(features[:, tokens], tags[tokens], cuts)
                 for values, square, slope in zip(parameters, squares, slopes):
                     slope -= _L2_PENALTY * values
                     square += slope**2
@@ -75,7 +78,7 @@ class Crf:
     def gradient(
         self, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts of weights and transitions, by forward and backward sums."""
+        """Observed less expected counts of weights and transitions, by forward-backward sums."""
         scores, moves = self.emissions(features), np.exp(self.transitions)
         factors = np.exp(scores - scores.max(axis=1, keepdims=True))
         steps, truth = _steps(bounds[:-1], np.diff(bounds)), np.eye(len(TAGS))[tags]
@@ -105,7 +108,8 @@ class Crf:
 def _steps(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """For each position, its token in every sequence that reaches it, longest sequence first."""
     order = np.argsort(-lengths, kind="stable")
-    starts, reaching = starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    starts = starts[order]
     return [starts[:count] + position for position, count in enumerate(reaching.tolist())]
 
 

@@ -36,7 +36,7 @@ PART_WORDS = 64
 
 _K1, _B = 1.2, 0.75
 _FULL_SCORE = 1_000_000
-_IN_WORD = arrays.byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
+_IN_WORD = arrays.byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _LEAK_SCHEMA = (
     "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 )
@@ -63,8 +63,8 @@ class LeakCriteria:
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` for a benchmark that has only a ``text``.
 
-    The answer follows the last "Answer:", else the last question mark, else it is the last sentence.
-    A text of one sentence is all question.
+    The answer follows the last "Answer:", else the last question mark, else it is the last
+    sentence. A text of one sentence is all question.
     """
 
     def question_end(text: str) -> int:
@@ -150,7 +150,7 @@ def _item_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _postings(items: DataFrame, n_parts: int, mean_length: float) -> DataFrame:
-    """The BM25 ``weight`` of each ``term`` in each ``part`` of an ``item``. A part's add up to one."""
+    """The BM25 ``weight`` of each ``term`` in each ``part`` of an ``item``, as a share of all."""
     size = F.size("words")
     part = F.floor(F.col("position") * F.ceil(size / PART_WORDS) / size).alias("part")
     words = items.select("item", "words", F.posexplode("words").alias("position", "term"))
@@ -209,7 +209,8 @@ def _search(broadcast: Broadcast, criteria: LeakCriteria, batches: Batches) -> I
         retrieved: dict[tuple[int, int], list[tuple[int, int]]] = {}
         threshold = max(1, round(criteria.min_score * _FULL_SCORE))
         for passage, entry, score in index.search(queries, bounds, threshold):
-            retrieved.setdefault((texts[passage], item_rows[entry]), []).append((score, starts[passage]))
+            hits = retrieved.setdefault((texts[passage], item_rows[entry]), [])
+            hits.append((score, starts[passage]))
 
         leaks = []
         for (text, row), hits in retrieved.items():
@@ -247,7 +248,8 @@ def _passages(
     known = np.flatnonzero(terms >= 0)
     firsts, lasts = np.searchsorted(known, starts), np.searchsorted(known, ends)
     origins = np.arange(len(starts) + 1) * n_terms
-    keys = np.repeat(origins[:-1], lasts - firsts) + terms[known][arrays.ranges(firsts, lasts - firsts)]
+    sizes = lasts - firsts
+    keys = np.repeat(origins[:-1], sizes) + terms[known][arrays.ranges(firsts, sizes)]
     keys = arrays.sorted_distinct(keys.astype(np.min_scalar_type(origins[-1])))
     return texts, starts, (keys % n_terms).astype(np.int64), np.searchsorted(keys, origins)
 

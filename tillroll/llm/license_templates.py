@@ -12,7 +12,8 @@ class Template(NamedTuple):
 
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "This program is free software: you can redistribute it and/or modify it "
+    "under the terms of the "
     "{} as published by the Free Software Foundation, either version {} of the License"
 )
 _GPL, _LGPL, _AGPL = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Affero "))
@@ -22,7 +23,9 @@ TEMPLATES = (
     Template("agpl", _AGPL),
     Template("agpl", _GNU_NOTICE.format(_AGPL, 3), "Affero General"),
     Template("all-rights-reserved", "All rights reserved"),
-    Template("apache-2", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2"),
+    Template(
+        "apache-2", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2"
+    ),
     Template("apache-2", "SPDX-License-Identifier: Apache-2.0", "Apache-2"),
     Template("apache-2", "www.apache.org/licenses/LICENSE-2.0", "LICENSE-2"),
     Template(

@@ -4,10 +4,10 @@ A text is cut into overlapping *blocks* of words, each twice as long as the long
 notice lies whole in one block however its lines are wrapped. A block's tokens are the pairs of
 neighbouring words that start in it. It *matches* a template if it has enough of the template's.
 
-The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008. Tokens
-are ordered from rare to common in the corpus. Prefix, length and position filters then rule out
-most pairs without losing a match. Tokens that no template has can't add to an overlap, so they are
-dropped in the one scan of the texts, and no text is shuffled.
+The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
+Tokens are ordered from rare to common in the corpus. Prefix, length and position filters then rule
+out most pairs without losing a match. Tokens that no template has can't add to an overlap, so they
+are dropped in the one scan of the texts, and no text is shuffled.
 
 Everything broadcast here is derived from the templates, so its size doesn't depend on the corpus.
 """
@@ -121,7 +121,8 @@ def _blocks(tokens: DataFrame, stride: int) -> DataFrame:
     """The sorted ``block_ranks`` of each block, of which there are at most twice ``stride``."""
     own = F.floor(F.col("word") / stride)
     spread = tokens.withColumn("block", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
-    return spread.groupBy("row", "block").agg(F.sort_array(F.collect_set("rank")).alias("block_ranks"))
+    ranks = F.sort_array(F.collect_set("rank"))
+    return spread.groupBy("row", "block").agg(ranks.alias("block_ranks"))
 
 
 def _template_sets(
@@ -138,7 +139,8 @@ def _template_sets(
         for number, each in enumerate(templates)
         for token in sorted(_pairs(each.text))
     ]
-    tokens = literal_table(spark, rows, "template int, label string, token string, is_required boolean")
+    schema = "template int, label string, token string, is_required boolean"
+    tokens = literal_table(spark, rows, schema)
     return (
         tokens.join(F.broadcast(order), "token")
         .groupBy("template", "label")
@@ -153,8 +155,8 @@ def _template_sets(
 def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     """``row``, ``block``, ``label`` and ``containment`` of every match, some more than once.
 
-    The rarest token that a matching pair shares is followed by at least ``needed - 1`` more in both.
-    So it lies in the template's prefix, and the filters let the pair through at that token.
+    The rarest token that a matching pair shares is followed by at least ``needed - 1`` more in
+    both. So it lies in the template's prefix, and the filters let the pair through at that token.
     """
     size, block_size, needed = F.size("ranks"), F.size("block_ranks"), F.col("needed")
     prefixes = templates.withColumn("rank", F.explode(F.slice("ranks", 1, size - needed + 1)))

@@ -26,13 +26,14 @@ _LARGEST_MISS_RATE = 0.01
 class Similarity:
     """When two texts are linked, and the signatures that find such pairs.
 
-    Words are runs of anything but ASCII white space, with A to Z lower-cased. A text's set holds its
-    distinct shingles of ``shingle_words`` words, or all its words as one if it has fewer. Two texts
-    are linked if their sets' intersection is at least ``percent`` of their union.
+    Words are runs of anything but ASCII white space, with A to Z lower-cased. A text's set holds
+    its distinct shingles of ``shingle_words`` words, or all its words as one if it has fewer. Two
+    texts are linked if their sets' intersection is at least ``percent`` of their union.
 
     A signature has ``chunks`` chunks of ``chunk_hashes`` minima, each cut to ``bits`` bits. If two
     signatures differ in at most ``max_distance`` minima, then by pigeonhole one chunk has at most
-    ``chunk_errors`` of them. Each way to place those errors is a key, so every such pair shares one.
+    ``chunk_errors`` of them. Each way to place those errors is a key, so every such pair shares
+    one.
     """
 
     shingle_words: int = 5
@@ -84,7 +85,8 @@ class Similarity:
         parity = np.zeros(len(texts) * _PARITY_BITS, np.uint8)
         np.add.at(parity, bins, np.uint8(1))
         bitmap = np.packbits(parity & 1).view(np.uint64).reshape(len(texts), -1)
-        sketches = np.column_stack([self._signatures(hashes, bounds), sizes.view(np.uint64), bitmap])
+        signatures = self._signatures(hashes, bounds)
+        sketches = np.column_stack([signatures, sizes.view(np.uint64), bitmap])
         return {
             "n_shingles": sizes,
             "set_digest": [xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds)],
@@ -97,7 +99,7 @@ class Similarity:
         return numbers.reshape(-1, self.chunks + 1 + _PARITY_BITS // 64)
 
     def keys(self, sketches: np.ndarray) -> np.ndarray:
-        """Per sketch, each chunk with each choice of errors blanked, and tagged with that choice."""
+        """Per sketch, each chunk with each choice of errors blanked, tagged with that choice."""
         blanked = sketches[:, : self.chunks, None] & self._key_masks
         n_keys = self.chunks * len(self._key_masks)
         return blanked.reshape(-1, n_keys).view(np.int64) | (np.arange(n_keys) << _CHUNK_BITS)
@@ -151,5 +153,6 @@ class Similarity:
         values, starts = (hashes >> 32).astype(np.uint32) | 1, bounds[:-1][filled]
         minima = np.zeros((len(filled), n_hashes), np.uint64)
         minima[filled] = np.column_stack([np.minimum.reduceat(values * f, starts) for f in factors])
-        cut = (arrays.scramble(minima) >> (64 - self.bits)).reshape(-1, self.chunks, self.chunk_hashes)
+        cut = arrays.scramble(minima) >> (64 - self.bits)
+        cut = cut.reshape(-1, self.chunks, self.chunk_hashes)
         return (cut << (self.bits * np.arange(self.chunk_hashes, dtype=np.uint64))).sum(axis=2)

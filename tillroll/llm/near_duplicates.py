@@ -37,7 +37,7 @@ _PAIRS_AT_ONCE = 1 << 14
 def duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = TILE_NODES
 ) -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is connected to.
+    """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id connected to it.
 
     A pair exactly on the threshold is linked. A null, empty or blank text has no shingles and is
     linked with nothing; long texts are compared whole. Rows are identified as ``one_row_per_id``
@@ -86,7 +86,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
         nearest = materialize(close.withColumn("rank", rank).where(f"rank <= {quota + 1}"), "pairs")
         most_partners = nearest.agg(F.max("rank")).first()[0] or 0
         if most_partners:
-            ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+            ends = F.least("node", "other").alias("other"), F.greatest("node", "other").alias("node")
             links = _confirm(nearest.select(*ends).distinct(), texts, similarity)
             roots = component_roots(roots.union(links))
         is_complete, quota = most_partners <= quota, quota * _QUOTA_GROWTH
@@ -103,7 +103,8 @@ def _keys(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
 
 def _likeliest_partners(postings: DataFrame) -> DataFrame:
     lowest = postings.groupBy("key").agg(F.min("node").alias("other"))
-    votes = look_up(postings, lowest, ["key"]).where("node != other").groupBy("node", "other").count()
+    proposed = look_up(postings, lowest, ["key"]).where("node != other")
+    votes = proposed.groupBy("node", "other").count()
     winner = F.max_by("other", F.struct("count", -F.col("other")))
     return votes.groupBy("node").agg(winner.alias("other"))
 
@@ -163,7 +164,7 @@ def _tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
 
 
 def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Iterator[Columns]:
-    """Each probe's nearest ``most`` candidates in a tile. A pair counts under its first key only."""
+    """Each probe's nearest ``most`` candidates in a tile. A pair counts at its first key only."""
     for batch in batches:
         members = batch["members"].flatten()
         nodes, roots, is_probe, is_target = (
@@ -190,4 +191,5 @@ def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Itera
             (left, right), distances = pairs[:, order], distances[order]
             ranks = np.arange(len(left)) - np.searchsorted(left, left)
             best = (ranks < most) & (distances <= similarity.max_distance)
-            yield {"node": nodes[left[best]], "other": nodes[right[best]], "distance": distances[best]}
+            node, other = nodes[left[best]], nodes[right[best]]
+            yield {"node": node, "other": other, "distance": distances[best]}

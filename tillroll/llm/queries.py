@@ -52,8 +52,10 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks: str | None = None) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, ranks: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     vocabulary = byte_bpe.Ranks.from_file(ranks or vocabulary_path(TRAINING_RANKS))
     return byte_bpe.encode_texts(read_corpus(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
@@ -94,7 +96,7 @@ def token_export(
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's license phrases, the labels of all notices in it, and their best containment."""
+    """Each document's license phrases, the labels of all its notices, and the best containment."""
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -152,8 +154,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read_corpus(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("page_id"))
-    rated = urls.apply_list(pages, URL_LIST).join(labels.agg(F.max(is_bad).alias("bad")), "page_id", "left")
-    labelled = rated.select("url", F.coalesce(F.col("verdict") == urls.BLOCK, "bad").alias("blocked"))
+    ratings = labels.agg(F.max(is_bad).alias("is_bad"))
+    rated = urls.apply_list(pages, URL_LIST).join(ratings, "page_id", "left")
+    blocked = F.coalesce(F.col("verdict") == urls.BLOCK, "is_bad")
+    labelled = rated.select("url", blocked.alias("blocked"))
     return urls.judge_urls(pages, URL_LIST, urls.mine_rules(labelled))
 
 
@@ -163,7 +167,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = find_leaks(docs, questions_and_answers(read_corpus(spark, data_dir, "benchmark")))
     items = F.sort_array(F.collect_set("item_id")).alias("items")
     found = leaks.groupBy(F.col("doc_id").alias("leaked")).agg(items)
-    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left").select(
+    judged = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left")
+    return judged.select(
         "doc_id",
         F.col("items").isNotNull().alias("contaminated"),
         F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("n_items"),

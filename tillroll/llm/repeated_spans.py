@@ -52,17 +52,18 @@ def remove_repeats(
     """Per document ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` bytes that also
-    starts elsewhere, in this document or another. All occurrences go, overlapping ones too, so there
-    are no ties. A cut may fall inside a character. Null, empty and shorter texts lose nothing, and
-    long ones are searched whole. Rows are identified as ``one_row_per_id`` says. A task sorts at
-    most about ``bucket_suffixes`` suffixes at a time, which doesn't affect the result.
+    starts elsewhere, in this document or another. All occurrences go, overlapping ones too, so
+    there are no ties. A cut may fall inside a character. Null, empty and shorter texts lose
+    nothing, and long ones are searched whole. Rows are identified as ``one_row_per_id`` says. A
+    task sorts at most about ``bucket_suffixes`` suffixes at a time, which doesn't affect the
+    result.
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("data")
     )
-    lengths = sorted({max(_DIGIT_BYTES, n) for n in (min_bytes // 6, min_bytes * 4 // 5, min_bytes)})
+    lengths = sorted({max(_DIGIT_BYTES, int(min_bytes * share)) for share in _ANCHOR_SHARES})
     found = _repeated_windows(texts.withColumn("start", F.lit(0)), lengths, bucket_suffixes)
     span = F.struct("start", (F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
     covered = found.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
@@ -154,7 +155,8 @@ def _anchor_runs(
     hashes, span = arrays.scramble(octets), _DIGIT_BYTES
     while span < anchor_bytes:
         shift = min(span, anchor_bytes - span)
-        hashes, span = (hashes ^ (hashes >> 31))[:-shift] * arrays.GOLDEN + hashes[shift:], span + shift
+        stirred = hashes ^ (hashes >> 31)
+        hashes, span = stirred[:-shift] * arrays.GOLDEN + hashes[shift:], span + shift
     anchors = hashes = hashes.view(np.int64)
     span, reach = 1, window - anchor_bytes + 1
     while span < reach:

@@ -33,8 +33,12 @@ _KEY_FORMATS = (
     ("", _HEX.upper(), 32),
     ("", _HEX.upper(), 40),
 )
-_SECRET_NAMES = "api_key apikey auth_token client_secret db_pass key passphrase password pwd secret token"
-_OTHER_NAMES = "build color contact date file host id name order path ref request_id url user version"
+_SECRET_NAMES = (
+    "api_key apikey auth_token client_secret db_pass key passphrase password pwd secret token"
+)
+_OTHER_NAMES = (
+    "build color contact date file host id name order path ref request_id url user version"
+)
 _ASSIGNMENTS = ('{} = "@"', "{}=@", "{}: @", '"{}": "@",', "{} = '@';", "the {} is @", "--{} @")
 _PLACEHOLDERS = "$VALUE ******** <value> None [SECRET] expired missing null required true"
 
@@ -59,7 +63,7 @@ def make_example(seed: int, prose: Sequence[str]) -> Example:
 
 
 def plain_words(text: str) -> list[str]:
-    """The words of a text that cannot be a secret themselves: those without digits or camel case."""
+    """The words of a text that are surely no secret: those without digits or camel case."""
     return [word for word in text.split() if not re.search(r"\d|[a-z][A-Z]", word)]
 
 
@@ -99,7 +103,8 @@ def _password(random: Random) -> str:
     if random.random() < 0.5:
         return _drawn(random, _ALPHANUMERIC, random.randint(9, 20)) + str(random.randrange(10))
     word = _drawn(random, string.ascii_lowercase, random.randint(5, 10))
-    return random.choice([word, word.title()]) + random.choice(["", "", "_", "-"]) + str(random.randrange(9999))
+    word, link = random.choice([word, word.title()]), random.choice(["", "", "_", "-"])
+    return f"{word}{link}{random.randrange(9999)}"
 
 
 def _look_alike(random: Random) -> str:

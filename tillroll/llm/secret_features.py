@@ -17,8 +17,8 @@ from tillroll.llm import arrays
 # Words that announce a credential; that begin well-known key formats; that stand between a name and
 # its value; and that announce something harmless which may look random.
 _CUES = (
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd"
-    " secret token",
+    "apikey auth authorization bearer credential credentials key pass passphrase passwd password"
+    " pwd secret token",
     "gho ghp ghs glpat hf npm sk xoxb xoxp",
     "is to was",
     "build com example file http https id order org path ref uuid version www",
@@ -41,7 +41,7 @@ _MARK_SHAPE[list(string.punctuation.encode())] = np.arange(len(string.punctuatio
 _FIRST_CUE_SHAPE = _MARK + len(string.punctuation)
 _SHAPES = _FIRST_CUE_SHAPE + len(_CUES)
 
-_LENGTH_CLASS = np.searchsorted([3, 6, 8, 12, 16, 20, 28, 36, 48], np.arange(49), "right").astype(np.int16)
+_LENGTH_CLASS = np.digitize(np.arange(49), [3, 6, 8, 12, 16, 20, 28, 36, 48]).astype(np.int16)
 _LENGTHS, _CHURNS, _FILE_KINDS = 10, 4, 6
 _TEMPLATE_SIZES = (
     _SHAPES * _LENGTHS * _CHURNS,

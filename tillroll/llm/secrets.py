@@ -45,9 +45,9 @@ def scan_secrets(docs: DataFrame, tagger: Crf, carry: Sequence[str] = ("doc_id",
     """For every row the ``carry`` columns and the ``spans`` of its secrets, by start and then kind.
 
     ``start`` and ``end`` count code points, the end excluded. A span of ``assign`` includes the
-    name, so ``value_start`` tells where the secret itself begins. A ``tagged`` span is listed unless
-    a pattern's span holds it. A null or empty text has no spans, and a long one is scanned whole.
-    Repeated rows and rows without an id are scanned like any other.
+    name, so ``value_start`` tells where the secret itself begins. A ``tagged`` span is listed
+    unless a pattern's span holds it. A null or empty text has no spans, and a long one is scanned
+    whole. Repeated rows and rows without an id are scanned like any other.
     """
 
     def compute(texts: pa.Array) -> Columns:
@@ -73,7 +73,7 @@ def redact_secrets(docs: DataFrame, tagger: Crf, carry: Sequence[str] = ("doc_id
 
 def list_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(named, ",")
 
 
@@ -132,7 +132,8 @@ def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int]]:
     """Row, start and end in code points of each stretch that the tagger marks."""
     tokens = describe_tokens(texts)
     tags = tagger.decode(tokens.features, tokens.lines)
-    firsts, lasts = arrays.runs(tags != OUTSIDE, np.append(tokens.lines, np.flatnonzero(tags == BEGIN)))
+    cuts = np.append(tokens.lines, np.flatnonzero(tags == BEGIN))
+    firsts, lasts = arrays.runs(tags != OUTSIDE, cuts)
     data, bounds = arrays.flat_bytes(texts)
     rows = np.searchsorted(bounds, tokens.starts[firsts], "right") - 1
     places = np.array([bounds[rows], tokens.starts[firsts], tokens.ends[lasts - 1]])

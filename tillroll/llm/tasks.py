@@ -52,7 +52,7 @@ def map_texts(
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            yield {**{name: batch[name] for name in carried}, **compute(batch["text"].fill_null(""))}
+            yield {name: batch[name] for name in carried} | compute(batch["text"].fill_null(""))
 
     return map_batches(rows, work, StructType([*(rows.schema[c] for c in carried), *computed]))
 

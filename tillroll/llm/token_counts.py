@@ -1,4 +1,4 @@
-"""Counting tokens through a cache of digests, so that a text is encoded once however often it comes.
+"""Counting tokens through a cache of digests, so that no text is ever encoded twice.
 
 The cache is a Parquet folder of (tokenizer digest, content digest, count). It is only appended to.
 Two jobs may store the same entry, which is harmless, and a job that stops leaves only right ones.
@@ -26,8 +26,9 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, cache: str) -> Da
     space as well would merge texts whose counts differ. Texts of any length are counted whole.
     """
     spark = docs.sparkSession
+    digest = F.unhex(F.sha2("text", 256))
     keyed = docs.select("doc_id", text_or_empty().alias("text")).withColumns(
-        {"tokenizer_digest": F.lit(tokenizer.digest), "content_digest": F.unhex(F.sha2("text", 256))}
+        {"tokenizer_digest": F.lit(tokenizer.digest), "content_digest": digest}
     )
     sizes = keyed.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), *_KEY)
     sizes = materialize(sizes, "digests")
@@ -54,8 +55,7 @@ def read_cache(spark: SparkSession, cache: str, tokenizer: LibraryTokenizer) ->
 
 
 def _texts_of(misses: DataFrame, keyed: DataFrame) -> DataFrame:
-    """One text per miss. Copies merge before the shuffle, and with few misses no hit enters it."""
-    short_key = {"short_key": F.xxhash64("content_digest")}
-    likely = prefilter(keyed.withColumns(short_key), misses.withColumns(short_key), ["short_key"])
+    """One text per miss. Hits are dropped and copies merge before the shuffle."""
+    likely = prefilter(keyed, misses, ["content_digest"])
     texts = likely.groupBy("content_digest").agg(F.first("text").alias("text"))
     return texts.join(misses, "content_digest")

@@ -63,9 +63,10 @@ def count_ids(packed: pa.Array) -> np.ndarray:
 class WordMemo:
     """Encodes texts word by word, and remembers the ids of recent words in a table of fixed size.
 
-    Texts are cut where white space begins and where punctuation follows a letter, so a word includes
-    the space before it. The ids equal those of the whole text for every tokenizer that cannot look
-    across such a cut. A slot holds a short word's very bytes, so a hit is never a mistake.
+    Texts are cut where white space begins and where punctuation follows a letter, so a word
+    includes the space before it. The ids equal those of the whole text for every tokenizer that
+    cannot look across such a cut. A slot holds a short word's very bytes, so a hit is never a
+    mistake.
     """
 
     def __init__(self, encode: Encode, slot_bits: int = MEMO_SLOT_BITS, room: int = MEMO_IDS):

@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by a list, and beyond it by association rules learned from labels.
 
 All of it is DataFrame operations and Spark's own FP-growth; no Python runs on the executors. The
-learned rules follow Liu, Hsu and Ma, "Integrating Classification and Association Rule Mining", 1998.
+learned rules follow Liu, Hsu and Ma, "Integrating Classification and Association Rule Mining",
+1998.
 """
 
 from collections.abc import Sequence
@@ -47,15 +48,16 @@ def judge_urls(pages: DataFrame, listed: Sequence[Listed], learned: DataFrame) -
 
     A URL that no entry of ``listed`` fits is blocked if it has all tokens of a rule from
     :func:`mine_rules`, and else allowed. ``learned_rule`` then names the most confident such rule,
-    and of equally confident ones the first by name. A URL that is null or lacks ``://`` has an empty
-    host and path. Repeated rows and rows without an id are judged like any other.
+    and of equally confident ones the first by name. A URL that is null or lacks ``://`` has an
+    empty host and path. Repeated rows and rows without an id are judged like any other.
     """
     parsed, is_unlisted = apply_list(pages, listed), F.col("rule").isNull()
     best = _best_rules(parsed.where(is_unlisted).select("tokens").distinct(), learned)
     learned_rule = F.when(is_unlisted, F.col("learned_rule"))
     verdict = F.coalesce("verdict", F.when(learned_rule.isNotNull(), BLOCK), F.lit(ALLOW))
-    return look_up(parsed, best, ["tokens"], "left").select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), learned_rule.alias("learned_rule")
+    judged = look_up(parsed, best, ["tokens"], "left")
+    return judged.withColumns({"verdict": verdict, "learned_rule": learned_rule}).select(
+        "page_id", "host", "path", "rule", "verdict", "learned_rule"
     )
 
 
@@ -70,8 +72,8 @@ def mine_rules(
 
     A rule holds for at least ``min_count`` blocked rows and the share ``min_support`` of all rows,
     and at least ``min_confidence`` of the rows with its tokens are blocked. It is dropped if it is
-    still a rule without one of its tokens. Rows without a label are ignored, and repeated rows count
-    each time. No rows give no rules.
+    still a rule without one of its tokens. Rows without a label are ignored, and repeated rows
+    count each time. No rows give no rules.
 
     A training row's features are its first ``training_tokens`` tokens, host first, because a
     frequent URL with n of them makes 2 ** n frequent sets. Matching looks at all tokens.
@@ -87,7 +89,8 @@ def mine_rules(
     # FP-growth rounds the share times the rows up, so aim half a row below the count.
     model = FPGrowth(minSupport=max(min_support, (min_count - 0.5) / n_rows)).fit(baskets)
     tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    frequent = model.freqItemsets.select(tokens, F.array_contains("items", _BLOCKED).alias("blocked"), "freq")
+    has_label = F.array_contains("items", _BLOCKED).alias("blocked")
+    frequent = model.freqItemsets.select(tokens, has_label, "freq")
     frequent = materialize(frequent, "frequent-url-tokens")
     seen = frequent.where(~F.col("blocked")).select("tokens", "freq")
     rules = (
@@ -106,7 +109,10 @@ def mine_rules(
         .join(shorter, "rest", "left")
         .join(singles, "token")
         .groupBy("tokens", "support", "confidence")
-        .agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"), F.count("is_redundant").alias("spare"))
+        .agg(
+            F.min_by("token", F.struct("freq", "token")).alias("rarest"),
+            F.count("is_redundant").alias("spare"),
+        )
         .where("spare = 0")
         .select("tokens", "rarest", "support", "confidence")
     )
@@ -121,7 +127,8 @@ def _parsed(rows: DataFrame, *carried: str) -> DataFrame:
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
 
     parts = rows.select(*carried, lower_ascii(host).alias("host"), path.alias("path"))
-    return parts.withColumn("tokens", F.array_distinct(F.concat(F.reverse(words("host")), words("path"))))
+    tokens = F.concat(F.reverse(words("host")), words("path"))
+    return parts.withColumn("tokens", F.array_distinct(tokens))
 
 
 def _fits(entry: Listed) -> Column:
@@ -131,8 +138,9 @@ def _fits(entry: Listed) -> Column:
 
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """An inverted index lists each rule under its rarest token, which a match must have."""
-    index = rules.select(F.col("rarest").alias("token"), F.col("tokens").alias("needed"), "confidence")
-    probes = urls.withColumn("token", F.explode("tokens")).join(materialize(index, "url-rules"), "token")
+    index = rules.select("rarest", "tokens", "confidence").toDF("token", "needed", "confidence")
+    probes = urls.withColumn("token", F.explode("tokens"))
+    probes = probes.join(materialize(index, "url-rules"), "token")
     matches = probes.where(F.size(F.array_except("needed", "tokens")) == 0)
     name = F.array_join("needed", " ")
     best = F.min_by(name, F.struct(-F.col("confidence"), name))

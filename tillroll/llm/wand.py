@@ -29,7 +29,7 @@ class BlockMaxIndex:
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray):
         order = np.lexsort((entries, terms))
-        terms, entries, weights = (each[order].astype(np.int64) for each in (terms, entries, weights))
+        terms, entries, weights = np.array([terms[order], entries[order], weights[order]], np.int64)
         self._entries, self._weights = memoryview(entries), memoryview(weights)
         self._lists = arrays.bounds_of(np.bincount(terms))
         self._list_maxima = np.maximum.reduceat(weights, self._lists[:-1])
@@ -48,7 +48,7 @@ class BlockMaxIndex:
     def search(
         self, terms: np.ndarray, bounds: np.ndarray, threshold: int
     ) -> Iterator[tuple[int, int, int]]:
-        """(query, entry, score) for all that reach ``threshold``. ``bounds`` cut out the queries."""
+        """(query, entry, score) for all that reach ``threshold``. ``bounds`` mark the queries."""
         cells = np.diff(bounds) + self._n_blocks + len(self._dense_maxima)
         for some in arrays.portions(cells, _CELLS_AT_ONCE):
             cuts = bounds[some.start : some.stop + 1]
@@ -70,7 +70,9 @@ class BlockMaxIndex:
         sparse = np.bincount(cells, self._sparse_maxima[places], n_queries * self._n_blocks)
         return present @ self._dense_maxima + sparse.reshape(n_queries, -1)
 
-    def _walk(self, terms: np.ndarray, live: list[int], threshold: int) -> Iterator[tuple[int, int]]:
+    def _walk(
+        self, terms: np.ndarray, live: list[int], threshold: int
+    ) -> Iterator[tuple[int, int]]:
         """Move one cursor per term from pivot to pivot, jumping over blocks that aren't live."""
         entries = self._entries
         lists = self._lists[terms], self._lists[terms + 1], self._list_maxima[terms]
