@@ -1,8 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage gets what the one before it kept. Its result is written as Parquet to the cluster's shared
-folder and read again, so a lost executor never repeats an earlier stage. All but the last return the
-columns of ``documents`` and drop any others. An empty table passes through as an empty table.
+Each stage gets what the one before it kept. Its result is written as Parquet to the cluster's
+shared folder and read again, so a lost executor never repeats an earlier stage. All but the last
+return the columns of ``documents`` and drop any others. An empty table passes through as an empty
+table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's packed token ``ids``, with digests of them and of the bytes that they decode to."""
+    """Every row's packed token ``ids``, with digests of them and of the bytes they decode to."""
     ranks = byte_bpe.Ranks.from_file(vocabulary_path(TRAINING_RANKS))
     return byte_bpe.encode_texts(docs, ranks, decode=True).select(
         "doc_id",
