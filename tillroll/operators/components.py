@@ -53,7 +53,8 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
             led_on = nodes != nodes[roots]
             yield pa.record_batch({"node": nodes[led_on], "root": nodes[roots[led_on]]})
 
-    typed = materialize(edges.select(*[F.col(end).cast("bigint") for end in edges.columns]), "edges")
+    ends = [F.col(end).cast("bigint") for end in edges.columns]
+    typed = materialize(edges.select(*ends), "edges")
     tasks = max(1, math.ceil(typed.count() / LINKS_PER_TASK))
     return typed.repartition(tasks).mapInArrow(contract, "node bigint, root bigint")
 

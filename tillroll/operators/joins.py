@@ -1,14 +1,16 @@
 """Joining many rows to a side whose size is known only once it has been computed."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import materialize
 
-# This many numeric keys make a hash table of about 100 MB.
-MOST_BROADCAST_KEYS = 1_000_000
+# A Bloom filter has at most this many rows of 64 bits, which make a hash table of about 100 MB.
+# It passes 0.01% of the other rows for a million keys, 1% for 10 million and 15% for 30 million.
+FILTER_WORDS = 1 << 21
 
 
 def look_up(
@@ -24,12 +26,19 @@ def look_up(
     return rows.join(materialize(lookup, "lookup"), list(keys), how)
 
 
-def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the ``stored`` rows with the numeric ``keys`` of ``batch``; all if the batch is large.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` with the ``keys`` of a ``wanted`` row, and a few others, without shuffling them.
 
-    Spark cannot broadcast the left side of an anti join, so without this, checking even a few new
-    rows would shuffle everything that is stored.
+    This comes before an exact join, so that what is shuffled follows ``wanted`` and not ``rows``.
+    It is a blocked Bloom filter: a key sets four bits of one word. Only words with a bit set are
+    broadcast, so the filter is small for few keys and never exceeds ``FILTER_WORDS`` rows.
     """
-    if stored.isEmpty() or batch.count() > MOST_BROADCAST_KEYS:
-        return stored
-    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftrightunsigned(hashed, 24), F.lit(FILTER_WORDS))
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18)]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), flags)
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
