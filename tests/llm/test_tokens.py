@@ -25,7 +25,7 @@ from tillroll.llm.token_counts import count_tokens, read_cache
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import LibraryTokenizer, WordMemo, pack, vocabulary_path
 
-CHARACTERS = "aZé×1'.,!#<| \n\t\x1c ́ 　の😀"
+CHARACTERS = "aZé×1'.,!#<| \n\t\x1c\u00a0\u0301\u2003\u3000の😀"
 PIECES = st.sampled_from([*CHARACTERS, "'s", "'ll", "<|endoftext|>", "wordy" * 3])
 TEXTS = st.lists(st.lists(PIECES, max_size=20).map("".join), min_size=1, max_size=5)
 

@@ -69,6 +69,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The bounds of each list among their flattened elements. A null list is empty."""
+    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element, the row that it belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -35,6 +35,8 @@ MIN_BYTES = 400
 BUCKET_SUFFIXES = 1 << 20
 
 _DIGIT_BYTES = 8
+# The lengths of the successive anchors, as shares of the window.
+_ANCHOR_SHARES = (1 / 6, 4 / 5, 1)
 # Windows that are hashed or sorted at a time, and the most in one segment.
 _STEP, _SEGMENT_WINDOWS = 1 << 16, 1 << 10
 # A segment's own bytes take as much memory as this many suffixes.
@@ -104,18 +106,29 @@ def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes
 
 
 def _with_bytes(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
-    """The ``wanted`` segments with their ``data``. A text is shuffled once, whatever it supplies."""
+    """The ``wanted`` segments with their ``data``. A text is shuffled once for all of its own."""
+
+    def fill(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches, "data"):
+            data, bounds = arrays.flat_bytes(batch["data"])
+            segments = batch["wanted"].flatten()
+            rows = arrays.owners(arrays.list_bounds(batch["wanted"]))
+            offsets = segments.field("start").to_numpy() - batch["start"].to_numpy()[rows]
+            starts, lengths = bounds[rows] + offsets, segments.field("n_windows").to_numpy()
+            spans = zip(starts.tolist(), (starts + lengths + window - 1).tolist())
+            yield {name: segments.field(name) for name in ("anchor", "is_hot", "start")} | {
+                "doc_id": batch["doc_id"].take(rows),
+                "data": [data[start:end].tobytes() for start, end in spans],
+            }
+
     segment = F.struct("anchor", "is_hot", "start", "n_windows")
     per_document = wanted.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted"))
-    last_start = F.col("start") + F.length("data") - window
-    within = F.filter("wanted", lambda each: each["start"].between(F.col("start"), last_start))
-
-    def fill(each):
-        first, length = each["start"] - F.col("start") + 1, each["n_windows"] + window - 1
-        return each.withField("data", F.substring("data", first, length))
-
-    supplying = prefilter(pieces, wanted, ["doc_id"]).join(per_document, "doc_id")
-    return supplying.select("doc_id", F.inline(F.transform(within, fill)))
+    supplying = prefilter(pieces, wanted, ["doc_id"])
+    supplying = supplying.withColumn("last", F.col("start") + F.length("data") - window)
+    within = F.filter("wanted", lambda each: each["start"].between(F.col("start"), F.col("last")))
+    rows = supplying.join(per_document, "doc_id").withColumn("wanted", within)
+    schema = "doc_id bigint, anchor bigint, is_hot boolean, start int, data binary"
+    return map_batches(rows, fill, schema)
 
 
 def _segments(window: int, anchor_bytes: int, batches: Batches) -> Iterator[Columns]:
@@ -183,12 +196,12 @@ def _sort_buckets(window: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         lists = batch["segments"]
         _, all_bounds = arrays.flat_bytes(lists.flatten().field("data"))
-        sizes = np.diff(all_bounds[arrays.bounds_of(lists.value_lengths().to_numpy())])
+        sizes = np.diff(all_bounds[arrays.list_bounds(lists)])
         for portion in arrays.portions(sizes, 2 * _STEP):
             segments = lists[portion].flatten()
             data, bounds = arrays.flat_bytes(segments.field("data"))
             counts = np.diff(bounds) - window + 1
-            buckets = arrays.owners(arrays.bounds_of(lists[portion].value_lengths().to_numpy()))
+            buckets = arrays.owners(arrays.list_bounds(lists[portion]))
             suffixes = arrays.ranges(bounds[:-1], counts)
             is_repeated = np.zeros(len(data), bool)
             is_repeated[equal_suffixes(data, suffixes, np.repeat(buckets, counts), window)] = True
@@ -232,7 +245,7 @@ def _cut_out(batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "data"):
         data, bounds = arrays.flat_bytes(batch["data"])
         covered = batch["covered"].flatten()
-        origins = np.repeat(bounds[:-1], batch["covered"].value_lengths().fill_null(0).to_numpy())
+        origins = bounds[arrays.owners(arrays.list_bounds(batch["covered"]))]
         firsts, lasts = (origins + covered.field(end).to_numpy() for end in ("start", "end"))
         is_removed = np.zeros(len(data), bool)
         for first, last in zip(firsts.tolist(), lasts.tolist()):

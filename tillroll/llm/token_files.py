@@ -12,7 +12,6 @@ commits the files, on any store and whichever executors are lost.
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
