@@ -9,7 +9,8 @@ its pairs are never all listed:
    a group of n near copies with n comparisons.
 2. A bucket whose nodes are all connected is finished. In the others, the nodes outside the largest
    class are compared with all nodes, by signature and in tiles of bounded size. Each tries its
-   nearest few partners from other classes. This repeats, with more partners, until none is left.
+   nearest few partners from other classes.
+3. Step 2 repeats, with more partners, in the buckets of the nodes that have untried ones.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.identity import FINGERPRINT, fingerprint
 from tillroll.llm import arrays
 from tillroll.llm.corpus import one_row_per_id, text_or_empty
 from tillroll.llm.minhash import Similarity
@@ -30,7 +32,7 @@ from tillroll.sources.workspace import materialize
 
 TILE_NODES = 512
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 4, 16
+_FIRST_QUOTA, _QUOTA_GROWTH = 5, 16
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -71,26 +73,29 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     """Each ``node`` that is linked to a lower one, with the ``root`` of its class."""
     keyed = map_batches(nodes, partial(_keys, similarity), "key bigint, node bigint, role tinyint")
     postings = materialize(keep_shared(keyed, "key", "node"), "postings")
-    involved = materialize(nodes.join(postings.select("node").distinct(), "node"), "involved")
+    involved = materialize(prefilter(nodes, postings, ["node"]), "involved")
     texts = texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary"))
     texts = materialize(prefilter(texts, involved, ["node"]).join(involved, "node"), "texts")
 
     roots = component_roots(_confirm(_likeliest_partners(postings), texts, similarity))
-    quota, is_complete = _FIRST_QUOTA, False
-    while not is_complete:
+    quota = _FIRST_QUOTA
+    while True:
         postings = _open_buckets(postings.select("key", "node"), roots)
-        compare = partial(_compare_tiles, similarity, quota + 1)
         tiles = _tiles(postings.join(involved, "node"), tile)
-        close = map_batches(tiles, compare, "node bigint, other bigint, distance int")
+        schema = "node bigint, other bigint, distance int"
+        close = map_batches(tiles, partial(_compare_tiles, similarity, quota), schema)
         rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
-        nearest = materialize(close.withColumn("rank", rank).where(f"rank <= {quota + 1}"), "pairs")
-        most_partners = nearest.agg(F.max("rank")).first()[0] or 0
+        nearest = materialize(close.withColumn("rank", rank).where(F.col("rank") <= quota), "pairs")
+        (most_partners,) = nearest.agg(F.max("rank")).first()
         if most_partners:
-            ends = F.least("node", "other").alias("other"), F.greatest("node", "other").alias("node")
-            links = _confirm(nearest.select(*ends).distinct(), texts, similarity)
-            roots = component_roots(roots.union(links))
-        is_complete, quota = most_partners <= quota, quota * _QUOTA_GROWTH
-    return roots
+            ends = F.greatest("node", "other"), F.least("node", "other")
+            pairs = nearest.select(*ends).toDF("node", "other").distinct()
+            roots = component_roots(roots.union(_confirm(pairs, texts, similarity)))
+        if most_partners != quota:
+            return roots
+        # The few other buckets that these filters let through are merely compared again.
+        unfinished = prefilter(postings, nearest.where(F.col("rank") == quota), ["node"])
+        postings, quota = prefilter(postings, unfinished, ["key"]), quota * _QUOTA_GROWTH
 
 
 def _keys(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
@@ -123,25 +128,37 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = [similarity.links(similarity.shingles(a), partner_set(b)) for a, b in both]
             yield close.filter(np.array(linked, bool))
 
-    others = texts.select("node", "text", "sketch").toDF("other", "other_text", "other_sketch")
-    joined = pairs.join(texts, "node").join(others, "other")
+    joined = pairs = materialize(pairs, "pairs")
+    for end, prefix in (("node", ""), ("other", "other_")):
+        side = texts.select("node", "text", "sketch").toDF(end, f"{prefix}text", f"{prefix}sketch")
+        joined = joined.join(prefilter(side, pairs, [end]), end)
     return map_batches(joined, work, "node bigint, other bigint")
 
 
 def _open_buckets(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of buckets with several classes, each with its bucket's largest class."""
+    """The postings of buckets with several classes, each with its bucket's largest class.
+
+    Of buckets with the same nodes only the lowest key stays, as no other can be a pair's first.
+    """
     placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    content = [F.bit_xor(half).alias(half) for half in FINGERPRINT]
+    about = {
+        "main_root": F.max_by("root", "count"),
+        "n_nodes": F.sum("count"),
+        "n_outside": F.sum("count") - F.max("count"),
+    }
     buckets = (
-        placed.groupBy("key", "root")
-        .count()
+        placed.withColumns(fingerprint(["node"]))
+        .groupBy("key", "root")
+        .agg(F.count("*").alias("count"), *content)
         .groupBy("key")
-        .agg(
-            F.max_by("root", "count").alias("main_root"),
-            F.sum("count").alias("n_nodes"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
+        .agg(*content, *[value.alias(name) for name, value in about.items()])
+        .where("n_outside > 0")
+        .groupBy(*FINGERPRINT)
+        .agg(*[F.min_by(name, "key").alias(name) for name in ("key", *about)])
     )
-    return materialize(look_up(placed, buckets.where("n_outside > 0"), ["key"]), "open-buckets")
+    buckets = materialize(buckets.drop(*FINGERPRINT), "buckets")
+    return materialize(prefilter(placed, buckets, ["key"]).join(buckets, "key"), "postings")
 
 
 def _tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
@@ -172,7 +189,7 @@ def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Itera
             for name in ("node", "root", "is_probe", "is_target")
         )
         sketches = similarity.unpack(members.field("sketch"))
-        bounds = arrays.bounds_of(batch["members"].value_lengths().to_numpy())
+        bounds = arrays.list_bounds(batch["members"])
         tiles, probes, targets = arrays.owners(bounds), *map(np.flatnonzero, (is_probe, is_target))
         target_bounds, tile_keys = np.searchsorted(targets, bounds), batch["key"].to_numpy()
         firsts, counts = target_bounds[tiles[probes]], np.diff(target_bounds)[tiles[probes]]
