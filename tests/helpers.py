@@ -63,6 +63,8 @@ def start_session(shared_folder: Path) -> SparkSession:
 
 def given_tables(name: str) -> str:
     """A folder of ready-made tables under ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -190,6 +192,28 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_into(operator: str, result: DataFrame) -> list[int]:
+    """Run ``result`` and return how many rows each step of its plan with this name was given."""
+
+    def below(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(number) for number in range(node.children().size())]
+
+    def made(node) -> int:
+        counter = node.metrics().get("numOutputRows")
+        return counter.get().value() if counter.isDefined() else sum(map(made, below(node)))
+
+    def given(node) -> list[int]:
+        own = [sum(map(made, below(node)))] if node.nodeName() == operator else []
+        return own + [rows for step in below(node) for rows in given(step)]
+
+    result.collect()
+    return given(result._jdf.queryExecution().executedPlan())
+
+
 def _arrow_table(schema: Mapping[str, str], rows: Sequence[Mapping]) -> pa.Table:
     fields = [(name, _ARROW_TYPES[sql_type]) for name, sql_type in schema.items()]
     return pa.Table.from_pylist(list(rows), pa.schema(fields))

@@ -1,9 +1,13 @@
 """Updates of a saved table."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import frame, rows_of
-from tillroll.sources.saved_table import SavedTable
+from tillroll.sources import saved_table
+from tillroll.sources.files import create_empty_file, publish
+from tillroll.sources.saved_table import ConcurrentUpdate, SavedTable
 
 SCHEMA = {"key": "int", "value": "string"}
 
@@ -56,15 +60,62 @@ def test_a_stopped_update_is_invisible_and_can_be_repeated(table, rows, stop_bef
     assert rows_of(before) == [(1, "old")]
 
 
-def test_a_long_history_is_not_read_again(tmp_path, table, rows):
-    (tmp_path / "_commits").mkdir()
+def test_a_long_history_is_neither_listed_nor_read(tmp_path, table, rows, monkeypatch):
     for version in range(5000):
-        (tmp_path / "_commits" / f"{version:09d}_replace_0_old-{version}").touch()
+        entry = tmp_path / "_commits" / f"{version:09d}"
+        entry.mkdir(parents=True)
+        (entry / f"{version:09d}_replace_0_").touch()
+    looked_at = []
+
+    def noting(call):
+        return lambda spark, path, *more: looked_at.append(path) or call(spark, path, *more)
+
+    for name in ("exists", "list_names"):
+        monkeypatch.setattr(saved_table, name, noting(getattr(saved_table, name)))
     table.replace(rows((1, "a")))
     table.upsert(rows((2, "b")), batch="new")
-    table.upsert(rows((3, "c")), batch="old-17")
+    table.upsert(rows((3, "c")), batch="new")
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
-    assert len(list(tmp_path.glob("_commits/000005001_upsert_*_new"))) == 1
+    assert len(list(tmp_path.glob("_commits/000005001/*_upsert_*_new"))) == 1
+    assert len(looked_at) < 50 and str(tmp_path / "_commits") not in looked_at
+
+
+@pytest.mark.parametrize("batch", ["same", "other", ""])
+def test_the_later_of_two_overlapping_writers_leaves_no_trace(spark, table, rows, batch):
+    rival = SavedTable(spark, table.path, SCHEMA, key=["key"])
+    assert rival.read().isEmpty()
+    table.append(rows((1, "first")), batch="same")
+    if batch == "same":
+        rival.append(rows((1, "second")), batch=batch)
+    else:
+        with pytest.raises(ConcurrentUpdate):
+            rival.append(rows((1, "second")), batch=batch)
+        assert not rival.has_batch(batch)
+    assert rows_of(rival.read()) == [(1, "first")]
+    rival.append(rows((2, "again")), batch="other")
+    assert rows_of(table.read()) == [(1, "first"), (2, "again")]
+
+
+def test_of_drafts_that_are_published_at_once_one_wins(spark, tmp_path):
+    def attempt(number):
+        draft = f"{tmp_path}/_draft-{number}"
+        create_empty_file(spark, f"{draft}/by-{number}")
+        return publish(spark, draft, f"{tmp_path}/{number // 8}")
+
+    with ThreadPoolExecutor(8) as pool:
+        winners = [number for number, won in enumerate(pool.map(attempt, range(80))) if won]
+    assert [number // 8 for number in winners] == list(range(10))
+    assert {path.name for path in tmp_path.glob("[0-9]/by-*")} == {f"by-{n}" for n in winners}
+
+
+def test_small_updates_do_not_rewrite_a_large_table(spark, table, rows):
+    large = spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value")
+    table.replace(large)
+    for number in range(5):
+        table.upsert(rows((number, "a")))
+    assert table.unused_folders() == []
+    table.upsert(large)
+    assert len(table.unused_folders()) == 7 and table.read().count() == 5000
 
 
 def test_partitions_can_be_read_alone(spark, tmp_path, rows):
@@ -72,7 +123,7 @@ def test_partitions_can_be_read_alone(spark, tmp_path, rows):
     table.append(rows())
     table.append(rows((1, "a"), (2, "b")))
     table.append(rows((1, "c")))
-    assert rows_of(table.read_partitions_of(rows((1, "z")))) == [(1, "a"), (1, "c")]
+    assert rows_of(table.read_like(rows((1, "z")), ["key"])) == [(1, "a"), (1, "c")]
     table.compact()
     assert rows_of(table.read()) == [(1, "a"), (1, "c"), (2, "b")]
 

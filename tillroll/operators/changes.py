@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.columns import LAST_RECEIVED, RECEIVED_AT, SALE_KEY, SALE_VALUES
-from tillroll.functions.dates import moment
+from tillroll.columns import SALE_KEY, SALE_VALUES
 from tillroll.operators.filters import require
 
 CHANGE_ID = "change_id"
 DELETED = "deleted"
 
 
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The changes that name a sale and have a known type, with a flag ``deleted``."""
+    change_type = F.col("change_type")
+    valid = require(changes, *SALE_KEY).where(change_type.isin("I", "U", "D"))
+    return valid.withColumn(DELETED, change_type == "D")
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The change with the greatest id for each ticket and item, with a flag ``deleted``.
+    """Of the :func:`valid_changes` to each ticket and item, the one with the greatest id.
 
-    Changes that name no sale or have an unknown type are ignored. This is an aggregation, not a
-    window, so the many changes to one sale shrink before the shuffle; it also works on a stream.
+    This is an aggregation, not a window, so the many changes to one sale shrink before the shuffle;
+    it also works on a stream.
     """
-    change_type = F.col("change_type")
-    valid = require(changes, *SALE_KEY).where(change_type.isin("I", "U", "D"))
     # Rows with the same id are copies, so these values all stem from one change.
     latest = [F.max_by(name, CHANGE_ID).alias(name) for name in (*SALE_VALUES, DELETED)]
     return (
-        valid.withColumn(DELETED, change_type == "D")
+        valid_changes(changes)
         .groupBy(*SALE_KEY)
         .agg(F.max(CHANGE_ID).alias(CHANGE_ID), *latest)
     )
@@ -35,9 +39,3 @@ def newer_than(offered: DataFrame, known: DataFrame, key: Sequence[str], version
     same_key = [F.col(f"offered.{name}") == F.col(f"known.{name}") for name in key]
     stale = F.col(f"offered.{version}") <= F.col(f"known.{version}")
     return offered.alias("offered").join(known.alias("known"), [*same_key, stale], "left_anti")
-
-
-def arrived_since(sales: DataFrame, saved: DataFrame) -> DataFrame:
-    """The sales received after every ``last_received_at`` of ``saved``; all if it is empty."""
-    (latest,) = saved.agg(F.max(LAST_RECEIVED).cast("string")).first()
-    return sales if latest is None else sales.where(F.col(RECEIVED_AT) > moment(latest))

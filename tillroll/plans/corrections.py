@@ -3,35 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.columns import (
-    LAST_RECEIVED,
-    MONEY_TYPE,
-    NET_PAID,
-    RECEIVED_AT,
-    SALE_KEY,
-    STORE,
-    TOTAL,
-)
+from tillroll.columns import MONEY_TYPE, NET_PAID, SALE_KEY, STORE, TOTAL
 from tillroll.functions.dates import REPORTING_RANGE, DateRange
 from tillroll.functions.money import or_zero
 from tillroll.metrics import STORES
-from tillroll.operators.changes import (
-    CHANGE_ID,
-    DELETED,
-    arrived_since,
-    deciding_changes,
-    newer_than,
-)
+from tillroll.operators.changes import CHANGE_ID, DELETED, deciding_changes, newer_than
 from tillroll.operators.filters import in_range, require
+from tillroll.operators.joins import prefilter
 from tillroll.operators.totals import add_to_saved, sum_sales
+from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE
-from tillroll.sources.tables import read_sales, read_table
+from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import materialize, new_folder
 
 APPLIED_CHANGE = dict.fromkeys((*SALE_KEY, CHANGE_ID), "bigint")
-UNCORRECTED_TOTAL = {STORE: "bigint", TOTAL: MONEY_TYPE, LAST_RECEIVED: "timestamp_ntz"}
+UNCORRECTED_TOTAL = {STORE: "bigint", TOTAL: MONEY_TYPE}
 RESTATED_TOTAL = {
     STORE: "bigint",
     **dict.fromkeys(("total_before", "total_after", "adjustment"), MONEY_TYPE),
@@ -52,9 +40,10 @@ class CorrectedSales:
         )
         self.applied = SavedTable(spark, child(folder, "applied"), APPLIED_CHANGE, key=SALE_KEY)
 
-    def create(self, sales: DataFrame) -> None:
-        """Store the uncorrected sales, unless an earlier run did."""
-        self.sales.replace(sales, batch="original")
+    def add(self, sales: DataFrame, batch: str) -> None:
+        """Store a batch of sales once, without those that an applied change has replaced."""
+        unchanged = sales.join(self.applied.read(), list(SALE_KEY), "left_anti")
+        self.sales.append(unchanged, batch=batch)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a log. An insert or update leaves one row for its sale, a delete none.
@@ -73,9 +62,8 @@ def store_adjustments(sales: DataFrame, changes: DataFrame, dates: DateRange) ->
     """By how much a log moves each store's total: the rows it adds less the rows it removes."""
     deciding = materialize(deciding_changes(changes), "changes")
     added = deciding.where(~F.col(DELETED))
-    removed = sales.join(deciding, list(SALE_KEY), "left_semi").withColumn(
-        NET_PAID, -F.col(NET_PAID)
-    )
+    changed = prefilter(sales, deciding, SALE_KEY).join(deciding, list(SALE_KEY), "left_semi")
+    removed = changed.withColumn(NET_PAID, -F.col(NET_PAID))
     movements = added.select(*STORES.fields).union(removed.select(*STORES.fields))
     return sum_sales(movements, STORES, dates).withColumnRenamed(TOTAL, "adjustment")
 
@@ -85,10 +73,11 @@ def merge_sales_changes(
 ) -> DataFrame:
     """The stored sales after merging in the log of inserts, updates and deletes.
 
-    The sales are stored once per ``output``. From then on, only the log changes them.
+    Called again with the same ``output``, it takes in the files and changes that have come since.
     """
-    stored = CorrectedSales(spark, output or new_folder(spark, "corrected_sales"))
-    stored.create(read_sales(spark, data_dir))
+    output = output or new_folder(spark, "corrected_sales")
+    stored = CorrectedSales(spark, output)
+    apply_new_files(spark, data_dir, "store_sales", output, stored.add)
     stored.merge(read_table(spark, data_dir, "store_sales_changes"))
     return stored.sales.read()
 
@@ -102,23 +91,20 @@ def restate_store_totals(
 ) -> DataFrame:
     """Saved store totals brought up to date with the corrections, before and after.
 
-    The uncorrected totals in ``output`` only take in the sales that arrived since the last run.
-    The adjustment is set to that of the whole log so far, so a log that comes again, or has grown,
-    is never counted twice.
+    The uncorrected totals in ``output`` only take in the files that have landed since the last run.
+    The adjustment is that of the whole log so far on exactly the files taken in, so a log that
+    comes again, or has grown, is never counted twice.
     """
     folder = child(output or new_folder(spark, "restated"), f"{dates.start}-{dates.end}")
     uncorrected = SavedTable(spark, child(folder, "uncorrected"), UNCORRECTED_TOTAL, key=[STORE])
     restated = SavedTable(spark, child(folder, "restated"), RESTATED_TOTAL)
-    sales = in_range(require(read_sales(spark, data_dir), *STORES.fields), dates)
 
-    saved = uncorrected.read()
-    arrived = (
-        arrived_since(sales, saved)
-        .groupBy(STORE)
-        .agg(F.sum(NET_PAID).alias(TOTAL), F.max(RECEIVED_AT).alias(LAST_RECEIVED))
-    )
-    uncorrected.upsert(add_to_saved(arrived, saved, [STORE], [TOTAL], maxima=[LAST_RECEIVED]))
+    def add(arrived: DataFrame, load: str) -> None:
+        totals = sum_sales(arrived, STORES, dates)
+        uncorrected.upsert(add_to_saved(totals, uncorrected.read(), [STORE], [TOTAL]), batch=load)
 
+    taken_in = apply_new_files(spark, data_dir, "store_sales", folder, add)
+    sales = in_range(require(taken_in, *STORES.fields), dates)
     changes = read_table(spark, data_dir, "store_sales_changes")
     merged = uncorrected.read().join(store_adjustments(sales, changes, dates), STORE, "full")
     before, adjustment = or_zero(TOTAL), or_zero("adjustment")

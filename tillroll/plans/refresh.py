@@ -19,11 +19,11 @@ from tillroll.columns import (
 from tillroll.functions.dates import moment
 from tillroll.functions.money import money_sum, or_zero
 from tillroll.metrics import DAYS, ITEMS
-from tillroll.operators.changes import arrived_since
 from tillroll.operators.filters import require
 from tillroll.operators.totals import add_to_saved, sum_sales
+from tillroll.sources.arrivals import apply_new_files
+from tillroll.sources.files import pin_settings
 from tillroll.sources.saved_table import SavedTable
-from tillroll.sources.tables import read_sales
 from tillroll.sources.workspace import materialize, new_folder
 
 ITEM_TOTAL = {ITEM: "bigint", TOTAL: "bigint", SALE_ROWS: "bigint", LAST_RECEIVED: "timestamp_ntz"}
@@ -45,19 +45,16 @@ class ItemTotals:
         """Add a batch of sales, unless one of this name has been added."""
         self._upsert(self._summarize(sales), batch)
 
-    def add_by_quarter(self, sales: DataFrame) -> None:
-        """Add the sales that arrived after those in the totals, by calendar quarter, oldest first.
+    def add_by_quarter(self, sales: DataFrame, load: str) -> None:
+        """Add a load of sales as one batch per calendar quarter of arrival, oldest first.
 
-        They are scanned once for all batches, and the calendar bounds the list of quarters. A batch
-        is also named after its last arrival, so that a later run can add the rest of a quarter.
+        They are scanned once for all batches, and the calendar bounds the list of quarters.
         """
-        quarter = F.year(RECEIVED_AT) * 10 + F.quarter(RECEIVED_AT)
-        arrived = arrived_since(sales, self.table.read()).withColumn("quarter", quarter)
+        arrived = sales.withColumn("quarter", F.year(RECEIVED_AT) * 10 + F.quarter(RECEIVED_AT))
         batches = materialize(self._summarize(arrived, "quarter"), "quarters", ["quarter"])
-        last_arrival = F.regexp_replace(F.max(LAST_RECEIVED).cast("string"), "[^0-9]", "")
-        for number, until in sorted(batches.groupBy("quarter").agg(last_arrival).collect()):
+        for (number,) in sorted(batches.select("quarter").distinct().collect()):
             year, part = divmod(number, 10)
-            self._upsert(batches.where(F.col("quarter") == number), f"{until}_{year}-Q{part}")
+            self._upsert(batches.where(F.col("quarter") == number), f"{load}_{year}-Q{part}")
 
     @staticmethod
     def _summarize(sales: DataFrame, *within: str) -> DataFrame:
@@ -83,27 +80,27 @@ class PublishedDays:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = SavedTable(spark, folder, PUBLISHED_DAY, key=[DATE])
 
-    def publish(self, sales: DataFrame) -> None:
-        """Publish the daily totals of ``sales``, unless an earlier run published."""
-        first = {"published_total": F.col(TOTAL), "added_rows": F.lit(0)}
-        self.table.replace(sum_sales(sales, DAYS).withColumns(first), batch="published")
+    def publish(self, sales: DataFrame, batch: str) -> bool:
+        """Publish the daily totals of ``sales`` if none are; tell whether this batch's are."""
+        if self.table.is_new():
+            first = {"published_total": F.col(TOTAL), "added_rows": F.lit(0)}
+            days = sum_sales(sales, DAYS).withColumns(first)
+            self.table.replace(days, batch=f"{batch}_published")
+        return self.table.has_batch(f"{batch}_published")
 
-    def backfill(self, late_sales: DataFrame) -> None:
-        """Restate the days from all arrivals since publication. Only changed days are written."""
+    def backfill(self, sales: DataFrame, batch: str) -> None:
+        """Add sales that weren't published, once per batch. Only their days are written."""
         added = (
-            require(late_sales, *DAYS.fields)
+            require(sales, *DAYS.fields)
             .groupBy(DATE)
             .agg(money_sum(NET_PAID_INC_TAX).alias("late_total"), F.count("*").alias("late_rows"))
         )
         restated = {
-            TOTAL: or_zero("published_total") + F.col("late_total"),
-            "added_rows": F.col("late_rows"),
+            TOTAL: or_zero(TOTAL) + F.col("late_total"),
+            "added_rows": or_zero("added_rows") + F.col("late_rows"),
         }
-        days = added.join(self.table.read(), DATE, "left")
-        changed = days.where(F.col("late_rows") != or_zero("added_rows")).withColumns(restated)
-        changed = materialize(changed, "restated_days")
-        if not changed.isEmpty():
-            self.table.upsert(changed)
+        days = added.join(self.table.read(), DATE, "left").withColumns(restated)
+        self.table.upsert(days, batch=batch)
 
     def read(self) -> DataFrame:
         """Every day with its ``status``: new, restated or unchanged since publication."""
@@ -118,9 +115,12 @@ class PublishedDays:
 def incremental_item_totals(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Saved item totals, built by merging in each quarter's arrivals without summing old ones."""
+    """Saved item totals, built by merging in each quarter's arrivals without summing old ones.
+
+    Called again with the same ``output``, it opens only the files that have landed since.
+    """
     totals = ItemTotals(spark, output or new_folder(spark, "item_totals"))
-    totals.add_by_quarter(read_sales(spark, data_dir))
+    apply_new_files(spark, data_dir, "store_sales", totals.table.path, totals.add_by_quarter)
     return totals.table.read()
 
 
@@ -131,10 +131,19 @@ def backfill_late_sales(
     published_at: datetime = datetime(2000, 12, 1),
     output: str | None = None,
 ) -> DataFrame:
-    """Daily totals as published at one moment, and as restated with all that arrived since."""
-    sales = read_sales(spark, data_dir)
+    """Daily totals as published at one moment, and as restated with all other sales.
+
+    The first run publishes the sales received before ``published_at``. Called again with the same
+    ``output``, it adds every row of the files that have landed since, whenever it was received.
+    """
+    output = output or new_folder(spark, "published_days")
+    pin_settings(spark, output, published_at=published_at)
+    days = PublishedDays(spark, output)
     in_time = F.col(RECEIVED_AT) < moment(published_at.isoformat())
-    days = PublishedDays(spark, output or new_folder(spark, "published_days"))
-    days.publish(sales.where(in_time))
-    days.backfill(sales.where(~in_time))
+
+    def apply(sales: DataFrame, load: str) -> None:
+        is_first = days.publish(sales.where(in_time), load)
+        days.backfill(sales.where(~in_time) if is_first else sales, load)
+
+    apply_new_files(spark, data_dir, "store_sales", output, apply)
     return days.read()

@@ -13,8 +13,8 @@ from tillroll.metrics import ITEMS, RANKED_METRICS, Metric
 from tillroll.operators.filters import in_range
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.validation import metric_entries
+from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.saved_table import SavedTable
-from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import new_folder
 
 DAILY_TOTAL = {
@@ -73,8 +73,8 @@ def rank_from_daily_totals(
 ) -> DataFrame:
     """The top items of the sales export, by way of saved daily totals that serve any range.
 
-    Called again with the same ``output``, it ranks another metric, k or range without the sales.
+    Called again with the same ``output``, it ranks any metric, k or range and reads only new files.
     """
     saved = DailyTotals(spark, output or new_folder(spark, "daily_totals"))
-    saved.add(read_table(spark, data_dir, "store_sales_text"), batch="export")
+    apply_new_files(spark, data_dir, "store_sales_text", saved.table.path, saved.add)
     return top_totals(saved.totals(metric, dates), metric.key, k)

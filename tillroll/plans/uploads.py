@@ -74,7 +74,8 @@ class UploadedSales:
         checked = check_lines(recent).withColumns(sorted_out).join(arrived, list(DELIVERY))
 
         self.deliveries.append(arrived.withColumn(RECEIVED_AT, F.lit(None)))
-        self.lines.append(checked, delete=arrived.join(listed, UPLOAD, "left_semi"))
+        replaced = arrived.join(listed, UPLOAD, "left_semi")
+        self.lines.append(checked.hint("rebalance", MONTH), delete=replaced)
         self.deliveries.upsert(arrived)
 
     def read(self, dates: DateRange | None = None) -> DataFrame:

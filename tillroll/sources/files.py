@@ -34,6 +34,42 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give the finished folder ``draft`` the name ``path`` in one step; False if that is taken.
+
+    Of several writers that try at once, one succeeds. This needs a file system that renames folders
+    atomically, as HDFS and local ones do. They move a folder that comes too late into the winner's,
+    so a draft's name must be unique, and begin with ``_`` to stay hidden from readers.
+    """
+    if exists(spark, path):
+        return False
+    rename(spark, draft, path)
+    return not exists(spark, child(path, draft.rpartition("/")[2]))
+
+
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Refuse to continue in ``output`` with other settings, which would mix two results."""
+    folder, marker = child(output, "_settings"), marker_name("STARTED", settings)
+    pinned = list(list_names(spark, folder))
+    if not pinned:
+        create_empty_file(spark, child(folder, marker))
+    elif marker not in pinned:
+        raise ValueError(f"{output} was started with other settings than {settings}")
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "[^.]*") -> Iterator[str]:
     """The names in ``folder`` that match a glob, in descending order; none if it doesn't exist.
 

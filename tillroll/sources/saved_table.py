@@ -1,25 +1,41 @@
 """Repeatable, all-or-nothing updates of a table that is kept as plain Parquet.
 
 An update writes the rows that it adds and the keys that it deletes to new folders, and then records
-itself by an empty file in ``_commits``. Readers see recorded updates only, so a job may stop at any
-moment. Reading hides the rows that later updates replaced. No file is ever changed or removed.
+itself under the next version number in ``_commits``. Readers see recorded updates only, so a job
+may stop at any moment. Reading hides the rows that later updates replaced. No file is ever changed
+or removed.
 
-A table takes one writer at a time.
+Only one writer can take a version. If another has written since this one last read or wrote, its
+update fails and leaves no trace, or is skipped if it is the very batch that the other recorded.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.files import child, create_empty_file, list_names
+from tillroll.operators.joins import prefilter
+from tillroll.sources.files import (
+    child,
+    create_empty_file,
+    exists,
+    list_names,
+    publish,
+    size_in_bytes,
+)
 from tillroll.sources.schemas import Schema, ddl
 
-_ROWS, _DELETED, _LOG = "rows", "deleted", "_commits"
+_ROWS, _DELETED, _LOG, _BATCHES = "rows", "deleted", "_commits", "_batches"
+
+
+class ConcurrentUpdate(RuntimeError):
+    """Another writer changed the table first. Read it again and repeat the update."""
 
 
 class _Commit(NamedTuple):
@@ -33,7 +49,7 @@ class _Commit(NamedTuple):
         return "_".join(self)
 
 
-@dataclass(frozen=True)
+@dataclass
 class SavedTable:
     """A table at ``path`` whose updates address rows by ``key``. A null key matches nothing.
 
@@ -42,8 +58,9 @@ class SavedTable:
 
     The column ``partition_by`` must have a bounded number of values, and no nulls.
 
-    After ``compact_after`` updates the table is rewritten whole, which keeps reads cheap. Pass None
-    for a table so large that :meth:`compact` should be scheduled instead.
+    The table is rewritten whole once there are ``compact_after`` updates that together are as large
+    as its last rewrite. That keeps reads cheap, at a cost in proportion to what was written. Pass
+    None to schedule :meth:`compact` instead.
     """
 
     spark: SparkSession
@@ -52,31 +69,35 @@ class SavedTable:
     key: Sequence[str] = ()
     partition_by: str | None = None
     compact_after: int | None = 16
+    # The last rewrite and the updates since, as far as this object has seen them, and their sizes.
+    _seen: list[_Commit] | None = field(default=None, init=False, repr=False)
+    _sizes: dict[_Commit, int] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows. Later updates don't affect the returned DataFrame."""
-        commits = self._current_commits()
-        rows = self._scan(_ROWS, commits, self.schema)
-        upserts = [commit for commit in commits[1:] if "upsert" in commit.kind]
-        deletes = [commit for commit in commits[1:] if "delete" in commit.kind]
-        if upserts or deletes:
-            replaced = self._scan(_ROWS, upserts, self._key_schema)
-            gone = replaced.union(self._scan(_DELETED, deletes, self._key_schema))
-            same_key = [F.col(f"rows.{name}") == F.col(f"gone.{name}") for name in self.key]
-            earlier = F.col("rows._version") < F.col("gone._version")
-            rows = rows.alias("rows").join(gone.alias("gone"), [*same_key, earlier], "left_anti")
-        return rows.drop("_version")
+        return self._read(self._current_commits(), lambda stored: stored)
+
+    def read_like(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that equal one of ``rows`` in ``columns``, and a few other values' rows.
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that ``rows`` fall in."""
-        if not any(self._newest_first()):
-            return self.read()
-        values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(values))
+        Only the partitions of ``rows`` are opened, and the rest is dropped before any shuffle. If
+        the table has a key, it must include ``columns`` and the partition column.
+        """
+        commits, in_partitions = self._current_commits(), F.lit(True)
+        if commits and self.partition_by:
+            values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+            in_partitions = F.col(self.partition_by).isin(values)
+        return self._read(commits, lambda part: prefilter(part.where(in_partitions), rows, columns))
+
+    def is_new(self) -> bool:
+        """Whether no update has been recorded yet."""
+        return not self._current_commits()
 
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been recorded."""
-        return any(commit.batch == batch for commit in self._newest_first(batch))
+        tried = list_names(self.spark, child(self.path, _BATCHES, f"name={batch}"))
+        commits = (self._commit(int(version)) for version in tried)
+        return any(commit and commit.batch == batch for commit in commits)
 
     def replace(self, rows: DataFrame, *, batch: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
@@ -117,30 +138,88 @@ class SavedTable:
         if batch and self.has_batch(batch):
             return
 
-        version = next((int(last.version) + 1 for last in self._newest_first()), 0)
+        earlier = self._current_commits() if self._seen is None else self._seen
+        version = int(earlier[-1].version) + 1 if earlier else 0
         kind = kind if delete is None else f"{kind}-delete"
         commit = _Commit(f"{version:09d}", kind, uuid.uuid4().hex[:12], batch)
         added = _typed(rows, self.schema)
         added.write.parquet(self._folder(_ROWS, commit), partitionBy=self.partition_by)
         if delete is not None:
             _typed(delete, self._key_schema).write.parquet(self._folder(_DELETED, commit))
-        create_empty_file(self.spark, child(self.path, _LOG, commit.name))
-
-        if self.compact_after and len(self._current_commits()) > self.compact_after:
-            self.compact()
 
-    def _newest_first(self, name_ending: str = "") -> Iterator[_Commit]:
-        names = list_names(self.spark, child(self.path, _LOG), f"[0-9]*{name_ending}")
-        return (_Commit(*name.split("_", 3)) for name in names)
+        if self._record(commit):
+            self._seen = [commit] if kind == "replace" else [*earlier, commit]
+            if self._is_worth_compacting(self._seen):
+                self.compact()
+        elif not (batch and self.has_batch(batch)):
+            raise ConcurrentUpdate(f"another writer has taken version {version} of {self.path}")
+
+    def _record(self, commit: _Commit) -> bool:
+        """Try to take the commit's version. A batch notes first where to look for it."""
+        if commit.batch:
+            notes = child(self.path, _BATCHES, f"name={commit.batch}")
+            create_empty_file(self.spark, child(notes, commit.version, commit.attempt))
+        draft = child(self.path, _LOG, f"_{commit.attempt}")
+        create_empty_file(self.spark, child(draft, commit.name))
+        return publish(self.spark, draft, self._log_entry(int(commit.version)))
+
+    def _is_worth_compacting(self, commits: Sequence[_Commit]) -> bool:
+        if not self.compact_after or len(commits) <= self.compact_after:
+            return False
+        self._sizes = {commit: self._sizes.get(commit) or self._size(commit) for commit in commits}
+        base, *updates = self._sizes.values()
+        return sum(updates) >= base
+
+    def _size(self, commit: _Commit) -> int:
+        parts = (_ROWS, _DELETED) if "delete" in commit.kind else (_ROWS,)
+        return sum(size_in_bytes(self.spark, self._folder(part, commit)) for part in parts)
+
+    def _read(
+        self, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        rows = narrow(self._scan(_ROWS, commits, self.schema))
+        upserts = [commit for commit in commits[1:] if "upsert" in commit.kind]
+        deletes = [commit for commit in commits[1:] if "delete" in commit.kind]
+        if upserts or deletes:
+            replaced = self._scan(_ROWS, upserts, self._key_schema)
+            gone = narrow(replaced.union(self._scan(_DELETED, deletes, self._key_schema)))
+            same_key = [F.col(f"rows.{name}") == F.col(f"gone.{name}") for name in self.key]
+            earlier = F.col("rows._version") < F.col("gone._version")
+            # Rows without a key would crowd a few tasks of the join, and cannot be replaced anyway.
+            no_key = reduce(or_, map(F.isnull, self.key))
+            keyed = rows.where(~no_key).alias("rows")
+            current = keyed.join(gone.alias("gone"), [*same_key, earlier], "left_anti")
+            rows = current.union(rows.where(no_key))
+        return rows.drop("_version")
 
     def _current_commits(self) -> list[_Commit]:
         """The last rewrite of the whole table and the updates since, oldest first."""
-        commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.kind == "replace":
+        seen, newer = self._seen or [], []
+        known = int(seen[-1].version) if seen else -1
+        for version in range(self._newest_version(known), known, -1):
+            newer.append(self._commit(version))
+            if newer[-1].kind == "replace":
+                seen = []
                 break
-        return commits[::-1]
+        self._seen = commits = [*seen, *reversed(newer)]
+        return commits
+
+    def _newest_version(self, known: int) -> int:
+        """Versions have no gaps, so doubling and then halving steps find the last one."""
+        step = 1
+        while exists(self.spark, self._log_entry(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            if exists(self.spark, self._log_entry(known + step)):
+                known += step
+        return known
+
+    def _commit(self, version: int) -> _Commit | None:
+        names = list_names(self.spark, self._log_entry(version), "[0-9]*")
+        return next((_Commit(*name.split("_", 3)) for name in names), None)
+
+    def _log_entry(self, version: int) -> str:
+        return child(self.path, _LOG, f"{version:09d}")
 
     def _folder(self, part: str, commit: _Commit) -> str:
         return child(self.path, part, f"commit={commit.name}")

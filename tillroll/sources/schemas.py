@@ -2,7 +2,18 @@
 
 from collections.abc import Mapping
 
-from tillroll.columns import AMOUNT_TYPE, LINE, RECEIVED_AT, SALE_KEY, SALE_VALUES
+from tillroll.columns import (
+    AMOUNT_TYPE,
+    DATE,
+    ITEM,
+    LINE,
+    NET_PAID,
+    QUANTITY,
+    RECEIVED_AT,
+    SALE_KEY,
+    SALE_VALUES,
+    STORE,
+)
 
 Schema = Mapping[str, str]
 
@@ -65,6 +76,9 @@ TABLES: Mapping[str, Schema] = {
         "change_type": "string",
         **RANKED_SALE,
     },
+    "franchise_sales": {
+        name: SALES_LAYOUT[name] for name in (DATE, ITEM, STORE, QUANTITY, NET_PAID)
+    },
 }
 
 

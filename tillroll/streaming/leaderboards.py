@@ -15,11 +15,11 @@ from tillroll.operators.filters import counted_sales, require
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.stores import floor_spaces, largest_stores, trading_stores
 from tillroll.operators.totals import add_to_saved, sum_sales
-from tillroll.sources.files import child
+from tillroll.sources.files import child, pin_settings
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.tables import read_register
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import LiveTable, cached, pin_settings, start_batches, stream_table
+from tillroll.streaming.runner import LiveTable, cached, start_batches, stream_table
 
 WEEKLY_TOTAL = {MONTH: "int", WEEK: "bigint", ITEM: "bigint", TOTAL: "bigint"}
 WEEKLY_PLACE = {WEEK: "bigint", PLACE: "int", ITEM: "bigint", TOTAL: "bigint"}
@@ -32,7 +32,7 @@ def start_top_items(
 ) -> LiveTable:
     """Keep the top items by quantity of every week.
 
-    A batch ranks only the weeks that it touches, and reads only their months of the saved totals.
+    A batch opens only its own months of the saved totals, and ranks only the weeks it touches.
     """
     spark = sales.sparkSession
     pin_settings(spark, output, k=k)
@@ -45,11 +45,9 @@ def start_top_items(
         by_week = arrived.withColumn(WEEK, week_start(F.col(DATE)))
         weekly = sum_sales(by_week, ITEMS, within=[WEEK]).withColumn(MONTH, month_of(F.col(WEEK)))
         with cached(weekly) as added:
-            summed = add_to_saved(added, totals.read_partitions_of(added), totals.key, [TOTAL])
+            summed = add_to_saved(added, totals.read_like(added, totals.key), totals.key, [TOTAL])
             totals.upsert(summed.hint("rebalance", MONTH), batch=batch)
-
-            weeks = added.select(WEEK).distinct()
-            touched = totals.read_partitions_of(added).join(weeks, WEEK, "left_semi")
+            touched = totals.read_like(added, [WEEK])
             leaderboards.upsert(top_totals(touched, ITEM, k, within=[WEEK]), batch=batch)
 
     counted = require(sales, *ITEMS.fields).select(*ITEMS.fields)

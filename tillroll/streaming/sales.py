@@ -10,17 +10,11 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.identity import FINGERPRINT, fingerprint
 from tillroll.operators.changes import DELETED, deciding_changes
 from tillroll.operators.joins import prefilter
-from tillroll.sources.files import child
+from tillroll.sources.files import child, pin_settings
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE, SALES_LAYOUT
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.runner import (
-    LiveTable,
-    pin_settings,
-    start_batches,
-    start_updates,
-    stream_table,
-)
+from tillroll.streaming.runner import LiveTable, cached, start_batches, start_updates, stream_table
 
 
 def start_distinct_sales(
@@ -35,8 +29,9 @@ def start_distinct_sales(
     Copies are equal in all 23 fields. Only ``fields`` are shuffled and stored, with a fingerprint.
 
     The table itself is the memory: a batch is checked against the fingerprints that are stored for
-    its months. ``dropDuplicates`` on the stream would keep all sales ever seen on the executors,
-    and send every copy of a sale to the same task.
+    its months. Of those, only the ones that pass Bloom filters of its fingerprints and dates are
+    shuffled. ``dropDuplicates`` on the stream would keep all sales ever seen on the executors, and
+    send every copy of a sale to the same task.
     """
     pin_settings(sales.sparkSession, output, fields=sorted(fields))
     stored = {name: SALES_LAYOUT[name] for name in fields}
@@ -49,9 +44,11 @@ def start_distinct_sales(
     )
 
     def append_new(arrived: DataFrame, batch: str) -> None:
-        once = arrived.dropDuplicates(list(FINGERPRINT))
-        known = prefilter(table.read_partitions_of(arrived), arrived, FINGERPRINT)
-        table.append(once.join(known, list(FINGERPRINT), "left_anti"), batch=batch)
+        with cached(arrived.dropDuplicates(list(FINGERPRINT))) as once:
+            known = table.read_like(once, FINGERPRINT)
+            known = prefilter(known, once, [DATE]) if DATE in fields else known
+            new = once.join(known, list(FINGERPRINT), "left_anti")
+            table.append(new.hint("rebalance", MONTH), batch=batch)
 
     marked = sales.withColumns({MONTH: month_of(F.col(DATE)), **fingerprint(SALES_LAYOUT)})
     narrow = marked.select(*table.schema)

@@ -23,14 +23,13 @@ from tillroll.metrics import DAYS, STORES
 from tillroll.operators.filters import in_range, require
 from tillroll.operators.totals import add_to_saved
 from tillroll.operators.validation import REASON, check_complete_lines
-from tillroll.sources.files import child
+from tillroll.sources.files import child, pin_settings
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.text import unpack_text_table
 from tillroll.sources.workspace import new_folder
 from tillroll.streaming.runner import (
     LiveTable,
     cached,
-    pin_settings,
     start_batches,
     start_upserts,
     stream_lines,
@@ -120,9 +119,11 @@ def start_sliding_store_totals(
     return start_upserts(totals, [STORE, "window_start"], output, interval)
 
 
-def stream_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_totals(
+    spark: SparkSession, data_dir: str, *, sales: str | None = None
+) -> DataFrame:
     """Every store's net paid, after the files of the sales export have landed in a folder."""
-    lines = stream_lines(spark, unpack_text_table(spark, data_dir, "store_sales_text"))
+    lines = stream_lines(spark, sales or unpack_text_table(spark, data_dir, "store_sales_text"))
     return start_store_totals(lines, new_folder(spark, "live_store_totals")).wait()
 
 
