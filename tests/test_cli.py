@@ -3,7 +3,15 @@
 import pytest
 
 from tests import golden
-from tests.helpers import rows_of, sale, sales_line, write_lines, write_tables, written_lines
+from tests.helpers import (
+    rows_of,
+    sale,
+    sales_line,
+    shared_folder_at,
+    write_lines,
+    write_tables,
+    written_lines,
+)
 from tillroll.catalog import find_queries
 from tillroll.cli import main
 from tillroll.streaming.totals import store_totals_table
@@ -41,6 +49,28 @@ def test_totals_saved_by_period_can_be_ranked_again(tmp_path, sales_file):
     assert written_lines(again) == golden.TOP_DAYS[:3]
 
 
+def test_floor_space_totals_can_be_ranked_again(tmp_path, sales_file, store_file):
+    assert main(["top-floor-space", "1", *RANGE, sales_file, store_file, str(tmp_path)]) == 0
+    again = tmp_path / "again"
+    assert main(["rerank", "4", str(tmp_path / "out5"), str(again), "--of", "floor-space"]) == 0
+    assert written_lines(again) == golden.TOP_FLOOR_SPACE[:4]
+
+
+def test_half_written_totals_are_not_ranked(tmp_path):
+    write_lines(tmp_path / "out5" / "part-0", ["1\t5"])
+    again = tmp_path / "again"
+    assert main(["rerank", "3", str(tmp_path / "out5"), str(again), "--of", "items"]) == 1
+    assert not again.exists()
+
+
+def test_a_text_query_reads_given_files_in_place(spark, tmp_path, sales_file, store_file):
+    options = ["--sales", sales_file, "--stores", store_file, "--output", str(tmp_path)]
+    with shared_folder_at(spark, tmp_path / "shared"):
+        assert main(["query", "top_stores_by_floor_space", "no tables", *options]) == 0
+    assert written_lines(tmp_path / "out6") == golden.TOP_FLOOR_SPACE
+    assert not (tmp_path / "shared").exists()
+
+
 def test_report_writes_a_file_per_ranking(tmp_path, small_dir):
     assert main(["report", "3", *RANGE, small_dir, str(tmp_path)]) == 0
     lengths = {folder.name: len(written_lines(folder)) for folder in tmp_path.iterdir()}

@@ -1,7 +1,6 @@
 """The ranking jobs, from text files to result files. Corrupt lines are made up for the tests."""
 
 import gzip
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -155,16 +154,27 @@ class TestResume:
         write_lines(tmp_path / "out5" / "part-0", ["1\t5.00\t99999"])
         job.run(spark, 10, str(tmp_path), resume=True)
         assert written_lines(tmp_path / "out6") == golden.TOP_FLOOR_SPACE
-        assert sorted(written_lines(tmp_path / "out5.1")) == sorted(golden.ALL_STORES)
+        assert sorted(written_lines(tmp_path / "out5")) == sorted(golden.ALL_STORES)
+        assert written_lines(tmp_path / "out5.unfinished-1") == ["1\t5.00\t99999"]
 
-    def test_a_stage_made_with_other_settings_is_not_reused(self, spark, tmp_path, job):
+    def test_a_stage_that_stops_never_shows(self, spark, tmp_path, job, monkeypatch):
+        def stop(spark, path):
+            raise InterruptedError("stopped for the test")
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr("tillroll.sources.files.create_empty_file", stop)
+            job.run(spark, 10, str(tmp_path))
+        assert list(tmp_path.glob("out*")) == []
         job.run(spark, 10, str(tmp_path))
-        assert job.run(spark, 2, str(tmp_path), resume=True).count() == 2
-        assert not (tmp_path / "out5.1").exists()
+        assert written_lines(tmp_path / "out6") == golden.TOP_FLOOR_SPACE
 
+    def test_a_stage_made_with_other_settings_is_refused(self, spark, tmp_path, job):
+        job.run(spark, 10, str(tmp_path))
         one_day = FloorSpaceJob(DateRange(2451484, 2451484), job.sales_path, job.store_path)
-        ranking = one_day.run(spark, 10, str(tmp_path), resume=True)
-        assert rows_of(ranking) == [(1, "2", Decimal("60.00"), 5000)]
+        for changed, k in ((job, 2), (one_day, 10)):
+            with pytest.raises(FileExistsError, match="other settings"):
+                changed.run(spark, k, str(tmp_path), resume=True)
+        assert written_lines(tmp_path / "out6") == golden.TOP_FLOOR_SPACE
 
     @pytest.mark.parametrize("line", ["1\t5.00", "1\t-5.00\tbig", "1\t\t7", "1\t5.00\t7\t8", ""])
     def test_a_malformed_saved_line_fails(self, spark, tmp_path, job, line):

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from tillroll.catalog import find_queries
 from tillroll.functions.dates import PERIOD_CUTS, DateRange
-from tillroll.jobs import FloorSpaceJob, TotalsJob, totals_schema
-from tillroll.metrics import DAYS, ITEMS, STORES, Metric
+from tillroll.jobs import FloorSpaceJob, TotalsJob, floor_space_schema, read_totals, totals_schema
+from tillroll.metrics import DAYS, ITEMS, RANKED_METRICS, STORES, Metric
 from tillroll.operators.ranking import top_totals
-from tillroll.options import METRIC_OPTION, add_options, chosen_options
+from tillroll.operators.stores import largest_stores
+from tillroll.options import add_options, chosen_options
 from tillroll.plans.ranking_jobs import all_rankings_report
 from tillroll.session import build_session
 from tillroll.sources import results
@@ -22,6 +23,7 @@ from tillroll.streaming.totals import start_store_totals
 
 log = logging.getLogger(__name__)
 
+_METRICS = {metric.name: metric for metric in RANKED_METRICS}
 _ARGUMENTS = {
     "k": {"type": int, "help": "how many places to rank"},
     "start": {"type": int, "help": "first day number of the range"},
@@ -107,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="*",
         help="save the totals in one output per period, with these or the usual cuts",
     )
-    rerank.add_argument("--of", dest="metric", required=True, **METRIC_OPTION)
+    rerank.add_argument("--of", required=True, choices=[*_METRICS, "floor-space"])
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up once and exit")
     return parser
 
@@ -150,10 +152,13 @@ def _rank_floor_space(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 
 def _rerank(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    metric = arguments.metric
-    schema = totals_schema(metric)
-    totals = results.read_rows(spark, arguments.totals, schema).select(*schema)
-    results.write_top(top_totals(totals, metric.key, arguments.k, arguments.ties), arguments.output)
+    if metric := _METRICS.get(arguments.of):
+        totals = read_totals(spark, arguments.totals, totals_schema(metric))
+        ranking = top_totals(totals, metric.key, arguments.k, arguments.ties)
+    else:
+        totals = read_totals(spark, arguments.totals, floor_space_schema())
+        ranking = largest_stores(totals, arguments.k)
+    results.write_top(ranking, arguments.output)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -3,12 +3,15 @@
 A job has two stages. The first reads the sales once and saves every key's total in the subfolder
 ``out5`` of its output folder. The second ranks the saved totals into one file in ``out6``.
 
-A job refuses to run into existing output unless it is told to resume. It then reuses each stage
-that was finished with the same settings. A stage that was half written, or made with other
-settings, is left as it is and made again beside it, as ``out5.1``, ``out5.2`` and so on.
+A stage is written under a hidden name and gets its own only when it is whole, so ``out5`` and
+``out6`` are never half written. A job refuses to run into existing output unless it is told to
+resume. It then reuses each stage that was finished with the same settings, and refuses one that was
+finished with others. A folder in a stage's place that isn't marked as finished is kept under a name
+such as ``out5.unfinished-1``, and the stage is made again.
 """
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,8 +26,8 @@ from tillroll.metrics import STORES, Metric
 from tillroll.operators.ranking import Ties, top_rows, top_totals
 from tillroll.operators.stores import all_stores, floor_spaces_of_lines, largest_stores
 from tillroll.operators.totals import sum_lines
-from tillroll.sources import results
-from tillroll.sources.files import child, create_empty_file, exists, marker_name
+from tillroll.sources import files, results
+from tillroll.sources.files import child, exists
 from tillroll.sources.schemas import Schema
 from tillroll.sources.text import read_export
 
@@ -34,12 +37,26 @@ log = logging.getLogger(__name__)
 TOTALS_FOLDER = "out5"
 RANKING_FOLDER = "out6"
 
+_FINISHED = "FINISHED"
+
 
 def totals_schema(metric: Metric) -> Schema:
     """The columns of a metric's saved totals and of its ranking file."""
     return {metric.key: "string", TOTAL: metric.total_type}
 
 
+def floor_space_schema(metric: Metric = STORES) -> Schema:
+    """The columns of the floor space job's saved totals and of its ranking file."""
+    return {**totals_schema(metric), FLOOR_SPACE: "bigint"}
+
+
+def read_totals(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Saved totals, if their folder shows that it was written to the end."""
+    if not any(files.list_names(spark, path, f"_{{SUCCESS,{_FINISHED}-*}}")):
+        raise FileNotFoundError(f"no finished totals at {path}")
+    return results.read_rows(spark, path, schema).select(*schema)
+
+
 def read_ranking(spark: SparkSession, path: str, schema: Schema, k: int) -> DataFrame:
     """The first ``k`` rows of a ranking file, with their line numbers as ``place``."""
     lines = top_rows(results.read_ordered_lines(spark, path), results.FILE_ORDER, k)
@@ -70,7 +87,7 @@ class RankingJob(ABC):
         totals_path = self.save_totals(spark, output, resume=resume)
 
         def write_ranking(path: str) -> None:
-            results.write_top(self.top(results.read_rows(spark, totals_path, self.schema), k), path)
+            results.write_top(self.top(read_totals(spark, totals_path, self.schema), k), path)
 
         ranking_path = _run_stage(spark, ranking_folder, (self, k), write_ranking, resume)
         return read_ranking(spark, ranking_path, self.schema, k)
@@ -110,7 +127,7 @@ class TotalsJob(RankingJob):
             results.write_by_period(totals, path, self.period_cuts)
 
     def top(self, totals: DataFrame, k: int) -> DataFrame:
-        return top_totals(totals.select(*self.schema), self.metric.key, k, self.ties)
+        return top_totals(totals, self.metric.key, k, self.ties)
 
 
 @dataclass(frozen=True)
@@ -131,7 +148,7 @@ class FloorSpaceJob(RankingJob):
 
     @property
     def schema(self) -> Schema:
-        return {**totals_schema(self.metric), FLOOR_SPACE: "bigint"}
+        return floor_space_schema(self.metric)
 
     def write_totals(self, spark: SparkSession, path: str) -> None:
         totals = sum_lines(read_export(spark, self.sales_path), self.metric, self.dates)
@@ -146,20 +163,28 @@ def _run_stage(
     spark: SparkSession, folder: str, settings: object, write: Callable[[str], None], resume: bool
 ) -> str:
     """Write a stage unless it can be reused, and return the folder that holds it."""
+    marker = files.marker_name(_FINISHED, settings)
     if not resume:
         _refuse_existing(spark, folder)
-    # Created last, so the marker shows both that the stage is whole and how it was made.
-    marker = marker_name("FINISHED", settings)
-    path, retries = folder, count(1)
-    while exists(spark, path):
-        if exists(spark, child(path, marker)):
-            log.info("reusing %s", path)
-            return path
-        path = f"{folder}.{next(retries)}"
-    write(path)
-    create_empty_file(spark, child(path, marker))
-    log.info("wrote %s", path)
-    return path
+    elif exists(spark, child(folder, marker)):
+        log.info("reusing %s", folder)
+        return folder
+    elif any(files.list_names(spark, folder, f"_{_FINISHED}-*")):
+        raise FileExistsError(f"{folder} was finished with other settings")
+    elif exists(spark, folder):
+        names = (f"{folder}.unfinished-{number}" for number in count(1))
+        kept = next(name for name in names if not exists(spark, name))
+        files.rename(spark, folder, kept)
+        log.warning("%s was not finished and is kept as %s", folder, kept)
+
+    parent, _, name = folder.rpartition("/")
+    draft = child(parent, f"_{name}-{uuid.uuid4().hex[:12]}")
+    write(draft)
+    files.create_empty_file(spark, child(draft, marker))
+    if not files.publish(spark, draft, folder):
+        raise FileExistsError(f"another job has written {folder} meanwhile")
+    log.info("wrote %s", folder)
+    return folder
 
 
 def _refuse_existing(spark: SparkSession, path: str) -> None:

@@ -34,20 +34,20 @@ def request(text: str) -> Request:
     return Request(int(k), date_range(dates))
 
 
-METRIC_OPTION = {"type": metric, "metavar": "|".join(known.name for known in RANKED_METRICS)}
-
 _OPTIONS_BY_TYPE = {
     int: {"type": int, "metavar": "N"},
     bool: {"action": BooleanOptionalAction},
     str | None: {},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     DateRange: {"type": date_range, "metavar": "FIRST..LAST"},
-    Metric: METRIC_OPTION,
+    Metric: {"type": metric, "metavar": "|".join(known.name for known in RANKED_METRICS)},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "DAY"},
     Sequence[Request]: {"type": request, "nargs": "+", "metavar": "K:FIRST..LAST"},
 }
 _HELP = {
     "output": "folder for what the query saves; default: a new one in spark.checkpoint.dir",
+    "sales": "text files of sales to read in place; default: the export archived in the tables",
+    "stores": "text files of stores to read in place; default: the export archived in the tables",
     "interval": "keep running, and look for new files this often, such as '1 minute'",
 }
 

@@ -15,15 +15,16 @@ from tillroll.sources.tables import read_table
 from tillroll.sources.text import read_delimited, unpack_text_table, with_columns_once, with_fields
 
 
-def scan_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_store_sales(spark: SparkSession, data_dir: str, *, sales: str | None = None) -> DataFrame:
     """The sales files as their 23 named text fields, with nothing trimmed, unquoted or parsed."""
-    path = unpack_text_table(spark, data_dir, "store_sales_text")
+    path = sales or unpack_text_table(spark, data_dir, "store_sales_text")
     return read_delimited(spark, path, SALES_LAYOUT)
 
 
-def scan_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_store(spark: SparkSession, data_dir: str, *, stores: str | None = None) -> DataFrame:
     """The store file as its first eight named text fields."""
-    return read_delimited(spark, unpack_text_table(spark, data_dir, "store_text"), STORE_LAYOUT)
+    path = stores or unpack_text_table(spark, data_dir, "store_text")
+    return read_delimited(spark, path, STORE_LAYOUT)
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Whole ranking runs that leave their results as tab-separated files."""
+"""Whole ranking runs that leave their results as tab-separated files.
+
+A run that takes ``sales`` or ``stores`` reads those text files in place. Only without them does it
+unpack the export that is archived in the data folder.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -27,10 +31,11 @@ def top_stores_by_net_paid(
     *,
     k: int = 10,
     dates: DateRange = REPORTING_RANGE,
+    sales: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The stores with the highest net paid, from the sales export to saved totals and ranking."""
-    return _run_totals_job(spark, data_dir, STORES, k, dates, output)
+    return _run_totals_job(spark, data_dir, STORES, k, dates, sales, output)
 
 
 def top_items_by_quantity(
@@ -39,10 +44,11 @@ def top_items_by_quantity(
     *,
     k: int = 10,
     dates: DateRange = REPORTING_RANGE,
+    sales: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The items with the most units sold, from the sales export to saved totals and ranking."""
-    return _run_totals_job(spark, data_dir, ITEMS, k, dates, output)
+    return _run_totals_job(spark, data_dir, ITEMS, k, dates, sales, output)
 
 
 def top_days_by_net_paid_inc_tax(
@@ -51,10 +57,11 @@ def top_days_by_net_paid_inc_tax(
     *,
     k: int = 10,
     dates: DateRange = REPORTING_RANGE,
+    sales: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The days with the highest takings with tax, from the export to saved totals and ranking."""
-    return _run_totals_job(spark, data_dir, DAYS, k, dates, output)
+    return _run_totals_job(spark, data_dir, DAYS, k, dates, sales, output)
 
 
 def top_stores_by_floor_space(
@@ -63,11 +70,14 @@ def top_stores_by_floor_space(
     *,
     k: int = 10,
     dates: DateRange = REPORTING_RANGE,
+    sales: str | None = None,
+    stores: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The largest trading stores with their net paid, from the sales and store exports."""
-    sales_path = unpack_text_table(spark, data_dir, "store_sales_text")
-    job = FloorSpaceJob(dates, sales_path, unpack_text_table(spark, data_dir, "store_text"))
+    sales = sales or unpack_text_table(spark, data_dir, "store_sales_text")
+    stores = stores or unpack_text_table(spark, data_dir, "store_text")
+    job = FloorSpaceJob(dates, sales, stores)
     return job.run(spark, k, output or new_folder(spark, "floor_space"))
 
 
@@ -135,11 +145,12 @@ def write_totals_by_period(
     *,
     dates: DateRange = REPORTING_RANGE,
     cuts: Sequence[int] = PERIOD_CUTS,
+    sales: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Daily totals from the sales export, saved in one output per period and read back."""
-    sales_path = unpack_text_table(spark, data_dir, "store_sales_text")
-    job = TotalsJob(DAYS, dates, sales_path, period_cuts=cuts)
+    sales = sales or unpack_text_table(spark, data_dir, "store_sales_text")
+    job = TotalsJob(DAYS, dates, sales, period_cuts=cuts)
     saved = job.save_totals(spark, output or new_folder(spark, "days_by_period"))
     return results.read_rows(spark, saved, job.schema).select(
         F.col(PERIOD).cast("int"), DATE, TOTAL
@@ -197,7 +208,13 @@ def all_rankings_report(
 
 
 def _run_totals_job(
-    spark: SparkSession, data_dir: str, metric: Metric, k: int, dates: DateRange, output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    metric: Metric,
+    k: int,
+    dates: DateRange,
+    sales: str | None,
+    output: str | None,
 ) -> DataFrame:
-    job = TotalsJob(metric, dates, unpack_text_table(spark, data_dir, "store_sales_text"))
+    job = TotalsJob(metric, dates, sales or unpack_text_table(spark, data_dir, "store_sales_text"))
     return job.run(spark, k, output or new_folder(spark, metric.name))
