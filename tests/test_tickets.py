@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, sale, session_settings, write_tables
-from tillroll.columns import ITEM, TICKET
-from tillroll.operators import pairs
+from tests.helpers import frame, rows_of, session_settings, shared_folder_at
+from tillroll.columns import ITEM, QUANTITY, TICKET
+from tillroll.operators import overlaps, pairs
 from tillroll.operators.components import component_roots
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.plans.tickets import frequent_item_sets, item_families, top_item_pairs
@@ -26,6 +28,13 @@ def holdings_of(spark, tickets):
     return frame(spark, {TICKET: "bigint", ITEM: "bigint"}, rows)
 
 
+def write_tickets(folder, tickets):
+    numbers, items = zip(*((number, item) for number, held in enumerate(tickets) for item in held))
+    columns = {TICKET: numbers, ITEM: items, QUANTITY: pa.array([1] * len(items), pa.int32())}
+    pq.write_table(pa.table(columns), folder / "store_sales.parquet")
+    return str(folder)
+
+
 def count_sets(tickets, size):
     return Counter(subset for items in tickets for subset in combinations(sorted(set(items)), size))
 
@@ -54,7 +63,7 @@ def test_pairs_are_exact_when_items_sit_out_long_tickets(spark, monkeypatch, mos
 )
 def test_top_pairs_are_exact_when_the_leaders_do_not_hold_them(spark, tickets):
     best = sorted(count_sets(tickets, 2).items(), key=lambda pair: (-pair[1], pair[0]))[:6]
-    found = pairs.top_pairs(holdings_of(spark, tickets), k=6, leaders=3)
+    found = overlaps.top_pairs(holdings_of(spark, tickets), k=6, leaders=3)
     assert rows_of(found.drop("tickets_a", "tickets_b")) == [
         (place, *pair, shared) for place, (pair, shared) in enumerate(best, start=1)
     ]
@@ -85,12 +94,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, edges_
 @pytest.fixture(scope="module")
 def giant_dir(tmp_path_factory):
     tickets = [range(100_000), *[[10, 20, 30]] * 4, *[[30, 40]] * 2]
-    rows = [
-        sale(ticket=number, item=item, quantity=1)
-        for number, items in enumerate(tickets)
-        for item in items
-    ]
-    return write_tables(tmp_path_factory.mktemp("giant"), store_sales=rows)
+    return write_tickets(tmp_path_factory.mktemp("giant"), tickets)
 
 
 class TestATicketWithTheWholeCatalogue:
@@ -110,3 +114,43 @@ class TestATicketWithTheWholeCatalogue:
         assert families.count() == 100_000
         linked = families.where("family_size > 1")
         assert rows_of(linked) == [(item, 10, 4) for item in (10, 20, 30, 40)]
+
+
+class TestGiantsThatOverlap:
+    @pytest.fixture
+    def tickets(self, monkeypatch):
+        monkeypatch.setattr(overlaps, "GIANT_SIZE", 10)
+        chance = random.Random(8)
+        giants = [chance.sample(range(start, start + 20), 14) for start in [0, 15, 40] * 5]
+        alone = [[item] for item in range(60) for _ in range(chance.randrange(14))]
+        return giants + alone + [chance.sample(range(70), 3) for _ in range(40)]
+
+    def test_pairs_are_exact(self, spark, tickets):
+        best = sorted(count_sets(tickets, 2).items(), key=lambda pair: (-pair[1], pair[0]))[:40]
+        found = overlaps.top_pairs(holdings_of(spark, tickets), k=40, leaders=3)
+        assert [(row[1:3], row[3]) for row in rows_of(found)] == best
+
+    def test_families_are_exact(self, spark, tmp_path, tickets):
+        support = count_sets(tickets, 1)
+        families = {item: {item} for (item,) in support}
+        for (a, b), shared in count_sets(tickets, 2).items():
+            if shared >= 3 and 5 * shared >= support[(a,)] + support[(b,)] - shared:
+                merged = families[a] | families[b]
+                families.update(dict.fromkeys(merged, merged))
+        expected = sorted((item, min(family), len(family)) for item, family in families.items())
+        assert rows_of(item_families(spark, write_tickets(tmp_path, tickets))) == expected
+
+    @pytest.mark.parametrize("shift", [0, 10_000])
+    def test_no_step_grows_with_the_square_of_their_size(self, spark, tmp_path, shift):
+        giants = [range(number * shift, number * shift + 100_000) for number in range(3)]
+        data_dir, first = write_tickets(tmp_path, [*giants, [70_000, 80_000]]), 2 * shift
+        with shared_folder_at(spark, tmp_path / "shared"):
+            best = rows_of(top_item_pairs(spark, data_dir, k=3).drop("tickets_a", "tickets_b"))
+            families = item_families(spark, data_dir).where("family_size > 1").groupBy("family")
+            assert rows_of(families.count()) == [(first, 100_000 - first)]
+        assert best == [(1, 70_000, 80_000, 4), (2, first, first + 1, 3), (3, first, first + 2, 3)]
+
+        saved = Counter()
+        for path in tmp_path.glob("shared/*/*/part-*"):
+            saved[path.parent.name] += pq.read_metadata(path).num_rows
+        assert max(saved.values()) <= 300_002

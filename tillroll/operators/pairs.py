@@ -64,7 +64,11 @@ def frequent_pairs(
         counted = _count_pairs(_whole_tickets(held.withColumn("sat_out", F.lit(0))))
     else:
         counted = _count_around_long_tickets(holdings, items, long_tickets, block_size)
+    return with_supports(counted, items)
 
+
+def with_supports(counted: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs with as many ``tickets`` as both their ``items`` need, and the items' supports."""
     for side in "ab":
         about = items.select(ITEM, SUPPORT, NEEDED).toDF(f"item_{side}", f"tickets_{side}", NEEDED)
         enough = F.col("tickets") >= F.col(NEEDED)
@@ -112,7 +116,7 @@ def _count_around_long_tickets(
 def _blocks(held: DataFrame, *keys: str) -> DataFrame:
     """The items of each block, with the number of meetings that a partner must reach."""
     member = F.struct(ITEM, SUPPORT, NEEDED, (F.col(NEEDED) - F.col("sat_out")).alias("to_meet"))
-    return held.groupBy(*keys).agg(F.collect_list(member).alias("members"))
+    return held.groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
 def _whole_tickets(held: DataFrame) -> DataFrame:
@@ -125,8 +129,8 @@ def _block_pairs(held: DataFrame, block_size: int) -> DataFrame:
     cuts = held.groupBy(TICKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     placed = look_up(held, cuts, [TICKET]).withColumn("block", F.pmod(F.xxhash64(ITEM), "blocks"))
     blocks = _blocks(placed, TICKET, "block", "blocks")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = blocks.select(TICKET, every_block.alias("block"), F.col("members").alias("left"))
+    onward = F.explode(F.sequence("block", F.col("blocks") - 1))
+    left = blocks.select(TICKET, onward.alias("block"), F.col("members").alias("left"))
     right = blocks.select(TICKET, "block", F.col("members").alias("right"))
     return left.join(right, [TICKET, "block"]).select("left", "right")
 
@@ -134,12 +138,14 @@ def _block_pairs(held: DataFrame, block_size: int) -> DataFrame:
 def _count_pairs(meetings: DataFrame) -> DataFrame:
     """Count how often two items meet, for the pairs that can reach what both need."""
     a, b = F.col("a"), F.col("b")
-    possible = (a[ITEM] < b[ITEM]) & (a[SUPPORT] >= b[NEEDED]) & (b[SUPPORT] >= a[NEEDED])
+    is_own_block = F.col("left")[0][ITEM] == F.col("right")[0][ITEM]
+    first_partner = F.when(is_own_block, F.col("index") + 2).otherwise(1)
+    ends = a[ITEM], b[ITEM]
     return (
-        meetings.select(F.explode("left").alias("a"), "right")
-        .select("a", F.explode("right").alias("b"))
-        .where(possible)
-        .groupBy(a[ITEM].alias("item_a"), b[ITEM].alias("item_b"))
+        meetings.select("*", F.posexplode("left").alias("index", "a"))
+        .select("a", F.explode(F.slice("right", first_partner, F.size("right"))).alias("b"))
+        .where((a[SUPPORT] >= b[NEEDED]) & (b[SUPPORT] >= a[NEEDED]))
+        .groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
         .agg(
             F.count("*").alias("tickets"),
             F.max(F.greatest(a["to_meet"], b["to_meet"])).alias("to_meet"),
@@ -147,53 +153,3 @@ def _count_pairs(meetings: DataFrame) -> DataFrame:
         .where(F.col("tickets") >= F.col("to_meet"))
         .drop("to_meet")
     )
-
-
-def top_pairs(bought: DataFrame, k: int, leaders: int = 256) -> DataFrame:
-    """The ``k`` pairs that share the most tickets, then the smallest items, with their place.
-
-    ``bought`` are :func:`purchases`. No pair is on more tickets than its rarer item has scans. The
-    best pairs among the most scanned items, the ``leaders``, therefore set a bar that most other
-    items cannot reach, and often none.
-    """
-    order = [F.desc("tickets"), *PAIR]
-    scans = materialize(item_support(bought), "scans")
-
-    def best_pairs(items: DataFrame, needed: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-        holdings = ticket_items(bought, items)
-        support = item_support(holdings).withColumn(NEEDED, F.lit(needed))
-        pairs = frequent_pairs(holdings, support, block_size)
-        return materialize(top_rows(pairs, order, k), "top_pairs")
-
-    best = best_pairs(scans.orderBy(F.desc(SUPPORT), ITEM).limit(leaders), 1, leaders)
-    found, weakest = best.agg(F.count("*"), F.min("tickets")).first()
-    bar = weakest if found == k else 1
-    if k <= 0 or scans.where(F.col(SUPPORT) >= bar).count() <= leaders:
-        return best
-
-    bar = max(bar, 2)
-    best = best_pairs(scans.where(F.col(SUPPORT) >= bar), bar)
-    if best.count() == k:
-        return best
-    single = _smallest_pairs(ticket_items(bought), k).join(best, list(PAIR), "left_anti")
-    return top_rows(best.drop(PLACE).unionByName(single), order, k)
-
-
-def _smallest_pairs(holdings: DataFrame, k: int) -> DataFrame:
-    """Pairs, counted as sharing one ticket, among which are the ``k`` with the smallest items.
-
-    Those pair a ticket's i-th smallest item with a later one, and at least i times the number of
-    later items up to that one precede it on the same ticket.
-    """
-    smallest = top_rows(holdings, [ITEM], k + 1, within=[TICKET])
-    baskets = smallest.groupBy(TICKET).agg(F.sort_array(F.collect_list(ITEM)).alias("basket"))
-    partners = F.slice("basket", F.col("index") + 2, F.floor(k / (F.col("index") + 1)).cast("int"))
-    pairs = (
-        baskets.select("basket", F.posexplode("basket").alias("index", "item_a"))
-        .select("item_a", F.explode(partners).alias("item_b"), F.lit(1).alias("tickets"))
-        .distinct()
-    )
-    support = materialize(item_support(holdings), "support")
-    for side in "ab":
-        pairs = pairs.join(support.toDF(f"item_{side}", f"tickets_{side}"), f"item_{side}")
-    return pairs

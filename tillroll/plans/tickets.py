@@ -8,16 +8,8 @@ from tillroll.metrics import STORES
 from tillroll.operators.components import component_roots
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.joins import look_up
-from tillroll.operators.pairs import (
-    NEEDED,
-    PAIR,
-    SUPPORT,
-    frequent_pairs,
-    item_support,
-    purchases,
-    ticket_items,
-    top_pairs,
-)
+from tillroll.operators.overlaps import Overlaps, top_pairs
+from tillroll.operators.pairs import NEEDED, SUPPORT, item_support, purchases, ticket_items
 from tillroll.operators.percentiles import GROUP_ROWS, exact_percentiles
 from tillroll.operators.totals import sum_sales
 from tillroll.sources.tables import read_sales
@@ -69,10 +61,9 @@ def item_families(
     # The tickets that hold either item include those that hold one, which bounds its partners.
     needed = F.greatest(F.lit(min_tickets), F.ceil(F.col(SUPPORT) / one_in))
     items = item_support(holdings).withColumn(NEEDED, needed)
-    either = F.col("tickets_a") + F.col("tickets_b") - F.col("tickets")
-    links = frequent_pairs(holdings, items).where(F.col("tickets") * one_in >= either)
+    links = Overlaps.of(holdings, items).spanning_links(one_in)
 
-    members = component_roots(links.select(*PAIR)).toDF(ITEM, "family")
+    members = component_roots(links).toDF(ITEM, "family")
     sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     named = items.join(members, ITEM, "left").withColumn("family", F.coalesce("family", ITEM))
     return look_up(named, sizes, ["family"], "left").select(
