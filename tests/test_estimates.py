@@ -3,6 +3,7 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
+import shutil
 from collections import Counter
 from decimal import Decimal
 
@@ -109,6 +110,13 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_tasks(spark, large_dir):
     assert rows_of(estimates.sampled_store_totals(spark, large_dir, seed=1)) != sample
 
 
+def test_the_sample_does_not_depend_on_the_name_of_the_file(spark, tmp_path, typical_dir):
+    (tmp_path / "store_sales.parquet").mkdir()
+    shutil.copy(f"{typical_dir}/store_sales.parquet", tmp_path / "store_sales.parquet" / "renamed")
+    samples = [estimates.sampled_store_totals(spark, each) for each in (typical_dir, str(tmp_path))]
+    assert rows_of(samples[0]) == rows_of(samples[1])
+
+
 def test_copies_of_a_sale_are_drawn_independently(spark, tmp_path):
     data_dir = write_tables(tmp_path, store_sales=[sale(store=1, paid=2)] * 10_000)
     ((_, drawn, estimate),) = rows_of(estimates.sampled_store_totals(spark, data_dir))

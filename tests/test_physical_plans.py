@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import executed_plan, session_settings
+from tests.helpers import executed_plan, rows_into, session_settings
 from tillroll import REPORTING_RANGE, STORES
-from tillroll.operators.joins import look_up, prefilter
+from tillroll.operators.joins import FILTER_WORDS, look_up, prefilter
+from tillroll.operators.ranking import top_totals
 from tillroll.operators.totals import sum_lines
-from tillroll.plans import item_rankings, lines, totals
+from tillroll.plans import item_rankings, lines, plausibility, totals
 from tillroll.sources.saved_table import SavedTable
+from tillroll.sources.tables import read_sales
 from tillroll.sources.text import read_lines
 
 # No broadcasts, and thresholds so low that test data counts as skewed.
@@ -56,6 +58,20 @@ def test_a_top_k_needs_no_global_sort(spark, small_dir):
     assert "rangepartitioning" not in plan and "SinglePartition" not in plan
 
 
+def test_a_collapsing_top_k_sorts_only_the_rows_that_reach_it(spark):
+    distinct = spark.range(50_000, numPartitions=8).withColumn("total", F.col("id") * 3)
+    assert max(rows_into("Sort", top_totals(distinct, "id", 10))) == 10
+
+    all_tied = top_totals(distinct.withColumn("total", F.col("id") % 1), "id", 10)
+    assert max(rows_into("Exchange", all_tied)) == 8
+    assert all_tied.collect() == [(1, 9999, 0)]
+
+
+def test_the_shuffle_for_voids_follows_the_refunds(spark, large_dir):
+    refunds = read_sales(spark, large_dir).where("ss_net_paid < 0").count()
+    assert max(rows_into("Exchange", plausibility.store_refunds(spark, large_dir))) < 2 * refunds
+
+
 def test_a_top_k_per_group_is_cut_before_the_shuffle(spark, small_dir):
     plan = executed_plan(item_rankings.top_items_per_store(spark, small_dir))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
@@ -73,13 +89,14 @@ def test_a_lookup_is_broadcast_when_small_and_splits_hot_keys_when_not(spark, sk
         assert "skew=true" in executed_plan(look_up(skewed, counts, ["key"], "left"))
 
 
-def test_a_batch_filters_stored_rows_only_while_it_is_small(spark, skewed, monkeypatch):
-    batch = spark.range(10, 31).toDF("key")
+@pytest.mark.parametrize("words", [FILTER_WORDS, 64])
+def test_a_prefilter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch, words):
+    monkeypatch.setattr("tillroll.operators.joins.FILTER_WORDS", words)
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 50)
     with session_settings(spark, AS_IF_LARGE):
-        matching = prefilter(skewed, batch, ["key"])
-        assert "hashpartitioning" not in executed_plan(matching) and matching.count() == 3
-    monkeypatch.setattr("tillroll.operators.joins.MOST_BROADCAST_KEYS", 20)
-    assert prefilter(skewed, batch, ["key"]) is skewed
+        passed = prefilter(rows, wanted, ["id"])
+        assert "hashpartitioning(id" not in executed_plan(passed)
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 1_200
 
 
 def test_reading_a_saved_table_splits_hot_keys(spark, tmp_path, skewed):

@@ -40,6 +40,10 @@ def top_totals(
         return top_rows(totals, best_first(key), k, within)
     if ties != "collapse":
         raise ValueError(f"ties must be 'collapse' or 'keep', got {ties!r}")
+    if not within and k <= LARGEST_HEAP:
+        # Picking winners sorts, so it is left to the rows that reach one of these k totals.
+        levels = totals.select(TOTAL).distinct().orderBy(F.desc(TOTAL)).limit(max(k, 0))
+        totals = totals.join(F.broadcast(levels), TOTAL, "left_semi")
     winners = totals.groupBy(*within, TOTAL).agg(tie_winner(key).alias(key))
     return top_rows(winners.select(*within, key, TOTAL), [F.desc(TOTAL)], k, within)
 

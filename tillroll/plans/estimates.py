@@ -16,6 +16,7 @@ from tillroll.columns import (
     QUANTITY,
     SALE_ROWS,
     STORE,
+    TICKET,
 )
 from tillroll.functions.dates import PERIOD_CUTS, period_of
 from tillroll.operators.filters import require
@@ -93,12 +94,12 @@ def sampled_store_totals(
 ) -> DataFrame:
     """A preview of the store totals from a repeatable random tenth of the sales.
 
-    A row is drawn by a hash of its position in its file. ``DataFrame.sample`` would draw other
-    rows on a cluster of another size, and a hash of the values alone would take or leave all
-    copies of a sale together.
+    A row is drawn by a hash of its values and its position in its file, whatever that is called.
+    ``DataFrame.sample`` would draw other rows on a cluster of another size, and a hash of the
+    values alone would take or leave all copies of a sale together.
     """
-    position = [f"_metadata.{name}" for name in ("file_name", "file_size", "row_index")]
-    lot = F.pmod(F.xxhash64(F.lit(seed), *position, STORE, NET_PAID), F.lit(one_in))
+    drawn_by = ["_metadata.row_index", TICKET, STORE, NET_PAID]
+    lot = F.pmod(F.xxhash64(F.lit(seed), *drawn_by), F.lit(one_in))
     estimate = (F.sum(NET_PAID) * one_in).cast(MONEY_TYPE)
     return (
         require(read_sales(spark, data_dir).where(lot == 0), STORE, NET_PAID)

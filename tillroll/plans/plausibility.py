@@ -16,10 +16,10 @@ from tillroll.columns import (
 )
 from tillroll.functions.dates import REPORTING_RANGE, DateRange, day_number
 from tillroll.functions.identity import FINGERPRINT, fingerprint
-from tillroll.functions.money import money_sum, money_sum_or_zero, quotient
+from tillroll.functions.money import money_sum, money_sum_or_zero, or_zero, quotient
 from tillroll.metrics import STORES
-from tillroll.operators.filters import in_range, is_complete, require
-from tillroll.operators.joins import look_up
+from tillroll.operators.filters import in_range, require
+from tillroll.operators.joins import look_up, prefilter
 from tillroll.operators.percentiles import GROUP_ROWS, exact_percentiles
 from tillroll.operators.totals import sum_sales
 from tillroll.sources.tables import read_sales
@@ -86,25 +86,25 @@ def store_refunds(
     """What each store sold and gave back, which shows why some totals are not above zero.
 
     ``voided`` is the part of the refunds that each cancel a sale of the same amount, item and
-    ticket.
+    ticket. Only the refunds, and the sales that might match one, are shuffled to find it.
     """
     paid = F.col(NET_PAID)
-    voided = F.when(is_complete(*SALE_KEY), F.least("sold", "refunded"))
-    return (
-        in_range(require(read_sales(spark, data_dir), *STORES.fields), dates)
-        .groupBy(STORE, *SALE_KEY, F.abs(paid))
-        .agg(
-            money_sum_or_zero(F.when(paid > 0, paid)).alias("sold"),
-            money_sum_or_zero(F.when(paid < 0, -paid)).alias("refunded"),
-        )
+    sold = money_sum_or_zero(F.when(paid > 0, paid)).alias("sold")
+    refunded = money_sum_or_zero(F.when(paid < 0, -paid)).alias("refunded")
+    counted = in_range(require(read_sales(spark, data_dir), *STORES.fields), dates)
+
+    same_sale = [STORE, *SALE_KEY, "amount"]
+    named = require(counted, *SALE_KEY).withColumn("amount", F.abs(paid))
+    voids = (
+        prefilter(named, named.where(paid < 0), same_sale)
+        .groupBy(*same_sale)
+        .agg(sold, refunded)
         .groupBy(STORE)
-        .agg(
-            money_sum("sold").alias("sold"),
-            money_sum("refunded").alias("refunded"),
-            money_sum_or_zero(voided).alias("voided"),
-        )
-        .withColumn("refund_rate", quotient(F.col("refunded"), F.col("sold")))
+        .agg(money_sum(F.least("sold", "refunded")).alias("voided"))
     )
+    rate = quotient(F.col("refunded"), F.col("sold"))
+    stores = counted.groupBy(STORE).agg(sold, refunded).join(voids, STORE, "left")
+    return stores.withColumns({"voided": or_zero("voided"), "refund_rate": rate})
 
 
 def arrival_delays(spark: SparkSession, data_dir: str, *, grace_days: int = 2) -> DataFrame:
