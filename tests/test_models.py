@@ -198,7 +198,7 @@ class TestRecommendations:
     def test_the_hit_rate_counts_suggestions_that_sell_later(self, spark, typical_dir):
         statement = """
             SELECT ss_sold_date_sk >= 2451851, ss_store_sk, ss_item_sk, bool_or(ss_quantity > 0)
-            FROM store_sales
+            FROM franchise_sales
             WHERE ss_sold_date_sk IS NOT NULL AND ss_store_sk IS NOT NULL AND ss_item_sk IS NOT NULL
             GROUP BY ALL"""
         booked, sellers, sold_later = defaultdict(set), Counter(), set()
@@ -218,4 +218,4 @@ class TestRecommendations:
 
         yardstick, by_peers = rows_of(recommendation_hit_rate(spark, typical_dir))
         assert yardstick == (1, len(suggested), hits, hits / len(suggested))
-        assert by_peers[:2] == (6, len(suggested)) and by_peers[2] >= 0.9 * hits
+        assert by_peers[:2] == (6, len(suggested)) and by_peers[2] >= 1.2 * hits

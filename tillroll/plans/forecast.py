@@ -8,6 +8,9 @@ A forecast is the chain's expected takings on the day times the store's share of
   by how the store did in this season a year ago, as far as there were enough sales to tell, and it
   fades if the store has been silent for unusually long.
 
+Only the last ``history_days`` shape a forecast: two years by default, and at least one. Older sales
+merely show that a store exists.
+
 Days are counted relative to the first forecast day, so the history has negative ``offset``.
 """
 
@@ -33,6 +36,7 @@ HIGH_SEASON_START = DateRange(2451851, 2451878)
 
 # 52 weeks, so that a day and its counterpart a year ago are the same weekday.
 YEAR = 364
+HISTORY_DAYS = 2 * YEAR
 BASELINE_DAYS = 28
 SEASON_DAYS = 56
 GROWTH_DAYS = 168
@@ -43,23 +47,32 @@ CLOSURE_ODDS = 0.01
 
 
 def forecast_store_revenue(
-    spark: SparkSession, data_dir: str, *, dates: DateRange = HIGH_SEASON_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dates: DateRange = HIGH_SEASON_START,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Each store's daily net paid, forecast from earlier sales, beside the actual and a baseline.
 
     The baseline is the store's mean over the four weeks before. The errors of both are logged.
     """
-    forecasts = materialize(forecast_stores(read_sales(spark, data_dir), dates), "forecast")
+    forecasts = forecast_stores(read_sales(spark, data_dir), dates, history_days)
+    forecasts = materialize(forecasts, "forecast")
     for errors in forecast_errors(forecasts).collect():
         log.info("error on the held-out days: %s", errors.asDict())
     return forecasts
 
 
 def forecast_accuracy(
-    spark: SparkSession, data_dir: str, *, dates: DateRange = HIGH_SEASON_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dates: DateRange = HIGH_SEASON_START,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """The errors of the store forecast and of its baseline on days that neither has seen."""
-    return forecast_errors(forecast_stores(read_sales(spark, data_dir), dates))
+    return forecast_errors(forecast_stores(read_sales(spark, data_dir), dates, history_days))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -74,13 +87,17 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_stores(sales: DataFrame, dates: DateRange) -> DataFrame:
+def forecast_stores(
+    sales: DataFrame, dates: DateRange, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """``actual``, ``baseline`` and ``forecast`` on ``dates`` for each store with earlier sales."""
     horizon = len(dates.days)
     if not 0 < horizon <= YEAR:
         raise ValueError(f"a forecast covers 1 to {YEAR} days, got {horizon}")
-    # Sales of more than two years ago only show that a store exists, so they share one day.
-    offset = F.greatest(DATE, F.lit(dates.start - 2 * YEAR - 1)) - dates.start
+    if history_days < YEAR:
+        raise ValueError(f"a forecast looks back at least {YEAR} days, got {history_days}")
+    # All older sales share one day.
+    offset = F.greatest(DATE, F.lit(dates.start - history_days - 1)) - dates.start
     store_days = materialize(
         require(sales, *STORES.fields)
         .where(F.col(DATE) <= dates.end)
@@ -89,7 +106,7 @@ def forecast_stores(sales: DataFrame, dates: DateRange) -> DataFrame:
         "store_days",
     )
     history = store_days.where(F.col("offset") < 0)
-    chain = _chain_history(history)
+    chain = _chain_history(history, history_days)
 
     expected = F.posexplode(F.lit(_forecast_chain(chain, horizon))).alias("offset", "chain_total")
     days = _store_shares(history, chain).select("*", expected)
@@ -102,11 +119,11 @@ def forecast_stores(sales: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def _chain_history(history: DataFrame) -> list[float]:
-    """The chain's takings on each day of the last two years, to be indexed by offset."""
-    recent = history.where(F.col("offset") >= -2 * YEAR)
+def _chain_history(history: DataFrame, days: int) -> list[float]:
+    """The chain's takings on each of the last ``days``, to be indexed by offset."""
+    recent = history.where(F.col("offset") >= -days)
     totals = dict(recent.groupBy("offset").agg(F.sum(TOTAL)).collect())
-    return [max(float(totals.get(offset, 0)), 0.0) for offset in range(-2 * YEAR, 0)]
+    return [max(float(totals.get(offset, 0)), 0.0) for offset in range(-days, 0)]
 
 
 def _forecast_chain(chain: list[float], horizon: int) -> list[float]:
@@ -140,13 +157,13 @@ def _store_shares(history: DataFrame, chain: list[float]) -> DataFrame:
         summed(TOTAL, -YEAR, YEAR).alias("year_total"),
         summed(SALE_ROWS, -YEAR, YEAR).alias("year_rows"),
         summed(TOTAL, -YEAR, SEASON_DAYS).alias("season_total"),
-        F.min(F.when(offset >= -2 * YEAR, offset)).alias("first"),
+        F.min(F.when(offset >= -len(chain), offset)).alias("first"),
         F.max(offset).alias("last"),
-        F.count_if(offset >= -2 * YEAR).alias("trading_days"),
+        F.count_if(offset >= -len(chain)).alias("trading_days"),
     )
 
     span = F.col("last") - F.col("first")
-    usual_gap = F.coalesce(F.try_divide(span, F.col("trading_days") - 1), F.lit(2 * YEAR))
+    usual_gap = F.coalesce(F.try_divide(span, F.col("trading_days") - 1), F.lit(len(chain)))
     # A store has probably been open for one usual gap when it makes its first sale.
     days_not_open = F.greatest(F.ceil(F.col("first") + 1 - usual_gap) + YEAR, F.lit(0)).cast("int")
     chain_so_far = list(accumulate(chain[-YEAR:], initial=0.0))

@@ -17,7 +17,7 @@ from tillroll.operators.clustering import CLUSTER, with_clusters
 from tillroll.operators.filters import require
 from tillroll.operators.ranking import top_rows, with_place
 from tillroll.session import side_by_side
-from tillroll.sources.tables import read_sales
+from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import materialize
 
 # A store's item mix is hashed into this many numbers, whatever the size of the catalogue.
@@ -29,10 +29,13 @@ _RUN_LENGTH = 4096
 
 
 def recommend_items_for_stores(
-    spark: SparkSession, data_dir: str, *, k: int = 10, groups: int = 6
+    spark: SparkSession, data_dir: str, *, k: int = 10, groups: int = 6, franchise: bool = False
 ) -> DataFrame:
-    """Ten items for each store that it has never booked, by how widely its peers sell them."""
-    return recommend_items(read_sales(spark, data_dir), k, groups)
+    """Ten items for each store that it has never booked, by how widely its peers sell them.
+
+    With ``franchise`` these are the franchise stores, which choose their own assortments.
+    """
+    return recommend_items(_read(spark, data_dir, franchise), k, groups)
 
 
 def recommendation_hit_rate(
@@ -42,12 +45,14 @@ def recommendation_hit_rate(
     k: int = 10,
     groups: int = 6,
     first_held_out_day: int = PERIOD_CUTS[-1],
+    franchise: bool = True,
 ) -> DataFrame:
     """How many suggestions made from earlier sales the stores went on to sell by themselves.
 
     The yardstick, with ``peer_groups`` 1, suggests whatever most stores of the whole chain sell.
+    It is measured on the franchise by default, as peers can only help where assortments differ.
     """
-    sales = read_sales(spark, data_dir)
+    sales = _read(spark, data_dir, franchise)
     held_out = F.col(DATE) >= first_held_out_day
 
     def suggested(peer_groups: int) -> DataFrame:
@@ -89,6 +94,10 @@ def recommend_items(sales: DataFrame, k: int, groups: int) -> DataFrame:
     )
 
 
+def _read(spark: SparkSession, data_dir: str, franchise: bool) -> DataFrame:
+    return read_table(spark, data_dir, "franchise_sales" if franchise else "store_sales")
+
+
 def _peer_groups(booked: DataFrame, groups: int) -> DataFrame:
     """Each store's number of booked ``items`` and its cluster by item mix.
 
