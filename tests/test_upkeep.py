@@ -17,9 +17,13 @@ from tests.helpers import (
     write_tables,
 )
 from tillroll import DateRange
+from tillroll.plans.compaction import compact_sales_table
 from tillroll.plans.corrections import CorrectedSales, merge_sales_changes, restate_store_totals
 from tillroll.plans.refresh import ItemTotals, backfill_late_sales, incremental_item_totals
+from tillroll.plans.rollup import rank_from_daily_totals
 from tillroll.plans.uploads import UploadedSales, load_sales_uploads
+from tillroll.plans.versions import sales_version_history
+from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import read_sales, read_table
 
@@ -74,7 +78,7 @@ class TestCorrections:
     def test_logs_may_come_in_any_order_and_again(self, spark, tmp_path, odd_dir):
         changes = read_table(spark, odd_dir, "store_sales_changes")
         stored = CorrectedSales(spark, str(tmp_path))
-        stored.create(read_sales(spark, odd_dir))
+        stored.add(read_sales(spark, odd_dir), "all")
         for part in ("change_id % 2 = 0", "change_id % 2 = 1", "true"):
             stored.merge(changes.where(part))
         assert_matches_sql(stored.sales.read(), merge_sales_changes, odd_dir)
@@ -134,7 +138,7 @@ class TestRefresh:
             incremental_item_totals(spark, odd_dir, output=str(tmp_path))
         totals = incremental_item_totals(spark, odd_dir, output=str(tmp_path))
         assert_matches_sql(totals, incremental_item_totals, odd_dir)
-        applied = [path.name[-7:] for path in sorted((tmp_path / "_commits").glob("0*"))]
+        applied = [path.name[-7:] for path in sorted((tmp_path / "_commits").glob("0*/0*"))]
         assert applied == ["1999-Q4", "2000-Q1", "2000-Q4", "2001-Q1"]
 
     def test_item_totals_catch_up_on_a_quarter_that_has_grown(self, spark, tmp_path):
@@ -163,3 +167,81 @@ class TestRefresh:
         add_rows(tmp_path, "store_sales", [sale(date=2, with_tax=4, received_at=late)])
         days = rows_of(backfill_late_sales(spark, data_dir, output=str(output)))
         assert days[1] == (2, 5, 9, 2, "restated")
+
+    def test_a_backfill_adds_early_rows_that_land_after_publication(self, spark, tmp_path):
+        add_rows(tmp_path, "store_sales", [sale(date=1, with_tax=5)])
+        data_dir, output = str(tmp_path), str(tmp_path / "days")
+        backfill_late_sales(spark, data_dir, output=output)
+        add_rows(tmp_path, "store_sales", [sale(date=1, with_tax=7)])
+        with pytest.raises(ValueError, match="other settings"):
+            backfill_late_sales(spark, data_dir, published_at=datetime(1999, 1, 1), output=output)
+        for _ in range(2):
+            days = backfill_late_sales(spark, data_dir, output=output)
+            assert rows_of(days) == [(1, 5, 12, 1, "restated")]
+
+
+class TestNewFiles:
+    """Files land with times equal to, before and after those already counted."""
+
+    @staticmethod
+    def land(folder, ticket):
+        sold = {"ticket": ticket, "date": 2451500, "store": 1, "quantity": 1, "paid": 10}
+        times = [datetime(2000, 2, 1), datetime(2000 - ticket, 2, 1), datetime(2000 + ticket, 2, 1)]
+        rows = [sale(**sold, item=item, received_at=time) for item, time in enumerate(times)]
+        add_rows(folder, "store_sales", rows)
+        add_rows(folder, "store_sales_changes", [change(ticket, "D", ticket=ticket + 1, item=0)])
+
+    @pytest.mark.parametrize(
+        ("query", "step"),
+        [
+            (incremental_item_totals, "*/loads/_commits/*"),
+            (incremental_item_totals, "*_load-1_1998-Q1"),
+            (incremental_item_totals, "*_load-1_2000-Q1"),
+            (incremental_item_totals, "*_load-1_2002-Q1"),
+            (restate_store_totals, "*/uncorrected/_commits/*"),
+            (restate_store_totals, "*/restated/_commits/*"),
+            (merge_sales_changes, "*/applied/_commits/*"),
+            (sales_version_history, "*upsert*"),
+            (compact_sales_table, "*/listing/_commits/*replace*"),
+        ],
+    )
+    def test_a_rerun_after_a_stop_equals_a_fresh_run(
+        self, spark, tmp_path, stop_before_commit, query, step
+    ):
+        data_dir, output = write_tables(tmp_path), str(tmp_path / "output")
+        self.land(tmp_path, 1)
+        query(spark, data_dir, output=output)
+        self.land(tmp_path, 2)
+        stop_before_commit(step)
+        with pytest.raises(InterruptedError):
+            query(spark, data_dir, output=output)
+        self.land(tmp_path, 3)
+        assert_matches_sql(query(spark, data_dir, output=output), query, data_dir)
+
+    def test_a_load_opens_only_its_own_files_and_changed_ones_are_refused(self, spark, tmp_path):
+        folder, opened = tmp_path / "odd name%", []
+
+        def take_in():
+            def note(rows, load):
+                opened.append((load, len(rows.inputFiles()), rows.count()))
+
+            return apply_new_files(spark, str(folder), "store_sales", str(tmp_path / "out"), note)
+
+        self.land(folder, 1)
+        first = folder / "store_sales.parquet" / "part-000.parquet"
+        first = first.rename(first.with_name("a[1] {b}*.parquet"))
+        assert take_in().count() == 3
+        self.land(folder, 2)
+        assert [take_in().count(), take_in().count()] == [6, 6]
+        assert opened == [("load-0", 1, 3), ("load-1", 1, 3)]
+        # A deliberately damaged file.
+        first.write_bytes(b"PAR1")
+        with pytest.raises(ValueError, match="has changed"):
+            take_in()
+
+    def test_daily_totals_take_in_a_grown_export(self, spark, tmp_path):
+        line = {"line": sales_line(date=2451500, item=7, quantity=2)}
+        for total in (2, 4):
+            add_rows(tmp_path, "store_sales_text", [line])
+            ranking = rank_from_daily_totals(spark, str(tmp_path), output=str(tmp_path / "days"))
+            assert rows_of(ranking) == [(1, "7", total)]

@@ -1,4 +1,4 @@
-"""Running sums over a table or group too large for the one task that a window would give it."""
+"""Running sums and maxima over a table or group too large for a window's one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -28,9 +28,7 @@ def with_running_sums(
     ``order`` must leave no ties, and neither ``within`` nor the summed values may be null.
     """
     terms = {**sums, **(group_sums or {})}
-    ranged = rows.repartitionByRange(*within, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
-    piece = [*within, _SLICE]
+    sliced, piece = _slices(rows, order, within), [*within, _SLICE]
 
     def reach(name: str, window: WindowSpec) -> WindowSpec:
         last = Window.currentRow if name in sums else Window.unboundedFollowing
@@ -56,3 +54,39 @@ def with_running_sums(
     ]
     # Only the first and last group of a slice can be spread: at most two rows per slice.
     return sliced.join(F.broadcast(carried), piece, "left").select(*rows.columns, *summed)
+
+
+def with_earlier_maxima(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+    within: Sequence[str],
+) -> DataFrame:
+    """Add the greatest of each of ``values`` among a group's rows before this one; null if none.
+
+    Large groups are spread as by :func:`with_running_sums`. ``within`` may not be null.
+    """
+    sliced, piece = _slices(rows, order, within), [*within, _SLICE]
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = before.partitionBy(*within).orderBy(_SLICE)
+    elsewhere = {f"_carried_{name}": F.max(name).over(earlier_slices) for name in values}
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(*[F.max(value).alias(name) for name, value in values.items()])
+        .withColumns({**elsewhere, "_continues": F.count("*").over(earlier_slices) > 0})
+        .where("_continues")
+        .select(*piece, *elsewhere)
+    )
+
+    earlier_rows = before.partitionBy(*piece).orderBy(*order)
+    maxima = [
+        F.greatest(f"_carried_{name}", F.max(value).over(earlier_rows)).alias(name)
+        for name, value in values.items()
+    ]
+    # Only a slice's first group can continue from another slice: at most one row per slice.
+    return sliced.join(F.broadcast(carried), piece, "left").select(*rows.columns, *maxima)
+
+
+def _slices(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*within, *order)
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
