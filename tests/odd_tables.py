@@ -28,7 +28,7 @@ NOISE = ["", "   ", "|||", "|" * 30, "# till restarted", "2451500|1|11", '"|\\|N
 
 
 def build(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all six tables."""
+    """The rows of all tables."""
     chance = random.Random(seed)
     sales = _sales(chance)
     return {
@@ -43,6 +43,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "store_sales_uploads": _uploads(chance, sales),
         "store_sales_changes": _changes(chance),
+        "franchise_sales": sales,
     }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,19 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` in ``plans`` and ``streaming``, by name."""
+    """The queries of all modules in ``plans`` and ``streaming``, by name."""
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in iter_modules(package.__path__)
     ]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

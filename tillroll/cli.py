@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from tillroll.catalog import find_queries
+from tillroll.catalog import Query, find_queries, queries_of
 from tillroll.functions.dates import PERIOD_CUTS, DateRange
 from tillroll.jobs import FloorSpaceJob, TotalsJob, floor_space_schema, read_totals, totals_schema
 from tillroll.metrics import DAYS, ITEMS, RANKED_METRICS, STORES, Metric
@@ -38,7 +39,18 @@ _ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    arguments = _parser().parse_args(argv)
+    return _execute(_parser().parse_args(argv))
+
+
+def run_query_command(program: str, module: ModuleType, argv: Sequence[str] | None = None) -> int:
+    """The command ``query`` as a program of its own, for the queries of another ``module``."""
+    parser = argparse.ArgumentParser(prog=program, description=module.__doc__)
+    parser.set_defaults(command="query", run=_query)
+    _add_queries(parser, queries_of(module))
+    return _execute(parser.parse_args(argv))
+
+
+def _execute(arguments: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     if arguments.command == "list":
@@ -80,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     rerank = command("rerank", "rank saved totals with a new k", "k totals output", run=_rerank)
     command("report", "write all four rankings", "k start end data_dir output", run=_report)
     watch = command("watch", "keep store totals current as files land", "sales output", run=_watch)
-    _add_queries(command("query", "run a query over the tables", "", run=_query))
+    _add_queries(command("query", "run a query over the tables", "", run=_query), find_queries())
     command("list", "list the queries", "")
 
     for sub in (stores, items, days, floor_space):
@@ -114,11 +126,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_queries(parser: argparse.ArgumentParser) -> None:
-    names = parser.add_subparsers(required=True, metavar="name", help="a query; see 'list'")
-    for name, query in find_queries().items():
+def _add_queries(parser: argparse.ArgumentParser, queries: Mapping[str, Query]) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, query in queries.items():
         sub = names.add_parser(
             name,
+            help=query.__doc__.splitlines()[0].replace("%", "%%"),
             description=inspect.getdoc(query),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
