@@ -1,7 +1,6 @@
 """The pipeline's stages one by one and together, and every query on empty tables."""
 
 import hashlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,15 +8,11 @@ import pytest
 import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.samples import edited, odd_rows, prose, with_clashing_columns, write_corpus
+from tillroll.catalog import queries_of
+from tillroll.cli import run_query_command
 from tillroll.llm import queries
 from tillroll.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if inspect.getfullargspec(function).args == ["spark", "data_dir"]
-]
-
 
 def side_by_side(work, inputs):
     with ThreadPoolExecutor() as pool:
@@ -62,6 +57,13 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
 def test_every_query_takes_empty_tables_and_rows_of_nulls(spark, tmp_path, filled):
     rows = {"documents": [{"doc_id": 1}], "pages": [{}], "benchmark": [{}], "labels": [{}]}
     folder = write_corpus(tmp_path, **(rows if filled else {}))
-    everything = [*QUERIES, corpus_pipeline.run]
+    everything = [*queries_of(queries).values(), corpus_pipeline.run]
     counts = side_by_side(lambda query: len(query(spark, folder).collect()), everything)
     assert counts == [int(filled)] * 10 + [0]
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "one two three"}])
+    arguments = ["token_counts", folder, str(tmp_path / "result"), "--limit", "2"]
+    assert run_query_command("corpus", queries, arguments) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, 13, 3, True)]
