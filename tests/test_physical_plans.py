@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import executed_plan, rows_into, session_settings
 from tillroll import REPORTING_RANGE, STORES
-from tillroll.operators.joins import FILTER_WORDS, look_up, prefilter
+from tillroll.operators.joins import FILTER_WORDS, exclude, look_up, prefilter
 from tillroll.operators.ranking import top_totals
 from tillroll.operators.totals import sum_lines
 from tillroll.plans import item_rankings, lines, plausibility, totals
@@ -99,6 +99,15 @@ def test_a_prefilter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch, wo
     assert wanted.exceptAll(passed).isEmpty() and passed.count() < 1_200
 
 
+def test_excluding_rows_shuffles_few_others_whatever_the_type_of_the_key(spark):
+    rows = spark.range(20_000).selectExpr("nullif(int(id), 7) AS id")
+    unwanted = spark.range(50).selectExpr("nullif(id, 7) AS id")
+    with session_settings(spark, AS_IF_LARGE):
+        kept = exclude(rows, unwanted, "id")
+        assert max(rows_into("Exchange", kept)) == 50
+    assert kept.agg(F.count("*"), F.min("id")).first() == (19_950, 50)
+
+
 def test_reading_a_saved_table_splits_hot_keys(spark, tmp_path, skewed):
     table = SavedTable(spark, str(tmp_path), dict(skewed.dtypes), key=["key"])
     table.replace(skewed)

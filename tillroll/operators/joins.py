@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import materialize
 
-# A Bloom filter has at most this many rows of 64 bits, which make a hash table of about 100 MB.
-# It passes 0.01% of the other rows for a million keys, 1% for 10 million and 15% for 30 million.
-FILTER_WORDS = 1 << 21
+# A Bloom filter has at most this many rows of 64 bits, which make a hash table of about 50 MB.
+# It passes 0.02% of the other rows for a million keys, 1% for 5 million and 25% for 20 million.
+FILTER_WORDS = 1 << 20
 
 
 def look_up(
@@ -30,9 +30,26 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """The ``rows`` with the ``keys`` of a ``wanted`` row, and a few others, without shuffling them.
 
     This comes before an exact join, so that what is shuffled follows ``wanted`` and not ``rows``.
+    """
+    return sieve(rows, wanted, keys)[0]
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` isn't ``unwanted``, with null equal to null. Few are shuffled."""
+    unwanted = materialize(unwanted.select(key).distinct(), "unwanted")
+    suspects, cleared = sieve(rows, unwanted, [key])
+    same_key = F.col(f"rows.{key}").eqNullSafe(F.col(f"unwanted.{key}"))
+    return cleared.union(suspects.alias("rows").join(unwanted.alias("unwanted"), same_key, "anti"))
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have the ``keys`` of a ``wanted`` row, and those that surely don't.
+
     It is a blocked Bloom filter: a key sets four bits of one word. Only words with a bit set are
     broadcast, so the filter is small for few keys and never exceeds ``FILTER_WORDS`` rows.
     """
+    # A number's hash depends on its type.
+    wanted = wanted.select(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftrightunsigned(hashed, 24), F.lit(FILTER_WORDS))
     places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18)]
@@ -41,4 +58,4 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))

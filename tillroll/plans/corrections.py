@@ -15,7 +15,7 @@ from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.files import child
 from tillroll.sources.saved_table import SavedTable
 from tillroll.sources.schemas import RANKED_SALE
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_files, read_table
 from tillroll.sources.workspace import materialize, new_folder
 
 APPLIED_CHANGE = dict.fromkeys((*SALE_KEY, CHANGE_ID), "bigint")
@@ -104,7 +104,7 @@ def restate_store_totals(
         uncorrected.upsert(add_to_saved(totals, uncorrected.read(), [STORE], [TOTAL]), batch=load)
 
     taken_in = apply_new_files(spark, data_dir, "store_sales", folder, add)
-    sales = in_range(require(taken_in, *STORES.fields), dates)
+    sales = in_range(require(read_files(spark, "store_sales", taken_in), *STORES.fields), dates)
     changes = read_table(spark, data_dir, "store_sales_changes")
     merged = uncorrected.read().join(store_adjustments(sales, changes, dates), STORE, "full")
     before, adjustment = or_zero(TOTAL), or_zero("adjustment")

@@ -5,7 +5,7 @@ them, so a load that was stopped is offered again with the same files and under
 a saved table then recognises.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.files import child, create_empty_file, exists
 from tillroll.sources.saved_table import SavedTable
-from tillroll.sources.schemas import TABLES, ddl
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import read_files, table_path
 
 _LEDGER = {"file": "string", "bytes": "bigint", "load": "int"}
 
@@ -25,10 +24,10 @@ def apply_new_files(
     table: str,
     output: str,
     apply: Callable[[DataFrame, str], None],
-) -> DataFrame:
+) -> list[str]:
     """Call ``apply`` with the rows and the name of each load that ``output`` hasn't finished.
 
-    Returns all rows of exactly the files that are now applied. If such a file has changed its size
+    Returns the paths of exactly the files that are now applied. If such a file has changed its size
     or is gone, the saved results no longer describe the table, and the call fails.
     """
     ledger = SavedTable(spark, child(output, "loads"), _LEDGER)
@@ -39,13 +38,11 @@ def apply_new_files(
         name, _ = min(changed)
         raise ValueError(f"{table}.parquet{name} has changed since it went into {output}")
 
-    def read(files: Iterable[tuple[str, int]]) -> DataFrame:
-        return spark.read.schema(ddl(TABLES[table])).parquet(*[paths[file] for file in files])
-
     def finish(load: int) -> None:
         marker = child(ledger.path, "_finished", str(load))
         if not exists(spark, marker):
-            apply(read(file for file, number in loads.items() if number == load), f"load-{load}")
+            own = [paths[file] for file, number in loads.items() if number == load]
+            apply(read_files(spark, table, own), f"load-{load}")
             create_empty_file(spark, marker)
 
     last = max(loads.values(), default=-1)
@@ -56,7 +53,7 @@ def apply_new_files(
         ledger.append(spark.createDataFrame(entries).coalesce(1))
         loads |= dict.fromkeys(new, last + 1)
         finish(last + 1)
-    return read(loads)
+    return list(paths.values())
 
 
 def _list_files(spark: SparkSession, data_dir: str, table: str) -> dict[tuple[str, int], str]:

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder. Each is a file or a folder named ``<table>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import child
@@ -13,7 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves Spark a job to infer it."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return read_files(spark, name, [table_path(data_dir, name)])
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some files or folders of the table ``name``; no rows for none."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(*paths)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
