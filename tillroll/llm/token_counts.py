@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import text_or_empty
 from tillroll.llm.tasks import map_texts
 from tillroll.llm.tokenizing import LibraryTokenizer, count_ids
-from tillroll.operators.joins import look_up, prefilter
+from tillroll.operators.joins import look_up, prefilter, sieve
 from tillroll.sources.files import exists
 from tillroll.sources.workspace import materialize
 
@@ -33,11 +33,9 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, cache: str) -> Da
     sizes = keyed.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), *_KEY)
     sizes = materialize(sizes, "digests")
 
-    misses = sizes.select(*_KEY).distinct()
-    if exists(spark, cache):
-        misses = misses.join(read_cache(spark, cache, tokenizer), _KEY, "left_anti")
+    known = read_cache(spark, cache, tokenizer) if exists(spark, cache) else None
     counts = map_texts(
-        _texts_of(materialize(misses, "misses"), keyed),
+        _distinct_misses(keyed, sizes, known),
         lambda texts: {"n_tokens": count_ids(tokenizer.encode(texts))},
         "n_tokens bigint",
         carry=_KEY,
@@ -54,8 +52,20 @@ def read_cache(spark: SparkSession, cache: str, tokenizer: LibraryTokenizer) ->
     return entries.where(F.col("tokenizer_digest") == tokenizer.digest)
 
 
-def _texts_of(misses: DataFrame, keyed: DataFrame) -> DataFrame:
-    """One text per miss. Hits are dropped and copies merge before the shuffle."""
-    likely = prefilter(keyed, misses, ["content_digest"])
-    texts = likely.groupBy("content_digest").agg(F.first("text").alias("text"))
-    return texts.join(misses, "content_digest")
+def _distinct_misses(keyed: DataFrame, digests: DataFrame, known: DataFrame | None) -> DataFrame:
+    """One row of ``keyed`` for each digest that isn't ``known``.
+
+    Hits are dropped, and a text that comes once is encoded, where they are read. Little more than
+    the new texts that have copies is shuffled, and each task merges its copies first.
+    """
+    counted, content = digests.groupBy(*_KEY).count(), ["content_digest"]
+    if known is None:
+        suspects, alone = sieve(keyed, materialize(counted.where("count > 1"), "copied"), content)
+    else:
+        hits = known.select(*_KEY, F.lit(True).alias("is_hit"))
+        counted = materialize(counted.join(hits, _KEY, "left"), "digests")
+        suspects, alone = sieve(keyed, counted.where("is_hit OR count > 1"), content)
+        suspects = prefilter(suspects, counted.where("is_hit IS NULL"), content)
+    merged = suspects.groupBy(*_KEY).agg(F.first("text").alias("text"))
+    misses = merged if known is None else merged.join(known, _KEY, "left_anti")
+    return alone.select(*_KEY, "text").union(misses)
