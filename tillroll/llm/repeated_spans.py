@@ -28,7 +28,7 @@ from tillroll.llm import arrays
 from tillroll.llm.corpus import one_row_per_id, text_or_empty
 from tillroll.llm.shared_keys import MESSENGER, Roles, keep_shared
 from tillroll.llm.tasks import Batches, Columns, map_batches, slices
-from tillroll.operators.joins import prefilter
+from tillroll.operators.joins import prefilter, sieve
 from tillroll.sources.workspace import materialize
 
 MIN_BYTES = 400
@@ -69,14 +69,19 @@ def remove_repeats(
     found = _repeated_windows(texts.withColumn("start", F.lit(0)), lengths, bucket_suffixes)
     span = F.struct("start", (F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
     covered = found.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+    covered = materialize(covered, "covered")
+    suspects, untouched = sieve(texts, covered, ["doc_id"])
+    rows = suspects.join(covered, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start int, end int>>, kept binary"
-    return map_batches(texts.join(covered, "doc_id", "left"), _cut_out, schema)
+    return map_batches(rows, _cut_out, schema)
 
 
 def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes: int) -> DataFrame:
     """Runs of repeated windows in ``pieces`` of documents. The last anchor is a whole window."""
     (anchor_bytes, *longer), window = anchors, anchors[-1]
-    segments = map_batches(pieces, partial(_segments, window, anchor_bytes), _SEGMENT_SCHEMA)
+    # Where segments are cut depends on the order of the rows, which a repeated task must repeat.
+    ordered = pieces.sortWithinPartitions("doc_id", "start")
+    segments = map_batches(ordered, partial(_segments, window, anchor_bytes), _SEGMENT_SCHEMA)
     shared = materialize(keep_shared(segments, "anchor", "doc_id"), "segments")
 
     content = ["anchor", "high", "low"]
