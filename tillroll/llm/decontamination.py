@@ -27,7 +27,7 @@ from tillroll.llm import arrays
 from tillroll.llm.corpus import literal_table, text_or_empty
 from tillroll.llm.tasks import Batches, Columns, map_batches, slices
 from tillroll.llm.wand import BlockMaxIndex
-from tillroll.operators.joins import look_up
+from tillroll.operators.joins import exclude, look_up
 from tillroll.sources.workspace import materialize
 
 # An index of this many words takes about 40 MB.
@@ -124,8 +124,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, criteria: LeakCriteria = LeakCriteria()
 ) -> DataFrame:
     """The rows that hold no item, with all columns. Rows that share an id, or null, go together."""
-    leaked = materialize(find_leaks(docs, items, criteria).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    return exclude(docs, find_leaks(docs, items, criteria), "doc_id")
 
 
 def _words(texts: pa.Array) -> arrays.Words:
@@ -151,9 +150,10 @@ def _item_words(batches: Batches) -> Iterator[Columns]:
 
 def _postings(items: DataFrame, n_parts: int, mean_length: float) -> DataFrame:
     """The BM25 ``weight`` of each ``term`` in each ``part`` of an ``item``, as a share of all."""
-    size = F.size("words")
+    size = F.col("size")
     part = F.floor(F.col("position") * F.ceil(size / PART_WORDS) / size).alias("part")
-    words = items.select("item", "words", F.posexplode("words").alias("position", "term"))
+    sized = items.withColumn("size", F.size("words"))
+    words = sized.select("item", "size", F.posexplode("words").alias("position", "term"))
     counts = words.groupBy("item", part, "term").count()
     rarity = F.log1p((n_parts - F.count("*") + 0.5) / (F.count("*") + 0.5))
     rated = look_up(counts, counts.groupBy("term").agg(rarity.alias("idf")), ["term"])

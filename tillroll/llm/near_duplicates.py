@@ -27,7 +27,7 @@ from tillroll.llm.minhash import Similarity
 from tillroll.llm.shared_keys import Roles, keep_shared
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, slices
 from tillroll.operators.components import component_roots
-from tillroll.operators.joins import look_up, prefilter
+from tillroll.operators.joins import exclude, look_up, prefilter
 from tillroll.sources.workspace import materialize
 
 TILE_NODES = 512
@@ -65,8 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The row with the least id of each class, with all its columns."""
     rows = one_row_per_id(docs)
     classes = duplicate_classes(rows, similarity)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return look_up(rows, copies, ["doc_id"], "left_anti")
+    return exclude(rows, classes.where(F.col("doc_id") != F.col("component_id")), "doc_id")
 
 
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
