@@ -28,7 +28,7 @@ def map_batches(
     fields = list(to_arrow_schema(struct))
 
     def run(batches: Batches) -> Batches:
-        for columns in work(batches):
+        for columns in work(_returning_memory(batches)):
             yield pa.record_batch({f.name: _typed(columns[f.name], f.type) for f in fields})
 
     return rows.mapInArrow(run, struct)
@@ -64,6 +64,15 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
             yield batch[portion]
 
 
+def _returning_memory(batches: Batches) -> Batches:
+    """A worker lives on after its tasks, and its allocators would keep their peak to themselves."""
+    for batch in batches:
+        yield batch
+        if batch.nbytes > SLICE_BYTES:
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+
 def _typed(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

@@ -25,8 +25,8 @@ from tillroll.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker's memo has 2 ** 22 slots of 24 bytes and room for 2 ** 23 ids: about 130 MB when full.
-MEMO_SLOT_BITS, MEMO_IDS = 22, 1 << 23
+# A worker's memo has 2 ** 21 slots of 24 bytes and room for 2 ** 23 ids: about 80 MB when full.
+MEMO_SLOT_BITS, MEMO_IDS = 21, 1 << 23
 
 # The split pattern of word-level vocabularies. Like the byte-level one, it never reaches from a
 # word into the white space or punctuation after it.
