@@ -1,5 +1,6 @@
 """Reading files as streams, and running streams into saved tables exactly once."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
+ROWS_PER_FILE = 1_000_000
 
 # State on disk instead of the heap, checkpointed by its changes instead of whole.
 STATE_SETTINGS = {
@@ -107,8 +109,9 @@ def start_updates(
     def on_batch(changed: DataFrame, batch: str) -> None:
         with cached(changed):
             # Spark saves its state only if the batch is computed in full, skipped or not.
-            if changed.count():
-                apply(changed.hint("rebalance"), batch)
+            # A batch with state isn't planned adaptively, so small partitions are merged here.
+            if n_rows := changed.count():
+                apply(changed.coalesce(math.ceil(n_rows / ROWS_PER_FILE)), batch)
 
     with _SETTINGS_LOCK, _state_on_disk(totals.sparkSession):
         return start_batches(totals, output, on_batch, interval)
