@@ -57,5 +57,5 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     bits = reduce(lambda some, more: some.bitwiseOR(more), flags)
 
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
     return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
