@@ -17,7 +17,7 @@ from tillroll.catalog import Query, sql_for
 # Names that operators use for columns of their own.
 CLASHING = (
     "kept spans ids node key row count data start words tokens root n_tokens n_words N_BYTES score "
-    "rule host verdict sketch component_id content_digest rejected_by item_id shard"
+    "rule host verdict sketch component_id content_digest rejected_by item_id shard _word rows"
 ).split()
 
 ODD_TEXTS = [

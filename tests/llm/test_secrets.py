@@ -105,9 +105,8 @@ def test_the_tagger_holds_on_unseen_examples(spark, tagger):
     true = {(number, *span) for number, (_, spans) in enumerate(examples) for span in spans}
     scanned = secrets.scan_secrets(docs, tagger).collect()
     spans = [(number, span) for number, found in scanned for span in found]
-    found = {(number, span.value_start, span.end) for number, span in spans}
-    assert len(found & true) >= 0.93 * max(len(true), len(found))
-    assert sum(span.kind == secrets.TAGGED for _, span in spans) > 0.3 * len(true)
+    tagged = {(number, span.start, span.end) for number, span in spans if span.kind == "tagged"}
+    assert len(tagged & true) >= 0.93 * max(len(true), len(tagged))
 
 
 def test_redaction_of_handwritten_texts(spark, tagger):
@@ -124,11 +123,12 @@ def test_redaction_of_handwritten_texts(spark, tagger):
         "and then the password is Walnut8841 for now": "and then the password is [SECRET] for now",
     }
     redacted = secrets.redact_secrets(documents(spark, list(enumerate(cases))), tagger)
-    assert rows_of(redacted) == list(enumerate(cases.values()))
+    expected = [(after, after != before) for before, after in cases.items()]
+    assert [row[1:] for row in rows_of(redacted)] == expected
 
 
 def test_the_query_lists_the_patterns_and_leaves_clean_documents_alone(spark, typical_dir):
-    texts, added = dict(given("documents", "doc_id", "text")), 0
+    texts, disagreements = dict(given("documents", "doc_id", "text")), 0
     report = rows_of(secret_report(spark, typical_dir))
     assert [row[0] for row in report] == sorted(texts)
     for doc_id, *counts, digest, spans in report:
@@ -137,5 +137,5 @@ def test_the_query_lists_the_patterns_and_leaves_clean_documents_alone(spark, ty
         assert counts == [sum(span[0] == kind for span in expected) for kind in secrets.PATTERNS]
         assert digest == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in spans.split(",") if secrets.TAGGED not in span) == listed
-        added += spans != listed
-    assert added <= 2
+        disagreements += spans.count(secrets.TAGGED) != counts[0]
+    assert disagreements <= 2

@@ -54,7 +54,8 @@ def encode_texts(
 
     With ``decode`` the ids are at once turned back into the bytes ``decoded``. A null or empty text
     has no ids, a long one is encoded whole, and special strings are ordinary text. Repeated rows
-    and rows without an id are encoded like any other.
+    and rows without an id are encoded like any other. Other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def compute(texts: pa.Array) -> Columns:

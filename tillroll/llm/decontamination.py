@@ -96,6 +96,7 @@ def find_leaks(
     ``answer_overlap``; the overlap of a part without words is null. Case and punctuation are
     ignored. A null or empty text or item matches nothing, and long ones are searched whole. A value
     exactly on a threshold counts. Repeated rows and rows without an id are treated like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = items.select("item_id", *[text_or_empty(c).alias(c) for c in ("question", "answer")])

@@ -43,6 +43,7 @@ def scan_licenses(
     ``matches`` lists the first ``word``, ``label`` and ``containment`` of every block that holds at
     least ``percent`` of a template or phrase. Both are sorted, and empty for a null or empty text.
     Long texts are scanned whole. Repeated rows and rows without an id are scanned like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     templates = [*templates, *phrases]
     if not templates or not all(_pairs(each.text) for each in templates) or not 0 < percent <= 100:

@@ -44,6 +44,7 @@ def duplicate_classes(
     A pair exactly on the threshold is linked. A null, empty or blank text has no shingles and is
     linked with nothing; long texts are compared whole. Rows are identified as ``one_row_per_id``
     says. No false link is possible, and a true one is missed with at most ``similarity.miss_rate``.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("bigint"), text_or_empty().alias("text")

@@ -188,7 +188,8 @@ def judge_quality(
 
     That is the first of ``rules`` to reject the whole text, or null if it is kept. A null or empty
     text measures 0 throughout, and a count exactly on a limit passes. Repeated rows and rows
-    without an id are judged like any other. Nothing is shuffled.
+    without an id are judged like any other. Nothing is shuffled. Other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def compute(texts: pa.Array) -> Columns:

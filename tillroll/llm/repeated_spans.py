@@ -58,7 +58,7 @@ def remove_repeats(
     there are no ties. A cut may fall inside a character. Null, empty and shorter texts lose
     nothing, and long ones are searched whole. Rows are identified as ``one_row_per_id`` says. A
     task sorts at most about ``bucket_suffixes`` suffixes at a time, which doesn't affect the
-    result.
+    result. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")

@@ -36,7 +36,6 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 
-_KINDS = [*PATTERNS, TAGGED]
 _SPANS = "spans array<struct<kind string, start int, end int, value_start int>>"
 _EXAMPLES_PER_TEXT, _CARRIER_CHARS = 10, 2_000
 
@@ -45,9 +44,10 @@ def scan_secrets(docs: DataFrame, tagger: Crf, carry: Sequence[str] = ("doc_id",
     """For every row the ``carry`` columns and the ``spans`` of its secrets, by start and then kind.
 
     ``start`` and ``end`` count code points, the end excluded. A span of ``assign`` includes the
-    name, so ``value_start`` tells where the secret itself begins. A ``tagged`` span is listed
-    unless a pattern's span holds it. A null or empty text has no spans, and a long one is scanned
-    whole. Repeated rows and rows without an id are scanned like any other.
+    name, so ``value_start`` tells where the secret itself begins. The tagger's spans have the kind
+    ``tagged``, and may coincide with a pattern's. A null or empty text has no spans, and a long one
+    is scanned whole. Repeated rows and rows without an id are scanned like any other. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def compute(texts: pa.Array) -> Columns:
@@ -58,17 +58,20 @@ def scan_secrets(docs: DataFrame, tagger: Crf, carry: Sequence[str] = ("doc_id",
 
 
 def redact_secrets(docs: DataFrame, tagger: Crf, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``carry`` columns and the ``text`` with each secret replaced. A null text stays null."""
+    """The ``carry`` columns, the ``text`` with each secret replaced, and ``had_secrets``.
+
+    Secrets that overlap or touch get one placeholder. A null text stays null.
+    """
 
     def compute(texts: pa.Array) -> Columns:
-        redacted = [None] * len(texts)
-        for row, spans in _find(texts, tagger).items():
-            redacted[row] = _redacted(texts[row].as_py(), spans)
-        return {"_redacted": redacted}
+        found = _find(texts, tagger)
+        changed = {row: _redacted(texts[row].as_py(), spans) for row, spans in found.items()}
+        return {"_redacted": [changed.get(row) for row in range(len(texts))]}
 
-    others = [name for name in carry if name != "text"]
+    others = [name for name in carry if name not in ("text", "had_secrets")]
     scanned = map_texts(docs, compute, "_redacted string", [*others, "text"])
-    return scanned.select(*others, F.coalesce("_redacted", "text").alias("text"))
+    text, had_secrets = F.coalesce("_redacted", "text"), F.col("_redacted").isNotNull()
+    return scanned.select(*others, text.alias("text"), had_secrets.alias("had_secrets"))
 
 
 def list_spans(spans: Column) -> Column:
@@ -125,7 +128,7 @@ def _find(texts: pa.Array, tagger: Crf) -> dict[int, list[tuple[str, int, int, i
             found[row] += [(kind, *m.span(), m.start(1)) for m in matches if len(m[1]) >= shortest]
     for row, start, end in _tagged(texts, tagger):
         found[row].append((TAGGED, start, end, start))
-    return {row: list(_without_echoes(spans)) for row, spans in found.items()}
+    return {row: sorted(spans, key=lambda span: span[1]) for row, spans in found.items() if spans}
 
 
 def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int]]:
@@ -141,15 +144,6 @@ def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int]]:
     return zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
 
 
-def _without_echoes(spans: list[tuple[str, int, int, int]]) -> Iterator[tuple[str, int, int, int]]:
-    reach = 0
-    for span in sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0]))):
-        kind, _, end, _ = span
-        if kind != TAGGED or end > reach:
-            yield span
-        reach = max(reach, end)
-
-
 def _redacted(text: str, spans: list[tuple[str, int, int, int]]) -> str:
     parts, reach = [], -1
     for start, end in sorted((value_start, end) for _, _, end, value_start in spans):

@@ -24,6 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, cache: str) -> Da
     Only the distinct texts that the folder ``cache`` lacks are encoded, and then added to it. A
     text is normalised to its UTF-8 bytes, with null as empty, which has 0 tokens. Folding case or
     space as well would merge texts whose counts differ. Texts of any length are counted whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     digest = F.unhex(F.sha2("text", 256))

@@ -49,7 +49,8 @@ def write_token_files(
 
     A block ends with the document that brings it to ``block_ids`` ids, so a very long text makes a
     larger block. A null or empty text has only the end id. Every row is written: those without an
-    id come first, and those that share one are ordered by text. An empty table gives no blocks.
+    id come first, and those that share one are ordered by text. Other columns are ignored, and an
+    empty table gives no blocks.
     """
 
     def work(batches: Batches) -> Iterator[Columns]:

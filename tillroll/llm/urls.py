@@ -49,7 +49,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[Listed], learned: DataFrame) -
     A URL that no entry of ``listed`` fits is blocked if it has all tokens of a rule from
     :func:`mine_rules`, and else allowed. ``learned_rule`` then names the most confident such rule,
     and of equally confident ones the first by name. A URL that is null or lacks ``://`` has an
-    empty host and path. Repeated rows and rows without an id are judged like any other.
+    empty host and path. Repeated rows and rows without an id are judged like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     parsed, is_unlisted = apply_list(pages, listed), F.col("rule").isNull()
     best = _best_rules(parsed.where(is_unlisted).select("tokens").distinct(), learned)
