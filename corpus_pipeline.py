@@ -37,10 +37,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and count ``n_chars`` anew. Every row stays."""
+    """Replace each secret by a placeholder. Every row stays, and one without is unchanged."""
     tagger = secrets.fit_tagger(secrets.plant_secrets(docs))
     redacted = secrets.redact_secrets(docs, tagger, carry=DOCUMENT_COLUMNS)
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    n_chars = F.when(F.col("had_secrets"), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
