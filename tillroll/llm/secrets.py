@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
@@ -85,8 +85,7 @@ def fit_tagger(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Crf:
 
     The rows are picked by a hash of their text, so their order and partitions don't matter.
     """
-    rows = labelled.select(text_or_empty().alias("text"), "secrets")
-    sample = rows.orderBy(F.xxhash64("text"), "secrets").limit(max_rows).collect()
+    sample = _sample(labelled.select(text_or_empty().alias("text"), "secrets"), max_rows)
     texts = pa.array([row.text for row in sample], pa.string())
     tokens, origins = describe_tokens(texts), arrays.flat_bytes(texts)[1]
     tags = np.full(len(tokens.starts), OUTSIDE)
@@ -100,23 +99,32 @@ def fit_tagger(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Crf:
 
 
 def plant_secrets(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """About ``rows`` labelled rows for :func:`fit_tagger`: made-up secrets amid words of ``docs``.
+    """``rows`` labelled rows for :func:`fit_tagger`: made-up secrets amid words of ``docs``.
 
-    A corpus with few texts is used again and again, and an empty one gives settings files only.
+    The words come from a tenth as many texts. An empty corpus gives settings files only.
     """
-    wanted = max(1, rows // _EXAMPLES_PER_TEXT)
-    texts = docs.select(F.substring(text_or_empty(), 1, _CARRIER_CHARS).alias("text"))
-    carriers = texts.orderBy(F.xxhash64("text")).limit(wanted)
+    snippets = docs.select(F.substring(text_or_empty(), 1, _CARRIER_CHARS).alias("text"))
+    carriers = _sample(snippets, max(1, rows // _EXAMPLES_PER_TEXT))
+    prose = [plain_words(row.text) for row in carriers] or [[]]
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for carriers in batch["texts"].to_pylist():
-                prose = [plain_words(text) for text in carriers] or [[]]
-                made = [make_example(seed, prose[seed % len(prose)]) for seed in range(rows)]
-                yield {"text": [text for text, _ in made], "secrets": [spans for _, spans in made]}
+            seeds = batch["id"].to_pylist()
+            made = [make_example(seed, prose[seed % len(prose)]) for seed in seeds]
+            yield {"text": [text for text, _ in made], "secrets": [spans for _, spans in made]}
 
-    gathered = carriers.agg(F.sort_array(F.collect_set("text")).alias("texts"))
-    return map_batches(gathered, work, "text string, secrets array<struct<start int, end int>>")
+    seeds = docs.sparkSession.range(rows, numPartitions=1 + rows // 10_000)
+    return map_batches(seeds, work, "text string, secrets array<struct<start int, end int>>")
+
+
+def _sample(rows: DataFrame, most: int) -> list[Row]:
+    """At most ``most`` distinct rows, those whose ``text`` hashes lowest.
+
+    Only about four times as many leave their tasks, however many tasks there are.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    likely = rows.where(lot < 4 * most / max(rows.count(), 1)).distinct()
+    return likely.orderBy(lot, *rows.columns).limit(most).collect()
 
 
 def _find(texts: pa.Array, tagger: Crf) -> dict[int, list[tuple[str, int, int, int]]]:
