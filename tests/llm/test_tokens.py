@@ -143,6 +143,12 @@ class TestByteBpe:
         decoded = byte_bpe.decode_ids(encoded, ranks())
         assert Counter(rows_of(decoded)) == Counter((i, (text or "").encode()) for i, text in rows)
 
+    def test_bytes_that_are_no_utf8_become_replacement_characters(self, spark):
+        # A deliberately corrupted text.
+        docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+        encoded = byte_bpe.encode_texts(docs, ranks(), decode=True)
+        assert encoded.first().decoded == "a\ufffdb".encode()
+
 
 class TestRangeCoder:
     @pytest.mark.parametrize("n_ids", [0, 1, 2, LANE_IDS, LANE_IDS + 1, 300_001])

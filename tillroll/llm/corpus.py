@@ -17,9 +17,14 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column with U+FFFD for any bytes that aren't UTF-8, which Spark's strings may hold."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_or_empty(name: str = "text") -> Column:
-    """A text column with null as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """:func:`valid_text` with null as the empty text."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -7,11 +7,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import portions
+from tillroll.llm.corpus import valid_text
 
 SLICE_BYTES = 1 << 20
 
@@ -48,7 +48,7 @@ def map_texts(
     computed = StructType.fromDDL(schema)
     carried = [name for name in carry if name.lower() not in computed.names]
     others = [name for name in carried if name != "text"]
-    rows = docs.select(F.col("text").cast("string"), *others)
+    rows = docs.select(valid_text().alias("text"), *others)
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
