@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,8 @@ class SavedTable:
     # The last rewrite and the updates since, as far as this object has seen them, and their sizes.
     _seen: list[_Commit] | None = field(default=None, init=False, repr=False)
     _sizes: dict[_Commit, int] = field(default_factory=dict, init=False, repr=False)
+    # A stream writes from a thread of its own, and a slow reader must not set ``_seen`` back.
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows. Later updates don't affect the returned DataFrame."""
@@ -148,7 +151,8 @@ class SavedTable:
             _typed(delete, self._key_schema).write.parquet(self._folder(_DELETED, commit))
 
         if self._record(commit):
-            self._seen = [commit] if kind == "replace" else [*earlier, commit]
+            with self._lock:
+                self._seen = [commit] if kind == "replace" else [*earlier, commit]
             if self._is_worth_compacting(self._seen):
                 self.compact()
         elif not (batch and self.has_batch(batch)):
@@ -194,15 +198,16 @@ class SavedTable:
 
     def _current_commits(self) -> list[_Commit]:
         """The last rewrite of the whole table and the updates since, oldest first."""
-        seen, newer = self._seen or [], []
-        known = int(seen[-1].version) if seen else -1
-        for version in range(self._newest_version(known), known, -1):
-            newer.append(self._commit(version))
-            if newer[-1].kind == "replace":
-                seen = []
-                break
-        self._seen = commits = [*seen, *reversed(newer)]
-        return commits
+        with self._lock:
+            seen, newer = self._seen or [], []
+            known = int(seen[-1].version) if seen else -1
+            for version in range(self._newest_version(known), known, -1):
+                newer.append(self._commit(version))
+                if newer[-1].kind == "replace":
+                    seen = []
+                    break
+            self._seen = [*seen, *reversed(newer)]
+            return self._seen
 
     def _newest_version(self, known: int) -> int:
         """Versions have no gaps, so doubling and then halving steps find the last one."""
