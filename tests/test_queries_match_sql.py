@@ -11,19 +11,22 @@ STATED = {name: query for name, query in find_queries().items() if sql_for(query
 KINDS_OF_TABLES = ("typical", "odd", "extreme", "empty")
 
 
-@pytest.fixture(scope="module", params=STATED)
+@pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """One query's comparison on each kind of tables. They run side by side, to save time."""
-    query = STATED[request.param]
+    """The comparisons of all selected tests. They run side by side, to save time."""
 
-    def compare(data_dir):
-        assert_matches_sql(query(spark, data_dir), query, data_dir)
+    def compare(name, kind):
+        assert_matches_sql(STATED[name](spark, folders[kind]), STATED[name], folders[kind])
 
     folders = {kind: request.getfixturevalue(f"{kind}_dir") for kind in KINDS_OF_TABLES}
-    with ThreadPoolExecutor() as pool:
-        return {kind: pool.submit(compare, data_dir) for kind, data_dir in folders.items()}
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["kind"]) for test in tests]
+    pool = ThreadPoolExecutor(8)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("kind", KINDS_OF_TABLES)
-def test_query_matches_its_sql(comparisons, kind):
-    comparisons[kind].result()
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name, kind):
+    comparisons[name, kind].result()
