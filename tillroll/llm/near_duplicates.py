@@ -5,12 +5,14 @@ keys; see ``Similarity``. Every pair in a bucket that is within the signature di
 confirmed on its full sets or already connected, so the classes are those of the complete join. But
 its pairs are never all listed:
 
-1. Each node is tried against one partner, the lowest node of most of its buckets. That connects
-   a group of n near copies with n comparisons.
-2. A bucket whose nodes are all connected is finished. In the others, the nodes outside the largest
+1. Buckets with the same lowest node merge into that *leader's* circle. Similar nodes share many
+   buckets but few circles, so from here on they take few rows.
+2. Each node is tried against one partner, the leader of most of its buckets. That connects a group
+   of n near copies with n comparisons.
+3. A circle whose nodes are all connected is finished. In the others, the nodes outside the largest
    class are compared with all nodes, by signature and in tiles of bounded size. Each tries its
    nearest few partners from other classes.
-3. Step 2 repeats, with more partners, in the buckets of the nodes that have untried ones.
+4. Step 3 repeats, with more partners, in the circles of the nodes that have untried ones.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.identity import FINGERPRINT, fingerprint
 from tillroll.llm import arrays
 from tillroll.llm.corpus import one_row_per_id, text_or_empty
 from tillroll.llm.minhash import Similarity
@@ -30,7 +31,7 @@ from tillroll.operators.components import component_roots
 from tillroll.operators.joins import exclude, look_up, prefilter
 from tillroll.sources.workspace import materialize
 
-TILE_NODES = 512
+TILE_NODES = 2048
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 5, 16
 _PAIRS_AT_ONCE = 1 << 14
@@ -73,18 +74,21 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     """Each ``node`` that is linked to a lower one, with the ``root`` of its class."""
     keyed = map_batches(nodes, partial(_keys, similarity), "key bigint, node bigint, role tinyint")
     postings = materialize(keep_shared(keyed, "key", "node"), "postings")
-    involved = materialize(prefilter(nodes, postings, ["node"]), "involved")
+    leaders = postings.groupBy("key").agg(F.min("node").alias("leader"))
+    circles = look_up(postings, leaders, ["key"]).groupBy("leader", "node").count()
+    circles = materialize(circles, "circles")
+    involved = materialize(prefilter(nodes, circles, ["node"]), "involved")
     texts = texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary"))
     texts = materialize(prefilter(texts, involved, ["node"]).join(involved, "node"), "texts")
 
-    roots = component_roots(_confirm(_likeliest_partners(postings), texts, similarity))
+    roots = component_roots(_confirm(_likeliest_partners(circles), texts, similarity))
     quota = _FIRST_QUOTA
     while True:
-        postings = _open_buckets(postings.select("key", "node"), roots)
-        tiles = _tiles(postings.join(involved, "node"), tile)
+        circles = _open_circles(circles.select("leader", "node"), roots)
+        tiles = _tiles(circles.join(involved, "node"), tile)
         schema = "node bigint, other bigint, distance int"
         close = map_batches(tiles, partial(_compare_tiles, similarity, quota), schema)
-        rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
+        rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "other"))
         nearest = materialize(close.withColumn("rank", rank).where(F.col("rank") <= quota), "pairs")
         (most_partners,) = nearest.agg(F.max("rank")).first()
         if most_partners:
@@ -93,9 +97,9 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
             roots = component_roots(roots.union(_confirm(pairs, texts, similarity)))
         if most_partners != quota:
             return roots
-        # The few other buckets that these filters let through are merely compared again.
-        unfinished = prefilter(postings, nearest.where(F.col("rank") == quota), ["node"])
-        postings, quota = prefilter(postings, unfinished, ["key"]), quota * _QUOTA_GROWTH
+        # The few other circles that these filters let through are merely compared again.
+        unfinished = prefilter(circles, nearest.where(F.col("rank") == quota), ["node"])
+        circles, quota = prefilter(circles, unfinished, ["leader"]), quota * _QUOTA_GROWTH
 
 
 def _keys(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
@@ -106,12 +110,9 @@ def _keys(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
         yield {"key": keys.ravel(), "node": nodes, "role": roles(keys.ravel())}
 
 
-def _likeliest_partners(postings: DataFrame) -> DataFrame:
-    lowest = postings.groupBy("key").agg(F.min("node").alias("other"))
-    proposed = look_up(postings, lowest, ["key"]).where("node != other")
-    votes = proposed.groupBy("node", "other").count()
-    winner = F.max_by("other", F.struct("count", -F.col("other")))
-    return votes.groupBy("node").agg(winner.alias("other"))
+def _likeliest_partners(circles: DataFrame) -> DataFrame:
+    winner = F.max_by("leader", F.struct("count", F.bitwise_not("leader")))
+    return circles.where("node != leader").groupBy("node").agg(winner.alias("other"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,33 +136,19 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return map_batches(joined, work, "node bigint, other bigint")
 
 
-def _open_buckets(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of buckets with several classes, each with its bucket's largest class.
-
-    Of buckets with the same nodes only the lowest key stays, as no other can be a pair's first.
-    """
-    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    content = [F.bit_xor(half).alias(half) for half in FINGERPRINT]
-    about = {
-        "main_root": F.max_by("root", "count"),
-        "n_nodes": F.sum("count"),
-        "n_outside": F.sum("count") - F.max("count"),
-    }
-    buckets = (
-        placed.withColumns(fingerprint(["node"]))
-        .groupBy("key", "root")
-        .agg(F.count("*").alias("count"), *content)
-        .groupBy("key")
-        .agg(*content, *[value.alias(name) for name, value in about.items()])
-        .where("n_outside > 0")
-        .groupBy(*FINGERPRINT)
-        .agg(*[F.min_by(name, "key").alias(name) for name in ("key", *about)])
+def _open_circles(circles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of circles with several classes, each with its circle's largest class and sizes."""
+    placed = circles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = placed.groupBy("leader", "root").count()
+    sizes = classes.groupBy("leader").agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.sum("count").alias("n_nodes"),
+        (F.sum("count") - F.max("count")).alias("n_outside"),
     )
-    buckets = materialize(buckets.drop(*FINGERPRINT), "buckets")
-    return materialize(prefilter(placed, buckets, ["key"]).join(buckets, "key"), "postings")
+    return materialize(look_up(placed, sizes.where("n_outside > 0"), ["leader"]), "circles")
 
 
-def _tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
+def _tiles(circles: DataFrame, tile_nodes: int) -> DataFrame:
     """One row per tile: about ``tile_nodes`` probes from outside the main class, and targets."""
     rows, columns = (F.ceil(F.col(n) / tile_nodes) for n in ("n_outside", "n_nodes"))
     own_row, own_column = (F.pmod(F.xxhash64("node"), n) for n in (rows, columns))
@@ -176,12 +163,12 @@ def _tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
         (is_outside & (F.floor(F.col("tile") / columns) == own_row)).alias("is_probe"),
         (F.col("tile") % columns == own_column).alias("is_target"),
     )
-    spread = postings.withColumn("tile", F.explode(numbers))
-    return spread.groupBy("key", "tile").agg(F.collect_list(member).alias("members"))
+    spread = circles.withColumn("tile", F.explode(numbers))
+    return spread.groupBy("leader", "tile").agg(F.collect_list(member).alias("members"))
 
 
 def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Iterator[Columns]:
-    """Each probe's nearest ``most`` candidates in a tile. A pair counts at its first key only."""
+    """Each probe's nearest ``most`` candidates in a tile."""
     for batch in batches:
         members = batch["members"].flatten()
         nodes, roots, is_probe, is_target = (
@@ -191,7 +178,7 @@ def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Itera
         sketches = similarity.unpack(members.field("sketch"))
         bounds = arrays.list_bounds(batch["members"])
         tiles, probes, targets = arrays.owners(bounds), *map(np.flatnonzero, (is_probe, is_target))
-        target_bounds, tile_keys = np.searchsorted(targets, bounds), batch["key"].to_numpy()
+        target_bounds = np.searchsorted(targets, bounds)
         firsts, counts = target_bounds[tiles[probes]], np.diff(target_bounds)[tiles[probes]]
 
         for some in arrays.portions(counts, _PAIRS_AT_ONCE):
@@ -199,10 +186,6 @@ def _compare_tiles(similarity: Similarity, most: int, batches: Batches) -> Itera
             pairs = np.array([left, targets[arrays.ranges(firsts[some], counts[some])]])
             pairs = pairs[:, np.not_equal(*roots[pairs])]
             pairs = pairs[:, similarity.may_link(*sketches.take(pairs, axis=0))]
-            own, other = map(similarity.keys, sketches.take(pairs, axis=0))
-            first_keys = own[np.arange(len(own)), (own == other).argmax(axis=1)]
-            pairs = pairs[:, first_keys == tile_keys[tiles[pairs[0]]]]
-
             distances = similarity.distances(*sketches.take(pairs, axis=0))
             order = np.lexsort((nodes[pairs[1]], distances, pairs[0]))
             (left, right), distances = pairs[:, order], distances[order]
