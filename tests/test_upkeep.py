@@ -25,7 +25,7 @@ from tillroll.plans.uploads import UploadedSales, load_sales_uploads
 from tillroll.plans.versions import sales_version_history
 from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.tables import read_sales, read_table
+from tillroll.sources.tables import read_files, read_sales, read_table
 
 
 def delivery(spark, day, lines):
@@ -225,7 +225,8 @@ class TestNewFiles:
             def note(rows, load):
                 opened.append((load, len(rows.inputFiles()), rows.count()))
 
-            return apply_new_files(spark, str(folder), "store_sales", str(tmp_path / "out"), note)
+            paths = apply_new_files(spark, str(folder), "store_sales", str(tmp_path / "out"), note)
+            return read_files(spark, "store_sales", paths)
 
         self.land(folder, 1)
         first = folder / "store_sales.parquet" / "part-000.parquet"
