@@ -204,3 +204,12 @@ class TestTokenFiles:
         assert spark.read.parquet(f"{folder}/blocks").count() > 10
         with pytest.raises(Exception, match="already exists"):
             write_token_files(documents(spark, []), folder, tokenizer)
+
+
+def test_every_character_is_split_off_as_tiktoken_does():
+    # A letter or digit leaves the contraction whole; any other mark takes its apostrophe.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s " for code in codes[first::64]) for first in range(64)]
+    found = codec().encode(pa.array(texts)).to_pylist()
+    encode = theirs(queries.TRAINING_RANKS)
+    assert [n for n, text in enumerate(texts) if found[n] != pack(encode(text))] == []

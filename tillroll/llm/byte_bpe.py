@@ -7,6 +7,7 @@ bytes. Nothing is shuffled.
 """
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,6 +29,19 @@ from tillroll.llm.tokenizing import ID_TYPE, WordMemo, count_ids, pack
 # The split pattern that the public byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16.0, as hexadecimal code points. The
+# regex module knows them, but tiktoken splits by version 16.0, where they are unassigned.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_RANGES = re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _LATER_CODE_POINTS).split()
+_LATER_CHARACTER, _UNASSIGNED = re.compile(f"[{''.join(_LATER_RANGES)}]"), "\uffff"
+
 
 @dataclass(frozen=True)
 class Ranks:
@@ -97,7 +111,7 @@ class Codec:
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         }
-        self._split = regex.compile(ranks.pattern).findall
+        self._pattern = regex.compile(ranks.pattern)
         # Another pattern might reach across white space, so that words cannot be encoded apart.
         self._memo = WordMemo(self._encode_all) if ranks.pattern == SPLIT_PATTERN else None
 
@@ -122,6 +136,13 @@ class Codec:
         packed = dict(zip(distinct, self._resolve([each.encode() for each in distinct])))
         return [b"".join(map(packed.get, pre_tokens)) for pre_tokens in split]
 
+    def _split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, by the character classes of Unicode 16.0."""
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_LATER_CHARACTER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _resolve(self, pre_tokens: list[bytes]) -> Iterator[bytes]:
         ids = self._id_in_slot[self._hash(pre_tokens)]
         stored = arrays.as_list(self._tokens.take(ids))
