@@ -65,6 +65,20 @@ def test_planted_items_are_found_wherever_they_stand(spark, shard_words):
     assert found[None] == (None, 1.0, 1.0, None)
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_wherever_it_is_cut(spark):
+    words = prose(700, 600).split()
+    others = [(number, prose(700 + number, 40), "") for number in range(1, 20)]
+    items = items_of(spark, [(0, " ".join(words), "Yes."), *others])
+    excerpts = {first: words[first : first + 70] for first in range(0, 530, 9)}
+    harmless = {-1: words[100:112], -2: sorted(words[100:300])}
+    rows = [
+        (doc_id, f"{prose(8, 90)} {' '.join(held)} {prose(9, 90)}")
+        for doc_id, held in (excerpts | harmless).items()
+    ]
+    leaks = find_leaks(documents(spark, rows), items)
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(first, 0) for first in excerpts]
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25(spark):
     texts = ["a a b c d e f g h i", "a b x y z u v w", "a k l m n o p q r s t j"]
     counts, length = [Counter(text.split()) for text in texts], 10

@@ -51,13 +51,15 @@ class LeakCriteria:
     It is retrieved if a passage reaches ``min_score`` of its own BM25 score. A word of it overlaps
     if it lies in a run of ``run_words`` words that also stands near that passage. It has leaked if
     ``min_overlap`` of the words overlap, and at least ``min_words`` of them, in its question, its
-    answer or both together. Shorter matches cannot be told from chance.
+    answer or both together. Shorter matches cannot be told from chance. An excerpt of a long item
+    is a leak too, whatever its share, once ``excerpt_words`` words overlap.
     """
 
     min_score: float = 0.4
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
+    excerpt_words: int = 25
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -270,4 +272,7 @@ def _overlapping(item: np.ndarray, nearby: list[np.ndarray], run_words: int) ->
 
 
 def _is_enough(overlaps: np.ndarray, criteria: LeakCriteria) -> bool:
-    return overlaps.sum() >= max(criteria.min_words, 1) and overlaps.mean() >= criteria.min_overlap
+    n_words = overlaps.sum()
+    if n_words < max(criteria.min_words, 1):
+        return False
+    return n_words >= criteria.excerpt_words or overlaps.mean() >= criteria.min_overlap
