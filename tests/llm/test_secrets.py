@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import rows_of
@@ -17,6 +18,7 @@ from tillroll.llm import secrets
 from tillroll.llm.crf import OUTSIDE, TAGS, Crf
 from tillroll.llm.queries import secret_report
 from tillroll.llm.secret_examples import make_example
+from tillroll.llm.secret_features import describe_tokens
 
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -109,6 +111,16 @@ def test_the_tagger_holds_on_unseen_examples(spark, tagger):
     assert len(tagged & true) >= 0.93 * max(len(true), len(tagged))
 
 
+def test_a_very_long_line_is_decoded_in_short_stretches(spark, tagger):
+    filler, key = prose(5, 100_000).replace("\n", " "), "x9Qw7Lk2Pz8Rt4Vb6Nm1Jh3Gd5"
+    line = f"{filler} Bearer {key} {filler}"
+    (row,) = secrets.scan_secrets(documents(spark, [(1, line)]), tagger).collect()
+    assert [line[span.start : span.end] for span in row.spans] == [key]
+    scores = tagger.emissions(describe_tokens(pa.array([line])).features)
+    settled = np.flatnonzero(tagger.surely_outside(scores))
+    assert np.diff(settled, prepend=0, append=len(scores)).max() < 200
+
+
 def test_redaction_of_handwritten_texts(spark, tagger):
     harmless = (
         "Call +1 (017) 555-7713 or write to kim.34@mail7.example.com about order 9807915762804490, "

@@ -53,17 +53,14 @@ class Crf:
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The best-scoring tags, by Viterbi.
 
-        A sequence is skipped if no token could gain from leaving the outside even with the best
-        transitions, as its best path is then all outside.
+        The best path passes through every token that is surely outside, so the stretches between
+        those are decoded as sequences of their own. A very long line thus takes few steps.
         """
         scores, tags = self.emissions(features), np.full(features.shape[1], OUTSIDE, np.int8)
-        extra = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        bonus = extra.max(axis=0) + np.maximum(extra[:, OUTSIDE], 0)
-        best_inside = np.maximum(scores[:, BEGIN] + bonus[BEGIN], scores[:, INSIDE] + bonus[INSIDE])
-        is_open = arrays.count_per_row(best_inside > scores[:, OUTSIDE], bounds) > 0
-        steps = _steps(bounds[:-1][is_open], np.diff(bounds)[is_open])
+        starts, ends = arrays.runs(~self.surely_outside(scores), bounds)
+        steps = _steps(starts, ends - starts)
 
-        best = np.tile(np.where(np.array(TAGS) == OUTSIDE, 0, -np.inf), (is_open.sum(), 1))
+        best = np.tile(np.where(np.array(TAGS) == OUTSIDE, 0, -np.inf), (len(starts), 1))
         origins = []
         for tokens in steps:
             paths = best[: len(tokens), :, None] + self.transitions
@@ -75,6 +72,13 @@ class Crf:
             current[: len(tokens)] = origin[np.arange(len(tokens)), tags[tokens]]
         return tags
 
+    def surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Whether outside is each token's best tag, whatever the tags of its two neighbours."""
+        through = self.transitions[:, :, None] + self.transitions
+        bonus = (through - through[:, [OUTSIDE]]).max(axis=(0, 2))
+        best_inside = np.maximum(scores[:, BEGIN] + bonus[BEGIN], scores[:, INSIDE] + bonus[INSIDE])
+        return scores[:, OUTSIDE] > best_inside
+
     def gradient(
         self, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
