@@ -4,6 +4,7 @@ import pytest
 
 from tests import extreme_tables, golden, odd_tables
 from tests.helpers import given_tables, start_session, write_lines, write_tables
+from tillroll.operators import joins
 from tillroll.sources import saved_table
 
 
@@ -58,6 +59,21 @@ def store_file(tmp_path):
     return write_lines(tmp_path / "store.dat", golden.STORE_LINES)
 
 
+@pytest.fixture
+def salted_keys(monkeypatch):
+    """Make a key hot from three rows on. The list tells how many keys each join has salted."""
+    find, counts = joins._slices_of_hot_keys, []
+
+    def in_tiny_slices(rows, hashed, slice_rows):
+        hot = find(rows, hashed, 2)
+        counts.append(len(hot))
+        return hot
+
+    monkeypatch.setattr(joins, "_slices_of_hot_keys", in_tiny_slices)
+    monkeypatch.setattr(joins, "HOT_KEYS", 20)
+    return counts
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make a job stop once: after it has written an update, but before it records that update."""

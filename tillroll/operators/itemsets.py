@@ -50,7 +50,7 @@ def _baskets(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     paired = pairs.select(F.explode("items").alias(ITEM)).distinct()
     baskets = (
-        look_up(holdings, paired, [ITEM], "left_semi")
+        look_up(holdings, paired, [ITEM], "left_semi", spread_by=[TICKET])
         .groupBy(TICKET)
         .agg(F.sort_array(F.collect_list(ITEM)).alias("rest"))
         .where(F.size("rest") > 2)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import materialize
@@ -12,9 +12,19 @@ from tillroll.sources.workspace import materialize
 # It passes 0.02% of the other rows for a million keys, 1% for 5 million and 25% for 20 million.
 FILTER_WORDS = 1 << 20
 
+# A salted join splits at most this many keys, so no other key holds over a thousandth of the rows.
+HOT_KEYS = 1_000
+SLICE_ROWS = 500_000
+_SAMPLED_PER_SLICE = 50
+
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per key.
 
@@ -22,8 +32,53 @@ def look_up(
     only if it is small, before ``rows`` are shuffled for nothing. If it is large, adaptive
     execution splits the partitions of hot keys, which it cannot do when a side of the join comes
     straight from an aggregation on the same keys.
+
+    With ``spread_by`` it is a :func:`salted_join`, for one more scan of the keys of ``rows``.
+    """
+    lookup = materialize(lookup, "lookup")
+    if spread_by:
+        return salted_join(rows, lookup, keys, spread_by, how)
+    return rows.join(lookup, list(keys), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    slice_rows: int = SLICE_ROWS,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a task gets about ``slice_rows`` of any one key.
+
+    The rows of a hot key are dealt into slices by their ``spread_by`` columns, and its ``lookup``
+    rows are copied to every slice. Hot keys are found in a sample, which affects only where rows
+    meet. It is drawn from ``counted`` if that has the same keys and is cheaper to read than
+    ``rows``. A row's slice depends on its values alone, so a repeated task deals alike.
     """
-    return rows.join(materialize(lookup, "lookup"), list(keys), how)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of the lookup's rows")
+    # A number's hash depends on its type.
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = _slices_of_hot_keys(rows if counted is None else counted, hashed, slice_rows)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    hashes, counts = (F.lit(list(each)).cast("array<bigint>") for each in (hot, hot.values()))
+    n_slices = F.when(hashed.isin(*hot), F.map_from_arrays(hashes, counts)[hashed]).otherwise(1)
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), n_slices))
+    copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def _slices_of_hot_keys(rows: DataFrame, hashed: Column, slice_rows: int) -> dict[int, int]:
+    """By the hash of each of the commonest keys, how many slices it needs, if more than one."""
+    share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
+    counts = rows.select(hashed.alias("key")).sample(share, seed=0).groupBy("key").count()
+    needs = counts.select("key", F.ceil(F.col("count") / share / slice_rows).alias("slices"))
+    return dict(needs.where("slices > 1").orderBy(F.desc("slices")).limit(HOT_KEYS).collect())
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

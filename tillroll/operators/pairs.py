@@ -35,8 +35,9 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 def ticket_items(bought: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The distinct :func:`purchases` of all items, or of ``items``. Saved, as it is read often."""
-    wanted = bought if items is None else look_up(bought, items, [ITEM], "left_semi")
-    return materialize(wanted.distinct(), "ticket_items")
+    if items is not None:
+        bought = look_up(bought, items, [ITEM], "left_semi", spread_by=[TICKET])
+    return materialize(bought.distinct(), "ticket_items")
 
 
 def item_support(holdings: DataFrame) -> DataFrame:
