@@ -64,7 +64,7 @@ def test_a_crowd_that_only_its_original_connects(spark):
     assert len({row[2] for row in found}) == 21
 
 
-def test_a_large_group_takes_comparisons_in_proportion(spark, monkeypatch):
+def test_a_large_group_takes_comparisons_in_proportion(spark, monkeypatch, salted_keys):
     compared, confirm = [], near_duplicates._confirm
 
     def counting(pairs, texts, similarity):
@@ -77,6 +77,7 @@ def test_a_large_group_takes_comparisons_in_proportion(spark, monkeypatch):
     kept = drop_near_duplicates(documents(spark, [*rows, (-1, None), (-2, None)]), PAIRS)
     assert rows_of(kept.select("doc_id", "kept")) == [(-2, "extra"), (-1, "extra"), (0, "extra")]
     assert sum(compared) < 2 * len(rows)
+    assert sum(map(bool, salted_keys)) >= 4
 
 
 @pytest.mark.parametrize(

@@ -55,7 +55,7 @@ def test_odd_rows_and_repeats_at_the_threshold(spark):
 
 
 @pytest.mark.parametrize(("length", "bucket_suffixes"), [(13, 2**20), (61, 100)])
-def test_dense_repeats_and_hot_anchors(spark, length, bucket_suffixes):
+def test_dense_repeats_and_hot_anchors(spark, salted_keys, length, bucket_suffixes):
     chance, passage = random.Random(length), prose(8, 8)
 
     def noise(most):
@@ -65,3 +65,4 @@ def test_dense_repeats_and_hot_anchors(spark, length, bucket_suffixes):
     texts += [noise(9) * 30 for _ in range(10)] + [passage * 2] * 50
     found = remove_repeats(documents(spark, list(enumerate(texts))), length, bucket_suffixes)
     assert rows_of(found) == list(every_window(dict(enumerate(texts)), length))
+    assert all(salted_keys[:2])

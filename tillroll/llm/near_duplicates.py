@@ -13,6 +13,8 @@ its pairs are never all listed:
    class are compared with all nodes, by signature and in tiles of bounded size. Each tries its
    nearest few partners from other classes.
 4. Step 3 repeats, with more partners, in the circles of the nodes that have untried ones.
+
+Every join on a set, bucket, circle or partner is salted, as one of them may hold most documents.
 """
 
 from collections.abc import Iterator
@@ -28,13 +30,14 @@ from tillroll.llm.minhash import Similarity
 from tillroll.llm.shared_keys import Roles, keep_shared
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, slices
 from tillroll.operators.components import component_roots
-from tillroll.operators.joins import exclude, look_up, prefilter
+from tillroll.operators.joins import exclude, look_up, prefilter, salted_join
 from tillroll.sources.workspace import materialize
 
 TILE_NODES = 2048
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 5, 16
 _PAIRS_AT_ONCE = 1 << 14
+_TEXTS_PER_PARTNER = 10_000
 
 
 def duplicate_classes(
@@ -57,10 +60,11 @@ def duplicate_classes(
     nodes = materialize(filled.groupBy("set_digest").agg(*one_node), "nodes")
 
     roots = _connect(nodes.select("node", "sketch"), texts, similarity, tile_nodes)
-    placed = filled.join(nodes, "set_digest").join(roots, "node", "left")
     component = F.coalesce("root", "node").alias("component_id")
+    classes = nodes.join(roots, "node", "left").select("set_digest", component)
+    placed = salted_join(filled, classes, ["set_digest"], ["doc_id"])
     blank = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
-    return placed.select("doc_id", "n_shingles", component).union(blank)
+    return placed.select("doc_id", "n_shingles", "component_id").union(blank)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,8 +79,8 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile: i
     keyed = map_batches(nodes, partial(_keys, similarity), "key bigint, node bigint, role tinyint")
     postings = materialize(keep_shared(keyed, "key", "node"), "postings")
     leaders = postings.groupBy("key").agg(F.min("node").alias("leader"))
-    circles = look_up(postings, leaders, ["key"]).groupBy("leader", "node").count()
-    circles = materialize(circles, "circles")
+    led = look_up(postings, leaders, ["key"], spread_by=["node"])
+    circles = materialize(led.groupBy("leader", "node").count(), "circles")
     involved = materialize(prefilter(nodes, circles, ["node"]), "involved")
     texts = texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary"))
     texts = materialize(prefilter(texts, involved, ["node"]).join(involved, "node"), "texts")
@@ -129,10 +133,19 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = [similarity.links(similarity.shingles(a), partner_set(b)) for a, b in both]
             yield close.filter(np.array(linked, bool))
 
-    joined = pairs = materialize(pairs, "pairs")
-    for end, prefix in (("node", ""), ("other", "other_")):
-        side = texts.select("node", "text", "sketch").toDF(end, f"{prefix}text", f"{prefix}sketch")
-        joined = joined.join(prefilter(side, pairs, [end]), end)
+    def side(end: str, prefix: str) -> DataFrame:
+        named = texts.select("node", "text", "sketch").toDF(end, f"{prefix}text", f"{prefix}sketch")
+        return prefilter(named, pairs, [end])
+
+    pairs = materialize(pairs, "pairs")
+    joined = salted_join(
+        pairs.join(side("node", ""), "node"),
+        side("other", "other_"),
+        ["other"],
+        ["node"],
+        slice_rows=_TEXTS_PER_PARTNER,
+        counted=pairs,
+    )
     return map_batches(joined, work, "node bigint, other bigint")
 
 
@@ -145,7 +158,8 @@ def _open_circles(circles: DataFrame, roots: DataFrame) -> DataFrame:
         F.sum("count").alias("n_nodes"),
         (F.sum("count") - F.max("count")).alias("n_outside"),
     )
-    return materialize(look_up(placed, sizes.where("n_outside > 0"), ["leader"]), "circles")
+    mixed = look_up(placed, sizes.where("n_outside > 0"), ["leader"], spread_by=["node"])
+    return materialize(mixed, "circles")
 
 
 def _tiles(circles: DataFrame, tile_nodes: int) -> DataFrame:

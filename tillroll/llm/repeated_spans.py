@@ -28,7 +28,7 @@ from tillroll.llm import arrays
 from tillroll.llm.corpus import one_row_per_id, text_or_empty
 from tillroll.llm.shared_keys import MESSENGER, Roles, keep_shared
 from tillroll.llm.tasks import Batches, Columns, map_batches, slices
-from tillroll.operators.joins import prefilter, sieve
+from tillroll.operators.joins import prefilter, salted_join, sieve
 from tillroll.sources.workspace import materialize
 
 MIN_BYTES = 400
@@ -88,7 +88,8 @@ def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes
     one_copy = [F.first(name).alias(name) for name in (*_PLACE, "recurs")]
     distinct = shared.groupBy(*content).agg(F.count("*").alias("copies"), *one_copy)
     distinct = materialize(distinct, "distinct-segments")
-    copied = shared.join(distinct.where("copies > 1"), content, "left_semi").select(*_PLACE)
+    repeated = distinct.where("copies > 1").select(*content)
+    copied = salted_join(shared, repeated, content, _PLACE, "left_semi").select(*_PLACE)
 
     has_partner = (F.count("*") > 1) | F.max("recurs")
     too_large = F.sum(F.col("n_windows") + _SEGMENT_LOAD) > bucket_suffixes
@@ -97,7 +98,7 @@ def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes
         (too_large & F.lit(bool(longer))).alias("is_hot"),
     )
     buckets = materialize(buckets.where("is_open"), "buckets")
-    wanted = distinct.join(buckets, "anchor").select("anchor", "is_hot", *_PLACE)
+    wanted = salted_join(distinct, buckets, ["anchor"], _PLACE).select("anchor", "is_hot", *_PLACE)
     filled = materialize(_with_bytes(materialize(wanted, "wanted"), pieces, window), "filled")
 
     members = F.collect_list(F.struct("doc_id", "start", "data")).alias("segments")

@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, cache: str) -> Da
     counts.write.partitionBy("tokenizer_digest").parquet(cache, mode="append")
 
     stored = read_cache(spark, cache, tokenizer).distinct()
-    return look_up(sizes, stored, _KEY, "left").select("doc_id", "n_bytes", "n_tokens")
+    joined = look_up(sizes, stored, _KEY, "left", spread_by=["doc_id"])
+    return joined.select("doc_id", "n_bytes", "n_tokens")
 
 
 def read_cache(spark: SparkSession, cache: str, tokenizer: LibraryTokenizer) -> DataFrame:
