@@ -85,6 +85,13 @@ def test_mined_rules_are_the_shortest_confident_ones_and_hold_on_other_urls(spar
     ]
 
 
+def test_rules_are_learned_and_rated_on_the_whole_of_long_urls(spark):
+    deep = "http://site.org/" + "/".join(a + b for a in "abcdef" for b in "ghijk")
+    rows = [(f"{deep}/casino", 1), (f"{deep}/free", 0), ("http://site.org/free", 1)] * 20
+    rules = mine_rules(labelled(spark, rows))
+    assert rows_of(rules.drop("rarest")) == [(["path:casino"], 20, 1.0)]
+
+
 def test_the_query_matches_its_sql_where_the_list_decides(spark, typical_dir):
     found = rows_of(url_verdicts(spark, typical_dir))
     by_list = [(*row[:4], row[3] and row[4]) for row in found]

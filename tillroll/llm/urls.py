@@ -5,6 +5,7 @@ learned rules follow Liu, Hsu and Ma, "Integrating Classification and Associatio
 1998.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import literal_table, lower_ascii, text_or_empty
-from tillroll.operators.joins import look_up
+from tillroll.operators.joins import look_up, salted_join
 from tillroll.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_BLOCKED = "label:blocked"
 _RULE_SCHEMA = "tokens array<string>, rarest string, support bigint, confidence double"
 
 
@@ -53,10 +53,11 @@ def judge_urls(pages: DataFrame, listed: Sequence[Listed], learned: DataFrame) -
     columns are ignored, and an empty table gives no rows.
     """
     parsed, is_unlisted = apply_list(pages, listed), F.col("rule").isNull()
-    best = _best_rules(parsed.where(is_unlisted).select("tokens").distinct(), learned)
+    unlisted = materialize(parsed.where(is_unlisted).select("tokens").distinct(), "unlisted-urls")
+    best = _best_rules(unlisted, learned)
     learned_rule = F.when(is_unlisted, F.col("learned_rule"))
     verdict = F.coalesce("verdict", F.when(learned_rule.isNotNull(), BLOCK), F.lit(ALLOW))
-    judged = look_up(parsed, best, ["tokens"], "left")
+    judged = look_up(parsed, best, ["tokens"], "left", spread_by=["page_id"])
     return judged.withColumns({"verdict": verdict, "learned_rule": learned_rule}).select(
         "page_id", "host", "path", "rule", "verdict", "learned_rule"
     )
@@ -67,7 +68,7 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_count: int = 10,
-    training_tokens: int = 10,
+    basket_tokens: int = 10,
 ) -> DataFrame:
     """Combinations of URL ``tokens`` that predict ``blocked``, from all rows of (url, blocked).
 
@@ -76,47 +77,56 @@ def mine_rules(
     still a rule without one of its tokens. Rows without a label are ignored, and repeated rows
     count each time. No rows give no rules.
 
-    A training row's features are its first ``training_tokens`` tokens, host first, because a
-    frequent URL with n of them makes 2 ** n frequent sets. Matching looks at all tokens.
+    FP-growth proposes the combinations from the blocked rows. A row with more than
+    ``basket_tokens`` frequent tokens brings the most telling ones, wherever they stand, because n
+    of them can make 2 ** n frequent sets. Support and confidence are then counted on all tokens of
+    all rows, exactly as the rules will match.
     """
-    known = _parsed(labelled.where(F.col("blocked").isNotNull()), "blocked")
-    features = F.slice("tokens", 1, training_tokens)
-    items = F.when(F.col("blocked"), F.array_append(features, _BLOCKED)).otherwise(features)
-    baskets = materialize(known.select(items.alias("items")), "url-baskets")
-    n_rows = baskets.count()
-    if n_rows < max(min_count, 1):
+    parsed = _parsed(labelled.where(F.col("blocked").isNotNull()), "blocked")
+    row = F.monotonically_increasing_id().alias("row")
+    known = materialize(parsed.select(row, "tokens", "blocked"), "labelled-urls")
+    least = max(min_count, math.ceil(min_support * known.count()), 1)
+    counts = F.count("*").alias("seen"), F.count_if("blocked").alias("support")
+    urls = materialize(known.groupBy("tokens").agg(*counts), "url-counts")
+    singles = _rated(urls.withColumn("token", F.explode("tokens")), "token")
+    singles = materialize(singles.where(F.col("support") >= least), "url-tokens")
+    if singles.isEmpty():
         return literal_table(labelled.sparkSession, [], _RULE_SCHEMA)
 
+    proposed = _frequent_sets(known.where("blocked"), singles, least, basket_tokens)
+    rated = _rated(_matches(urls, proposed), "needed", "rarest")
+    confident = rated.where(F.col("confidence") >= min_confidence)
+    rules = confident.select(F.col("needed").alias("tokens"), "rarest", "support", "confidence")
+    return _shortest(materialize(rules, "url-rules"))
+
+
+def _rated(urls: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the rows ``seen``, the blocked ones as ``support``, and their share."""
+    sums = urls.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("seen", "support")])
+    return sums.withColumn("confidence", F.col("support") / F.col("seen"))
+
+
+def _frequent_sets(blocked: DataFrame, singles: DataFrame, least: int, width: int) -> DataFrame:
+    """The sets of ``tokens`` in at least ``least`` baskets, each with its ``rarest`` token."""
+    held = blocked.select("row", F.explode("tokens").alias("token"))
+    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
+    items = F.slice(ranked["token"], 1, width).alias("items")
+    baskets = salted_join(held, singles, ["token"], ["row"]).groupBy("row").agg(items)
+    baskets = materialize(baskets.select("items"), "url-baskets")
+
     # FP-growth rounds the share times the rows up, so aim half a row below the count.
-    model = FPGrowth(minSupport=max(min_support, (min_count - 0.5) / n_rows)).fit(baskets)
-    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    has_label = F.array_contains("items", _BLOCKED).alias("blocked")
-    frequent = model.freqItemsets.select(tokens, has_label, "freq")
-    frequent = materialize(frequent, "frequent-url-tokens")
-    seen = frequent.where(~F.col("blocked")).select("tokens", "freq")
-    rules = (
-        frequent.where("blocked")
-        .select("tokens", F.col("freq").alias("support"))
-        .join(seen, "tokens")
-        .select("tokens", "support", (F.col("support") / F.col("freq")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
+    sets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
+    members = sets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    rarest = F.min_by("token", F.struct("seen", "token")).alias("rarest")
+    return members.join(singles, "token").groupBy("tokens").agg(rarest)
 
-    singles = seen.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), "freq")
-    shorter = rules.select(F.col("tokens").alias("rest"), F.lit(True).alias("is_redundant"))
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("rest", F.array_remove("tokens", F.col("token")))
-        .join(shorter, "rest", "left")
-        .join(singles, "token")
-        .groupBy("tokens", "support", "confidence")
-        .agg(
-            F.min_by("token", F.struct("freq", "token")).alias("rarest"),
-            F.count("is_redundant").alias("spare"),
-        )
-        .where("spare = 0")
-        .select("tokens", "rarest", "support", "confidence")
-    )
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that are no rule any more without any one of their tokens."""
+    rests = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    shortened = rules.select("tokens", F.explode(rests).alias("rest"))
+    redundant = shortened.join(rules.select(F.col("tokens").alias("rest")), "rest", "left_semi")
+    return rules.join(redundant, "tokens", "left_anti")
 
 
 def _parsed(rows: DataFrame, *carried: str) -> DataFrame:
@@ -137,12 +147,18 @@ def _fits(entry: Listed) -> Column:
     return on_host & F.col("path").startswith(entry.path)
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL beside each rule whose ``needed`` tokens it has.
+
+    An inverted index lists each rule under its rarest token, which a match must have.
+    """
+    index = materialize(rules.withColumnRenamed("tokens", "needed"), "url-index")
+    probes = urls.withColumn("rarest", F.explode("tokens"))
+    candidates = salted_join(probes, index, ["rarest"], ["tokens"])
+    return candidates.where(F.size(F.array_except("needed", "tokens")) == 0)
+
+
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """An inverted index lists each rule under its rarest token, which a match must have."""
-    index = rules.select("rarest", "tokens", "confidence").toDF("token", "needed", "confidence")
-    probes = urls.withColumn("token", F.explode("tokens"))
-    probes = probes.join(materialize(index, "url-rules"), "token")
-    matches = probes.where(F.size(F.array_except("needed", "tokens")) == 0)
     name = F.array_join("needed", " ")
     best = F.min_by(name, F.struct(-F.col("confidence"), name))
-    return matches.groupBy("tokens").agg(best.alias("learned_rule"))
+    return _matches(urls, rules).groupBy("tokens").agg(best.alias("learned_rule"))
