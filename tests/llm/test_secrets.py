@@ -19,6 +19,7 @@ from tillroll.llm.crf import OUTSIDE, TAGS, Crf
 from tillroll.llm.queries import secret_report
 from tillroll.llm.secret_examples import make_example
 from tillroll.llm.secret_features import describe_tokens
+from tillroll.llm.tasks import SLICE_BYTES
 
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -121,6 +122,15 @@ def test_a_very_long_line_is_decoded_in_short_stretches(spark, tagger):
     assert np.diff(settled, prepend=0, append=len(scores)).max() < 200
 
 
+def test_every_section_of_a_very_long_text_is_tagged(spark, tagger):
+    keys = [f"x9Qw7Lk2Pz8Rt4Vb6Nm1Jh3Gd{number}" for number in range(50)]
+    filler = prose(6, 8_000)
+    text = "".join(f"Bearer {key}\n{filler}\n" for key in keys)
+    (row,) = secrets.scan_secrets(documents(spark, [(1, text)]), tagger).collect()
+    assert len(text) > 2 * SLICE_BYTES
+    assert [text[span.start : span.end] for span in row.spans] == keys
+
+
 def test_redaction_of_handwritten_texts(spark, tagger):
     harmless = (
         "Call +1 (017) 555-7713 or write to kim.34@mail7.example.com about order 9807915762804490, "

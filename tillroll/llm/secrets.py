@@ -20,7 +20,7 @@ from tillroll.llm.corpus import text_or_empty
 from tillroll.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from tillroll.llm.secret_examples import make_example, plain_words
 from tillroll.llm.secret_features import N_FEATURES, describe_tokens
-from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts
+from tillroll.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, map_texts
 
 TRAINING_ROWS = 3_000
 PLACEHOLDER = "[SECRET]"
@@ -101,7 +101,8 @@ def fit_tagger(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Crf:
 def plant_secrets(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """``rows`` labelled rows for :func:`fit_tagger`: made-up secrets amid words of ``docs``.
 
-    The words come from a tenth as many texts. An empty corpus gives settings files only.
+    The words are the opening ones of a tenth as many texts, which bounds the sample in bytes too.
+    An empty corpus gives settings files only.
     """
     snippets = docs.select(F.substring(text_or_empty(), 1, _CARRIER_CHARS).alias("text"))
     carriers = _sample(snippets, max(1, rows // _EXAMPLES_PER_TEXT))
@@ -140,16 +141,31 @@ def _find(texts: pa.Array, tagger: Crf) -> dict[int, list[tuple[str, int, int, i
 
 
 def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int]]:
-    """Row, start and end in code points of each stretch that the tagger marks."""
+    """Row, start and end in code points of each stretch that the tagger marks.
+
+    Features take some thirty times a text's bytes. So a text beyond ``SLICE_BYTES`` is tagged in
+    sections of whole lines, each with the file features of its own.
+    """
+    data, bounds = arrays.flat_bytes(texts)
+    lines = arrays.sorted_distinct(np.append(bounds, np.flatnonzero(data == ord("\n")) + 1))
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    for some in arrays.portions(np.diff(lines), SLICE_BYTES):
+        first, last = lines[some.start], lines[some.stop]
+        section = arrays.binaries(data[first:last], bounds.clip(first, last) - first)
+        marked = first + _marked_bytes(section.cast(pa.large_string()), tagger)
+        rows = np.searchsorted(bounds, marked[0], "right") - 1
+        places = np.array([bounds[rows], *marked])
+        origins, starts, ends = places - np.searchsorted(continuations, places)
+        yield from zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
+
+
+def _marked_bytes(texts: pa.Array, tagger: Crf) -> np.ndarray:
+    """The starts and the ends of the marked stretches, among the bytes of all ``texts``."""
     tokens = describe_tokens(texts)
     tags = tagger.decode(tokens.features, tokens.lines)
     cuts = np.append(tokens.lines, np.flatnonzero(tags == BEGIN))
     firsts, lasts = arrays.runs(tags != OUTSIDE, cuts)
-    data, bounds = arrays.flat_bytes(texts)
-    rows = np.searchsorted(bounds, tokens.starts[firsts], "right") - 1
-    places = np.array([bounds[rows], tokens.starts[firsts], tokens.ends[lasts - 1]])
-    origins, starts, ends = places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
-    return zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
+    return np.array([tokens.starts[firsts], tokens.ends[lasts - 1]])
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, int]]) -> str:
