@@ -1,11 +1,11 @@
-"""Salted joins against plain ones, with a key that holds a third of the rows."""
+"""Joins that spread their work against plain ones, with a key that holds a third of the rows."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import salted_join, unmatched
 
 N_ROWS = 6_000
 
@@ -18,7 +18,7 @@ def sides(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 9 = 1 THEN NULL WHEN id % 9 = 2 THEN 9 ELSE id END"
-    rows = session.range(N_ROWS).selectExpr("id", f"{key} AS key")
+    rows = session.range(N_ROWS, numPartitions=16).selectExpr("id", f"{key} AS key")
     keys = session.range(7, N_ROWS, 5).union(session.range(7, 8))
     return rows, keys.selectExpr("int(id) AS key", "-id AS value")
 
@@ -44,3 +44,21 @@ def test_a_hot_key_is_dealt_over_the_tasks(sides):
 def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(sides):
     with pytest.raises(ValueError, match="copies"):
         salted_join(*sides, ["key"], ["id"], "full")
+
+
+def test_rows_without_a_key_go_around_an_anti_join(sides):
+    def largest_task(joined):
+        placed = joined.select("key", F.spark_partition_id()).collect()
+        return max(Counter(task for key, task in placed if key is None).values())
+
+    rows, lookup = sides
+    around, plain = unmatched(rows, lookup, ["key"]), rows.join(lookup, "key", "left_anti")
+    assert Counter(around.collect()) == Counter(plain.select(rows.columns).collect())
+    assert largest_task(around) < largest_task(plain) / 8
+
+
+def test_a_match_must_meet_the_conditions_too(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (None, 1), (2, 1)], "key int, age int")
+    others = spark.createDataFrame([(1, 2), (None, 2)], "key int, age int")
+    left = unmatched(rows, others, ["key"], F.col("rows.age") < F.col("others.age"))
+    assert Counter(map(tuple, left.collect())) == Counter([(1, 2), (1, 3), (None, 1), (2, 1)])

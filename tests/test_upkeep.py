@@ -85,6 +85,12 @@ class TestCorrections:
         stored.sales.compact()
         assert_matches_sql(stored.sales.read(), merge_sales_changes, odd_dir)
 
+    def test_sales_may_come_after_their_changes(self, spark, tmp_path, odd_dir):
+        stored = CorrectedSales(spark, str(tmp_path))
+        stored.merge(read_table(spark, odd_dir, "store_sales_changes"))
+        stored.add(read_sales(spark, odd_dir), "late")
+        assert_matches_sql(stored.sales.read(), merge_sales_changes, odd_dir)
+
     @pytest.mark.parametrize("step", ["sales/_commits/*upsert*", "applied/_commits/*"])
     def test_a_stopped_merge_can_restart(self, spark, tmp_path, odd_dir, stop_before_commit, step):
         stop_before_commit(f"*/{step}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,21 @@ def _slices_of_hot_keys(rows: DataFrame, hashed: Column, slice_rows: int) -> dic
     return dict(needs.where("slices > 1").orderBy(F.desc("slices")).limit(HOT_KEYS).collect())
 
 
+def unmatched(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], *conditions: Column
+) -> DataFrame:
+    """The ``rows`` for which no row of ``others`` has the same ``keys`` and meets ``conditions``.
+
+    The conditions know the two sides as ``rows`` and ``others``. A row with a null key matches
+    nothing, so it goes around the join, where all such rows would crowd a few tasks.
+    """
+    no_key = reduce(or_, map(F.isnull, keys))
+    same_key = [F.col(f"rows.{key}") == F.col(f"others.{key}") for key in keys]
+    keyed = rows.where(~no_key).alias("rows")
+    alone = keyed.join(others.alias("others"), [*same_key, *conditions], "left_anti")
+    return alone.union(rows.where(no_key))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` with the ``keys`` of a ``wanted`` row, and a few others, without shuffling them.
 

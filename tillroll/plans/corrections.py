@@ -9,7 +9,7 @@ from tillroll.functions.money import or_zero
 from tillroll.metrics import STORES
 from tillroll.operators.changes import CHANGE_ID, DELETED, deciding_changes, newer_than
 from tillroll.operators.filters import in_range, require
-from tillroll.operators.joins import prefilter
+from tillroll.operators.joins import prefilter, unmatched
 from tillroll.operators.totals import add_to_saved, sum_sales
 from tillroll.sources.arrivals import apply_new_files
 from tillroll.sources.files import child
@@ -41,16 +41,21 @@ class CorrectedSales:
         self.applied = SavedTable(spark, child(folder, "applied"), APPLIED_CHANGE, key=SALE_KEY)
 
     def add(self, sales: DataFrame, batch: str) -> None:
-        """Store a batch of sales once, without those that an applied change has replaced."""
-        unchanged = sales.join(self.applied.read(), list(SALE_KEY), "left_anti")
-        self.sales.append(unchanged, batch=batch)
+        """Store a batch of sales once, without those that an applied change has replaced.
+
+        Of the applied changes, little more than those to this batch's sales is shuffled.
+        """
+        if not self.applied.is_new():
+            sales = unmatched(sales, self.applied.read_like(sales, SALE_KEY), SALE_KEY)
+        self.sales.append(sales, batch=batch)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a log. An insert or update leaves one row for its sale, a delete none.
 
         Changes are listed as applied last, so after a stop they are applied again, to no effect.
         """
-        news = newer_than(deciding_changes(changes), self.applied.read(), SALE_KEY, CHANGE_ID)
+        applied = self.applied.read_like(changes, SALE_KEY)
+        news = newer_than(deciding_changes(changes), applied, SALE_KEY, CHANGE_ID)
         deciding = materialize(news, "changes")
         if deciding.isEmpty():
             return

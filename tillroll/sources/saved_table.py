@@ -13,15 +13,13 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import prefilter
+from tillroll.operators.joins import prefilter, unmatched
 from tillroll.sources.files import (
     child,
     create_empty_file,
@@ -187,13 +185,8 @@ class SavedTable:
         if upserts or deletes:
             replaced = self._scan(_ROWS, upserts, self._key_schema)
             gone = narrow(replaced.union(self._scan(_DELETED, deletes, self._key_schema)))
-            same_key = [F.col(f"rows.{name}") == F.col(f"gone.{name}") for name in self.key]
-            earlier = F.col("rows._version") < F.col("gone._version")
-            # Rows without a key would crowd a few tasks of the join, and cannot be replaced anyway.
-            no_key = reduce(or_, map(F.isnull, self.key))
-            keyed = rows.where(~no_key).alias("rows")
-            current = keyed.join(gone.alias("gone"), [*same_key, earlier], "left_anti")
-            rows = current.union(rows.where(no_key))
+            earlier = F.col("rows._version") < F.col("others._version")
+            rows = unmatched(rows, gone, self.key, earlier)
         return rows.drop("_version")
 
     def _current_commits(self) -> list[_Commit]:
