@@ -1,6 +1,7 @@
 """Retrieval against scoring every entry, and leaks against what was planted."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,44 @@ def test_an_excerpt_of_a_long_item_is_a_leak_wherever_it_is_cut(spark):
     assert rows_of(leaks.select("doc_id", "item_id")) == [(first, 0) for first in excerpts]
 
 
+def verified_pairs(rows, items):
+    """Document, item and both overlaps of each leak, from comparing all pairs word for word."""
+
+    def words(text):
+        return re.findall(r"\w+", text.lower())
+
+    def runs(text):
+        return list(zip(*(words(text)[skip:] for skip in range(4))))
+
+    held = {doc_id: set(runs(text)) for doc_id, text in rows}
+    for item_id, question, answer in items:
+        own, n_question = runs(f"{question} {answer}"), len(words(question))
+        for doc_id, present in held.items():
+            whole = np.convolve([run in present for run in own], [1] * 4) > 0
+            parts = whole[:n_question], whole[n_question:]
+            if any(p.sum() >= 25 or (p.sum() >= 8 and p.mean() >= 0.6) for p in (whole, *parts)):
+                yield doc_id, item_id, *(part.mean() for part in parts)
+
+
+def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
+    sizes = [(8, 55), (55, 8), (10, 300), (20, 20), (6, 6), (15, 45)]
+    items = [(n, prose(800 + n, q), prose(900 + n, a)) for n, (q, a) in enumerate(sizes)]
+    items.append((6, "ha ho " * 6, prose(906, 50)))
+    held = [part for _, *parts in items for part in parts]
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        for length in (7, 8, 9, 12, 24, 25):
+            held += [" ".join(words[first : first + length]) for first in range(len(words))]
+        held += [edited(" ".join(words), seed, len(words) // 6) for seed in range(10)]
+        pieces = [" ".join(words[first : first + 4]) for first in range(0, 35, 5)]
+        held.append(f" {prose(7, 300)} ".join(pieces))
+    rows = [(n, f"{prose(8, n % 130)} {text} {prose(9, 30)}") for n, text in enumerate(held)]
+    found = rows_of(find_leaks(documents(spark, rows), items_of(spark, items)).drop("score"))
+    expected = sorted(verified_pairs(rows, items))
+    assert len(found) == len(expected) > 0
+    assert found == expected
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25(spark):
     texts = ["a a b c d e f g h i", "a b x y z u v w", "a k l m n o p q r s t j"]
     counts, length = [Counter(text.split()) for text in texts], 10

@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents: retrieve by BM25, then verify word for word.
 
-The items are indexed, and every passage of every document is a query. Passages overlap by half and
-long items are indexed in parts, so a copied part lies whole in some passage. Scores are shares of
-what a part scores against itself, which lets one threshold serve all items. A retrieved item has
-leaked if enough of its question or answer stands there in runs of words.
+An item has leaked if enough of its question, its answer or both stands in a document in runs of
+words. Each of the three is an entry of the index, listed under its runs with the BM25 weight of the
+words that they cover, and every document is a query. An entry's threshold is the weight of the
+lightest words that would make a leak, so whatever verification would accept is retrieved.
 
 The documents are never shuffled. The index is broadcast, in shards of a bounded number of words; a
 benchmark beyond one shard takes one scan of the documents per shard.
@@ -15,6 +15,8 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,8 @@ from tillroll.llm.wand import BlockMaxIndex
 from tillroll.operators.joins import exclude, look_up
 from tillroll.sources.workspace import materialize
 
-# An index of this many words takes about 40 MB.
+# An index has about two postings for each of its words.
 SHARD_WORDS = 1_000_000
-PART_WORDS = 64
 
 _K1, _B = 1.2, 0.75
 _FULL_SCORE = 1_000_000
@@ -48,14 +49,13 @@ _QUESTION_ENDS = [re.compile(p) for p in (r"(?i)\banswer\s*:", r"\?(?=\s+\S)", r
 class LeakCriteria:
     """When an item counts as found in a document.
 
-    It is retrieved if a passage reaches ``min_score`` of its own BM25 score. A word of it overlaps
-    if it lies in a run of ``run_words`` words that also stands near that passage. It has leaked if
-    ``min_overlap`` of the words overlap, and at least ``min_words`` of them, in its question, its
-    answer or both together. Shorter matches cannot be told from chance. An excerpt of a long item
-    is a leak too, whatever its share, once ``excerpt_words`` words overlap.
+    A word of it overlaps if it lies in a run of ``run_words`` words that also stands anywhere in
+    the document. It has leaked if ``min_overlap`` of the words overlap, and at least ``min_words``
+    of them, in its question, its answer or both together. Shorter matches cannot be told from
+    chance. An excerpt of a long item is a leak too, whatever its share, once ``excerpt_words``
+    words overlap.
     """
 
-    min_score: float = 0.4
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
@@ -94,31 +94,31 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of ``docs`` and each of the ``items`` that it holds.
 
-    The columns are ``doc_id``, ``item_id``, the best ``score``, ``question_overlap`` and
-    ``answer_overlap``; the overlap of a part without words is null. Case and punctuation are
-    ignored. A null or empty text or item matches nothing, and long ones are searched whole. A value
-    exactly on a threshold counts. Repeated rows and rows without an id are treated like any other.
-    Other columns are ignored, and an empty table gives no rows.
+    The columns are ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``.
+    The score is the overlapping words' share of the item's own BM25 score, and the overlap of a
+    part without words is null. Case and punctuation are ignored. A null or empty text or item
+    matches nothing, and long ones are searched whole. A value exactly on a threshold counts.
+    Repeated rows and rows without an id are treated like any other. Other columns are ignored, and
+    an empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = items.select("item_id", *[text_or_empty(c).alias(c) for c in ("question", "answer")])
     split = map_batches(rows, _item_words, "item_id bigint, words array<string>, n_question int")
     usable = split.where(F.size("words") >= max(criteria.min_words, 1))
     numbered = materialize(usable.withColumn("item", F.monotonically_increasing_id()), "items")
-    n_parts = F.ceil(F.size("words") / PART_WORDS)
-    all_words, all_parts = numbered.agg(F.sum(F.size("words")), F.sum(n_parts)).first()
+    all_words, n_items = numbered.agg(F.sum(F.size("words")), F.count("*")).first()
     leaks = literal_table(spark, [], _LEAK_SCHEMA)
     if not all_words:
         return leaks
 
-    postings = materialize(_postings(numbered, all_parts, all_words / all_parts), "postings")
+    weighted = materialize(_weighted(numbered, n_items, all_words / n_items), "weighted-items")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     n_shards = math.ceil(all_words / shard_words)
     for number in range(n_shards):
         in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
-        shard = _Shard(numbered.where(in_shard).toArrow(), postings.where(in_shard).toArrow())
-        if shard.items.num_rows:
-            search = partial(_search, spark.sparkContext.broadcast(shard), criteria)
+        shard = _Shard(weighted.where(in_shard).toArrow(), criteria)
+        if shard.table.num_rows:
+            search = partial(_search, spark.sparkContext.broadcast(shard))
             leaks = leaks.union(map_batches(texts, search, _LEAK_SCHEMA))
     return leaks
 
@@ -151,50 +151,120 @@ def _item_words(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _postings(items: DataFrame, n_parts: int, mean_length: float) -> DataFrame:
-    """The BM25 ``weight`` of each ``term`` in each ``part`` of an ``item``, as a share of all."""
-    size = F.col("size")
-    part = F.floor(F.col("position") * F.ceil(size / PART_WORDS) / size).alias("part")
-    sized = items.withColumn("size", F.size("words"))
-    words = sized.select("item", "size", F.posexplode("words").alias("position", "term"))
-    counts = words.groupBy("item", part, "term").count()
-    rarity = F.log1p((n_parts - F.count("*") + 0.5) / (F.count("*") + 0.5))
+def _weighted(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
+    """The items with the BM25 ``weights`` of their words, as shares of all.
+
+    The places of a repeated word divide its weight among them.
+    """
+    words = items.select("item", F.posexplode("words").alias("position", "term"))
+    counts = words.groupBy("item", "term").agg(F.collect_list("position").alias("positions"))
+    rarity = F.log1p((n_items - F.count("*") + 0.5) / (F.count("*") + 0.5))
     rated = look_up(counts, counts.groupBy("term").agg(rarity.alias("idf")), ["term"])
 
-    own, count = Window.partitionBy("item", "part"), F.col("count")
+    own, count = Window.partitionBy("item"), F.size("positions")
     damping = _K1 * (1 - _B + _B * F.sum(count).over(own) / mean_length)
     scored = rated.withColumn("bm25", F.col("idf") * count * (_K1 + 1) / (count + damping))
-    share = F.ceil(F.round(F.col("bm25") / F.sum("bm25").over(own) * _FULL_SCORE, 3))
-    return scored.select("item", "part", "term", share.cast("int").alias("weight"))
+    share = F.ceil(F.round(F.col("bm25") / count / F.sum("bm25").over(own) * _FULL_SCORE, 3))
+    shared = scored.withColumn("weight", F.greatest(share, F.lit(1)))
+    placed = shared.select("item", "weight", F.explode("positions").alias("position"))
+    weights = F.sort_array(F.collect_list(F.struct("position", "weight")))["weight"]
+    return items.join(placed.groupBy("item").agg(weights.alias("weights")), "item")
 
 
 @dataclass
-class _Shard:
-    """Some items with their postings. A worker builds the index when it first needs it."""
+class _Item:
+    """An item's words as numbers, with their weights, and what makes a leak of it."""
+
+    item_id: int | None
+    terms: np.ndarray
+    weights: np.ndarray
+    n_question: int
+    criteria: LeakCriteria
+
+    @property
+    def run_words(self) -> int:
+        return min(self.criteria.run_words, len(self.terms))
+
+    @property
+    def runs(self) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(self.terms, self.run_words)
+
+    def parts(self) -> Iterator[tuple[slice, int]]:
+        """Those of question, answer and both that can leak, each with the words that it takes."""
+        size, criteria = len(self.terms), self.criteria
+        for first, last in {(0, self.n_question), (self.n_question, size), (0, size)}:
+            by_share = math.ceil(round(criteria.min_overlap * (last - first), 9))
+            needed = max(min(by_share, criteria.excerpt_words), criteria.min_words, 1)
+            if needed <= last - first:
+                yield slice(first, last), needed
+
+    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per part, the keys of its runs and their weights, which any leak sums to the full score.
+
+        The runs of a leak cover the needed number of words, so they weigh no less than that many
+        of the lightest. Weights are shares of this least sum, rounded up.
+        """
+        keys, places = np.unique(_keys(self.runs), return_inverse=True)
+        for part, needed in self.parts():
+            own = np.zeros_like(self.weights)
+            own[part] = self.weights[part]
+            covered = np.convolve(own, np.ones(self.run_words, np.int64), "valid")
+            weights = np.bincount(places, covered).astype(np.int64)
+            least = np.sort(own[part])[:needed].sum()
+            yield keys[weights > 0], -(-weights[weights > 0] * _FULL_SCORE // least)
+
+    def verify(self, present: set[tuple[int, ...]]) -> Columns | None:
+        """The measures of the leak in a document with these runs, if they make one."""
+        overlaps = np.zeros(len(self.terms), bool)
+        for start, run in enumerate(self.runs.tolist()):
+            if tuple(run) in present:
+                overlaps[start : start + len(run)] = True
+        if not any(overlaps[part].sum() >= needed for part, needed in self.parts()):
+            return None
+        question, answer = np.split(overlaps, [self.n_question])
+        return {
+            "item_id": self.item_id,
+            "score": float(self.weights[overlaps].sum() / self.weights.sum()),
+            "question_overlap": float(question.mean()) if len(question) else None,
+            "answer_overlap": float(answer.mean()) if len(answer) else None,
+        }
 
-    items: pa.Table
-    postings: pa.Table
 
-    def __post_init__(self) -> None:
-        self.items = self.items.sort_by("item")
-        self.postings = self.postings.sort_by([("item", "ascending"), ("part", "ascending")])
+@dataclass
+class _Shard:
+    """Some items with their weights. A worker builds the index when it first needs it."""
+
+    table: pa.Table
+    criteria: LeakCriteria
 
     @cached_property
     def vocabulary(self) -> pa.Array:
-        return self.postings["term"].unique().cast(pa.large_binary())
+        return pc.list_flatten(self.table["words"]).unique().cast(pa.large_binary())
+
+    @cached_property
+    def items(self) -> list[_Item]:
+        words, weights = (self.table[name].combine_chunks() for name in ("words", "weights"))
+        cuts = arrays.list_bounds(words)[1:-1]
+        columns = (
+            self.table["item_id"].to_pylist(),
+            np.split(self.terms(words.flatten()), cuts),
+            np.split(weights.flatten().to_numpy(), cuts),
+            self.table["n_question"].to_pylist(),
+        )
+        return [_Item(*row, self.criteria) for row in zip(*columns)]
 
     @cached_property
-    def index(self) -> tuple[BlockMaxIndex, np.ndarray]:
-        """The index, whose entries are parts, and the row of ``items`` of each entry."""
-        item, part, weights = (self.postings[c].to_numpy() for c in ("item", "part", "weight"))
-        is_new = arrays.changes(item) | arrays.changes(part)
-        index = BlockMaxIndex(self.terms(self.postings["term"]), np.cumsum(is_new) - 1, weights)
-        return index, np.searchsorted(self.items["item"].to_numpy(), item[is_new])
+    def run_lengths(self) -> set[int]:
+        return {item.run_words for item in self.items}
 
     @cached_property
-    def item_terms(self) -> list[np.ndarray]:
-        words = self.items["words"].combine_chunks()
-        return np.split(self.terms(words.flatten()), np.cumsum(words.value_lengths())[:-1])
+    def index(self) -> tuple[BlockMaxIndex, np.ndarray, tuple[int, ...]]:
+        """The index, the ascending keys of the runs that are its terms, and each entry's item."""
+        entries = ((row, *each) for row, item in enumerate(self.items) for each in item.entries())
+        rows, keys, weights = zip(*entries)
+        known, terms = np.unique(np.concatenate(keys), return_inverse=True)
+        numbers = np.repeat(np.arange(len(rows)), list(map(len, keys)))
+        return BlockMaxIndex(terms, numbers, np.concatenate(weights)), known, rows
 
     def terms(self, words: pa.Array) -> np.ndarray:
         """The words' numbers in the vocabulary, or -1."""
@@ -202,77 +272,47 @@ class _Shard:
         return found.fill_null(-1).to_numpy().astype(np.int64)
 
 
-def _search(broadcast: Broadcast, criteria: LeakCriteria, batches: Batches) -> Iterator[Columns]:
+def _search(broadcast: Broadcast, batches: Batches) -> Iterator[Columns]:
     shard = broadcast.value
-    index, item_rows = shard.index
+    index, known, item_rows = shard.index
     for batch in slices(batches, "text"):
         words = _words(batch["text"])
         terms = shard.terms(words.values)
-        texts, starts, queries, bounds = _passages(terms, words.bounds, len(shard.vocabulary))
-        retrieved: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        threshold = max(1, round(criteria.min_score * _FULL_SCORE))
-        for passage, entry, score in index.search(queries, bounds, threshold):
-            hits = retrieved.setdefault((texts[passage], item_rows[entry]), [])
-            hits.append((score, starts[passage]))
+        found = np.hstack([_known_runs(terms, words.bounds, n, known) for n in shard.run_lengths])
+        texts, starts, ends, runs = found[:, np.argsort(found[0])]
+        owners, queries = np.divmod(arrays.sorted_distinct(texts * len(known) + runs), len(known))
+        firsts = np.flatnonzero(arrays.changes(owners))
+        retrieved = index.search(queries, np.append(firsts, len(queries)), _FULL_SCORE)
 
         leaks = []
-        for (text, row), hits in retrieved.items():
-            item, (first, last) = shard.item_terms[row], words.bounds[text : text + 2]
-            nearby = [
-                terms[max(first, start - PART_WORDS) : min(last, start + 3 * PART_WORDS)]
-                for start in {start for _, start in hits}
-            ]
-            overlaps = _overlapping(item, nearby, criteria.run_words)
-            parts = np.split(overlaps, [shard.items["n_question"][row].as_py()])
-            if any(_is_enough(part, criteria) for part in (overlaps, *parts)):
-                question, answer = (float(part.mean()) if len(part) else None for part in parts)
-                leaks.append(
-                    {
-                        "doc_id": batch["doc_id"][text].as_py(),
-                        "item_id": shard.items["item_id"][row].as_py(),
-                        "score": min(1.0, max(hits)[0] / _FULL_SCORE),
-                        "question_overlap": question,
-                        "answer_overlap": answer,
-                    }
-                )
+        for query, hits in groupby(retrieved, itemgetter(0)):
+            text = owners[firsts[query]]
+            own = slice(*np.searchsorted(texts, [text, text + 1]))
+            present = {tuple(terms[slice(*run)].tolist()) for run in zip(starts[own], ends[own])}
+            for row in {item_rows[entry] for _, entry, _ in hits}:
+                if leak := shard.items[row].verify(present):
+                    leaks.append({"doc_id": batch["doc_id"][text].as_py(), **leak})
         if leaks:
             yield pa.RecordBatch.from_pylist(leaks)
 
 
-def _passages(
-    terms: np.ndarray, bounds: np.ndarray, n_terms: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's text and first word; then all passages' distinct known terms, with bounds."""
-    counts = np.maximum(-(-np.diff(bounds) // PART_WORDS) - 1, 1)
-    texts = np.repeat(np.arange(len(counts)), counts)
-    starts = bounds[texts] + PART_WORDS * arrays.ranges(0, counts)
-    ends = np.minimum(starts + 2 * PART_WORDS, bounds[texts + 1])
-
-    known = np.flatnonzero(terms >= 0)
-    firsts, lasts = np.searchsorted(known, starts), np.searchsorted(known, ends)
-    origins = np.arange(len(starts) + 1) * n_terms
-    sizes = lasts - firsts
-    keys = np.repeat(origins[:-1], sizes) + terms[known][arrays.ranges(firsts, sizes)]
-    keys = arrays.sorted_distinct(keys.astype(np.min_scalar_type(origins[-1])))
-    return texts, starts, (keys % n_terms).astype(np.int64), np.searchsorted(keys, origins)
-
-
-def _overlapping(item: np.ndarray, nearby: list[np.ndarray], run_words: int) -> np.ndarray:
-    """Which words of the item lie in a run that one of the ``nearby`` stretches has too."""
-
-    def runs(terms: np.ndarray) -> Iterator[tuple[int, ...]]:
-        return zip(*(terms[skip:].tolist() for skip in range(run_words)))
-
-    present = {run for stretch in nearby for run in runs(stretch)}
-    overlaps = np.zeros(len(item), bool)
-    for start, run in enumerate(runs(item)):
-        if run in present:
-            overlaps[start : start + run_words] = True
-    return overlaps
-
-
-def _is_enough(overlaps: np.ndarray, criteria: LeakCriteria) -> bool:
-    n_words = overlaps.sum()
-    if n_words < max(criteria.min_words, 1):
-        return False
-    return n_words >= criteria.excerpt_words or overlaps.mean() >= criteria.min_overlap
+def _keys(runs: np.ndarray) -> np.ndarray:
+    """A hash of each row of terms. A collision can only retrieve more, which is then verified."""
+    keys = np.zeros(len(runs), np.uint64)
+    for terms in runs.T:
+        keys = arrays.scramble(keys + arrays.GOLDEN + terms.astype(np.uint64))
+    return keys
+
+
+def _known_runs(
+    terms: np.ndarray, bounds: np.ndarray, length: int, known: np.ndarray
+) -> np.ndarray:
+    """Text, start, end and number among the ``known`` keys of each such run of ``length`` words."""
+    firsts, lasts = arrays.runs(terms >= 0, bounds)
+    starts = arrays.ranges(firsts, np.maximum(lasts - firsts - length + 1, 0))
+    keys = _keys(terms[starts[:, None] + np.arange(length)])
+    numbers = np.searchsorted(known, keys)
+    is_known = known.take(numbers, mode="clip") == keys
+    starts, numbers = starts[is_known], numbers[is_known]
+    texts = np.searchsorted(bounds, starts, "right") - 1
+    return np.array([texts, starts, starts + length, numbers])
