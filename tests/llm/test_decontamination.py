@@ -118,6 +118,29 @@ def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
     assert found == expected
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions and answers are made up for the test.
+    items = [
+        (0, "Which river crosses Zembla?", "The Onhava."),
+        (1, "Photosynthetic bacteria?", ""),
+        (2, "小明有三个苹果，又买了五个，他现在一共有几个苹果？", "八个"),
+        (3, "𠮷田さんは毎朝どの電車で会社へ行きますか", "急行です"),
+        (4, "Is it so?", "Yes."),
+    ]
+    held = [
+        "which river crosses ZEMBLA - the Onhava",
+        "photosynthetic bacteria",
+        "请看题目小明有三个苹果,又买了五个,他现在一共有几个苹果然后回答",
+        "問題𠮷田さんは毎朝どの電車で会社へ行きますか急行ですね",
+        "Is it so? Yes.",
+        "Which river crosses Zembla? Who crosses Zembla, the Onhava?",
+        "小明有三个梨",
+    ]
+    rows = [(n, f"{prose(8, 40)} {text} {prose(9, 40)}") for n, text in enumerate(held)]
+    leaks = find_leaks(documents(spark, rows), items_of(spark, items)).drop("score")
+    assert rows_of(leaks) == [(0, 0, 1, 1), (1, 1, 1, None), (2, 2, 1, 0), (3, 3, 1, 1)]
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25(spark):
     texts = ["a a b c d e f g h i", "a b x y z u v w", "a k l m n o p q r s t j"]
     counts, length = [Counter(text.split()) for text in texts], 10

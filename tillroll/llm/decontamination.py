@@ -38,6 +38,30 @@ SHARD_WORDS = 1_000_000
 _K1, _B = 1.2, 0.75
 _FULL_SCORE = 1_000_000
 _IN_WORD = arrays.byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
+# First code points and ends of the scripts without spaces: Thai and Lao, Tibetan, Myanmar; Khmer;
+# kana; Han; its compatibility forms; half-width kana; the rarer Han.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),
+        (0x1780, 0x1800),
+        (0x3040, 0x3100),
+        (0x3400, 0xA000),
+        (0xF900, 0xFB00),
+        (0xFF66, 0xFFA0),
+        (0x20000, 0x40000),
+    ]
+)
+# The same for punctuation of three bytes: general, East Asian and full-width.
+_WIDE_MARKS = np.ravel(
+    [
+        (0x2000, 0x2040),
+        (0x3000, 0x3040),
+        (0xFF01, 0xFF10),
+        (0xFF1A, 0xFF21),
+        (0xFF3B, 0xFF41),
+        (0xFF5B, 0xFF66),
+    ]
+)
 _LEAK_SCHEMA = (
     "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 )
@@ -53,13 +77,16 @@ class LeakCriteria:
     the document. It has leaked if ``min_overlap`` of the words overlap, and at least ``min_words``
     of them, in its question, its answer or both together. Shorter matches cannot be told from
     chance. An excerpt of a long item is a leak too, whatever its share, once ``excerpt_words``
-    words overlap.
+    words overlap. An item of fewer than ``min_words`` words has leaked if it stands there whole and
+    its words have at least ``min_chars`` characters. In scripts without spaces, such as Chinese,
+    each character is a word.
     """
 
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
     excerpt_words: int = 25
+    min_chars: int = 20
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -104,7 +131,9 @@ def find_leaks(
     spark = docs.sparkSession
     rows = items.select("item_id", *[text_or_empty(c).alias(c) for c in ("question", "answer")])
     split = map_batches(rows, _item_words, "item_id bigint, words array<string>, n_question int")
-    usable = split.where(F.size("words") >= max(criteria.min_words, 1))
+    has_words = F.size("words") >= max(criteria.min_words, 1)
+    has_chars = F.length(F.array_join("words", "")) >= max(criteria.min_chars, 1)
+    usable = split.where(has_words | has_chars)
     numbered = materialize(usable.withColumn("item", F.monotonically_increasing_id()), "items")
     all_words, n_items = numbered.agg(F.sum(F.size("words")), F.count("*")).first()
     leaks = literal_table(spark, [], _LEAK_SCHEMA)
@@ -131,14 +160,25 @@ def drop_contaminated(
 
 
 def _words(texts: pa.Array) -> arrays.Words:
-    """Lower-cased runs of letters and digits. Beyond ASCII, only common punctuation separates."""
+    """Lower-cased runs of letters and digits, and the single characters of unspaced scripts.
+
+    Beyond ASCII, only common punctuation separates.
+    """
     data, bounds = arrays.flat_bytes(pc.utf8_lower(texts))
     inside = arrays.translate(data, _IN_WORD)
-    # U+0080 to U+00BF; then U+2000 to U+203F and U+3000 to U+303F.
+    # U+0080 to U+00BF.
     inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
-    leads = np.flatnonzero((data | 1) == 0xE3)
-    inside[leads[data[leads + 1] == 0x80, None] + np.arange(3)] = False
-    return arrays.split_words(data, bounds, inside)
+    leads = np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[leads] >= 0xF0)
+    points = (data[leads] & 0x0F).astype(np.int64)
+    for skip in (1, 2, 3):
+        more = sizes > skip
+        points[more] = (points[more] << 6) | (data[leads[more] + skip] & 0x3F)
+    is_mark, alone = (np.digitize(points, edges) % 2 == 1 for edges in (_WIDE_MARKS, _UNSPACED))
+    inside[leads[is_mark, None] + np.arange(3)] = False
+    cuts = np.concatenate([bounds, leads[alone], (leads + sizes)[alone]])
+    starts, ends = arrays.runs(inside, cuts)
+    return arrays.Words(arrays.extract(data, starts, ends), np.searchsorted(starts, bounds))
 
 
 def _item_words(batches: Batches) -> Iterator[Columns]:
@@ -183,7 +223,9 @@ class _Item:
 
     @property
     def run_words(self) -> int:
-        return min(self.criteria.run_words, len(self.terms))
+        """A short item is a single run, so that it overlaps whole or not at all."""
+        size = len(self.terms)
+        return size if size < self.criteria.min_words else min(self.criteria.run_words, size)
 
     @property
     def runs(self) -> np.ndarray:
@@ -194,7 +236,7 @@ class _Item:
         size, criteria = len(self.terms), self.criteria
         for first, last in {(0, self.n_question), (self.n_question, size), (0, size)}:
             by_share = math.ceil(round(criteria.min_overlap * (last - first), 9))
-            needed = max(min(by_share, criteria.excerpt_words), criteria.min_words, 1)
+            needed = max(min(by_share, criteria.excerpt_words), min(criteria.min_words, size), 1)
             if needed <= last - first:
                 yield slice(first, last), needed
 
