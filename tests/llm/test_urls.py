@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.helpers import frame, rows_of
 from tests.llm.samples import stated_rows, with_clashing_columns
 from tillroll.llm.queries import URL_LIST, url_verdicts
@@ -92,6 +94,39 @@ def test_rules_are_learned_and_rated_on_the_whole_of_long_urls(spark):
     assert rows_of(rules.drop("rarest")) == [(["path:casino"], 20, 1.0)]
 
 
+def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark):
+    deep = "http://site.org/" + "/".join(a + b for a in "abcdef" for b in "ghijk")
+    rows = [(f"{deep}/shop/free", 1)] * 20 + [(f"{deep}/shop", 0), (f"{deep}/free", 0)] * 10
+    rows += [("http://other.net/shop", 0), ("http://other.net/free", 0)] * 170
+    rules = mine_rules(labelled(spark, rows))
+    assert rows_of(rules.drop("rarest")) == [(["path:free", "path:shop"], 20, 1.0)]
+    unlisted = pages(spark, [(1, "http://new.info/free/shop"), (2, "http://new.info/free")])
+    assert [row[4] for row in rows_of(judge_urls(unlisted, [], rules))] == [BLOCK, ALLOW]
+
+
+@pytest.mark.parametrize("basket_tokens", [3, 12])
+def test_the_rules_do_not_depend_on_how_they_are_mined(spark, basket_tokens):
+    chance, rows, seen, blocked = random.Random(3), [], Counter(), Counter()
+    for _ in range(400):
+        groups = ["a", "b", "c", "d", "e", "fg", "xyz"]
+        words = [word for group in groups if chance.random() < 0.5 for word in group]
+        is_spam = {"a", "b", "f"} <= set(words) or {"f", "x"} <= set(words) or "e" in words
+        is_blocked = is_spam != (chance.random() < 1 / 40)
+        rows.append((f"http://site/{'/'.join(words)}", int(is_blocked)))
+        tokens = ["host:site", *(f"path:{word}" for word in words)]
+        for subset in (each for n in range(len(tokens)) for each in combinations(tokens, n + 1)):
+            seen[subset] += 1
+            blocked[subset] += is_blocked
+    valid = {each for each, n in blocked.items() if n >= 10 and n / seen[each] >= 0.9}
+    shortest = [each for each in valid if not valid & set(combinations(each, len(each) - 1))]
+
+    rules = mine_rules(labelled(spark, rows), basket_tokens=basket_tokens)
+    assert max(map(len, shortest)) > 2
+    assert rows_of(rules.drop("rarest")) == sorted(
+        (list(each), blocked[each], blocked[each] / seen[each]) for each in shortest
+    )
+
+
 def test_the_query_matches_its_sql_where_the_list_decides(spark, typical_dir):
     found = rows_of(url_verdicts(spark, typical_dir))
     by_list = [(*row[:4], row[3] and row[4]) for row in found]

@@ -7,6 +7,7 @@ learned rules follow Liu, Hsu and Ma, "Integrating Classification and Associatio
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -77,10 +78,9 @@ def mine_rules(
     still a rule without one of its tokens. Rows without a label are ignored, and repeated rows
     count each time. No rows give no rules.
 
-    FP-growth proposes the combinations from the blocked rows. A row with more than
-    ``basket_tokens`` frequent tokens brings the most telling ones, wherever they stand, because n
-    of them can make 2 ** n frequent sets. Support and confidence are then counted on all tokens of
-    all rows, exactly as the rules will match.
+    FP-growth proposes the combinations from the blocked rows, and they are rated on all rows. But n
+    frequent tokens can make 2 ** n frequent sets, so if a blocked row has more than
+    ``basket_tokens`` of them, the rules are grown token by token instead. Both ways find all rules.
     """
     parsed = _parsed(labelled.where(F.col("blocked").isNotNull()), "blocked")
     row = F.monotonically_increasing_id().alias("row")
@@ -93,7 +93,11 @@ def mine_rules(
     if singles.isEmpty():
         return literal_table(labelled.sparkSession, [], _RULE_SCHEMA)
 
-    proposed = _frequent_sets(known.where("blocked"), singles, least, basket_tokens)
+    baskets = _baskets(known.where("blocked"), singles, "row")
+    if not baskets.where(F.size("tokens") > basket_tokens).isEmpty():
+        return _grown_rules(urls, singles, least, min_confidence)
+
+    proposed = _with_rarest(_frequent_sets(baskets, least), singles)
     rated = _rated(_matches(urls, proposed), "needed", "rarest")
     confident = rated.where(F.col("confidence") >= min_confidence)
     rules = confident.select(F.col("needed").alias("tokens"), "rarest", "support", "confidence")
@@ -106,25 +110,102 @@ def _rated(urls: DataFrame, *keys: str) -> DataFrame:
     return sums.withColumn("confidence", F.col("support") / F.col("seen"))
 
 
-def _frequent_sets(blocked: DataFrame, singles: DataFrame, least: int, width: int) -> DataFrame:
-    """The sets of ``tokens`` in at least ``least`` baskets, each with its ``rarest`` token."""
-    held = blocked.select("row", F.explode("tokens").alias("token"))
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    items = F.slice(ranked["token"], 1, width).alias("items")
-    baskets = salted_join(held, singles, ["token"], ["row"]).groupBy("row").agg(items)
-    baskets = materialize(baskets.select("items"), "url-baskets")
+def _baskets(urls: DataFrame, kept: DataFrame, key: str, *carried: str) -> DataFrame:
+    """For each ``key`` with any ``kept`` token, all such ``tokens`` and the ``carried`` columns."""
+    held = urls.select(key, *carried, F.explode("tokens").alias("token"))
+    joined = salted_join(held, kept.select("token"), ["token"], [key])
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    return materialize(joined.groupBy(key, *carried).agg(tokens).drop(key), "url-baskets")
+
 
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """The sets of ``tokens`` in at least ``least`` baskets."""
     # FP-growth rounds the share times the rows up, so aim half a row below the count.
-    sets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    members = sets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-    rarest = F.min_by("token", F.struct("seen", "token")).alias("rarest")
-    return members.join(singles, "token").groupBy("tokens").agg(rarest)
+    miner = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / baskets.count())
+    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
+
+
+def _with_rarest(sets: DataFrame, singles: DataFrame) -> DataFrame:
+    """The sets of ``tokens``, each with its ``rarest`` token."""
+    members = sets.withColumn("token", F.explode("tokens"))
+    rarities = singles.select("token", F.struct("seen", "token").alias("rarity"))
+    rarest = F.min_by("token", "rarity").alias("rarest")
+    return members.join(rarities, "token").groupBy(*sets.columns).agg(rarest)
+
+
+def _grown_rules(
+    urls: DataFrame, singles: DataFrame, least: int, min_confidence: float
+) -> DataFrame:
+    """All shortest rules, from sets that gain one token at each level.
+
+    Every token of such a rule keeps out an allowed row that the others let in, or the rule would
+    be as confident without it. The same then holds within each of its subsets. So only such sets
+    are extended, and only while an allowed row still has them.
+    """
+    urls = materialize(urls.withColumn("url", F.monotonically_increasing_id()), "numbered-urls")
+    twins = _twins(urls, singles)
+    firsts = singles.join(twins, "token", "left_semi")
+    allowed, is_confident = F.col("seen") - F.col("support"), F.col("confidence") >= min_confidence
+    baskets = _baskets(urls, firsts.where(allowed > 0), "url", "seen", "support")
+    baskets = materialize(_rated(baskets, "tokens").drop("confidence"), "distinct-baskets")
+
+    level = firsts.withColumn("tokens", F.array("token")).drop("token")
+    found = [level.where(is_confident)]
+    while not (growing := level.where(allowed > 0)).isEmpty():
+        held = _matches(baskets, _with_rarest(growing.select("tokens"), singles))
+        later = F.filter("tokens", lambda token: token > F.element_at("needed", -1))
+        longer = held.withColumn("token", F.explode(later))
+        longer = longer.withColumn("tokens", F.array_append("needed", F.col("token")))
+        frequent = _rated(longer, "tokens").where(F.col("support") >= least)
+
+        rests = growing.select("tokens", allowed, is_confident).toDF("rest", "let_in", "is_rule")
+        compared = frequent.withColumn("rest", F.explode(_rests())).join(rests, "rest")
+        narrower = compared.where(allowed < F.col("let_in")).groupBy(*frequent.columns)
+        level = narrower.agg(F.count("*").alias("n_rests"), F.max("is_rule").alias("is_redundant"))
+        level = materialize(level.where(F.col("n_rests") == F.size("tokens")), "url-sets")
+        found.append(level.where(is_confident & ~F.col("is_redundant")))
+
+    rules = reduce(DataFrame.union, [f.select("tokens", "support", "confidence") for f in found])
+    rules = _with_rarest(_with_each_twin(rules, twins), singles)
+    return materialize(rules.select("tokens", "rarest", "support", "confidence"), "url-rules")
+
+
+def _twins(urls: DataFrame, singles: DataFrame) -> DataFrame:
+    """Each group of ``twins``, frequent tokens of just the same URLs, under its first ``token``.
+
+    The URLs of a token are recognised by their number and a 128-bit hash.
+    """
+    held = urls.select("url", F.explode("tokens").alias("token"))
+    frequent = salted_join(held, singles.select("token"), ["token"], ["url"])
+    digest = F.array(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(n), "url")) for n in (0, 1)])
+    groups = frequent.groupBy("token").agg(digest.alias("digest")).groupBy("digest")
+    twins = groups.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+    return materialize(twins.drop("digest"), "url-twins")
+
+
+def _with_each_twin(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every way to replace its tokens by their twins."""
+
+    def extend(sets: Column, group: Column) -> Column:
+        return F.flatten(
+            F.transform(sets, lambda some: F.transform(group, lambda t: F.array_append(some, t)))
+        )
+
+    members = rules.withColumn("token", F.explode("tokens")).join(twins, "token")
+    grouped = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("groups"))
+    ways = F.aggregate("groups", F.array(F.array()).cast("array<array<string>>"), extend)
+    spelled = grouped.withColumn("tokens", F.explode(ways)).drop("groups")
+    return spelled.withColumn("tokens", F.sort_array("tokens"))
+
+
+def _rests() -> Column:
+    """The ``tokens`` without each one of them in turn."""
+    return F.transform("tokens", lambda token: F.array_remove("tokens", token))
 
 
 def _shortest(rules: DataFrame) -> DataFrame:
     """The rules that are no rule any more without any one of their tokens."""
-    rests = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    shortened = rules.select("tokens", F.explode(rests).alias("rest"))
+    shortened = rules.select("tokens", F.explode(_rests()).alias("rest"))
     redundant = shortened.join(rules.select(F.col("tokens").alias("rest")), "rest", "left_semi")
     return rules.join(redundant, "tokens", "left_anti")
 
