@@ -169,6 +169,20 @@ class TestRangeCoder:
             ids.append((ids[-1] + 1) % 31 if order == 1 else (2 * ids[-1] + 28 * ids[-2]) % 31)
         assert 8 * len(encode_block(np.array(ids))) / len(ids) < 1.5
 
+    @pytest.mark.parametrize("first", [64, 256])
+    def test_the_model_learns_what_begins_late_in_a_lane(self, first):
+        # From step ``first`` on, each id follows from the last. Unlearned, it takes 8 bits.
+        late = 1 + (np.arange(LANE_IDS - first) + np.arange(200)[:, None]) % 255
+        ids = np.pad(late, [(0, 0), (first, 0)]).ravel()
+        assert 8 * len(encode_block(ids)) / late.size < 3
+
+    def test_a_block_of_the_first_format_is_still_read(self):
+        block = bytes.fromhex(
+            "544b4231e5e491a2339ee0262c010000030000000100000000000000010000000200000004000000"
+            "35758e3c499482ff9d3851eab8aec841"
+        )
+        assert block.startswith(b"TKB1") and decode_block(block).tolist() == [0, 1, 2] * 100
+
     def test_any_changed_byte_is_noticed(self):
         block = encode_block(np.arange(40) % 7)
         for place in range(len(block)):

@@ -4,20 +4,21 @@ A block starts from a blank model, so it can be decoded alone. Its ids are cut i
 consecutive ids. Each lane has a range coder of its own, and all advance together, one array
 operation per step, while they share and teach one model.
 
-A block's bytes are little-endian 32-bit numbers: the mark ``TKB1``; the CRC-32 of all that follows
+A block's bytes are little-endian 32-bit numbers: the mark ``TKB2``; the CRC-32 of all that follows
 it; the CRC-32 of the packed ids; the counts of ids, distinct ids and lanes; the distinct ids; the
 number of code words of each lane; and the lanes' code words.
 """
 
 import zlib
 from collections import deque
+from itertools import pairwise
 
 import numpy as np
 
 from tillroll.llm.arrays import bounds_of, changes
 from tillroll.llm.tokenizing import ID_TYPE
 
-MARK = b"TKB1"
+MARK = b"TKB2"
 ID_BITS = 19
 LANE_IDS = 512
 
@@ -26,8 +27,12 @@ _WORD_BITS, _WORD_MASK = np.uint64(32), np.uint64(2**32 - 1)
 _LOW_BITS, _LOW_MASK, _FULL_MASK = np.uint64(30), np.uint64(2**30 - 1), np.uint64(2**62 - 1)
 _WEIGHT_BITS, _PAIR_BITS = 8, 16
 
-# The model is revised after 1, 4, 16, ... steps, from at most this many of the latest ones.
-_LESSON_STEPS = 48
+# By a block's mark, the steps after which the model is revised, and from how many of the latest.
+# New blocks learn from all steps since the last revision. Stored ``TKB1`` blocks stay readable.
+_LESSONS = {
+    MARK: {step: step - last for last, step in pairwise([0, 1, 4, 16, *range(64, LANE_IDS, 64)])},
+    b"TKB1": {1: 1, 4: 4, 16: 16, 64: 48, 256: 48},
+}
 
 
 class CorruptBlock(ValueError):
@@ -43,13 +48,14 @@ class _Model:
     Everything is integer arithmetic, so every machine computes the same intervals.
     """
 
-    def __init__(self, n_symbols: int, lanes: int):
+    def __init__(self, n_symbols: int, lanes: int, mark: bytes = MARK):
         self._order0_bits = max(16, n_symbols.bit_length() + 2)
         self.total_bits = np.uint64(self._order0_bits + _WEIGHT_BITS)
         self._counts = np.ones(n_symbols, np.int64)
         self._tables = np.zeros(n_symbols, np.int32), np.zeros(2**_PAIR_BITS, np.int32)
         self._contexts = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
-        self._steps, self._next_lesson, self._history = 0, 1, deque(maxlen=_LESSON_STEPS)
+        self._lessons = _LESSONS[mark]
+        self._steps, self._history = 0, deque(maxlen=max(self._lessons.values()))
         self._share_out_order0()
         self._predict()
 
@@ -72,9 +78,8 @@ class _Model:
 
         self._history.append((symbols, *self._contexts))
         self._steps += 1
-        if self._steps == self._next_lesson:
-            self._next_lesson *= 4
-            self._learn()
+        if self._steps in self._lessons:
+            self._learn(self._lessons[self._steps])
         pairs = (self._contexts[0] * 0x2545F491 + symbols) * 0x61C88647
         self._contexts = symbols, (pairs >> (32 - _PAIR_BITS)) & (2**_PAIR_BITS - 1)
         self._predict()
@@ -90,9 +95,9 @@ class _Model:
         self._scales = left - first_weight
         self._masses = first_weight << self._order0_bits, second_weight << self._order0_bits
 
-    def _learn(self) -> None:
+    def _learn(self, steps: int) -> None:
         """Each lower order learns from the symbols that the higher ones didn't guess."""
-        symbols, *contexts = map(np.concatenate, zip(*self._history))
+        symbols, *contexts = map(np.concatenate, zip(*list(self._history)[-steps:]))
         unexplained = ~_learn_guesses(self._tables[1], contexts[1], symbols)
         symbols, previous = symbols[unexplained], contexts[0][unexplained]
         unexplained = ~_learn_guesses(self._tables[0], previous, symbols)
@@ -138,14 +143,15 @@ def encode_block(ids: np.ndarray) -> bytes:
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Both its stored bytes and the decoded ids are checked."""
-    if block[:8] != MARK + zlib.crc32(block[8:]).to_bytes(4, "little"):
+    mark = bytes(block[:4])
+    if mark not in _LESSONS or block[4:8] != zlib.crc32(block[8:]).to_bytes(4, "little"):
         raise CorruptBlock("the block's bytes don't match their checksum")
     numbers = np.frombuffer(block, ID_TYPE, offset=8)
     checksum, n_ids, n_symbols, lanes = numbers[:4].tolist()
     alphabet, lengths, words = np.split(numbers[4:], [n_symbols, n_symbols + lanes])
     if not lanes:
         return alphabet
-    symbols = _decode_lanes(words, lengths, -(-n_ids // lanes), _Model(n_symbols, lanes))
+    symbols = _decode_lanes(words, lengths, -(-n_ids // lanes), _Model(n_symbols, lanes, mark))
     ids = alphabet[symbols.ravel()[:n_ids]]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the decoded ids don't match their checksum")
