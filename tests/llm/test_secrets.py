@@ -131,6 +131,19 @@ def test_every_section_of_a_very_long_text_is_tagged(spark, tagger):
     assert [text[span.start : span.end] for span in row.spans] == keys
 
 
+def test_the_tagger_sees_the_same_features_however_a_text_is_cut(monkeypatch):
+    class Recorder(list):
+        def decode(self, features, lines):
+            self.append(features)
+            return np.full(features.shape[1], OUTSIDE)
+
+    texts = pa.array([prose(1, 600) + "\n\n" + "f(x[0], {y: 1});\n" * 100, "", prose(2, 30)])
+    seen = Recorder()
+    monkeypatch.setattr(secrets, "SLICE_BYTES", 500)
+    assert list(secrets._tagged(texts, seen)) == [] and len(seen) > 2
+    assert (np.hstack(seen) != describe_tokens(texts).features).sum() == 0
+
+
 def test_redaction_of_handwritten_texts(spark, tagger):
     harmless = (
         "Call +1 (017) 555-7713 or write to kim.34@mail7.example.com about order 9807915762804490, "

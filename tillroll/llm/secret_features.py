@@ -66,16 +66,24 @@ class Tokens(NamedTuple):
     lines: np.ndarray
 
 
-def describe_tokens(texts: pa.Array) -> Tokens:
-    """Each token's shape, that of its word and its neighbours, and the kind of its file."""
+def count_layout(texts: pa.Array) -> np.ndarray:
+    """The tokens, marks and filled lines of each text. They add up over sections of whole lines."""
     data, bounds = arrays.flat_bytes(texts)
-    kinds = arrays.translate(data, _KIND)
-    marks = np.flatnonzero(kinds == _MARK)
-    starts, ends = arrays.runs(kinds > 0, np.concatenate([bounds, marks, marks + 1]))
+    kinds, starts, _, lines = _split(data, bounds)
+    return _layout(kinds, starts, lines, bounds)
+
+
+def describe_tokens(texts: pa.Array, layout: np.ndarray | None = None) -> Tokens:
+    """Each token's shape, that of its word and its neighbours, and the kind of its file.
+
+    If the texts are sections of files, ``layout`` is the :func:`count_layout` of the whole files.
+    """
+    data, bounds = arrays.flat_bytes(texts)
+    kinds, starts, ends, lines = _split(data, bounds)
     if not len(starts):
         return Tokens(starts, ends, np.zeros((len(_TEMPLATE_SIZES), 0), np.int16), bounds[:1])
-    breaks = np.concatenate([bounds, np.flatnonzero(data == ord("\n"))])
-    lines = arrays.sorted_distinct(np.searchsorted(starts, breaks))
+    if layout is None:
+        layout = _layout(kinds, starts, lines, bounds)
 
     def earlier(values: np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
@@ -117,12 +125,29 @@ def describe_tokens(texts: pa.Array) -> Tokens:
         earlier(earlier(shape)) * 2 + is_odd,
         later(shape) * 2 + later(is_glued),
         ((announced * _LENGTHS + word_length) * 2 + is_odd) * 2 + is_filler,
-        _file_kinds(held, np.searchsorted(starts, bounds), lines) * _CHURNS + word_churn,
+        _file_kinds(layout, np.searchsorted(starts, bounds)) * _CHURNS + word_churn,
     )
     offsets = arrays.bounds_of(_TEMPLATE_SIZES)[:-1, None].astype(np.int16)
     return Tokens(starts, ends, np.array(templates, np.int16) + offsets, lines)
 
 
+def _split(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The kinds of the bytes, the starts and ends of the tokens, and the lines among the tokens."""
+    kinds = arrays.translate(data, _KIND)
+    marks = np.flatnonzero(kinds == _MARK)
+    starts, ends = arrays.runs(kinds > 0, np.concatenate([bounds, marks, marks + 1]))
+    breaks = np.concatenate([bounds, np.flatnonzero(data == ord("\n"))])
+    return kinds, starts, ends, arrays.sorted_distinct(np.searchsorted(starts, breaks))
+
+
+def _layout(
+    kinds: np.ndarray, starts: np.ndarray, lines: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    files = np.searchsorted(starts, bounds)
+    n_marks = arrays.count_per_row(kinds[starts] == _MARK, files)
+    return np.array([np.diff(files), n_marks, np.diff(np.searchsorted(lines, files))])
+
+
 def _cues(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The number of the list in ``_CUES`` that holds each token, from 1; else 0."""
     tokens = arrays.extract(arrays.flat_bytes(pc.ascii_lower(texts))[0], starts, ends)
@@ -144,8 +169,8 @@ def _churn(turns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (turns > 0).astype(np.int16) + (turns > 2) + ((turns > 2) & (4 * turns > lengths))
 
 
-def _file_kinds(held: np.ndarray, files: np.ndarray, lines: np.ndarray) -> np.ndarray:
+def _file_kinds(layout: np.ndarray, files: np.ndarray) -> np.ndarray:
     """For each token, whether its file is prose, mixed or code, and whether its lines are short."""
-    n_tokens, n_marks = np.diff(files), arrays.count_per_row(held == _MARK, files)
+    n_tokens, n_marks, n_lines = layout
     style = (4 * n_marks > n_tokens).astype(np.int16) + (5 * n_marks > 2 * n_tokens)
-    return np.repeat(style * 2 + (n_tokens < 16 * np.diff(np.searchsorted(lines, files))), n_tokens)
+    return np.repeat(style * 2 + (n_tokens < 16 * n_lines), np.diff(files))

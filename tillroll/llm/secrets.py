@@ -19,7 +19,7 @@ from tillroll.llm import arrays
 from tillroll.llm.corpus import text_or_empty
 from tillroll.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from tillroll.llm.secret_examples import make_example, plain_words
-from tillroll.llm.secret_features import N_FEATURES, describe_tokens
+from tillroll.llm.secret_features import N_FEATURES, count_layout, describe_tokens
 from tillroll.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, map_texts
 
 TRAINING_ROWS = 3_000
@@ -144,24 +144,28 @@ def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int]]:
     """Row, start and end in code points of each stretch that the tagger marks.
 
     Features take some thirty times a text's bytes. So a text beyond ``SLICE_BYTES`` is tagged in
-    sections of whole lines, each with the file features of its own.
+    sections of whole lines, all with the file features of the whole text.
     """
     data, bounds = arrays.flat_bytes(texts)
     lines = arrays.sorted_distinct(np.append(bounds, np.flatnonzero(data == ord("\n")) + 1))
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    sections = {}
     for some in arrays.portions(np.diff(lines), SLICE_BYTES):
         first, last = lines[some.start], lines[some.stop]
         section = arrays.binaries(data[first:last], bounds.clip(first, last) - first)
-        marked = first + _marked_bytes(section.cast(pa.large_string()), tagger)
+        sections[first] = section.cast(pa.large_string())
+    layout = sum(map(count_layout, sections.values())) if len(sections) > 1 else None
+    for first, section in sections.items():
+        marked = first + _marked_bytes(section, tagger, layout)
         rows = np.searchsorted(bounds, marked[0], "right") - 1
         places = np.array([bounds[rows], *marked])
         origins, starts, ends = places - np.searchsorted(continuations, places)
         yield from zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
 
 
-def _marked_bytes(texts: pa.Array, tagger: Crf) -> np.ndarray:
+def _marked_bytes(texts: pa.Array, tagger: Crf, layout: np.ndarray | None) -> np.ndarray:
     """The starts and the ends of the marked stretches, among the bytes of all ``texts``."""
-    tokens = describe_tokens(texts)
+    tokens = describe_tokens(texts, layout)
     tags = tagger.decode(tokens.features, tokens.lines)
     cuts = np.append(tokens.lines, np.flatnonzero(tags == BEGIN))
     firsts, lasts = arrays.runs(tags != OUTSIDE, cuts)
