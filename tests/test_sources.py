@@ -49,6 +49,14 @@ def test_an_export_keeps_its_order_across_partitions(spark, tmp_path, large_dir,
     assert fields == sorted(fields, key=lambda row: (-Decimal(row[1]), row[0]))
 
 
+def test_sorted_rows_are_written_by_many_tasks_unless_one_file_is_asked_for(spark, tmp_path):
+    output = tmp_path / "export"
+    with session_settings(spark, MANY_PARTITIONS):
+        results.write_sorted(spark.range(1000), [F.desc("id")], str(output))
+    assert len(list(output.glob("part-*"))) > 1
+    assert written_lines(output) == [str(number) for number in reversed(range(1000))]
+
+
 def test_no_writer_overwrites(spark, tmp_path):
     write_lines(tmp_path / "part-0", ["keep me"])
     rows = spark.range(3).select(F.col("id").alias("place"), F.col("id").alias("ss_sold_date_sk"))

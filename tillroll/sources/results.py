@@ -41,12 +41,12 @@ def write_top(ranking: DataFrame, path: str) -> None:
 
 
 def write_sorted(
-    rows: DataFrame, order: Sequence[Column], path: str, *, one_file: bool = True
+    rows: DataFrame, order: Sequence[Column], path: str, *, one_file: bool = False
 ) -> None:
     """Write any number of rows in ``order``.
 
-    All tasks share the sorting and formatting. For one file, a last task only copies the finished
-    lines, in constant memory. Otherwise the part files are in order when read by name.
+    All tasks share the sorting and formatting. The part files are in order when read by name. With
+    ``one_file``, a last task only copies the finished lines, in constant memory.
     """
     lines = _as_lines(rows.orderBy(*order))
     write_lines(checkpoint(lines).coalesce(1) if one_file else lines, path)
