@@ -9,12 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, session_settings, shared_folder_at
+from tests.helpers import (
+    executed_plan,
+    frame,
+    rows_into,
+    rows_of,
+    session_settings,
+    shared_folder_at,
+)
 from tillroll.columns import ITEM, QUANTITY, TICKET
 from tillroll.operators import overlaps, pairs
 from tillroll.operators.components import component_roots
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.plans.tickets import frequent_item_sets, item_families, top_item_pairs
+from tillroll.sources.workspace import materialize
 
 
 def random_tickets(seed, items=40):
@@ -91,6 +99,32 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, edges_
     assert rows_of(roots) == sorted((node, nodes[0]) for nodes in components for node in nodes[1:])
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_no_pass_over_the_components_broadcasts_the_graph(spark, monkeypatch, request, salted):
+    hot_keys, plans = request.getfixturevalue("salted_keys") if salted else [], []
+
+    def noting_the_plan(rows, label):
+        plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillroll.operators.components.materialize", noting_the_plan)
+    monkeypatch.setattr("tillroll.operators.components.BATCHES_AT_ONCE", 1)
+    edges = [(0, 1), (1, 2), (2, 3), *((3, leaf) for leaf in range(4, 10))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        roots = component_roots(frame(spark, {"a": "bigint", "b": "bigint"}, edges))
+    assert rows_of(roots) == [(node, 0) for node in range(1, 10)]
+    assert any(hot_keys) == salted
+    assert sum("Join" in plan for plan in plans) >= 4
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_the_members_of_families_are_not_broadcast(spark, tmp_path):
+    chain = [[item, item + 1] for item in range(50)] * 3
+    families = item_families(spark, write_tickets(tmp_path, chain))
+    assert rows_into("BroadcastExchange", families) == [1]
+    assert rows_of(families) == [(item, 0, 51) for item in range(51)]
+
+
 @pytest.fixture(scope="module")
 def giant_dir(tmp_path_factory):
     tickets = [range(100_000), *[[10, 20, 30]] * 4, *[[30, 40]] * 2]

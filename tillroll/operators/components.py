@@ -3,6 +3,9 @@
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. A chain of n nodes takes
 about log n passes, and the number of links never grows. No node's neighbours are gathered: each
 step is a minimum, which is taken before the shuffle, and a join that salts hot keys.
+
+No step broadcasts. Both sides of its join are about as large as the graph, so a broadcast would
+collect the whole graph in one place, twice in every pass.
 """
 
 import math
@@ -67,14 +70,15 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Lead each link on to the lowest neighbour of its lower end."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
     root = F.coalesce("lowest", "root").alias("root")
-    moved = look_up(links, onward, ["root"], "left", spread_by=["node"]).select("node", root)
-    return materialize(moved.distinct(), "links")
+    moved = look_up(links, onward, ["root"], "left", spread_by=["node"], may_broadcast=False)
+    return materialize(moved.select("node", root).distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    met = look_up(links, _lowest_neighbours(links), ["node"], spread_by=["root"])
+    lowest = _lowest_neighbours(links)
+    met = look_up(links, lowest, ["node"], spread_by=["root"], may_broadcast=False)
     return materialize(met.select(node, "lowest").toDF("node", "root").distinct(), "links")
 
 

@@ -26,6 +26,7 @@ def look_up(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = (),
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per key.
 
@@ -35,8 +36,11 @@ def look_up(
     straight from an aggregation on the same keys.
 
     With ``spread_by`` it is a :func:`salted_join`, for one more scan of the keys of ``rows``.
+    With ``may_broadcast=False`` both sides are shuffled, however small, and stay on the executors.
     """
     lookup = materialize(lookup, "lookup")
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
     if spread_by:
         return salted_join(rows, lookup, keys, spread_by, how)
     return rows.join(lookup, list(keys), how)

@@ -65,7 +65,9 @@ def item_families(
 
     members = component_roots(links).toDF(ITEM, "family")
     sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    named = items.join(members, ITEM, "left").withColumn("family", F.coalesce("family", ITEM))
+    # Most items may be members, so both sides are shuffled; no key is hot, as none repeats.
+    named = items.join(members.hint("merge"), ITEM, "left")
+    named = named.withColumn("family", F.coalesce("family", ITEM))
     return look_up(named, sizes, ["family"], "left").select(
         ITEM, "family", F.coalesce("family_size", F.lit(1)).alias("family_size")
     )
