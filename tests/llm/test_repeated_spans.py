@@ -2,15 +2,16 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
 import pytest
 
 from tests.helpers import rows_of
-from tests.llm.samples import by_id, documents, given, odd_rows, prose
+from tests.llm.samples import by_id, documents, given, odd_rows, prose, write_corpus
 from tillroll.llm.queries import repeated_span_report
-from tillroll.llm.repeated_spans import remove_repeats
+from tillroll.llm.repeated_spans import find_repeated_passages, remove_repeats
 
 
 def every_window(texts, length):
@@ -34,14 +35,49 @@ def every_window(texts, length):
         yield doc_id, len(data), spans, kept
 
 
+def every_passage(texts, length):
+    def windows(words):
+        return (hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1))
+
+    split = {doc_id: text.encode().split() for doc_id, text in sorted(texts.items())}
+    seen = Counter(window for words in split.values() for window in windows(words))
+    for doc_id, words in split.items():
+        covered = bytearray(len(words))
+        for at, window in enumerate(windows(words)):
+            if seen[window] > 1:
+                covered[at : at + length] = b"\1" * length
+        yield from ((doc_id, *run.span()) for run in re.finditer(b"\1+", covered))
+
+
 def test_the_query_removes_what_a_count_of_windows_does(spark, small_dir):
     texts = dict(given("documents", "doc_id", "text", size="sf0.001"))
+    n_words = Counter()
+    for doc_id, start, end in every_passage(texts, 51):
+        n_words[doc_id] += end - start
     assert rows_of(repeated_span_report(spark, small_dir)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (n_words[doc_id], bool(spans or n_words[doc_id]))
         for doc_id, size, spans, kept in every_window(texts, 400)
     ]
 
 
+def test_the_query_reports_a_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage, shorter = (" ".join(f"{c}{n}" for n in range(k)) for c, k in [("a", 51), ("b", 50)])
+    texts = [f"one {passage} two", f"three {passage}", f"four {shorter}", f"{shorter} five"]
+    texts += ["x" * 401, prose(4, 200), None]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    report = repeated_span_report(spark, write_corpus(tmp_path, documents=rows))
+    assert rows_of(report.select("doc_id", "n_removed", "n_passage_words", "has_repeats")) == [
+        (0, 0, 51, True),
+        (1, 0, 51, True),
+        (2, 0, 0, False),
+        (3, 0, 0, False),
+        (4, 401, 0, True),
+        (5, 0, 0, False),
+        (6, 0, 0, False),
+    ]
+
+
 def test_odd_rows_and_repeats_at_the_threshold(spark):
     first, second, third = (prose(n, 99).encode("ascii", "ignore").decode() for n in (5, 6, 7))
     texts = [f"<{first[:400]}>", first[:400], f"<{second[:399]}>", f"[{second[:399]}]"]
@@ -66,3 +102,31 @@ def test_dense_repeats_and_hot_anchors(spark, salted_keys, length, bucket_suffix
     found = remove_repeats(documents(spark, list(enumerate(texts))), length, bucket_suffixes)
     assert rows_of(found) == list(every_window(dict(enumerate(texts)), length))
     assert all(salted_keys[:2])
+
+
+def test_passages_in_odd_rows_and_across_line_breaks(spark):
+    first, second = prose(5, 51).split(), prose(6, 60).split()
+    texts = [" ".join(first), "\n\t".join(["x", *first, "y", *first]), " ".join(first * 2)]
+    texts += [" ".join(second[:30]), " ".join(second[30:]), " ".join(second), "a " * 52, "b " * 51]
+    rows = [*odd_rows(), (99, prose(1, 200_000)[60_000:640_000]), *enumerate(texts, start=100)]
+    neighbours = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = rows_of(find_repeated_passages(neighbours))
+    assert found == list(every_passage(by_id(rows), 51))
+    places = [row for row in found if row[0] >= 100]
+    assert places == [(100, 0, 51), (101, 1, 52), (101, 53, 104), (102, 0, 102), (106, 0, 52)]
+
+
+def test_texts_without_words_have_no_passages(spark):
+    assert find_repeated_passages(documents(spark, [(1, None), (2, ""), (3, " \n")])).isEmpty()
+
+
+def test_dense_passages_and_hot_anchors(spark):
+    chance, passage = random.Random(0), prose(8, 9).split()
+
+    def noise(most):
+        return chance.choices(["a", "a-much-longer-word"], [5, 1], k=chance.randrange(most))
+
+    lists = [noise(30) + passage + noise(30) for _ in range(150)] + [noise(300) for _ in range(20)]
+    texts = dict(enumerate(map(" ".join, lists + [passage * 2] * 50)))
+    found = find_repeated_passages(documents(spark, list(texts.items())), 17, 100)
+    assert rows_of(found) == list(every_passage(texts, 17))

@@ -13,7 +13,7 @@ from tillroll.llm.decontamination import find_leaks, questions_and_answers
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.minhash import Similarity
 from tillroll.llm.near_duplicates import duplicate_classes
-from tillroll.llm.repeated_spans import remove_repeats
+from tillroll.llm.repeated_spans import find_repeated_passages, remove_repeats
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import LibraryTokenizer, vocabulary_path
@@ -135,14 +135,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes each document loses to strings of 400 bytes that occur more than once."""
-    return remove_repeats(read_corpus(spark, data_dir)).select(
+    """How many bytes each document loses to strings of 400 bytes that occur more than once.
+
+    A repeated passage of over 50 words may be too short to be removed. ``n_passage_words`` counts
+    the words in all such passages, removed or not, and ``has_repeats`` tells of either kind.
+    """
+    docs = read_corpus(spark, data_dir)
+    losses = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    n_words = F.sum(F.col("end") - F.col("start")).alias("n_passage_words")
+    passages = find_repeated_passages(docs).groupBy("doc_id").agg(n_words)
+    rows = losses.join(passages, "doc_id", "left").fillna(0, "n_passage_words")
+    return rows.withColumn("has_repeats", (F.col("n_removed") > 0) | (F.col("n_passage_words") > 0))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,19 @@ Shuffling one row per suffix would multiply the corpus, so the work is laid out
 3. The remaining segments get their bytes and meet by anchor. Tasks sort each anchor's suffixes.
 4. An anchor with too many suffixes for one task starts again at 1 with a longer anchor. The
    longest is the window itself, so that in the end every group is small.
+
+Repeated passages of words are found by the same sort, with a word's hash as the *symbol* in place
+of a byte. Places and lengths count symbols.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillroll.llm import arrays
 from tillroll.llm.corpus import one_row_per_id, text_or_empty
@@ -32,9 +35,11 @@ from tillroll.operators.joins import prefilter, salted_join, sieve
 from tillroll.sources.workspace import materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 BUCKET_SUFFIXES = 1 << 20
 
-_DIGIT_BYTES = 8
+_DIGIT_BYTES = _WORD_HASH_BYTES = 8
+_IN_WORD = ~arrays.byte_class(arrays.WHITE_SPACE)
 # The lengths of the successive anchors, as shares of the window.
 _ANCHOR_SHARES = (1 / 6, 4 / 5, 1)
 # Windows that are hashed or sorted at a time, and the most in one segment.
@@ -47,6 +52,9 @@ _SEGMENT_SCHEMA = (
 )
 _PLACE = ["doc_id", "start", "n_windows"]
 
+# Gives the symbols of some binaries laid end to end, and their bounds.
+Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
@@ -62,13 +70,9 @@ def remove_repeats(
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")
-    texts = one_row_per_id(docs.select("doc_id", "text")).select(
-        F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("data")
-    )
-    lengths = sorted({max(_DIGIT_BYTES, int(min_bytes * share)) for share in _ANCHOR_SHARES})
-    found = _repeated_windows(texts.withColumn("start", F.lit(0)), lengths, bucket_suffixes)
-    span = F.struct("start", (F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
-    covered = found.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+    texts = _utf8_texts(docs)
+    found = _covered(texts, arrays.flat_bytes, 1, min_bytes, bucket_suffixes)
+    covered = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     covered = materialize(covered, "covered")
     suspects, untouched = sieve(texts, covered, ["doc_id"])
     rows = suspects.join(covered, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
@@ -76,12 +80,71 @@ def remove_repeats(
     return map_batches(rows, _cut_out, schema)
 
 
-def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes: int) -> DataFrame:
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, bucket_suffixes: int = BUCKET_SUFFIXES
+) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of each longest stretch of words in repeated passages.
+
+    A passage is ``min_words`` words, however few bytes they take, that also stand elsewhere, in
+    this document or another. Words are runs of anything but ASCII white space, so spacing and line
+    breaks don't matter, and are compared by a 64-bit hash. They count from 0, and ``end`` is
+    exclusive. A document without such a passage has no row. The rest is as in ``remove_repeats``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    found = _covered(_utf8_texts(docs), _word_hashes, _WORD_HASH_BYTES, min_words, bucket_suffixes)
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = found.withColumn("after_gap", F.col("start") > reached)
+    numbered = marked.withColumn("stretch", F.count_if("after_gap").over(in_order))
+    ends = F.min("start").alias("start"), F.max("end").alias("end")
+    return numbered.groupBy("doc_id", "stretch").agg(*ends).drop("stretch")
+
+
+def _utf8_texts(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.select("doc_id", "text")).select(
+        F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("data")
+    )
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.flat_bytes(texts)
+    words = arrays.split_words(data, bounds, arrays.translate(data, _IN_WORD))
+    coded = words.values.dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, arrays.as_list(coded.dictionary)), np.uint64)
+    return hashes[coded.indices.to_numpy()], words.bounds
+
+
+def _stored_symbols(width: int, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.flat_bytes(segments)
+    return data.view(f"u{width}"), bounds // width
+
+
+def _digits(data: np.ndarray) -> tuple[np.ndarray, int]:
+    """For each symbol the eight bytes from there, and how many symbols those hold."""
+    return arrays.octets(data.view(np.uint8))[:: data.itemsize], _DIGIT_BYTES // data.itemsize
+
+
+def _covered(
+    texts: DataFrame, read: Reader, width: int, window: int, bucket_suffixes: int
+) -> DataFrame:
+    """Stretches under repeated windows, which may overlap. A symbol takes ``width`` bytes."""
+    lengths = sorted({max(_DIGIT_BYTES // width, int(window * share)) for share in _ANCHOR_SHARES})
+    # No window of a piece starts after ``last``. A text has no more symbols than bytes.
+    pieces = texts.withColumns({"start": F.lit(0), "last": F.length("data") - window})
+    found = _repeated_windows(pieces, read, width, lengths, bucket_suffixes)
+    end = F.col("start") + F.col("n_windows") + window - 1
+    return found.select("doc_id", "start", end.alias("end"))
+
+
+def _repeated_windows(
+    pieces: DataFrame, read: Reader, width: int, anchors: Sequence[int], bucket_suffixes: int
+) -> DataFrame:
     """Runs of repeated windows in ``pieces`` of documents. The last anchor is a whole window."""
-    (anchor_bytes, *longer), window = anchors, anchors[-1]
+    (anchor_size, *longer), window = anchors, anchors[-1]
     # Where segments are cut depends on the order of the rows, which a repeated task must repeat.
     ordered = pieces.sortWithinPartitions("doc_id", "start")
-    segments = map_batches(ordered, partial(_segments, window, anchor_bytes), _SEGMENT_SCHEMA)
+    segments = map_batches(ordered, partial(_segments, read, window, anchor_size), _SEGMENT_SCHEMA)
     shared = materialize(keep_shared(segments, "anchor", "doc_id"), "segments")
 
     content = ["anchor", "high", "low"]
@@ -99,24 +162,26 @@ def _repeated_windows(pieces: DataFrame, anchors: Sequence[int], bucket_suffixes
     )
     buckets = materialize(buckets.where("is_open"), "buckets")
     wanted = salted_join(distinct, buckets, ["anchor"], _PLACE).select("anchor", "is_hot", *_PLACE)
-    filled = materialize(_with_bytes(materialize(wanted, "wanted"), pieces, window), "filled")
+    filled = materialize(_with_bytes(materialize(wanted, "wanted"), pieces, read, window), "filled")
 
     members = F.collect_list(F.struct("doc_id", "start", "data")).alias("segments")
     grouped = filled.where(~F.col("is_hot")).groupBy("anchor").agg(members)
     schema = "doc_id bigint, start int, n_windows int"
-    found = copied.union(map_batches(grouped, partial(_sort_buckets, window), schema))
+    found = copied.union(map_batches(grouped, partial(_sort_buckets, width, window), schema))
     if buckets.where("is_hot").isEmpty():
         return found
-    hot = filled.where("is_hot").select("doc_id", "start", "data")
-    return found.union(_repeated_windows(hot, longer, bucket_suffixes))
+    last = F.col("start") + (F.length("data") / width).cast("int") - window
+    hot = filled.where("is_hot").select("doc_id", "start", "data", last.alias("last"))
+    stored = partial(_stored_symbols, width)
+    return found.union(_repeated_windows(hot, stored, width, longer, bucket_suffixes))
 
 
-def _with_bytes(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+def _with_bytes(wanted: DataFrame, pieces: DataFrame, read: Reader, window: int) -> DataFrame:
     """The ``wanted`` segments with their ``data``. A text is shuffled once for all of its own."""
 
     def fill(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
-            data, bounds = arrays.flat_bytes(batch["data"])
+            data, bounds = read(batch["data"])
             segments = batch["wanted"].flatten()
             rows = arrays.owners(arrays.list_bounds(batch["wanted"]))
             offsets = segments.field("start").to_numpy() - batch["start"].to_numpy()[rows]
@@ -130,21 +195,20 @@ def _with_bytes(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
     segment = F.struct("anchor", "is_hot", "start", "n_windows")
     per_document = wanted.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted"))
     supplying = prefilter(pieces, wanted, ["doc_id"])
-    supplying = supplying.withColumn("last", F.col("start") + F.length("data") - window)
     within = F.filter("wanted", lambda each: each["start"].between(F.col("start"), F.col("last")))
     rows = supplying.join(per_document, "doc_id").withColumn("wanted", within)
     schema = "doc_id bigint, anchor bigint, is_hot boolean, start int, data binary"
     return map_batches(rows, fill, schema)
 
 
-def _segments(window: int, anchor_bytes: int, batches: Batches) -> Iterator[Columns]:
+def _segments(read: Reader, window: int, anchor_size: int, batches: Batches) -> Iterator[Columns]:
     roles = Roles()
     for batch in slices(batches, "data"):
-        data, bounds = arrays.flat_bytes(batch["data"])
+        data, bounds = read(batch["data"])
         steps = range(0, len(data) - window + 1, _STEP)
         if not steps:
             continue
-        parts = [_anchor_runs(data, bounds, first, window, anchor_bytes) for first in steps]
+        parts = [_anchor_runs(data, bounds, first, window, anchor_size) for first in steps]
         anchors, starts, counts, recurs = map(np.concatenate, zip(*parts))
         view, ends = memoryview(data), starts + counts + window - 1
         digests = [xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
@@ -163,21 +227,21 @@ def _segments(window: int, anchor_bytes: int, batches: Batches) -> Iterator[Colu
 
 
 def _anchor_runs(
-    data: np.ndarray, bounds: np.ndarray, first: int, window: int, anchor_bytes: int
+    data: np.ndarray, bounds: np.ndarray, first: int, window: int, anchor_size: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, start and length of the segments among the next ``_STEP`` windows from ``first``.
 
     The last array tells whether the anchor comes again within the segment. Only then can two of
     the segment's own windows be equal.
     """
-    octets = arrays.octets(data[first : first + _STEP + window - 1])[: 1 - _DIGIT_BYTES]
-    hashes, span = arrays.scramble(octets), _DIGIT_BYTES
-    while span < anchor_bytes:
-        shift = min(span, anchor_bytes - span)
+    octets, span = _digits(data[first : first + _STEP + window - 1])
+    hashes = arrays.scramble(octets[: len(octets) - span + 1])
+    while span < anchor_size:
+        shift = min(span, anchor_size - span)
         stirred = hashes ^ (hashes >> 31)
         hashes, span = stirred[:-shift] * arrays.GOLDEN + hashes[shift:], span + shift
     anchors = hashes = hashes.view(np.int64)
-    span, reach = 1, window - anchor_bytes + 1
+    span, reach = 1, window - anchor_size + 1
     while span < reach:
         shift = min(span, reach - span)
         anchors, span = np.minimum(anchors[:-shift], anchors[shift:]), span + shift
@@ -198,14 +262,14 @@ def _anchor_runs(
     return anchors[starts[whole]], first + starts[whole], counts[whole], recurs[whole]
 
 
-def _sort_buckets(window: int, batches: Batches) -> Iterator[Columns]:
+def _sort_buckets(width: int, window: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         lists = batch["segments"]
-        _, all_bounds = arrays.flat_bytes(lists.flatten().field("data"))
+        _, all_bounds = _stored_symbols(width, lists.flatten().field("data"))
         sizes = np.diff(all_bounds[arrays.list_bounds(lists)])
         for portion in arrays.portions(sizes, 2 * _STEP):
             segments = lists[portion].flatten()
-            data, bounds = arrays.flat_bytes(segments.field("data"))
+            data, bounds = _stored_symbols(width, segments.field("data"))
             counts = np.diff(bounds) - window + 1
             buckets = arrays.owners(arrays.list_bounds(lists[portion]))
             suffixes = arrays.ranges(bounds[:-1], counts)
@@ -223,14 +287,14 @@ def _sort_buckets(window: int, batches: Batches) -> Iterator[Columns]:
 def equal_suffixes(
     data: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, depth: int
 ) -> np.ndarray:
-    """The ``suffixes`` of ``data`` that agree with another of their bucket for ``depth`` bytes.
+    """The ``suffixes`` of ``data`` that agree with another of their bucket for ``depth`` symbols.
 
     Each pass orders the groups by their next eight bytes and drops the suffixes that end up alone.
     A group whose members all have the same digit is in order already.
     """
-    octets, begins_group = arrays.octets(data), arrays.changes(buckets)
+    (octets, span), begins_group = _digits(data), arrays.changes(buckets)
     suffixes = suffixes.copy()
-    for offset in [*range(0, depth - _DIGIT_BYTES, _DIGIT_BYTES), depth - _DIGIT_BYTES]:
+    for offset in [*range(0, depth - span, span), depth - span]:
         digits = octets[offset:][suffixes]
         splits = np.flatnonzero(arrays.changes(digits) & ~begins_group)
         if offset and not len(splits):
